@@ -90,7 +90,7 @@ def input_contributions(rows: DataFrame, model: LinearModel, keep: Sequence[str]
             record(
                 feature=feature,
                 contribution=contribution,
-                was_filled=(value if known else finite(value)).isNull(),
+                was_filled=(value if known else finite(feature)).isNull(),
                 unseen_category=value.isNotNull() & ~value.isin(known) if known else False,
             )
         )

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 import operator
 from collections.abc import Iterable, Sequence
 from functools import reduce
@@ -18,10 +17,9 @@ def total(terms: Iterable[Column]) -> Column:
     return reduce(operator.add, terms)
 
 
-def finite(value: Column) -> Column:
-    """``value`` as a double, or null where it is NaN or infinite."""
-    number = value.cast("double")
-    return F.when(F.abs(number) < math.inf, number)
+def finite(column: str) -> Column:
+    """The named column as a double, or null where it is NaN or infinite."""
+    return F.expr(f"IF(abs(double(`{column}`)) < double('inf'), double(`{column}`), NULL)")
 
 
 def nan_to_null(value: Column) -> Column:
@@ -70,12 +68,12 @@ def wilson_interval(successes: Column, trials: Column, z: float = WILSON_Z) -> t
     return F.when(trials > 0, low), F.when(trials > 0, high)
 
 
-def kolmogorov_tail(x: Column) -> Column:
-    """The chance that the limiting Kolmogorov distribution exceeds ``x``.
+def kolmogorov_tail(column: str) -> Column:
+    """The chance that the limiting Kolmogorov distribution exceeds the named column.
 
     Each of the two classic series reaches double precision in four terms on its side of 1.18.
     """
-    square = x * x
-    below = total(F.exp(-((odd * math.pi) ** 2) / 8 / square) for odd in (1, 3, 5, 7))
-    above = total((-1) ** (k - 1) * F.exp(-2 * k * k * square) for k in (1, 2, 3, 4))
-    return F.when(x < 0.1, 1.0).when(x < 1.18, 1 - math.sqrt(2 * math.pi) / x * below).otherwise(2 * above)
+    x = f"`{column}`"
+    below = " + ".join(f"exp(-pow({odd} * pi() / {x}, 2) / 8)" for odd in (1, 3, 5, 7))
+    above = " + ".join(f"{(-1) ** (k - 1)} * exp(-2 * pow({k} * {x}, 2))" for k in (1, 2, 3, 4))
+    return F.expr(f"IF({x} < 0.1, 1, IF({x} < 1.18, 1 - sqrt(2 * pi()) / {x} * ({below}), 2 * ({above})))")

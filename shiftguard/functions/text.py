@@ -23,8 +23,9 @@ def parse_decimal(text: Column) -> Column:
     return F.when(text.rlike(_DECIMAL), text.try_cast("double"))
 
 
-def whole_number(number: Column) -> Column:
-    """A double as an int; null if it has a fraction or doesn't fit."""
+def whole_number(column: str) -> Column:
+    """The named double column as an int; null if it has a fraction or doesn't fit."""
+    number = F.col(column)
     return F.when(number == F.rint(number), number.try_cast("int"))
 
 

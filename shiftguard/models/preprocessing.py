@@ -21,13 +21,12 @@ from shiftguard.errors import LeakageError
 from shiftguard.functions.features import with_model_inputs
 from shiftguard.functions.numeric import finite
 from shiftguard.functions.rules import names_where
-from shiftguard.operators.category_drift import category_counts
+from shiftguard.operators.category_drift import category_frequencies
 from shiftguard.operators.numeric_drift import moments
 from shiftguard.operators.quantiles import medians
 from shiftguard.operators.reshape import numeric_cells
-from shiftguard.runtime import bounded_rows, concurrently, local_table
+from shiftguard.runtime import concurrently, local_table
 
-MAX_CATEGORY_TERMS = 1000
 TERM_SCHEMA = (
     "term string, feature string, category string, is_fill boolean, fill_value double, center double, "
     "spread double"
@@ -51,7 +50,7 @@ class NumericTerm:
     @cached_property
     def value(self) -> Column:
         """The term's value for a row."""
-        return (F.coalesce(finite(F.col(self.feature)), F.lit(self.fill_value)) - self.center) / self.spread
+        return (F.coalesce(finite(self.feature), F.lit(self.fill_value)) - self.center) / self.spread
 
 
 @dataclass(frozen=True)
@@ -88,9 +87,10 @@ def _numeric_term(feature: str, median: float, seen: Row | None) -> NumericTerm:
     return NumericTerm(feature, median, seen.mean + gap * filled_share, math.sqrt(squares / seen.n_rows))
 
 
-def _category_terms(feature: str, counts: Mapping[str, int]) -> list[CategoryTerm]:
-    most_frequent = max(sorted(counts), key=counts.get, default=None)
-    return [CategoryTerm(feature, category, category == most_frequent) for category in sorted(counts)]
+def _category_terms(feature: str, counts: Mapping[str | None, int]) -> list[CategoryTerm]:
+    categories = sorted(counts.keys() - {None})
+    most_frequent = max(categories, key=counts.get, default=None)
+    return [CategoryTerm(feature, category, category == most_frequent) for category in categories]
 
 
 @dataclass(frozen=True)
@@ -112,20 +112,15 @@ class Preprocessor:
         if refused:
             raise LeakageError(f"These columns must not be model inputs: {sorted(refused)}")
         inputs = with_model_inputs(train)
-        levels = category_counts(inputs, [], categorical).dropna()
         fills, seen, counts = concurrently(
             train.sparkSession,
             lambda: medians(inputs, numeric),
             lambda: {row.slot: row for row in moments(numeric_cells(inputs, [], numeric), []).collect()},
-            lambda: bounded_rows(levels, MAX_CATEGORY_TERMS, "categories to one-hot encode"),
+            lambda: category_frequencies(inputs, categorical),
         )
         return cls(
             tuple(_numeric_term(name, fills[name], seen.get(slot)) for slot, name in enumerate(numeric)),
-            tuple(
-                term
-                for name in categorical
-                for term in _category_terms(name, {row.category: row.n for row in counts if row.feature == name})
-            ),
+            tuple(term for name in categorical for term in _category_terms(name, counts[name])),
         )
 
     @classmethod

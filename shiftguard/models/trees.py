@@ -45,11 +45,9 @@ class TreeModel:
         """
         if count >= self.ensemble.getNumTrees:
             return self
-        jvm, whole = SparkContext.getOrCreate()._jvm, self.ensemble._java_obj
-        parts = [jvm.java.util.Arrays.copyOf(whole.trees(), count)]
-        if self.is_boosted:
-            parts.append(jvm.java.util.Arrays.copyOf(whole.treeWeights(), count))
-        rebuild = getattr(jvm, whole.getClass().getName())
+        whole = self.ensemble._java_obj
+        parts = [whole.trees()[:count], whole.treeWeights()[:count]] if self.is_boosted else [whole.trees()[:count]]
+        rebuild = getattr(SparkContext._jvm, whole.getClass().getName())
         shorter = rebuild(whole.uid(), *parts, whole.numFeatures(), whole.numClasses())
         if not self.is_boosted:
             shorter.set(shorter.numTrees(), count)

@@ -53,7 +53,7 @@ def magnitude(metric: str, value: Column) -> Column:
 
 def severity(limits: Mapping[str, Limit]) -> Column:
     """The worst severity among the measure columns named in ``limits``. Only finite values count."""
-    sizes = [(finite(magnitude(metric, F.col(metric))), limit) for metric, limit in limits.items()]
+    sizes = [(magnitude(metric, finite(metric)), limit) for metric, limit in limits.items()]
     critical = reduce(operator.or_, (size >= limit.critical for size, limit in sizes))
     warning = reduce(operator.or_, (size >= limit.warning for size, limit in sizes))
     return F.when(critical, CRITICAL).when(warning, WARNING).otherwise("none")

@@ -1,18 +1,27 @@
-"""Distribution change and unseen values of categorical features. Null is a category of its own."""
+"""Distribution change and unseen values of categorical features. Null is a category of its own.
+
+A reference has few categories, because valid rows keep to a vocabulary. Live rows may hold any
+number of others, so those are only ever counted and summed, never gathered.
+"""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shiftguard.functions.numeric import ratio, sum_if
-from shiftguard.operators.joins import lookup
+from shiftguard.functions.numeric import clip, ratio, sum_if
 from shiftguard.operators.numeric_drift import SHARE_FLOOR
-from shiftguard.operators.ordering import first_rows, group_totals
+from shiftguard.operators.ordering import first_rows
 from shiftguard.operators.reshape import category_cells
+from shiftguard.runtime import bounded_rows, local_table
+
+# Per feature, the number of rows of each category.
+Frequencies = Mapping[str, Mapping[str | None, int]]
+
+MAX_KNOWN_CATEGORIES = 10_000
 
 
 def category_counts(frame: DataFrame, by: Sequence[str], features: Sequence[str]) -> DataFrame:
@@ -20,79 +29,94 @@ def category_counts(frame: DataFrame, by: Sequence[str], features: Sequence[str]
     return category_cells(frame, by, features).groupBy(*by, "feature", "category").agg(F.count("*").alias("n"))
 
 
-def _divergence_term(current: Column, reference: Column) -> Column:
-    """One category's part of the Jensen-Shannon divergence, with both shares raised to the floor."""
-    current, reference = (F.greatest(share, F.lit(SHARE_FLOOR)) for share in (current, reference))
-    middle = (current + reference) / 2
-    return (current * F.log(current / middle) + reference * F.log(reference / middle)) / 2
+def category_frequencies(valid: DataFrame, features: Sequence[str]) -> Frequencies:
+    """The categories of rows that keep to a vocabulary, with their counts."""
+    frequencies: dict[str, dict[str | None, int]] = {name: {} for name in features}
+    if features:
+        for row in bounded_rows(category_counts(valid, [], features), MAX_KNOWN_CATEGORIES, "categories"):
+            frequencies[row.feature][row.category] = row.n
+    return frequencies
 
 
-def _reference_totals(reference_counts: DataFrame) -> DataFrame:
-    """Per feature, the sums that account for the reference categories that a group doesn't hold."""
-    n = F.col("n")
-    return reference_counts.groupBy("feature").agg(
-        F.sum(n).alias("reference_rows"),
-        sum_if(F.col("category").isNull(), n).alias("reference_missing"),
-        F.count("*").alias("reference_categories"),
-        F.sum(F.log(n)).alias("reference_log_counts"),
-    )
+def _with_reference_index(counts: DataFrame, reference: Frequencies) -> DataFrame:
+    """Add ``index``, the category's place among those of the reference; null if the reference lacks it."""
+    entries = [([feature, category], index) for feature, own in reference.items() for index, category in enumerate(own)]
+    known = local_table(counts.sparkSession, entries, "key array<string>, index int")
+    # Arrays compare nulls as equal, which lets the null category find its partner.
+    return counts.withColumn("key", F.array("feature", "category")).join(F.broadcast(known), "key", "left")
 
 
-def align_categories(counts: DataFrame, by: Sequence[str], reference_counts: DataFrame) -> DataFrame:
-    """Add each group's ``n_total`` and the reference's count ``reference_n`` to :func:`category_counts`."""
-    # Arrays compare nulls as equal, which lets the null category find its partner.
-    key = F.array("feature", "category").alias("key")
-    known = reference_counts.select(key, F.col("n").alias("reference_n"))
-    totalled = group_totals(counts, [*by, "feature"], "category", ["n"])
-    return lookup(totalled.select("*", key), known, ["key"], "left").drop("key")
+def _is_unseen() -> Column:
+    return F.col("index").isNull() & F.col("category").isNotNull()
 
 
-def category_drift(aligned: DataFrame, by: Sequence[str], reference_counts: DataFrame) -> DataFrame:
-    """The drift measures per group and feature of :func:`align_categories`.
+def _sum_over_known(term: Callable[[Column, Column], Column]) -> Column:
+    """The sum of a term of the group's and the reference's share, over the reference's categories."""
+    terms = F.transform(
+        "reference_shares", lambda share, index: term(F.zeroifnull(F.col("known")[index]) / F.col("n_rows"), share)
+    )
+    return F.aggregate(terms, F.lit(0.0), lambda a, b: a + b)
+
+
+def _jensen_shannon() -> Column:
+    """The divergence after raising all shares to a floor and rescaling each side to sum to 1."""
+    n_other = F.col("other_categories")
+    current_scale = 1 + SHARE_FLOOR * (F.size("reference_shares") - F.size("known"))
+    reference_scale = 1 + SHARE_FLOOR * n_other
 
-    Only the categories that a group holds are visited. A category that it lacks adds a term which
-    depends on the reference alone, so those terms follow from the reference's totals.
-    """
-    n, reference_n, reference_rows = F.col("n"), F.col("reference_n"), F.col("reference_rows")
-    share, reference_share = n / F.col("n_total"), F.coalesce(reference_n, F.lit(0)) / reference_rows
-    missing = F.col("category").isNull()
+    def known_term(current: Column, reference: Column) -> Column:
+        p, q = F.greatest(current, F.lit(SHARE_FLOOR)) / current_scale, reference / reference_scale
+        return p * F.log(2 * p / (p + q)) + q * F.log(2 * q / (p + q))
+
+    # With the floor f for q, the same term is p ln 2 + f (ln 2f - 1 - ln p), which adds up from two sums.
+    log_shares = F.col("other_log_counts") - n_other * F.log("n_rows")
+    other_terms = math.log(2) * F.col("other_rows") / F.col("n_rows") / current_scale + SHARE_FLOOR * (
+        n_other * (math.log(2 * SHARE_FLOOR) - 1) - log_shares
+    )
+    return clip((_sum_over_known(known_term) + other_terms) / 2, 0.0, math.log(2))
+
+
+def category_drift(counts: DataFrame, by: Sequence[str], reference: Frequencies) -> DataFrame:
+    """The drift measures per group and feature of :func:`category_counts`."""
+    sides = [
+        (feature, [n / size for n in own.values()], own.get(None, 0) / size)
+        for feature, own in reference.items()
+        if (size := sum(own.values()))
+    ]
+    shares = local_table(
+        counts.sparkSession, sides, "feature string, reference_shares array<double>, reference_missing_rate double"
+    )
+    n, rows, other = F.col("n"), F.col("n_rows"), F.col("index").isNull()
     sums = (
-        aligned.join(F.broadcast(_reference_totals(reference_counts)), "feature", "left")
+        _with_reference_index(counts, reference)
         .groupBy(*by, "feature")
         .agg(
             F.sum(n).alias("n_rows"),
-            sum_if(missing, n).alias("n_missing"),
-            sum_if(~missing & reference_n.isNull(), n).alias("n_unseen"),
-            F.sum(_divergence_term(share, reference_share)).alias("held_divergence"),
-            F.sum(F.abs(share - reference_share)).alias("held_distance"),
-            F.max(reference_rows).alias("reference_rows"),
-            F.max("reference_missing").alias("reference_missing"),
-            (F.max(reference_rows) - F.zeroifnull(F.sum(reference_n))).alias("lacked_rows"),
-            (F.max("reference_categories") - F.count(reference_n)).alias("lacked"),
-            (F.max("reference_log_counts") - F.zeroifnull(F.sum(F.log(reference_n)))).alias("lacked_log_counts"),
+            sum_if(F.col("category").isNull(), n).alias("n_missing"),
+            sum_if(_is_unseen(), n).alias("n_unseen"),
+            F.map_from_entries(F.collect_list(F.when(~other, F.struct("index", n)))).alias("known"),
+            F.count_if(other).alias("other_categories"),
+            sum_if(other, n).alias("other_rows"),
+            sum_if(other, F.log(n)).alias("other_log_counts"),
         )
     )
-    lacked_share, rows = F.col("lacked_rows") / reference_rows, F.col("n_rows")
-    # A lacked category of share r adds (r ln 2 + f (ln(2 f / r) - 1)) / 2, where f is the floor.
-    floor_part = F.col("lacked") * (F.log(2 * SHARE_FLOOR * reference_rows) - 1) - F.col("lacked_log_counts")
-    lacked_divergence = (lacked_share * math.log(2) + SHARE_FLOOR * floor_part) / 2
-    divergence = F.col("held_divergence") + lacked_divergence
-    return sums.select(
+    distance = _sum_over_known(lambda current, usual: F.abs(current - usual)) + F.col("other_rows") / rows
+    return sums.join(F.broadcast(shares), "feature", "left").select(
         *by,
         "feature",
         "n_rows",
-        F.when(divergence < 0, 0.0).otherwise(divergence).alias("jensen_shannon_divergence"),
-        ((F.col("held_distance") + lacked_share) / 2).alias("total_variation_distance"),
+        _jensen_shannon().alias("jensen_shannon_divergence"),
+        (distance / 2).alias("total_variation_distance"),
         ratio(F.col("n_unseen"), rows - F.col("n_missing")).alias("unseen_category_rate"),
-        (F.col("n_missing") / rows - F.col("reference_missing") / reference_rows).alias("missing_rate_change"),
+        (F.col("n_missing") / rows - F.col("reference_missing_rate")).alias("missing_rate_change"),
     )
 
 
-def unseen_categories(aligned: DataFrame, by: Sequence[str], count: int = 20) -> DataFrame:
-    """Per group and feature that has any: the first ``count`` categories that the reference lacks."""
-    unseen = aligned.where(F.col("category").isNotNull() & F.col("reference_n").isNull())
+def unseen_categories(counts: DataFrame, by: Sequence[str], reference: Frequencies, limit: int = 20) -> DataFrame:
+    """Per group and feature that has any: the first ``limit`` categories that the reference lacks."""
+    unseen = _with_reference_index(counts, reference).where(_is_unseen())
     return (
-        first_rows(unseen, [*by, "feature"], ["category"], count)
+        first_rows(unseen, [*by, "feature"], ["category"], limit)
         .groupBy(*by, "feature")
         .agg(F.sort_array(F.collect_list("category")).alias("unseen_categories"))
     )

@@ -5,66 +5,60 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shiftguard import schema
 from shiftguard.operators import numeric_drift
 from shiftguard.operators.alerts import severity
-from shiftguard.operators.category_drift import align_categories, category_counts, category_drift
+from shiftguard.operators.category_drift import Frequencies, category_counts, category_drift, category_frequencies
 from shiftguard.operators.kolmogorov import ks_distance
-from shiftguard.operators.quantiles import percent_levels, summarize, summarize_counts, value_counts
+from shiftguard.operators.quantiles import summarize, value_counts
 from shiftguard.operators.reshape import numeric_cells, slot_name
 from shiftguard.runtime import concurrently, local_table, materialize
-from shiftguard.schema import FEATURE_MEASURES, FLAG, SCORE, SCORE_MEASURES
+from shiftguard.schema import FEATURE_MEASURES, FLAG, SCORE
 from shiftguard.settings import DEFAULTS, AlertPolicy, Limit, Settings
 
-SCORE_QUANTILES = percent_levels("q{}", 10, 25, 50, 75, 90)
-
 
 @dataclass(frozen=True)
 class Reference:
     """What drift is measured against.
 
     A numeric column's slot is its index in ``numeric``. A model's score and flag, if the rows have
-    them, are two more numeric columns. ``edges`` and ``moments`` have one row per slot; the two
-    count tables may be of any size.
+    them, are two more numeric columns. ``quantiles`` and ``moments`` have one row per slot, while
+    ``value_counts`` may be of any size.
     """
 
     numeric: tuple[str, ...]
-    categorical: tuple[str, ...]
     bins: int
     value_counts: DataFrame
-    category_counts: DataFrame
-    edges: DataFrame
+    quantiles: DataFrame
     moments: DataFrame
+    categories: Frequencies
 
     @classmethod
     def of(cls, rows: DataFrame, bins: int = DEFAULTS.monitoring.psi_bins) -> Reference:
         """Summarise the features, score and flag that ``rows`` has. It is read three times."""
-        spark, present = rows.sparkSession, set(rows.columns)
+        present = set(rows.columns)
         numeric = tuple(name for name in (*schema.NUMERIC_FEATURES, SCORE, FLAG) if name in present)
-        categorical = tuple(name for name in schema.CATEGORICAL_FEATURES if name in present)
+        categorical = [name for name in schema.CATEGORICAL_FEATURES if name in present]
         cells = numeric_cells(rows, [], numeric)
 
-        def summarise_numbers() -> tuple[DataFrame, DataFrame, DataFrame]:
+        def summarize_numbers() -> tuple[DataFrame, DataFrame, DataFrame]:
             values = materialize(value_counts(cells, ["slot"]))
-            edges = _as_literal(numeric_drift.bin_edges(values, bins))
-            return values, edges, _as_literal(numeric_drift.binned_moments(cells, [], edges, bins))
-
-        def count_categories() -> DataFrame:
-            if not categorical:
-                return local_table(spark, [], "feature string, category string, n bigint")
-            return materialize(category_counts(rows, [], categorical))
+            quantiles = _as_literal(numeric_drift.reference_quantiles(values, bins))
+            return values, quantiles, _as_literal(numeric_drift.binned_moments(cells, [], quantiles, bins))
 
-        (values, edges, moments), categories = concurrently(spark, summarise_numbers, count_categories)
-        return cls(numeric, categorical, bins, values, categories, edges, moments)
+        numbers, categories = concurrently(
+            rows.sparkSession, summarize_numbers, lambda: category_frequencies(rows, categorical)
+        )
+        return cls(numeric, bins, *numbers, categories)
 
-    def cells(self, rows: DataFrame, by: Sequence[str]) -> DataFrame:
-        """The numeric cells of ``rows`` in this reference's slots, skipping columns that ``rows`` lacks."""
-        absent = {name: slot for slot, name in enumerate(self.numeric) if name not in rows.columns}
-        cells = numeric_cells(rows.withColumns(dict.fromkeys(absent, F.lit(None))), by, self.numeric)
-        return cells.where(~F.col("slot").isin(*absent.values())) if absent else cells
+    def figures(self, name: str) -> dict[str, float | None]:
+        """The quantiles and moments of one numeric column; none if the reference has no rows."""
+        own = F.col("slot") == self.numeric.index(name)
+        rows = (row for table in (self.quantiles, self.moments) for row in table.where(own).collect())
+        return {key: value for row in rows for key, value in row.asDict().items()}
 
 
 def _as_literal(per_slot: DataFrame) -> DataFrame:
@@ -74,20 +68,26 @@ def _as_literal(per_slot: DataFrame) -> DataFrame:
 
 def binned_drift(rows: DataFrame, by: Sequence[str], reference: Reference) -> DataFrame:
     """PSI, mean shift and missingness per group and numeric ``feature``. ``rows`` may be a stream."""
-    current = numeric_drift.binned_moments(reference.cells(rows, by), by, reference.edges, reference.bins)
+    cells = numeric_cells(rows, by, reference.numeric)
+    current = numeric_drift.binned_moments(cells, by, reference.quantiles, reference.bins)
     measured = numeric_drift.binned_drift(current, reference.moments, by)
     return measured.withColumn("feature", slot_name(reference.numeric))
 
 
 def drift_measures(rows: DataFrame, by: Sequence[str], reference: Reference) -> DataFrame:
     """Every measure per group and ``feature`` that both sides have; those of the other kind are null."""
-    distances = ks_distance(reference.cells(rows.drop(FLAG), by), by, reference.value_counts)
-    measures = binned_drift(rows, by, reference).join(distances.drop("n_current"), [*by, "slot"], "left")
-    categorical = [name for name in reference.categorical if name in rows.columns]
-    if not categorical:
-        return measures.withColumns(dict.fromkeys(schema.CATEGORY_MEASURES, F.lit(None).cast("double")))
-    aligned = align_categories(category_counts(rows, by, categorical), by, reference.category_counts)
-    return measures.unionByName(category_drift(aligned, by, reference.category_counts), allowMissingColumns=True)
+    shared = [name for name in reference.numeric if name in rows.columns]
+    categorical = [name for name in reference.categories if name in rows.columns]
+    measures = binned_drift(rows, by, reference)
+    if shared:
+        ranked = rows.select(*by, *shared).drop(FLAG)
+        distances = ks_distance(ranked, by, reference.numeric, reference.value_counts)
+        measures = measures.join(distances.drop("n_current"), [*by, "slot"], "left")
+    if categorical:
+        of_categories = category_drift(category_counts(rows, by, categorical), by, reference.categories)
+        measures = measures.unionByName(of_categories, allowMissingColumns=True)
+    unmeasured = [name for name in FEATURE_MEASURES if name not in measures.columns]
+    return measures.withColumns(dict.fromkeys(unmeasured, F.lit(None).cast("double")))
 
 
 def feature_severities(measures: DataFrame, by: Sequence[str], policy: AlertPolicy = DEFAULTS.alerts) -> DataFrame:
@@ -99,6 +99,19 @@ def feature_severities(measures: DataFrame, by: Sequence[str], policy: AlertPoli
     )
 
 
+def _measure_of(name: str, column: str) -> Column:
+    """Aggregate over a group's :func:`drift_measures`: one measure of one feature."""
+    return F.max(F.when(F.col("feature") == name, F.col(column)))
+
+
+def _score_measures() -> list[Column]:
+    return [
+        _measure_of(SCORE, "psi").alias("psi"),
+        _measure_of(SCORE, "ks_statistic").alias("ks_statistic"),
+        _measure_of(FLAG, "mean_shift").alias("predicted_review_rate_change"),
+    ]
+
+
 def drift_reports(rows: DataFrame, by: Sequence[str], reference: Reference) -> DataFrame:
     """One row per group with ``batch_size``, ``feature_metrics`` and ``score_drift``.
 
@@ -106,18 +119,13 @@ def drift_reports(rows: DataFrame, by: Sequence[str], reference: Reference) -> D
     """
     feature = F.col("feature")
     feature_entry = F.when(~feature.isin(SCORE, FLAG), F.struct(feature, *FEATURE_MEASURES))
-    sources = [(SCORE, "psi"), (SCORE, "ks_statistic"), (FLAG, "mean_shift")]
-    score_drift = [
-        F.max(F.when(feature == name, F.col(column))).alias(measure)
-        for measure, (name, column) in zip(SCORE_MEASURES, sources)
-    ]
     return (
         drift_measures(rows, by, reference)
         .groupBy(*by)
         .agg(
             F.max("n_rows").alias("batch_size"),
             F.sort_array(F.collect_list(feature_entry)).alias("feature_metrics"),
-            F.struct(*score_drift).alias("score_drift"),
+            F.struct(*_score_measures()).alias("score_drift"),
         )
     )
 
@@ -126,31 +134,24 @@ def score_drift(
     scored: DataFrame, by: Sequence[str], reference: Reference, policy: AlertPolicy = DEFAULTS.alerts
 ) -> DataFrame:
     """Per group: how the scores' distribution, mean, quantiles and review rate differ from the reference's."""
-    scores = scored.select(*by, SCORE, FLAG)
-    reference_scores = reference.value_counts.where(F.col("slot") == reference.numeric.index(SCORE))
-    reference_flags = reference.moments.where(F.col("slot") == reference.numeric.index(FLAG))
-    measures, quantiles, usual, usual_rate = concurrently(
-        scored.sparkSession,
-        lambda: drift_measures(scores.drop(FLAG), by, reference),
-        lambda: summarize(scores, by, SCORE, SCORE_QUANTILES),
-        lambda: summarize_counts(reference_scores, ["slot"], SCORE_QUANTILES).first(),
-        lambda: reference_flags.agg(F.max("mean")).first()[0],
+    scores, levels = scored.select(*by, SCORE, FLAG), numeric_drift.PROFILE_QUANTILES
+    measures, quantiles = concurrently(
+        scored.sparkSession, lambda: drift_measures(scores, by, reference), lambda: summarize(scores, by, SCORE, levels)
     )
-    rates = scores.groupBy(*by).agg(F.avg(F.col(FLAG).cast("int")).alias("current_review_rate"))
-    reference_rate = F.lit(usual_rate).cast("double")
+    usual = reference.figures(SCORE)
+    shifts = [(F.col(name) - usual.get(name)).alias(f"{name}_shift") for name in levels]
+    psi, ks_statistic, rate_change = _score_measures()
     return (
-        measures.join(quantiles, list(by))
-        .join(rates, list(by))
-        .select(
-            *by,
-            "psi",
-            "ks_statistic",
-            reference_rate.alias("reference_review_rate"),
-            "current_review_rate",
-            (F.col("current_review_rate") - reference_rate).alias("predicted_review_rate_change"),
-            "mean_shift",
-            *((F.col(name) - F.lit(usual and usual[name])).alias(f"{name}_shift") for name in SCORE_QUANTILES),
+        measures.groupBy(*by)
+        .agg(
+            psi,
+            ks_statistic,
+            _measure_of(FLAG, "reference_mean").alias("reference_review_rate"),
+            _measure_of(FLAG, "mean").alias("current_review_rate"),
+            rate_change,
+            _measure_of(SCORE, "mean_shift").alias("mean_shift"),
         )
+        .join(quantiles.select(*by, *shifts), list(by))
         .withColumn("severity", severity(policy.score_limits))
     )
 

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shiftguard.runtime import shuffle_partitions
+from shiftguard.runtime import materialize, shuffle_partitions
 
 BROADCAST_BYTES = 32 * 1024 * 1024
 _MIN_HOT_SHARE = 0.001
@@ -46,3 +46,13 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inn
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), list(on), how)
     return salted_join(rows, table, on, how)
+
+
+def split_large_groups(rows: DataFrame, by: Sequence[str], limit: int) -> tuple[DataFrame | None, DataFrame | None]:
+    """The rows in groups of at most ``limit`` rows, and those in larger groups; None for a part known to be empty."""
+    large = materialize(rows.groupBy(*by).count().where(F.col("count") > limit))
+    if large.isEmpty():
+        return rows, None
+    if not by:
+        return None, rows
+    return lookup(rows, large, by, "left_anti"), lookup(rows, large, by, "left_semi")

@@ -14,23 +14,31 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shiftguard.functions.numeric import finite, nan_to_null
-from shiftguard.operators.quantiles import summarize_counts
+from shiftguard.operators.quantiles import percent_levels, summarize_counts
 
+PROFILE_QUANTILES = percent_levels("q{}", 10, 25, 50, 75, 90)
 SHARE_FLOOR = 1e-12
 _NO_SPREAD = 1e-12
 
 
-def bin_edges(reference_counts: DataFrame, bins: int) -> DataFrame:
-    """Per slot of the reference's value counts: its distinct quantiles as ``lower_edges`` and ``top_edge``."""
-    levels = {f"edge{step}": Fraction(step, bins) for step in range(bins)}
-    lower_edges = F.filter(F.array_distinct(F.array(*levels)), lambda edge: edge < F.col("max_value"))
-    return summarize_counts(reference_counts, ["slot"], levels).select(
-        "slot", lower_edges.alias("lower_edges"), F.col("max_value").alias("top_edge")
+def reference_quantiles(reference_counts: DataFrame, bins: int) -> DataFrame:
+    """Per slot of the reference's value counts: extremes, :data:`PROFILE_QUANTILES` and the bins' ``lower_edges``.
+
+    The bins lie between the distinct quantiles at ``bins`` equal steps. The last one includes ``max``.
+    """
+    edges = {f"edge{step}": Fraction(step, bins) for step in range(bins)}
+    lower_edges = F.filter(F.array_distinct(F.array(*edges)), lambda edge: edge < F.col("max_value"))
+    return summarize_counts(reference_counts, ["slot"], edges | PROFILE_QUANTILES).select(
+        "slot",
+        F.col("edge0").alias("min"),
+        *PROFILE_QUANTILES,
+        F.col("max_value").alias("max"),
+        lower_edges.alias("lower_edges"),
     )
 
 
 def _moments() -> list[Column]:
-    value = finite(F.col("value"))
+    value = finite("value")
     constant = F.min(value) == F.max(value)
     return [
         F.count("*").alias("n_rows"),
@@ -47,13 +55,13 @@ def moments(cells: DataFrame, by: Sequence[str]) -> DataFrame:
     return cells.groupBy(*by, "slot").agg(*_moments())
 
 
-def binned_moments(cells: DataFrame, by: Sequence[str], edges: DataFrame, bins: int) -> DataFrame:
-    """:func:`moments`, and ``bin_counts`` in the bins of :func:`bin_edges`, padded with empty bins."""
-    from_edge = [f"count_if(value >= get(lower_edges, {step}) AND value <= top_edge)" for step in range(bins)]
+def binned_moments(cells: DataFrame, by: Sequence[str], quantiles: DataFrame, bins: int) -> DataFrame:
+    """:func:`moments`, and ``bin_counts`` in the bins of :func:`reference_quantiles`, padded with empty bins."""
+    from_edge = [f"count_if(value >= get(lower_edges, {step}) AND value <= `max`)" for step in range(bins)]
     bin_counts = [f"{this} - {following}" for this, following in zip(from_edge, [*from_edge[1:], "0"])]
-    in_range = "count_if(value BETWEEN coalesce(get(lower_edges, 0), top_edge) AND top_edge)"
+    in_range = "count_if(value >= `min` AND value <= `max`)"
     return (
-        cells.join(F.broadcast(edges), "slot", "left")
+        cells.join(F.broadcast(quantiles), "slot", "left")
         .groupBy(*by, "slot")
         .agg(
             *_moments(),

@@ -17,6 +17,9 @@ from shiftguard.runtime import materialize, shuffle_partitions
 
 Order = Sequence[Column | str]
 
+# A group known to have at most this many rows may be handled by a single task.
+MAX_TASK_ROWS = 1_000_000
+
 SLICE = "_slice"
 _CARRY = "_carry"
 
@@ -76,6 +79,12 @@ def running_totals(frame: DataFrame, by: Sequence[str], order: Order, counts: Se
     return accumulate_slices(range_slices(frame, [*by, *order]), by, order, counts).drop(SLICE)
 
 
+def small_group_running_totals(frame: DataFrame, by: Sequence[str], order: Order, counts: Sequence[str]) -> DataFrame:
+    """Add ``<count>_through`` with a plain window, for groups known to stay within :data:`MAX_TASK_ROWS`."""
+    so_far = Window.partitionBy(*by).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return frame.withColumns({f"{name}_through": F.sum(name).over(so_far) for name in counts})
+
+
 def group_totals(frame: DataFrame, by: Sequence[str], member: str, counts: Sequence[str]) -> DataFrame:
     """Add ``<count>_total``, the sum over the row's group, spreading a group by its ``member`` column."""
     sliced = materialize(hash_slices(frame, F.xxhash64(member)))

@@ -24,7 +24,7 @@ def percent_levels(pattern: str, *percents: int) -> dict[str, Fraction]:
 
 def value_counts(frame: DataFrame, by: Sequence[str], value: str = "value") -> DataFrame:
     """Each group's distinct finite values as ``value``, with their number of rows ``n``."""
-    values = frame.select(*by, finite(F.col(value)).alias("value")).where(F.col("value").isNotNull())
+    values = frame.select(*by, finite(value).alias("value")).where(F.col("value").isNotNull())
     return values.groupBy(*by, "value").agg(F.count("*").alias("n"))
 
 

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shiftguard.operators.confusion import confusion_counts, merge_outcomes, outcome_rows, with_rates
 from shiftguard.operators.joins import lookup
-from shiftguard.operators.ordering import running_totals
+from shiftguard.operators.ordering import MAX_TASK_ROWS, running_totals, small_group_running_totals
 from shiftguard.runtime import materialize
 
 _CLASSES = ("positives", "negatives")
@@ -58,10 +59,17 @@ def brier_score() -> Column:
     return (F.sum(squared_errors) / F.sum(outcome_rows())).alias("brier_score")
 
 
-def ranking_metrics(outcomes: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Exact average precision, ROC area and Brier score per group."""
-    groups = ranked_scores(outcomes, by).groupBy(*by)
-    return groups.agg(F.sum(outcome_rows()).alias("n"), *curve_areas(), brier_score())
+def ranking_metrics(outcomes: DataFrame, by: Sequence[str], largest_group: float = math.inf) -> DataFrame:
+    """Exact average precision, ROC area and Brier score per group.
+
+    A caller that knows the size of the ``largest_group`` saves two shuffles if it is small.
+    """
+    if largest_group <= MAX_TASK_ROWS:
+        scores = merge_outcomes(outcomes.repartition(*by), [*by, "score"])
+        ranked = small_group_running_totals(scores, by, [F.desc("score")], _CLASSES)
+    else:
+        ranked = ranked_scores(outcomes, by)
+    return ranked.groupBy(*by).agg(F.sum(outcome_rows()).alias("n"), *curve_areas(), brier_score())
 
 
 def performance(ranked: DataFrame, by: Sequence[str], threshold: float) -> DataFrame:
@@ -103,10 +111,9 @@ def approximate_ranking_metrics(
         [*by, F.floor(score * bins).alias("bin")],
         (F.min(score) < F.max(score)).alias("has_several_scores"),
     )
-    from_top = Window.partitionBy(*by).orderBy(F.desc("bin"))
     figures = [F.sum(outcome_rows()).alias("n"), F.sum("positives").alias("n_positive"), *curve_areas()]
     estimates = materialize(
-        histogram.withColumns({f"{name}_through": F.sum(name).over(from_top) for name in _CLASSES})
+        small_group_running_totals(histogram, by, [F.desc("bin")], _CLASSES)
         .groupBy(*by)
         .agg(*figures, *_binning_errors())
     )

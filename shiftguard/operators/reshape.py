@@ -22,10 +22,13 @@ def stack(frame: DataFrame, keep: Sequence[str], records: Iterable[Column]) -> D
 def numeric_cells(frame: DataFrame, keep: Sequence[str], names: Sequence[str]) -> DataFrame:
     """One row per input row and numeric column: its index in ``names`` as ``slot``, and its ``value``.
 
-    A small integer is much cheaper to hash, sort and shuffle than the column's name.
+    A small integer is much cheaper to hash, sort and shuffle than the column's name. Names that
+    ``frame`` lacks keep their slot but give no rows.
     """
-    values = ", ".join(f"double(`{name}`)" for name in names)
-    return frame.select(*keep, F.posexplode(F.expr(f"array({values})")).alias("slot", "value"))
+    absent = [slot for slot, name in enumerate(names) if name not in frame.columns]
+    values = ", ".join("NULL" if slot in absent else f"double(`{name}`)" for slot, name in enumerate(names))
+    cells = frame.select(*keep, F.posexplode(F.expr(f"cast(array({values}) AS array<double>)")).alias("slot", "value"))
+    return cells.where(~F.col("slot").isin(absent)) if absent else cells
 
 
 def slot_name(names: Sequence[str]) -> Column:

@@ -105,13 +105,10 @@ def _distinct_values(shipments: DataFrame) -> DataFrame:
 
 def column_profile(shipments: DataFrame) -> DataFrame:
     """One row per column: missing values, exact distinct count, rule violations and finite extremes."""
+    numbers = {rule: finite(rule.name) if rule.bounds else _number(rule) for rule in RULES.values()}
     columns = [
-        record(
-            **_column_counts(rule),
-            min_value=F.min(finite(_number(rule))),
-            max_value=F.max(finite(_number(rule))),
-        )
-        for rule in RULES.values()
+        record(**_column_counts(rule), min_value=F.min(number), max_value=F.max(number))
+        for rule, number in numbers.items()
     ]
     counts = shipments.agg(F.array(*columns).alias("columns")).select(F.inline("columns"))
     return counts.join(F.broadcast(_distinct_values(shipments)), "column_name", "left").select(
@@ -136,7 +133,7 @@ def column_statistics(shipments: DataFrame) -> DataFrame:
         F.count_if(any_optional_missing).alias("n_incomplete_rows"),
     ).select(F.inline("columns"), "positive_rate", "n_incomplete_rows")
 
-    numbers = shipments.select(LABEL, *(finite(F.col(name)).alias(name) for name in schema.NUMERIC_FEATURES))
+    numbers = shipments.select(LABEL, *(finite(name).alias(name) for name in schema.NUMERIC_FEATURES))
     correlations = (
         numbers.unpivot(LABEL, list(schema.NUMERIC_FEATURES), "column_name", "value")
         .dropna()

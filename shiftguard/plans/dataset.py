@@ -39,9 +39,9 @@ def ingest_csv(lines: DataFrame, output: Location) -> DataFrame:
 
 def conform(shipments: DataFrame) -> DataFrame:
     """The 19 columns with their declared types. An absent column or unreadable value becomes null."""
-    present = set(shipments.columns)
-    return shipments.select(
-        *((F.col(name) if name in present else F.lit(None)).try_cast(rule.dtype).alias(name) for name, rule in RULES.items())
+    absent = dict.fromkeys(set(RULES) - set(shipments.columns), F.lit(None))
+    return shipments.withColumns(absent).select(
+        *(F.col(name).try_cast(rule.dtype).alias(name) for name, rule in RULES.items())
     )
 
 

@@ -79,11 +79,9 @@ def explain_requests(requests: DataFrame, champion: Scorer, output: Location) ->
         record(direction=name, reasons=linear.strongest_terms(REASONS_PER_DIRECTION, increasing))
         for name, increasing in (("increasing", True), ("decreasing", False))
     ]
-    overall = ("logit", SCORE, LABEL)
+    overall, place = ("logit", SCORE, LABEL), (F.col("index") + 1).alias("place")
     return (
         stack(explanations, ["request_id", *overall], directions)
         .select("*", F.posexplode("reasons").alias("index", "reason"))
-        .select(
-            "request_id", "direction", (F.col("index") + 1).alias("place"), "reason.term", "reason.contribution", *overall
-        )
+        .select("request_id", "direction", place, "reason.term", "reason.contribution", *overall)
     )

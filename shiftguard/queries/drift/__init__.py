@@ -17,11 +17,6 @@ from shiftguard.schema import BATCH_KEY, CATEGORICAL_FEATURES, FEATURES, FLAG, N
 LIVE = "monitored_shipments"
 
 
-def _numeric_cells(run: Run) -> tuple[DataFrame, DataFrame]:
-    train = run.lazy_fold("train", NUMERIC_FEATURES)
-    return numeric_cells(run.table(LIVE), BATCH_KEY, NUMERIC_FEATURES), numeric_cells(train, [], NUMERIC_FEATURES)
-
-
 def drift_psi(spark: SparkSession, tables: str, **options: Option) -> DataFrame:
     """Measure the population stability index of every numeric feature in every batch."""
     run = Run(spark, tables, **options)
@@ -32,8 +27,9 @@ def drift_psi(spark: SparkSession, tables: str, **options: Option) -> DataFrame:
 def drift_ks(spark: SparkSession, tables: str, **options: Option) -> DataFrame:
     """Measure the exact Kolmogorov-Smirnov distance of every numeric feature in every batch."""
     run = Run(spark, tables, **options)
-    live, train = _numeric_cells(run)
-    measured = kolmogorov.ks_distance(live, BATCH_KEY, value_counts(train, ["slot"]))
+    train = numeric_cells(run.lazy_fold("train", NUMERIC_FEATURES), [], NUMERIC_FEATURES)
+    reference_counts = materialize(value_counts(train, ["slot"]))
+    measured = kolmogorov.ks_distance(run.table(LIVE), BATCH_KEY, NUMERIC_FEATURES, reference_counts)
     figures = ("n_reference", "n_current", "ks_statistic", "ks_pvalue")
     return measured.select(*BATCH_KEY, slot_name(NUMERIC_FEATURES), *figures)
 
@@ -41,7 +37,8 @@ def drift_ks(spark: SparkSession, tables: str, **options: Option) -> DataFrame:
 def drift_mean_missing(spark: SparkSession, tables: str, **options: Option) -> DataFrame:
     """Measure the standardised mean shift and the change in missingness of every numeric feature."""
     run = Run(spark, tables, **options)
-    live, train = _numeric_cells(run)
+    train = numeric_cells(run.lazy_fold("train", NUMERIC_FEATURES), [], NUMERIC_FEATURES)
+    live = numeric_cells(run.table(LIVE), BATCH_KEY, NUMERIC_FEATURES)
     measured = numeric_drift.mean_and_missing_drift(
         numeric_drift.moments(live, BATCH_KEY), numeric_drift.moments(train, []), BATCH_KEY
     )
@@ -51,13 +48,11 @@ def drift_mean_missing(spark: SparkSession, tables: str, **options: Option) -> D
 def drift_categories(spark: SparkSession, tables: str, **options: Option) -> DataFrame:
     """Measure distribution change and unseen values of every categorical feature in every batch."""
     run = Run(spark, tables, **options)
-    train = run.lazy_fold("train", CATEGORICAL_FEATURES)
-    known = materialize(category_drift.category_counts(train, [], CATEGORICAL_FEATURES))
-    counts = category_drift.category_counts(run.table(LIVE), BATCH_KEY, CATEGORICAL_FEATURES)
-    aligned = category_drift.align_categories(counts, BATCH_KEY, known)
+    known = category_drift.category_frequencies(run.lazy_fold("train", CATEGORICAL_FEATURES), CATEGORICAL_FEATURES)
+    counts = materialize(category_drift.category_counts(run.table(LIVE), BATCH_KEY, CATEGORICAL_FEATURES))
     return (
-        category_drift.category_drift(aligned, BATCH_KEY, known)
-        .join(category_drift.unseen_categories(aligned, BATCH_KEY), [*BATCH_KEY, "feature"], "left")
+        category_drift.category_drift(counts, BATCH_KEY, known)
+        .join(category_drift.unseen_categories(counts, BATCH_KEY, known), [*BATCH_KEY, "feature"], "left")
         .select(
             *BATCH_KEY,
             "feature",

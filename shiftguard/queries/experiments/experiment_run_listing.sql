@@ -1,8 +1,11 @@
 SELECT run_id, experiment_id,
        (row_number() OVER (PARTITION BY experiment_id ORDER BY started_at DESC, run_id))::INT AS place,
-       model_family, threshold, nullif(metrics.val_pr_auc, 'nan') AS val_pr_auc,
-       nullif(metrics.val_roc_auc, 'nan') AS val_roc_auc, nullif(metrics.val_recall, 'nan') AS val_recall,
-       nullif(metrics.val_brier, 'nan') AS val_brier, nullif(metrics.latency_p99_ms, 'nan') AS latency_p99_ms,
+       model_family, threshold,
+       if(isnan(metrics.val_pr_auc), NULL, metrics.val_pr_auc) AS val_pr_auc,
+       if(isnan(metrics.val_roc_auc), NULL, metrics.val_roc_auc) AS val_roc_auc,
+       if(isnan(metrics.val_recall), NULL, metrics.val_recall) AS val_recall,
+       if(isnan(metrics.val_brier), NULL, metrics.val_brier) AS val_brier,
+       if(isnan(metrics.latency_p99_ms), NULL, metrics.latency_p99_ms) AS latency_p99_ms,
        coalesce(lower(trim(calibration_status)) IN ('sigmoid', 'isotonic', 'platt', 'calibrated'), false)
            AS score_is_calibrated,
        if(score_is_calibrated, lower(trim(calibration_status)), NULL) AS calibration_method,

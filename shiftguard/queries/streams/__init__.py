@@ -7,9 +7,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shiftguard.operators.category_drift import category_counts
+from shiftguard.operators.category_drift import category_frequencies
 from shiftguard.queries.run import Option, Run
-from shiftguard.runtime import materialize
 from shiftguard.schema import CATEGORICAL_FEATURES, FEATURES, FLAG, NUMERIC_FEATURES, SCORE
 from shiftguard.streaming.alerts import AlertPersistence
 from shiftguard.streaming.drift import CategoryDrift, NumericDrift, WindowStatus
@@ -39,7 +38,7 @@ def stream_category_drift(
 ) -> DataFrame:
     """Keep each feed's weekly category drift and unseen-value rates up to date."""
     run = Run(spark, tables, **options)
-    known = materialize(category_counts(run.lazy_fold("train", CATEGORICAL_FEATURES), [], CATEGORICAL_FEATURES))
+    known = category_frequencies(run.lazy_fold("train", CATEGORICAL_FEATURES), CATEGORICAL_FEATURES)
     return CategoryDrift(run.folder, known).run(run.stream("monitored_shipments"), interval=interval)
 
 

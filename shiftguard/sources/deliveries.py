@@ -91,7 +91,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     )
     narrow = {"int": whole_number, "double": finite}
     return parsed.withColumns(
-        {name: narrow[rule.dtype](F.col(name)) for name, rule in RULES.items() if rule.dtype in narrow}
+        {name: narrow[rule.dtype](name) for name, rule in RULES.items() if rule.dtype in narrow}
     )
 
 

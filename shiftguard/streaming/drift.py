@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 from shiftguard.functions.dates import utc_midnight, utc_week_start
 from shiftguard.models.scorer import Scorer
 from shiftguard.operators import alerts
-from shiftguard.operators.category_drift import align_categories, category_counts, category_drift
+from shiftguard.operators.category_drift import Frequencies, category_counts, category_drift
 from shiftguard.operators.drift import Reference, binned_drift, drift_reports
 from shiftguard.runtime import concurrently
-from shiftguard.schema import CATEGORICAL_FEATURES, FLAG, SCORE, TABLE_SCHEMAS
+from shiftguard.schema import FLAG, SCORE, TABLE_SCHEMAS
 from shiftguard.settings import DEFAULTS, AlertPolicy
 from shiftguard.sources.commit_log import CommitLog
 from shiftguard.sources.location import Location
@@ -63,9 +63,9 @@ class CategoryDrift(StreamJob):
     Each micro-batch is stored as category counts, and the windows that it touches are measured again.
     """
 
-    def __init__(self, output: Location, reference_counts: DataFrame) -> None:
+    def __init__(self, output: Location, reference: Frequencies) -> None:
         super().__init__(output, f"{_WINDOW_SCHEMA}, feature string, category string, n bigint")
-        self.reference_counts = reference_counts
+        self.reference = reference
         measures = "jensen_shannon_divergence double, total_variation_distance double, unseen_category_rate double"
         self.measures = CommitLog(output / "measures", f"{_WINDOW_SCHEMA}, feature string, n_rows bigint, {measures}")
 
@@ -75,14 +75,13 @@ class CategoryDrift(StreamJob):
 
     def condense(self, batch: DataFrame) -> DataFrame:
         """Count the categories per window."""
-        return category_counts(batch, WINDOW, CATEGORICAL_FEATURES)
+        return category_counts(batch, WINDOW, list(self.reference))
 
     def update(self, arrived: DataFrame, epoch: int) -> None:
         """Measure the windows that gained rows."""
         history = self.affected(self.arrivals.read(), arrived, WINDOW)
         counts = history.groupBy(*WINDOW, "feature", "category").agg(F.sum("n").alias("n"))
-        aligned = align_categories(counts, WINDOW, self.reference_counts)
-        self.measures.append(category_drift(aligned, WINDOW, self.reference_counts), epoch)
+        self.measures.append(category_drift(counts, WINDOW, self.reference), epoch)
 
     def result(self) -> DataFrame:
         """The newest measures of each window and feature."""
