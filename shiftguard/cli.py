@@ -76,7 +76,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
         settings = DEFAULTS.overridden(Location(spark, settings_path).read_json()) if settings_path else DEFAULTS
         result = query(spark, settings=settings if seed is None else replace(settings, seed=seed), **options)
         if options["output"]:
-            result = (Location(spark, options["output"]) / "result").write_table(result)
+            stored = Location(spark, options["output"]) / "result"
+            result = stored.write_table(result)
+            print(f"The result is in {stored.current().path}")
         result.show(truncate=40)
     except (ShiftguardError, ValueError) as error:
         print(f"error: {error}", file=sys.stderr)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import asdict
+from dataclasses import asdict, astuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -14,7 +14,7 @@ from shiftguard.functions.numeric import finite, sigmoid
 from shiftguard.models.linear import LinearModel
 from shiftguard.models.scorer import Scorer
 from shiftguard.operators.ordering import with_positions
-from shiftguard.operators.reshape import record, stack
+from shiftguard.operators.reshape import numeric_cells, record, stack
 from shiftguard.runtime import local_table
 from shiftguard.schema import ID, SCORE, TABLE_SCHEMAS
 
@@ -80,21 +80,47 @@ def grouped_importance(linear_models: DataFrame) -> DataFrame:
     )
 
 
+def _numeric_contributions(inputs: DataFrame, model: LinearModel, keep: Sequence[str]) -> DataFrame:
+    numeric, value = model.preprocessor.numeric, finite("value")
+    terms = local_table(
+        inputs.sparkSession,
+        [(slot, *astuple(term), model.coefficients[term.name]) for slot, term in enumerate(numeric)],
+        "slot int, feature string, fill_value double, center double, spread double, coefficient double",
+    )
+    standardized = (F.coalesce(value, "fill_value") - F.col("center")) / F.col("spread")
+    return (
+        numeric_cells(inputs, keep, [term.feature for term in numeric])
+        .join(F.broadcast(terms), "slot")
+        .select(
+            *keep,
+            "feature",
+            (standardized * F.col("coefficient")).alias("contribution"),
+            value.isNull().alias("was_filled"),
+            F.lit(False).alias("unseen_category"),
+        )
+    )
+
+
+def _category_contributions(inputs: DataFrame, model: LinearModel, keep: Sequence[str]) -> DataFrame:
+    levels: dict[str, list[str]] = {}
+    for term in model.preprocessor.categories:
+        levels.setdefault(term.feature, []).append(term.category)
+    entries = [
+        record(
+            feature=feature,
+            contribution=model.input_contributions[feature],
+            was_filled=F.col(feature).isNull(),
+            unseen_category=F.col(feature).isin(known).eqNullSafe(False),
+        )
+        for feature, known in levels.items()
+    ]
+    return stack(inputs, keep, entries)
+
+
 def input_contributions(rows: DataFrame, model: LinearModel, keep: Sequence[str]) -> DataFrame:
     """One row per row and model input: its part of the logit, and whether it was filled or unknown."""
-    entries = []
-    for feature, contribution in model.input_contributions.items():
-        value = F.col(feature)
-        known = [term.category for term in model.preprocessor.categories if term.feature == feature]
-        entries.append(
-            record(
-                feature=feature,
-                contribution=contribution,
-                was_filled=(value if known else finite(feature)).isNull(),
-                unseen_category=value.isNotNull() & ~value.isin(known) if known else False,
-            )
-        )
-    return stack(with_model_inputs(rows), keep, entries)
+    inputs = with_model_inputs(rows)
+    return _numeric_contributions(inputs, model, keep).union(_category_contributions(inputs, model, keep))
 
 
 def with_contributions(scored: DataFrame, model: LinearModel) -> DataFrame:

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import accumulate
 
 from pyspark.sql import Column
@@ -23,10 +23,15 @@ class Draws:
 
     key: Column
     seed: int | Column
+    scope: str = ""
+
+    def within(self, scope: str) -> Draws:
+        """Draws for the same rows that are independent of these, even for the same purposes."""
+        return replace(self, scope=f"{self.scope}{scope}/")
 
     def bits(self, purpose: str) -> Column:
         """A uniform 64-bit integer."""
-        return F.xxhash64(self.key, F.lit(self.seed).cast("bigint"), F.lit(purpose))
+        return F.xxhash64(self.key, F.lit(self.seed).cast("bigint"), F.lit(self.scope + purpose))
 
     def uniform(self, purpose: str) -> Column:
         """A uniform double strictly between 0 and 1."""

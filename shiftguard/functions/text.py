@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -18,6 +20,11 @@ def strip(text: Column) -> Column:
     return F.btrim(text, F.lit(_WHITE_SPACE))
 
 
+def translate(text: Column, table: Mapping[str, str]) -> Column:
+    """The entry of a small literal table for ``text``; null if it has none."""
+    return F.create_map(*(F.lit(part) for entry in table.items() for part in entry))[text]
+
+
 def parse_decimal(text: Column) -> Column:
     """A decimal number with optional sign, exponent and surrounding spaces; infinite on overflow."""
     return F.when(text.rlike(_DECIMAL), text.try_cast("double"))

@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from shiftguard import schema
 from shiftguard.errors import LeakageError
 from shiftguard.functions.features import with_model_inputs
-from shiftguard.functions.numeric import finite
 from shiftguard.functions.rules import names_where
 from shiftguard.operators.category_drift import category_frequencies
 from shiftguard.operators.numeric_drift import moments
@@ -50,7 +49,9 @@ class NumericTerm:
     @cached_property
     def value(self) -> Column:
         """The term's value for a row."""
-        return (F.coalesce(finite(self.feature), F.lit(self.fill_value)) - self.center) / self.spread
+        x = f"double(`{self.feature}`)"
+        filled = f"IF(abs({x}) < double('inf'), {x}, {float(self.fill_value)}D)"
+        return F.expr(f"({filled} - {float(self.center)}D) / {float(self.spread)}D")
 
 
 @dataclass(frozen=True)

@@ -8,7 +8,10 @@ from dataclasses import dataclass, replace
 from fractions import Fraction
 from typing import ClassVar
 
-from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
+import numpy as np
+from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,21 +22,27 @@ from shiftguard.models.preprocessing import Preprocessor
 from shiftguard.models.scorer import Model
 from shiftguard.models.trees import TreeModel
 from shiftguard.operators.splits import hold_out
-from shiftguard.runtime import map_concurrently, materialize
+from shiftguard.runtime import local_table, map_concurrently, materialize
 from shiftguard.schema import ID, LABEL, NUMERIC_INPUTS
 
 _MIN_ROWS_PER_TASK = 15_000
 _MAX_ROWS_PER_TASK = 1_000_000
+_PENALTY_VALUE = 1e-4
 
 
 def _matrix(rows: DataFrame, preprocessor: Preprocessor) -> DataFrame:
-    features = preprocessor.vector().alias("features", metadata={"ml_attr": {"num_attrs": len(preprocessor.terms)}})
-    return with_model_inputs(rows).select(features, F.col(LABEL).alias("label"))
+    return with_model_inputs(rows).select(preprocessor.values.alias("terms"), F.col(LABEL).alias("label"))
+
+
+def _as_vectors(rows: DataFrame, size: int) -> DataFrame:
+    """Weighted matrix rows as MLlib reads them. Stating the ``size`` saves it a job to find out."""
+    features = array_to_vector(F.col("terms")).alias("features", metadata={"ml_attr": {"num_attrs": size}})
+    return rows.select(features, "label", "weight")
 
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Training rows as feature vectors, with the preprocessing and class sizes learned from them alone."""
+    """Training rows as arrays of term values, with the preprocessing and class sizes learned from them alone."""
 
     preprocessor: Preprocessor
     matrix: DataFrame
@@ -59,6 +68,11 @@ class TrainingSet:
         """The number of training rows."""
         return self.negatives + self.positives
 
+    @property
+    def width(self) -> int:
+        """The number of terms."""
+        return len(self.preprocessor.terms)
+
     def weighted(self, negative_weight: float = 1.0, positive_weight: float = 1.0) -> DataFrame:
         """The matrix with a ``weight`` per class."""
         weight = F.when(F.col("label") == 1, positive_weight).otherwise(negative_weight)
@@ -95,15 +109,30 @@ class Logistic:
         """The tuned hyperparameters as text."""
         return f"C={self.c:g}"
 
+    def _penalty_rows(self, training: TrainingSet) -> DataFrame:
+        """One row per term whose log loss is that term's penalty, as in a data-augmentation prior.
+
+        With label 1/2, no intercept and the tiny value v for one term, the loss is a constant plus
+        (v * coefficient)^2 / 8, up to rounding.
+        """
+        weight = 4 / (self.c * _PENALTY_VALUE**2)
+        rows = [(terms, 0.5, weight) for terms in (_PENALTY_VALUE * np.eye(training.width, training.width + 1))]
+        return local_table(training.matrix.sparkSession, rows, "terms array<double>, label double, weight double")
+
     def fit(self, training: TrainingSet, seed: int) -> LinearModel:
-        """Fit on ``training``. MLlib averages the loss, so its penalty is divided by the total weight."""
-        solver = LogisticRegression(
-            weightCol="weight", regParam=1 / (self.c * training.size), standardization=False, tol=1e-13, maxIter=500
-        )
-        fitted = solver.fit(training.balanced() if self.balanced else training.weighted())
+        """Fit on ``training``.
+
+        MLlib's reweighted least squares reaches the exact optimum in about six passes, where its
+        L-BFGS needs a hundred for six digits. Its own penalty changes from pass to pass, so the
+        penalty is added as rows, and the intercept as a last term that those rows lack.
+        """
+        weighted = training.balanced() if self.balanced else training.weighted()
+        with_intercept = weighted.withColumn("terms", F.array_append("terms", 1.0))
+        rows = with_intercept.union(self._penalty_rows(training).coalesce(1))
+        solver = GeneralizedLinearRegression(family="binomial", weightCol="weight", fitIntercept=False, maxIter=50)
+        *coefficients, intercept = solver.fit(_as_vectors(rows, training.width + 1)).coefficients.toArray().tolist()
         names = (term.name for term in training.preprocessor.terms)
-        coefficients = dict(zip(names, fitted.coefficients.toArray().tolist(), strict=True))
-        return LinearModel(training.preprocessor, coefficients, fitted.intercept)
+        return LinearModel(training.preprocessor, dict(zip(names, coefficients, strict=True)), intercept)
 
 
 @dataclass(frozen=True)
@@ -135,7 +164,7 @@ class Forest:
             seed=seed,
         )
         rows = training.balanced() if self.balanced else training.weighted()
-        return TreeModel(training.preprocessor, learner.fit(rows))
+        return TreeModel(training.preprocessor, learner.fit(_as_vectors(rows, training.width)))
 
 
 @dataclass(frozen=True)
@@ -172,7 +201,7 @@ class Boosting:
             seed=seed,
         )
         rows = training.weighted(positive_weight=training.negatives / training.positives)
-        return TreeModel(training.preprocessor, learner.fit(rows))
+        return TreeModel(training.preprocessor, learner.fit(_as_vectors(rows, training.width)))
 
 
 Recipe = Prior | Logistic | Forest | Boosting
@@ -236,5 +265,5 @@ class EarlyStopping:
         watched = parts.where(F.col("fold") == "watch")
         model = self.boosting.fit(training, seed)
         unweighted = _matrix(watched, training.preprocessor).withColumn("weight", F.lit(1.0))
-        best = best_round(model.ensemble.evaluateEachIteration(unweighted), self.patience)
+        best = best_round(model.ensemble.evaluateEachIteration(_as_vectors(unweighted, training.width)), self.patience)
         return StoppedFit(model.first_trees(best), training.size, watched.count(), best)

@@ -63,13 +63,14 @@ class Scorer:
 
     def save(self, folder: Location) -> None:
         """Store model, preprocessing, threshold and metadata together, as data that can't run code."""
-        stored = self.model.store(folder)
-        document = {**self.identity, "metadata": self.metadata, "kind": self.model.kind, "model": stored}
-        (folder / _DOCUMENT).write_json(document)
+        document = {**self.identity, "metadata": self.metadata, "kind": self.model.kind}
+        with folder.commit() as target:
+            (target / _DOCUMENT).write_json({**document, "model": self.model.store(target)})
 
     @classmethod
     def load(cls, folder: Location) -> Scorer:
         """The scorer saved in ``folder``; no training data is needed."""
+        folder = folder.current()
         document = (folder / _DOCUMENT).require("saved model").read_json()
         try:
             model = _MODEL_KINDS[document["kind"]].restore(document["model"], folder)

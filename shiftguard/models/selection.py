@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shiftguard.functions.features import interactions, with_model_inputs
+from shiftguard.functions.text import translate
 from shiftguard.models.recipes import (
     Boosting,
     EarlyStopping,
@@ -138,7 +139,7 @@ def cross_validate(folds: Sequence[HeldFold], settings: Settings = DEFAULTS) ->
         return score_candidates(models, fold.rows).withColumn("cv_fold", F.lit(fold.number))
 
     outcomes = reduce(DataFrame.union, map_concurrently(folds[0].rows.sparkSession, held_outcomes, folds))
-    family = F.coalesce(*(F.when(F.col(CANDIDATE) == text, recipe.family) for text, recipe in grid.items()))
+    family = translate(F.col(CANDIDATE), {text: recipe.family for text, recipe in grid.items()})
     best_first = Window.partitionBy("model_family").orderBy(F.desc("cv_mean"), "setting")
     return materialize(
         ranking_metrics(outcomes, [CANDIDATE, "cv_fold"])

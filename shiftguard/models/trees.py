@@ -55,7 +55,7 @@ class TreeModel:
 
     def store(self, folder: Location) -> dict[str, Any]:
         """Write the trees into ``folder`` and return the document that :meth:`restore` needs beside them."""
-        self.ensemble.write().overwrite().save((folder / ENSEMBLE_FOLDER).path)
+        self.ensemble.save((folder / ENSEMBLE_FOLDER).path)
         return {"preprocessor": asdict(self.preprocessor), "is_boosted": self.is_boosted}
 
     @classmethod

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shiftguard.functions.numeric import finite, nan_to_null
+from shiftguard.functions.text import translate
 from shiftguard.operators.ordering import with_previous
 from shiftguard.operators.reshape import record
 from shiftguard.schema import SCORE
@@ -45,6 +46,17 @@ RECOMMENDED_ACTIONS = {
     MONITORING_ERROR: "Repair the monitoring job and run it again; the feed's health is unknown.",
 }
 
+MEANINGS = {
+    "psi": "Rows moved between the reference's quantile bins.",
+    "ks_statistic": "The cumulative distribution moved away from the reference's.",
+    "standardized_mean_difference": "The mean moved, relative to the usual spread.",
+    "jensen_shannon_divergence": "The mix of categories changed.",
+    "total_variation_distance": "A large share of rows changed category.",
+    "unseen_category_rate": "Rows hold categories that the model never saw.",
+    "missing_rate_change": "Values are missing more or less often than usual.",
+    "predicted_review_rate_change": "The share of shipments sent to review changed.",
+}
+
 
 def magnitude(metric: str, value: Column) -> Column:
     """The size of a measure: changes count in either direction."""
@@ -164,19 +176,20 @@ def judge_in_sequence(found: DataFrame, order: Sequence[str]) -> DataFrame:
 
 
 def reasons_with_roles() -> Column:
-    """A judged report's ``reasons``, each with the ``role`` that it played for the status."""
+    """A judged report's ``reasons``, each with its ``meaning`` and the ``role`` that it played for the status."""
 
     def with_role(reason: Column) -> Column:
         isolated = F.col("isolated_weak_warning") & F.array_contains("warning_feature_names", reason["name"])
         role = F.when(isolated, "isolated_weak_warning").when(reason["immediate_critical"], "immediate_critical")
-        return reason.withField("role", role.otherwise("contributing"))
+        explained = reason.withField("meaning", translate(reason["metric"], MEANINGS))
+        return explained.withField("role", role.otherwise("contributing"))
 
     return F.transform("reasons", with_role)
 
 
 def recommended_action() -> Column:
     """What a person should do about a ``status``."""
-    return F.coalesce(*(F.when(F.col("status") == status, text) for status, text in RECOMMENDED_ACTIONS.items()))
+    return translate(F.col("status"), RECOMMENDED_ACTIONS)
 
 
 def latest_status(judged: DataFrame, feeds: DataFrame, order: Sequence[str]) -> DataFrame:

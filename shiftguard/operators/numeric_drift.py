@@ -118,6 +118,8 @@ def binned_drift(current: DataFrame, reference: DataFrame, by: Sequence[str]) ->
         F.col("n").alias("n_current"),
         (F.col("n") - F.col("n_in_range")).alias("n_out_of_range"),
         _population_stability().alias("psi"),
+        "mean",
+        F.col("reference.mean").alias("reference_mean"),
         (F.col("mean") - F.col("reference.mean")).alias("mean_shift"),
         *_mean_and_missing_measures(),
     )

@@ -9,11 +9,12 @@ a plain window, yet no task holds more than a few slices, even if one group has
 from __future__ import annotations
 
 from collections.abc import Sequence
+from operator import add
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from shiftguard.runtime import materialize, shuffle_partitions
+from shiftguard.runtime import local_table, materialize, shuffle_partitions
 
 Order = Sequence[Column | str]
 
@@ -50,21 +51,33 @@ def _within_slice(by: Sequence[str], order: Order) -> WindowSpec:
     return Window.partitionBy(*by, SLICE).orderBy(F.asc_nulls_last(_CARRY), *order)
 
 
-def accumulate_slices(sliced: DataFrame, by: Sequence[str], order: Order, counts: Sequence[str]) -> DataFrame:
-    """:func:`running_totals` for rows that already have slice numbers rising with ``order``."""
+def _group_carry(sums: DataFrame, by: Sequence[str], counts: Sequence[str]) -> DataFrame:
+    """From the sums per group and slice: those of the group's earlier slices, and of all its slices."""
     group = Window.partitionBy(*by).orderBy(SLICE)
     earlier = group.rowsBetween(Window.unboundedPreceding, -1)
     whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    carry = (
-        sliced.groupBy(*by, SLICE)
-        .agg(*(F.sum(name).alias(f"{name}_total") for name in counts))
-        .select(
-            *by,
-            SLICE,
-            *(F.sum(f"{name}_total").over(earlier).alias(name) for name in counts),
-            *(F.sum(f"{name}_total").over(whole).alias(f"{name}_total") for name in counts),
-        )
+    return sums.select(
+        *by,
+        SLICE,
+        *(F.sum(name).over(earlier).alias(name) for name in counts),
+        *(F.sum(name).over(whole).alias(f"{name}_total") for name in counts),
     )
+
+
+def _table_carry(sums: DataFrame, counts: Sequence[str]) -> DataFrame:
+    """:func:`_group_carry` without groups, where there is just one row of sums per slice."""
+    running, earlier = [0] * len(counts), []
+    for number, *own in sorted(sums.fillna(0).collect()):
+        earlier.append((number, *running))
+        running = list(map(add, running, own))
+    schema = ", ".join(f"{name} bigint" for name in (SLICE, *counts, *(f"{name}_total" for name in counts)))
+    return local_table(sums.sparkSession, [(*row, *running) for row in earlier], schema)
+
+
+def accumulate_slices(sliced: DataFrame, by: Sequence[str], order: Order, counts: Sequence[str]) -> DataFrame:
+    """:func:`running_totals` for rows that already have slice numbers rising with ``order``."""
+    sums = sliced.groupBy(*by, SLICE).agg(*(F.sum(name).alias(name) for name in counts))
+    carry = _group_carry(sums, by, counts) if by else _table_carry(sums, counts)
     so_far = _within_slice(by, order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     running = {f"{name}_through": F.sum(name).over(so_far) for name in counts}
     totals = {f"{name}_total": F.first(f"{name}_total").over(so_far) for name in counts}

@@ -26,11 +26,6 @@ CHECKED_SCHEMA = (
 )
 
 
-def distinct_requests(requests: DataFrame) -> DataFrame:
-    """Each request once, however often it was captured."""
-    return requests.select("request_id", "endpoint", "body").distinct()
-
-
 def _objects(body: Column) -> Column:
     """The records of a parsed body as maps of text, or null if it hasn't the endpoint's shape."""
     envelope = body.try_cast("map<string, variant>")
@@ -42,8 +37,7 @@ def _objects(body: Column) -> Column:
 
 def _read_record(fields: Column) -> Column:
     """The typed values of a record. As text, a value of the wrong JSON type fits no rule."""
-    texts = {name: strip(fields[name]) for name in RECORD_FIELDS}
-    return record(**{name: parse_decimal(text) if RULES[name].bounds else text for name, text in texts.items()})
+    return record(**{name: (parse_decimal if RULES[name].bounds else strip)(fields[name]) for name in RECORD_FIELDS})
 
 
 def _bad_fields(fields: Column, values: Column) -> Column:

@@ -5,7 +5,8 @@ A scenario maps random draws to new values of some columns. No draw depends on t
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -85,14 +86,13 @@ def _major(draws: Draws) -> Changes:
     }
 
 
+def _blanked(draws: Draws, chances: Mapping[str, float | Column]) -> Changes:
+    return {name: _sometimes(draws, name, chance, None)[name] for name, chance in chances.items()}
+
+
 def _missingness(draws: Draws) -> Changes:
-    return (
-        _sometimes(draws, COMPLETENESS, 0.225, None)
-        | _sometimes(draws, DOCUMENTS, F.when(F.col(COMPLETENESS) < 0.55, 0.12).otherwise(0.10), None)
-        | _sometimes(draws, HISTORY, 0.10, None)
-        | _sometimes(draws, RARITY, 0.095, None)
-        | _sometimes(draws, DEVIATION, 0.11, None)
-    )
+    documents = F.when(F.col(COMPLETENESS) < 0.55, 0.12).otherwise(0.10)
+    return _blanked(draws, {COMPLETENESS: 0.225, DOCUMENTS: documents, HISTORY: 0.10, RARITY: 0.095, DEVIATION: 0.11})
 
 
 def _unseen_category(draws: Draws) -> Changes:
@@ -127,17 +127,28 @@ def _change_where(rows: DataFrame, cases: Sequence[tuple[Column, Changes]]) -> D
     return rows.withColumns({name: column.otherwise(F.col(name)) for name, column in columns.items()})
 
 
-def impose_scenarios(rows: DataFrame, scenarios: Sequence[str], key: str, seed: int | Column) -> DataFrame:
-    """Alter each valid row by the scenario in its ``scenario`` column. ``key`` tells its rows apart."""
+def impose_scenarios(rows: DataFrame, scenarios: Sequence[str], draws: Draws) -> DataFrame:
+    """Alter each valid row by the scenario that its ``scenario`` column names."""
     require_known(scenarios)
-    draws = Draws(F.struct(key, "scenario"), seed)
-    return _change_where(rows, [(F.col("scenario") == name, SCENARIOS[name](draws)) for name in scenarios])
+    return _change_where(rows, [(F.col("scenario") == name, SCENARIOS[name](draws.within(name))) for name in scenarios])
 
 
-def scenario_batches(rows: DataFrame, scenarios: Sequence[str], key: str, seed: int) -> DataFrame:
-    """One altered copy of the valid ``rows`` per scenario, from a single pass over them."""
-    copies = rows.withColumn("scenario", F.explode(F.lit(list(dict.fromkeys(scenarios)))))
-    return impose_scenarios(copies, scenarios, key, seed)
+def scenario_batches(rows: DataFrame, scenarios: Sequence[str], draws: Draws) -> DataFrame:
+    """One altered copy of the valid ``rows`` per scenario, named in ``scenario``."""
+    require_known(scenarios)
+    copies = (
+        rows.withColumns({**SCENARIOS[name](draws.within(name)), "scenario": F.lit(name)})
+        for name in dict.fromkeys(scenarios)
+    )
+    return reduce(DataFrame.union, copies)
+
+
+def inject_missing_values(rows: DataFrame, chances: Mapping[str, float | Column], draws: Draws) -> DataFrame:
+    """Blank each named column with its own chance, which may depend on the row."""
+    unknown = sorted(set(chances) - set(rows.columns))
+    if unknown:
+        raise ValueError(f"Can't blank the unknown columns {unknown}")
+    return rows.withColumns(_blanked(draws, chances))
 
 
 def _aged(

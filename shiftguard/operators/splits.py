@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from shiftguard.functions.draws import Draws
 from shiftguard.functions.numeric import total
-from shiftguard.operators.joins import salted_join
 from shiftguard.operators.ordering import with_positions, with_shuffled_positions
 from shiftguard.operators.reshape import record, stack
 from shiftguard.operators.validation import valid_shipments
@@ -107,7 +106,7 @@ def resample(shipments: DataFrame, batches: DataFrame, size: int) -> DataFrame:
     draws = batches.withColumn("draw_no", F.explode(F.sequence(F.lit(0), F.lit(size - 1))))
     position = F.floor(Draws(F.col("draw_no"), F.col("seed")).uniform("resample") * shipments.count())
     numbered = _shuffled(shipments, [], 0, "numbering").drop("group_size")
-    return salted_join(draws.withColumn("position", position), numbered, ["position"]).drop("position")
+    return draws.withColumn("position", position).join(numbered, "position").drop("position")
 
 
 def class_weights(shipments: DataFrame) -> DataFrame:

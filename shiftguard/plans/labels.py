@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -10,14 +11,14 @@ from pyspark.sql import functions as F
 from shiftguard.operators.labels import LABEL_SCHEMA, current_labels, has_valid_label
 from shiftguard.runtime import concurrently, materialize
 from shiftguard.schema import ID, TABLE_SCHEMAS
-from shiftguard.sources.commit_log import CommitLog
+from shiftguard.sources.commit_log import CommitLog, KeyedTable
 from shiftguard.sources.location import Location
 
 
-def _append_changes(log: CommitLog, rows: DataFrame) -> None:
+def _store_if_any(store: Callable[[DataFrame], object], rows: DataFrame) -> None:
     changes = materialize(rows)
     if not changes.isEmpty():
-        log.append(changes)
+        store(changes)
 
 
 @dataclass(frozen=True)
@@ -27,8 +28,8 @@ class LabelStore:
     root: Location
 
     @property
-    def _labels(self) -> CommitLog:
-        return CommitLog(self.root / "labels", LABEL_SCHEMA)
+    def _labels(self) -> KeyedTable:
+        return KeyedTable(self.root / "labels", LABEL_SCHEMA, [ID])
 
     @property
     def _quarantine(self) -> CommitLog:
@@ -40,13 +41,11 @@ class LabelStore:
         superseded = F.expr(
             f"new.{ID} = old.{ID} AND (new.reviewed_at, new.outcome_id) <= (old.reviewed_at, old.outcome_id)"
         )
+        unlabelled = delivery.where(~has_valid_label()).distinct().join(self.quarantined(), "outcome_id", "left_anti")
         concurrently(
             self.root.spark,
-            lambda: _append_changes(self._labels, new.join(old, superseded, "left_anti")),
-            lambda: _append_changes(
-                self._quarantine,
-                delivery.where(~has_valid_label()).distinct().join(self.quarantined(), "outcome_id", "left_anti"),
-            ),
+            lambda: _store_if_any(self._labels.upsert, new.join(old, superseded, "left_anti")),
+            lambda: _store_if_any(self._quarantine.append, unlabelled),
         )
 
     def backfill(self, outcomes: DataFrame, deliveries: int) -> None:
@@ -60,7 +59,7 @@ class LabelStore:
 
     def labels(self) -> DataFrame:
         """Each shipment's current label and the outcome that it comes from."""
-        return self._labels.latest([ID])
+        return self._labels.read()
 
     def quarantined(self) -> DataFrame:
         """The outcomes whose label isn't 0 or 1, once each."""

@@ -34,9 +34,9 @@ def export_reports(reports: DataFrame, output: Location, settings: Settings = DE
     text = judged.select(report_text(F.format_string("Report %d on feed %s", *key)))
     concurrently(
         output.spark,
-        lambda: judged.write.json((output / "json").path, mode="overwrite", ignoreNullFields=False),
-        lambda: features.write.csv((output / "csv").path, mode="overwrite", header=True, escape='"'),
-        lambda: text.write.mode("overwrite").text((output / "text").path),
+        lambda: (output / "json").export(judged.write.format("json").option("ignoreNullFields", False)),
+        lambda: (output / "csv").export(features.write.format("csv").options(header=True, escape='"')),
+        lambda: (output / "text").export(text.write.format("text")),
         lambda: output.write_tables(
             latest_report=first_rows(judged, ["feed"], list(map(F.desc, REPORT_ORDER)), 1).drop("place"),
             latest_status=alerts.latest_status(judged, judged.limit(0), REPORT_ORDER),

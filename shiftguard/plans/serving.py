@@ -8,13 +8,7 @@ from pyspark.sql import functions as F
 from shiftguard.explain import linear
 from shiftguard.functions.semantics import score_semantics
 from shiftguard.models.scorer import Scorer
-from shiftguard.operators.requests import (
-    EXPLAIN,
-    accepted_records,
-    check_requests,
-    distinct_requests,
-    refused_requests,
-)
+from shiftguard.operators.requests import EXPLAIN, accepted_records, check_requests, refused_requests
 from shiftguard.operators.reshape import record, stack
 from shiftguard.runtime import materialize
 from shiftguard.schema import BATCH_KEY, FLAG, ID, LABEL, SCORE
@@ -43,11 +37,15 @@ def _decide(rows: DataFrame, champion: Scorer) -> DataFrame:
     )
 
 
+def batch_scores(output: Location) -> BatchTable:
+    """The table in which :func:`score_batches` keeps its scores."""
+    return BatchTable(output / "batch_scores", BATCH_SCORE_SCHEMA)
+
+
 def score_batches(batches: DataFrame, champion: Scorer, output: Location) -> DataFrame:
-    """Score live shipments into ``batch_scores``, replacing a batch scored before, and return that table."""
-    table = BatchTable(output / "batch_scores", BATCH_SCORE_SCHEMA)
-    table.replace_batches(_decide(batches, champion).select(ID, *BATCH_KEY, SCORE, LABEL, "model_version"))
-    return table.read()
+    """Store and return the scores of live shipments. Scoring a batch again replaces its rows."""
+    scores = _decide(batches, champion).select(ID, *BATCH_KEY, SCORE, LABEL, "model_version")
+    return batch_scores(output).replace_batches(scores)
 
 
 def score_records(checked: DataFrame, champion: Scorer) -> DataFrame:
@@ -59,7 +57,7 @@ def score_records(checked: DataFrame, champion: Scorer) -> DataFrame:
 
 def score_requests(requests: DataFrame, champion: Scorer, output: Location) -> DataFrame:
     """Write and return the ``scores`` of all scoring requests; refused ones go to ``refused_requests``."""
-    checked = materialize(check_requests(distinct_requests(requests.where(F.col("endpoint") != EXPLAIN))))
+    checked = materialize(check_requests(requests.where(F.col("endpoint") != EXPLAIN)).distinct())
     tables = output.write_tables(scores=score_records(checked, champion), refused_requests=refused_requests(checked))
     return tables["scores"]
 
@@ -69,7 +67,7 @@ def explain_requests(requests: DataFrame, champion: Scorer, output: Location) ->
 
     Writes ``explanations``, with the input values and all contributions, and ``refused_explanations``.
     """
-    checked = materialize(check_requests(distinct_requests(requests.where(F.col("endpoint") == EXPLAIN))))
+    checked = materialize(check_requests(requests.where(F.col("endpoint") == EXPLAIN)).distinct())
     decided = _decide(accepted_records(checked), champion).drop("record_no", FLAG)
     explanations = output.write_tables(
         explanations=linear.with_contributions(decided, linear.linear_model_of(champion)),

@@ -87,7 +87,7 @@ def sweep_scenarios(
     scenarios.require_known(names)
     references = ReferenceStore(output / "reference")
     references.build(train, champion, settings)
-    altered = scenarios.scenario_batches(train.select(ID, *FEATURES), names, ID, settings.seed)
+    altered = scenarios.scenario_batches(train.select(ID, *FEATURES), names, Draws(F.col(ID), settings.seed))
     batches = (output / "batches").write_table(altered, partition_by=["scenario"])
     metadata = batches.groupBy("scenario").agg(
         F.lit(settings.seed).alias("seed"),
@@ -154,7 +154,7 @@ def validate_detection(
     drawn = resample(
         train, local_table(output.spark, trials, "scenario string, seed int"), settings.monitoring.trial_batch_size
     )
-    batches = scenarios.impose_scenarios(drawn, list(seeds), "draw_no", F.col("seed"))
+    batches = scenarios.impose_scenarios(drawn, list(seeds), Draws(F.col("draw_no"), F.col("seed")))
     reports = (output / "reports").write_table(
         _judge_against_train(batches, ["scenario", "seed"], train, champion, settings)
     )
@@ -174,12 +174,12 @@ def validate_detection(
 
 def rehearse_labelled_monitoring(train: DataFrame, champion: Scorer, names: Sequence[str], seed: int) -> DataFrame:
     """Per scenario, the champion's performance against stand-in labels drawn for the altered rows."""
-    scenarios.require_known(names)
+    draws = Draws(F.col(ID), seed)
 
     def labelled(name: str) -> DataFrame:
-        batch = champion.score(scenarios.scenario_batches(train.select(ID, *FEATURES), [name], ID, seed))
+        batch = champion.score(scenarios.scenario_batches(train.select(ID, *FEATURES), [name], draws))
         scores = rule_score_terms(materialize(batch)).select("scenario", ID, SCORE, "rule_score")
-        return sample_labels(scores, Draws(F.col(ID), seed))
+        return sample_labels(scores, draws)
 
     rows = reduce(DataFrame.union, map_concurrently(train.sparkSession, labelled, names))
     ranked = ranked_scores(as_outcomes(rows, label="sampled_label"), ["scenario"])

@@ -11,11 +11,10 @@ from shiftguard.queries.run import Option, Run
 from shiftguard.schema import ID, LABEL, PERIOD
 from shiftguard.sources import deliveries
 from shiftguard.sources.location import Location
-from shiftguard.sources.tables import table_location
 
 
 def _csv_lines(run: Run, files: str | None) -> DataFrame:
-    return deliveries.read_lines(Location(run.spark, files)) if files else run.table("shipment_csv")
+    return deliveries.read_lines(Location(run.spark, files)) if files else run.text_table("shipment_csv")
 
 
 def dataset_csv_ingest(spark: SparkSession, tables: str, *, files: str | None = None, **options: Option) -> DataFrame:
@@ -41,8 +40,7 @@ def dataset_validation_report(
     With ``strict``, any issue fails the job.
     """
     run = Run(spark, tables, **options)
-    source = Location(spark, path) if path else table_location(spark, tables, "shipments")
-    return dataset.validate_dataset(source.read_table(), run.folder, run.settings, strict)
+    return dataset.validate_dataset(run.raw_shipments(path), run.folder, run.settings, strict)
 
 
 def shipment_quarantine(spark: SparkSession, tables: str, **options: Option) -> DataFrame:

@@ -1,6 +1,5 @@
--- uses: drift_feature_severity, drift_review_score
-WITH sizes AS (SELECT feed, batch_no, count(*) AS batch_size FROM monitored_shipments GROUP BY ALL),
-found AS (
+-- uses: batch_sizes, drift_feature_severity, drift_review_score
+WITH found AS (
     SELECT feed, batch_no, batch_size, if(batch_size >= 50, s.severity, NULL) AS score_severity,
            (count(*) FILTER (f.severity = 'warning' AND batch_size >= 50))::INT AS n_warning_features,
            if(batch_size >= 50, count(*) FILTER (f.severity = 'critical') + (s.severity = 'critical')::INT, 0)::INT
@@ -8,7 +7,8 @@ found AS (
            coalesce(list(feature ORDER BY feature) FILTER (f.severity <> 'none' AND batch_size >= 50), [])
                AS warning_feature_names,
            max(unseen_category_rate) >= 0.01 AS unseen
-    FROM sizes JOIN drift_feature_severity f USING (feed, batch_no) JOIN drift_review_score s USING (feed, batch_no)
+    FROM batch_sizes LEFT JOIN drift_feature_severity f USING (feed, batch_no)
+    LEFT JOIN drift_review_score s USING (feed, batch_no)
     GROUP BY feed, batch_no, batch_size, s.severity
 )
 SELECT feed, batch_no, batch_size,

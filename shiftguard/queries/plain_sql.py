@@ -1,6 +1,7 @@
 """The queries restated in plain DuckDB SQL, as a second opinion on small tables.
 
 A file may start with ``-- uses: a, b``. The files of those names are then available to it as tables.
+``c as a`` puts the file ``c`` in the place of ``a``, for instance to compare weeks instead of batches.
 """
 
 from __future__ import annotations
@@ -17,9 +18,14 @@ def _files() -> dict[str, str]:
     return {path.stem: path.read_text(encoding="utf-8") for path in Path(__file__).parent.rglob("*.sql")}
 
 
-def _with_dependencies(name: str) -> list[str]:
-    used = [each for line in _USES.findall(_files()[name]) for each in line.split(", ")]
-    return list(dict.fromkeys([*(needed for each in used for needed in _with_dependencies(each)), name]))
+def _resolve(name: str, file: str, tables: dict[str, str]) -> dict[str, str]:
+    """Add ``file`` to ``tables`` as ``name``, after everything that it uses. The first use of a name wins."""
+    if name not in tables:
+        for used in (each for line in _USES.findall(_files()[file]) for each in line.split(", ")):
+            used_file, _, alias = used.partition(" as ")
+            _resolve(alias or used_file, used_file, tables)
+        tables[name] = _files()[file]
+    return tables
 
 
 def has_statement(name: str) -> bool:
@@ -29,5 +35,5 @@ def has_statement(name: str) -> bool:
 
 def statement(name: str) -> str:
     """One self-contained statement over views that are named like the input tables."""
-    parts = (f"{each} AS (\n{_files()[each]})" for each in _with_dependencies(name))
+    parts = (f"{table} AS (\n{text})" for table, text in _resolve(name, name, {}).items())
     return "WITH " + ",\n".join(parts) + f"\nSELECT * FROM {name}"

@@ -16,7 +16,7 @@ from shiftguard.runtime import map_concurrently, materialize
 from shiftguard.schema import FEATURES, ID, SHIPMENT_COLUMNS
 from shiftguard.settings import DEFAULTS, Settings
 from shiftguard.sources.location import Location
-from shiftguard.sources.tables import read_table, stream_table
+from shiftguard.sources.tables import read_table, stream_table, table_location
 
 Option = str | Settings | None
 
@@ -53,6 +53,16 @@ class Run:
         """An input table."""
         return read_table(self.spark, self.tables, name)
 
+    def text_table(self, name: str) -> DataFrame:
+        """An input table whose text costs more to parse than to move, spread over all cores if its files aren't."""
+        rows, cores = self.table(name), self.spark.sparkContext.defaultParallelism
+        return rows if rows.rdd.getNumPartitions() >= cores else rows.repartition(cores)
+
+    def raw_shipments(self, path: str | None) -> DataFrame:
+        """``shipments``, or the Parquet table at ``path``, with whatever columns it was stored with."""
+        source = Location(self.spark, path) if path else table_location(self.spark, self.tables, "shipments")
+        return source.read_table()
+
     def stream(self, name: str) -> DataFrame:
         """An input table as a stream."""
         return stream_table(self.spark, self.tables, name)

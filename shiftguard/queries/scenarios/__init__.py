@@ -16,11 +16,15 @@ from shiftguard.queries.run import Option, Run
 from shiftguard.schema import COMMODITY, COMPLETENESS, EXPEDITED, FEATURES, ID, MODE, VALUE
 
 
+def _draws(run: Run) -> Draws:
+    return Draws(F.col(ID), run.settings.seed)
+
+
 def scenario_shift(spark: SparkSession, tables: str, **options: Option) -> DataFrame:
     """Make subtle, moderate and major covariate shifts of the training rows."""
     run = Run(spark, tables, **options)
     columns = (VALUE, schema.WEIGHT, schema.RATIO, MODE, COMMODITY, COMPLETENESS, schema.DEVIATION, EXPEDITED)
-    shifted = scenario_batches(run.lazy_fold("train", columns), SHIFTS, ID, run.settings.seed)
+    shifted = scenario_batches(run.lazy_fold("train", columns), SHIFTS, _draws(run))
     return shifted.select("scenario", ID, *columns)
 
 
@@ -28,7 +32,7 @@ def scenario_data_faults(spark: SparkSession, tables: str, **options: Option) ->
     """Inject missing values or unknown categories into the training rows."""
     run = Run(spark, tables, **options)
     columns = (MODE, COMMODITY, *schema.OPTIONAL_FEATURES, schema.LABEL)
-    faulty = scenario_batches(run.lazy_fold("train", columns), FAULTS, ID, run.settings.seed)
+    faulty = scenario_batches(run.lazy_fold("train", columns), FAULTS, _draws(run))
     return faulty.select("scenario", ID, *columns)
 
 
@@ -36,7 +40,7 @@ def period_shift(spark: SparkSession, tables: str, **options: Option) -> DataFra
     """Impose drift that grows with the period on the valid shipments, to test time-based validation."""
     run = Run(spark, tables, **options)
     columns = (schema.PERIOD, VALUE, COMPLETENESS, schema.RARITY, EXPEDITED, MODE, schema.DISCREPANCIES)
-    return shift_by_period(valid_shipments(run.table("shipments"), columns), Draws(F.col(ID), run.settings.seed))
+    return shift_by_period(valid_shipments(run.table("shipments"), columns), _draws(run))
 
 
 def monitoring_scenario_sweep(

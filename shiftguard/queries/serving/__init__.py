@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shiftguard.operators import profiles
-from shiftguard.operators.requests import check_requests, distinct_requests
+from shiftguard.operators.requests import check_requests
 from shiftguard.plans import serving
 from shiftguard.queries.run import Option, Run
 
@@ -13,20 +13,20 @@ from shiftguard.queries.run import Option, Run
 def request_validation(spark: SparkSession, tables: str, **options: Option) -> DataFrame:
     """Accept or refuse each request by the record rules, naming the offending fields."""
     run = Run(spark, tables, **options)
-    checked = check_requests(distinct_requests(run.table("score_requests")))
-    return checked.select("request_id", "verdict", "n_records", "bad_fields")
+    checked = check_requests(run.text_table("score_requests"))
+    return checked.select("request_id", "verdict", "n_records", "bad_fields").distinct()
 
 
 def request_scoring(spark: SparkSession, tables: str, **options: Option) -> DataFrame:
     """Score the records of all acceptable requests, and quarantine the other requests."""
     run = Run(spark, tables, **options)
-    return serving.score_requests(run.table("score_requests"), run.champion, run.folder)
+    return serving.score_requests(run.text_table("score_requests"), run.champion, run.folder)
 
 
 def request_explanations(spark: SparkSession, tables: str, **options: Option) -> DataFrame:
     """Give the strongest reasons for and against review, for every explanation request."""
     run = Run(spark, tables, **options)
-    return serving.explain_requests(run.table("score_requests"), run.champion, run.folder)
+    return serving.explain_requests(run.text_table("score_requests"), run.champion, run.folder)
 
 
 def champion_batch_scoring(spark: SparkSession, tables: str, **options: Option) -> DataFrame:

@@ -15,14 +15,14 @@ from shiftguard.schema import DATE, FEATURES, ID, LABEL, NUMERIC_FEATURES, PERIO
 
 
 def dataset_build_splits(
-    spark: SparkSession, tables: str, *, strategy: str = "stratified", **options: Option
+    spark: SparkSession, tables: str, *, path: str | None = None, strategy: str = "stratified", **options: Option
 ) -> DataFrame:
-    """Validate the shipments and store train, val and test folds with a manifest.
+    """Validate ``shipments``, or the table at ``path``, and store train, val and test with a manifest.
 
     ``strategy`` is "stratified" (70/10/20 at random) or "time" (by period).
     """
     run = Run(spark, tables, **options)
-    folds = dataset.build_splits(run.table("shipments"), run.folder, strategy, run.settings)
+    folds = dataset.build_splits(run.raw_shipments(path), run.folder, strategy, run.settings)
     return folds.select(ID, LABEL, "fold")
 
 

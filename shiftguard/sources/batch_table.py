@@ -1,4 +1,4 @@
-"""A Parquet table with one partition per batch, so that a batch is loaded or replaced on its own."""
+"""A Parquet table with a folder per batch, so that a batch is loaded or replaced on its own."""
 
 from __future__ import annotations
 
@@ -7,9 +7,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shiftguard.errors import MissingInputError
 from shiftguard.operators.joins import lookup
 from shiftguard.runtime import materialize
-from shiftguard.sources.location import Location
+from shiftguard.sources.commit_log import read_commits
+from shiftguard.sources.location import COMMIT, Location
 
 _PARTITION = "batch"
 
@@ -22,35 +24,29 @@ def _partition_name(feed: Column, batch_no: Column) -> Column:
 
 @dataclass(frozen=True)
 class BatchTable:
-    """Rows with ``feed`` and ``batch_no`` columns, stored under ``location``."""
+    """Rows with ``feed`` and ``batch_no`` columns. A batch's rows are those of the last commit that has it."""
 
     location: Location
     schema: str
 
-    def replace_batches(self, rows: DataFrame) -> None:
-        """Store the batches in ``rows`` in place of their earlier versions; other batches stay."""
+    def replace_batches(self, rows: DataFrame) -> DataFrame:
+        """Store the batches in ``rows`` in place of their earlier versions, and return them as stored."""
         named = rows.withColumn(_PARTITION, _partition_name(F.col("feed"), F.col("batch_no")))
-        # Rebalancing gives a small batch one file and splits a large one over many tasks.
-        writer = named.hint("rebalance", _PARTITION).write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.location.path, mode="overwrite", partitionBy=_PARTITION)
-
-    def _read_partitioned(self) -> DataFrame:
-        return self.location.read_table(f"{self.schema}, {_PARTITION} string")
+        with self.location.commit() as folder:
+            # Rebalancing gives a small batch one file and splits a large one over many tasks.
+            named.hint("rebalance", _PARTITION).write.parquet(folder.path, partitionBy=_PARTITION)
+        return folder.read_table(self.schema).drop(_PARTITION)
 
     def read(self) -> DataFrame:
-        """The rows of all batches."""
-        return self._read_partitioned().drop(_PARTITION)
-
-    def read_batches(self, wanted: DataFrame) -> DataFrame:
-        """The rows of the batches whose feed and number occur in ``wanted``."""
-        keys = wanted.select("feed", "batch_no").distinct()
-        names = materialize(keys.select(_partition_name(F.col("feed"), F.col("batch_no")).alias(_PARTITION)))
-        # A filter on the joined side is what makes Spark skip the other partitions' files.
-        pruning = names.where(F.col(_PARTITION) != "")
-        return lookup(self._read_partitioned(), pruning, [_PARTITION], "left_semi").drop(_PARTITION)
+        """The current rows of all batches."""
+        versions = read_commits(self.location, self.location.commits().values(), f"{self.schema}, {_PARTITION} string")
+        current = materialize(versions.groupBy(_PARTITION).agg(F.max(COMMIT).alias(COMMIT)))
+        return lookup(versions, current, current.columns, "left_semi").drop(*current.columns)
 
     def read_batch(self, feed: str, batch_no: int) -> DataFrame:
-        """The rows of one batch, found without listing the others."""
+        """The current rows of one batch, found without listing the others."""
         name = self.location.spark.range(1).select(_partition_name(F.lit(feed), F.lit(batch_no))).first()[0]
-        folder = self.location / f"{_PARTITION}={name}"
-        return folder.require(f"batch {batch_no} of feed {feed!r}").read_table(self.schema)
+        for commit in reversed(self.location.commits().values()):
+            if (folder := commit / f"{_PARTITION}={name}").exists():
+                return folder.read_table(self.schema)
+        raise MissingInputError(f"No batch {batch_no} of feed {feed!r} at {self.location.path}")

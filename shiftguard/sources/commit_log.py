@@ -1,76 +1,113 @@
-"""An append-only Parquet table whose additions are numbered, all-or-nothing and safe to repeat."""
+"""Parquet tables that grow or change by numbered commits, each all-or-nothing and safe to repeat."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shiftguard.runtime import local_table
-from shiftguard.sources.location import Location
-
-COMMIT = "commit"
+from shiftguard.sources.location import COMMIT, Location
 
 
 @dataclass(frozen=True)
 class CommitLog:
-    """Keeps each addition in a folder ``commit=<number>``, which counts once its mark is written.
-
-    An update costs only the rows that change. A writer that stops half-way leaves no mark, so
-    readers still see the earlier state, and the next attempt takes the same number. One job at a
-    time may write.
-    """
+    """An append-only table. One job at a time may write to it."""
 
     location: Location
     schema: str
 
-    @property
-    def columns(self) -> list[str]:
-        """The names of the stored columns."""
-        return StructType.fromDDL(self.schema).names
+    @cached_property
+    def _struct(self) -> StructType:
+        return StructType.fromDDL(self.schema)
 
     def commits(self) -> list[int]:
-        """The numbers of the complete additions, in order."""
-        return sorted(int(name) for name in (self.location / "_commits").children())
+        """The numbers of the complete commits, in order."""
+        return list(self.location.commits())
 
     def append(self, rows: DataFrame, commit: int | None = None) -> DataFrame:
         """Add ``rows`` under a number, by default the next, and return them as stored.
 
         A number that is already complete keeps its rows, which makes replaying a micro-batch harmless.
         """
-        if commit is None:
-            commit = max(self.commits(), default=-1) + 1
-        mark = self.location / "_commits" / str(commit)
-        target = self.location / f"{COMMIT}={commit}"
-        if not mark.exists():
-            target.write_table(rows.select(*self.columns).to(StructType.fromDDL(self.schema)))
-            mark.write_json({})
-        return target.read_table(self.schema)
-
-    def append_changed(self, rows: DataFrame, key: Sequence[str], commit: int | None = None) -> None:
-        """:meth:`append` those of ``rows`` that differ from the :meth:`latest` row of their key."""
-        rows = rows.select(*self.columns)
-        self.append(rows.subtract(self.latest(key)) if self.commits() else rows, commit)
-
-    def history(self) -> DataFrame:
-        """Every row ever added, with the number of its addition in ``commit``."""
-        spark, schema = self.location.spark, f"{self.schema}, {COMMIT} bigint"
-        folders = [(self.location / f"{COMMIT}={commit}").path for commit in self.commits()]
-        if not folders:
-            return local_table(spark, [], schema)
-        return spark.read.schema(schema).option("basePath", self.location.path).parquet(*folders)
+        folder = self.location.commits().get(commit)
+        if folder is None:
+            with self.location.commit(commit) as folder:
+                rows.select(*self._struct.names).to(self._struct).write.parquet(folder.path)
+        return folder.read_table(self._struct)
+
+    def history(self, since: int = 0) -> DataFrame:
+        """The rows of all commits from ``since`` on, with the number in ``commit``."""
+        folders = [folder for number, folder in self.location.commits().items() if number >= since]
+        return read_commits(self.location, folders, self.schema)
 
     def read(self) -> DataFrame:
         """Every row ever added."""
         return self.history().drop(COMMIT)
 
-    def latest(self, key: Sequence[str]) -> DataFrame:
-        """The log as an updated table: per key, the row added last. An addition holds a key once."""
-        if len(self.commits()) <= 1:
-            return self.read()
-        values = [name for name in self.columns if name not in key]
-        newest = self.history().groupBy(*key).agg(F.max_by(F.struct(*values), COMMIT).alias("newest"))
-        return newest.select(*key, "newest.*").select(*self.columns)
+
+@dataclass(frozen=True)
+class KeyedTable:
+    """A table with one row per ``key``, in which an update costs only the rows that change.
+
+    Every ``snapshot_interval``-th commit holds the whole table, so a reader never merges more
+    commits than that, however long a job has been running.
+    """
+
+    location: Location
+    schema: str
+    key: Sequence[str]
+    snapshot_interval: int = 20
+
+    @cached_property
+    def _log(self) -> CommitLog:
+        return CommitLog(self.location, self.schema)
+
+    @cached_property
+    def _columns(self) -> list[str]:
+        return StructType.fromDDL(self.schema).names
+
+    def exists(self) -> bool:
+        """Whether anything was stored yet."""
+        return bool(self._log.commits())
+
+    def _is_snapshot(self, commit: int) -> bool:
+        return commit % self.snapshot_interval == 0
+
+    def _newest(self, history: DataFrame) -> DataFrame:
+        values = F.struct(*(name for name in self._columns if name not in self.key))
+        newest = history.groupBy(*self.key).agg(F.max_by(values, COMMIT).alias("newest"))
+        return newest.select(*self.key, "newest.*").select(*self._columns)
+
+    def read(self) -> DataFrame:
+        """Per key, the row stored last."""
+        commits = self._log.commits()
+        snapshot = max(filter(self._is_snapshot, commits), default=0)
+        history = self._log.history(since=snapshot)
+        return self._newest(history) if commits and commits[-1] > snapshot else history.drop(COMMIT)
+
+    def upsert(self, rows: DataFrame, commit: int | None = None) -> None:
+        """Insert or replace ``rows``, which hold each key once. ``commit`` is as for a :class:`CommitLog`."""
+        commit = self.location.next_commit() if commit is None else commit
+        if self._is_snapshot(commit) and self.exists():
+            older, newer = (part.select(*self._columns) for part in (self.read(), rows))
+            rows = self._newest(older.withColumn(COMMIT, F.lit(0)).union(newer.withColumn(COMMIT, F.lit(1))))
+        self._log.append(rows, commit)
+
+    def upsert_changed(self, rows: DataFrame, commit: int | None = None) -> None:
+        """:meth:`upsert` those of ``rows`` that aren't in the table as they are."""
+        rows = rows.select(*self._columns)
+        self.upsert(rows.subtract(self.read()) if self.exists() else rows, commit)
+
+
+def read_commits(table: Location, folders: Iterable[Location], schema: str) -> DataFrame:
+    """The rows in some commit folders of a table, with the commit's number in ``commit``."""
+    paths = [folder.path for folder in folders]
+    if not paths:
+        return local_table(table.spark, [], f"{schema}, {COMMIT} bigint")
+    rows = table.spark.read.schema(f"{schema}, {COMMIT} string").option("basePath", table.path).parquet(*paths)
+    return rows.withColumn(COMMIT, F.substring_index(COMMIT, "_", 1).cast("bigint"))

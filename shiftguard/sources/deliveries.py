@@ -97,10 +97,10 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
 def export_csv(shipments: DataFrame, target: Location) -> None:
     """Write shipments as CSV files with a header, in a form that :func:`read_exported_csv` restores."""
-    shipments.select(*SHIPMENT_COLUMNS).write.options(**_CSV_OPTIONS).csv(target.path, mode="overwrite")
+    target.export(shipments.select(*SHIPMENT_COLUMNS).write.format("csv").options(**_CSV_OPTIONS))
 
 
 def read_exported_csv(source: Location) -> DataFrame:
     """Read CSV files that hold exactly the 19 columns in table order; anything else is an error."""
     reader = source.spark.read.schema(TYPED_SCHEMA).options(**_CSV_OPTIONS)
-    return reader.csv(source.require("CSV export").path, enforceSchema=False, mode="FAILFAST")
+    return reader.csv(source.current().require("CSV export").path, enforceSchema=False, mode="FAILFAST")

@@ -1,20 +1,29 @@
-"""A file or folder on any file system that Spark can reach."""
+"""A file or folder on any file system that Spark can reach.
+
+Nothing is ever deleted. New content goes into a folder of its own, a *commit*, which counts once a
+mark of the same name exists. Readers take the last marked commit, so a rerun replaces a table in one
+step, a stopped job leaves the earlier table readable, and a mistyped output path destroys nothing.
+"""
 
 from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Any
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from shiftguard.errors import FrozenOutputError, MissingInputError
 from shiftguard.runtime import map_concurrently, shared_folder
 
+COMMIT = "commit"
+
+_MARKS = "_commits"
 _FROZEN_MARK = "_frozen.json"
 
 
@@ -55,15 +64,41 @@ class Location:
             return []
         return sorted(status.getPath().getName() for status in file_system.listStatus(path))
 
+    def commits(self) -> dict[int, Location]:
+        """The folders of the complete commits, in order of their numbers."""
+        numbered = sorted((int(mark.split("_")[0]), mark) for mark in (self / _MARKS).children())
+        return {number: self / f"{COMMIT}={mark}" for number, mark in numbered}
+
+    def next_commit(self) -> int:
+        """The number after that of the last complete commit."""
+        return max(self.commits(), default=-1) + 1
+
+    @contextmanager
+    def commit(self, number: int | None = None) -> Iterator[Location]:
+        """A new folder to write into, which becomes a commit if the block ends without an error."""
+        mark = f"{self.next_commit() if number is None else number}_{uuid.uuid4().hex[:8]}"
+        yield self / f"{COMMIT}={mark}"
+        (self / _MARKS / mark).write_json({})
+
+    def current(self) -> Location:
+        """The folder of the last commit; this location itself if it wasn't written in commits."""
+        return next(reversed(self.commits().values()), self)
+
     def read_table(self, schema: str | StructType | None = None) -> DataFrame:
         """The Parquet table stored here."""
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
-        return reader.parquet(self.require("table").path)
+        return reader.parquet(self.current().require("table").path)
 
     def write_table(self, frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Store ``frame`` as this table and return the stored rows, so that they aren't computed again."""
-        frame.write.parquet(self.path, mode="overwrite", partitionBy=list(partition_by) or None)
-        return self.read_table(frame.schema).select(*frame.columns)
+        """Make ``frame`` the content of this table and return the stored rows, so they aren't computed again."""
+        with self.commit() as folder:
+            frame.write.parquet(folder.path, partitionBy=list(partition_by) or None)
+        return self.spark.read.schema(frame.schema).parquet(folder.path).select(*frame.columns)
+
+    def export(self, writer: DataFrameWriter) -> None:
+        """Make the files of a prepared writer, in any format, the :meth:`current` content of this folder."""
+        with self.commit() as folder:
+            writer.save(folder.path)
 
     def write_tables(self, **tables: DataFrame) -> dict[str, DataFrame]:
         """Store several tables in this folder, side by side, and return them by name."""

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shiftguard.operators import alerts
 from shiftguard.operators.alert_history import REPORT_ORDER, stored_findings
 from shiftguard.settings import DEFAULTS, AlertPolicy
-from shiftguard.sources.commit_log import CommitLog
+from shiftguard.sources.commit_log import KeyedTable
 from shiftguard.sources.location import Location
 from shiftguard.streaming.job import StreamJob
 
@@ -24,10 +24,11 @@ class AlertPersistence(StreamJob):
     def __init__(self, output: Location, policy: AlertPolicy = DEFAULTS.alerts) -> None:
         super().__init__(output, f"report_id bigint, feed string, reported_at timestamp, {alerts.FINDINGS_SCHEMA}")
         self.policy = policy
-        self.statuses = CommitLog(
+        self.statuses = KeyedTable(
             output / "status",
             "report_id bigint, feed string, previous_report_id bigint, status string, "
             "persistent_features array<string>",
+            ["report_id"],
         )
 
     def prepare(self, reports: DataFrame) -> DataFrame:
@@ -38,8 +39,8 @@ class AlertPersistence(StreamJob):
         """Judge the feeds that gained reports."""
         judged = alerts.judge_in_sequence(self.affected(self.arrivals.read(), arrived, ["feed"]), REPORT_ORDER)
         linked = judged.withColumn("previous_report_id", F.col("previous.report_id"))
-        self.statuses.append_changed(linked, ["report_id"], epoch)
+        self.statuses.upsert_changed(linked, epoch)
 
     def result(self) -> DataFrame:
         """The current status of each report."""
-        return self.statuses.latest(["report_id"])
+        return self.statuses.read()

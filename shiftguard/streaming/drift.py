@@ -17,7 +17,7 @@ from shiftguard.operators.drift import Reference, binned_drift, drift_reports
 from shiftguard.runtime import concurrently
 from shiftguard.schema import FLAG, SCORE, TABLE_SCHEMAS
 from shiftguard.settings import DEFAULTS, AlertPolicy
-from shiftguard.sources.commit_log import CommitLog
+from shiftguard.sources.commit_log import CommitLog, KeyedTable
 from shiftguard.sources.location import Location
 from shiftguard.streaming.job import StreamJob
 
@@ -35,6 +35,13 @@ def _dated(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("week_start").isNotNull())
 
 
+def _touched_windows(job: StreamJob, arrived: DataFrame) -> DataFrame:
+    """Everything that ever arrived for the windows of a micro-batch."""
+    # Arrivals are roughly in time order, so the bound on the week skips most older files unread.
+    first_week = arrived.agg(F.min("week_start")).first()[0]
+    return job.affected(job.arrivals.read().where(F.col("week_start") >= first_week), arrived, WINDOW)
+
+
 class NumericDrift(StreamJob):
     """PSI, mean shift and missingness per window and numeric feature.
 
@@ -47,14 +54,19 @@ class NumericDrift(StreamJob):
         measures = "psi double, standardized_mean_difference double, missing_rate_change double"
         super().__init__(output, f"{_WINDOW_SCHEMA}, feature string, n_rows bigint, {measures}")
         self.reference = reference
+        self.measures = KeyedTable(output / "measures", self.arrivals.schema, [*WINDOW, "feature"])
 
     def prepare(self, shipments: DataFrame) -> DataFrame:
         """The batch aggregation, unchanged, as a streaming one."""
         return binned_drift(_dated(_with_week(shipments)), WINDOW, self.reference)
 
+    def update(self, arrived: DataFrame, epoch: int) -> None:
+        """Replace the measures that changed."""
+        self.measures.upsert(arrived, epoch)
+
     def result(self) -> DataFrame:
         """The newest measures of each window and feature."""
-        return self.arrivals.latest([*WINDOW, "feature"])
+        return self.measures.read()
 
 
 class CategoryDrift(StreamJob):
@@ -67,7 +79,9 @@ class CategoryDrift(StreamJob):
         super().__init__(output, f"{_WINDOW_SCHEMA}, feature string, category string, n bigint")
         self.reference = reference
         measures = "jensen_shannon_divergence double, total_variation_distance double, unseen_category_rate double"
-        self.measures = CommitLog(output / "measures", f"{_WINDOW_SCHEMA}, feature string, n_rows bigint, {measures}")
+        self.measures = KeyedTable(
+            output / "measures", f"{_WINDOW_SCHEMA}, feature string, n_rows bigint, {measures}", [*WINDOW, "feature"]
+        )
 
     def prepare(self, shipments: DataFrame) -> DataFrame:
         """Give each dated row its week."""
@@ -79,13 +93,12 @@ class CategoryDrift(StreamJob):
 
     def update(self, arrived: DataFrame, epoch: int) -> None:
         """Measure the windows that gained rows."""
-        history = self.affected(self.arrivals.read(), arrived, WINDOW)
-        counts = history.groupBy(*WINDOW, "feature", "category").agg(F.sum("n").alias("n"))
-        self.measures.append(category_drift(counts, WINDOW, self.reference), epoch)
+        counts = _touched_windows(self, arrived).groupBy(*WINDOW, "feature", "category").agg(F.sum("n").alias("n"))
+        self.measures.upsert(category_drift(counts, WINDOW, self.reference), epoch)
 
     def result(self) -> DataFrame:
         """The newest measures of each window and feature."""
-        return self.measures.latest([*WINDOW, "feature"])
+        return self.measures.read()
 
 
 class WindowStatus(StreamJob):
@@ -104,8 +117,10 @@ class WindowStatus(StreamJob):
         self.champion, self.reference, self.policy = champion, reference, policy
         sized = f"{_WINDOW_SCHEMA}, n_rows bigint, n_late bigint"
         self.set_aside = CommitLog(output / "set_aside", timed)
-        self.findings = CommitLog(output / "findings", f"{sized}, {alerts.FINDINGS_SCHEMA}")
-        self.statuses = CommitLog(output / "status", f"{sized}, status string, warning_feature_names array<string>")
+        self.findings = KeyedTable(output / "findings", f"{sized}, {alerts.FINDINGS_SCHEMA}", WINDOW)
+        self.statuses = KeyedTable(
+            output / "status", f"{sized}, status string, warning_feature_names array<string>", WINDOW
+        )
 
     def prepare(self, shipments: DataFrame) -> DataFrame:
         """Score each row and say in ``timing`` whether it is on time, late or undated."""
@@ -114,9 +129,7 @@ class WindowStatus(StreamJob):
         return self.champion.score(_with_week(shipments).withColumn("timing", timing.otherwise("undated")))
 
     def _measure(self, dated: DataFrame) -> DataFrame:
-        # Arrivals are roughly in time order, so the bound on the week skips most older files unread.
-        first_week = dated.agg(F.min("week_start")).first()[0]
-        rows = self.affected(self.arrivals.read().where(F.col("week_start") >= first_week), dated, WINDOW)
+        rows = _touched_windows(self, dated)
         on_time = F.col("timing") == "on_time"
         sizes = rows.groupBy(*WINDOW).agg(F.count_if(on_time).alias("n_rows"), F.count_if(~on_time).alias("n_late"))
         reports = drift_reports(rows.where(on_time), WINDOW, self.reference)
@@ -127,11 +140,11 @@ class WindowStatus(StreamJob):
         concurrently(
             self.output.spark,
             lambda: self.set_aside.append(arrived.where(F.col("timing") != "on_time"), epoch),
-            lambda: self.findings.append(self._measure(_dated(arrived)), epoch),
+            lambda: self.findings.upsert(self._measure(_dated(arrived)), epoch),
         )
-        found = self.affected(self.findings.latest(WINDOW), arrived, ["feed"])
-        self.statuses.append_changed(alerts.judge_in_sequence(found, ["week_start"]), WINDOW, epoch)
+        found = self.affected(self.findings.read(), arrived, ["feed"])
+        self.statuses.upsert_changed(alerts.judge_in_sequence(found, ["week_start"]), epoch)
 
     def result(self) -> DataFrame:
         """The current status of each window."""
-        return self.statuses.latest(WINDOW)
+        return self.statuses.read()

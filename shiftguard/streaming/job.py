@@ -17,9 +17,8 @@ from shiftguard.sources.location import Location
 class StreamJob(ABC):
     """Stores each micro-batch in ``arrivals`` and then updates the job's own tables from the stored rows.
 
-    Every table is a :class:`CommitLog` whose commits are numbered like the micro-batches. After a
-    stop, Spark replays the unfinished micro-batch under the same number, so each table either
-    already has it or gets it now.
+    The commits of every table are numbered like the micro-batches. After a stop, Spark replays the
+    unfinished micro-batch under the same number, so each table either already has it or gets it now.
     """
 
     output_mode = "append"
@@ -36,8 +35,9 @@ class StreamJob(ABC):
         """What is stored of a micro-batch."""
         return batch
 
+    @abstractmethod
     def update(self, arrived: DataFrame, epoch: int) -> None:
-        """Bring further tables up to date with the stored rows of micro-batch ``epoch``."""
+        """Bring the job's tables up to date with the stored rows of micro-batch ``epoch``."""
 
     @abstractmethod
     def result(self) -> DataFrame:

@@ -11,8 +11,8 @@ from shiftguard.operators.confusion import COUNTS, confusion_counts
 from shiftguard.operators.labels import LABEL_SCHEMA, current_labels, has_valid_label, label_copies
 from shiftguard.runtime import materialize
 from shiftguard.schema import FLAG, ID, LABEL
-from shiftguard.sources.commit_log import COMMIT, CommitLog
-from shiftguard.sources.location import Location
+from shiftguard.sources.commit_log import KeyedTable
+from shiftguard.sources.location import COMMIT, Location
 from shiftguard.streaming.job import StreamJob
 
 _TOTALS = ("n_rows", "n_waiting", *COUNTS)
@@ -44,7 +44,8 @@ class LabelledPerformance(StreamJob):
     def __init__(self, output: Location, champion: Scorer) -> None:
         super().__init__(output, f"{LABEL_SCHEMA}, feed string, {FLAG} boolean, count bigint")
         self.champion = champion
-        self.totals = CommitLog(output / "totals", ", ".join(["feed string", *(f"{name} bigint" for name in _TOTALS)]))
+        counts = ", ".join(f"{name} bigint" for name in _TOTALS)
+        self.totals = KeyedTable(output / "totals", f"feed string, {counts}", ["feed"])
 
     def prepare(self, shipments: DataFrame, review_outcomes: DataFrame) -> DataFrame:
         """One stream of events: flagged or unflagged shipments, and valid outcomes."""
@@ -57,16 +58,16 @@ class LabelledPerformance(StreamJob):
 
     def update(self, arrived: DataFrame, epoch: int) -> None:
         """Correct the totals for the shipments that this micro-batch mentions."""
-        if not self.totals.commits():
-            self.totals.append(_feed_counts(arrived), epoch)
+        if not self.totals.exists():
+            self.totals.upsert(_feed_counts(arrived), epoch)
             return
         events = materialize(self.affected(self.arrivals.history(), arrived, [ID]))
         before = _feed_counts(events.where(F.col(COMMIT) < epoch))
         retracted = before.select("feed", *(-F.col(name) for name in _TOTALS))
-        parts = self.totals.latest(["feed"]).union(retracted).union(_feed_counts(events))
+        parts = self.totals.read().union(retracted).union(_feed_counts(events))
         totals = parts.groupBy("feed").agg(*(F.sum(name).alias(name) for name in _TOTALS))
-        self.totals.append_changed(totals, ["feed"], epoch)
+        self.totals.upsert_changed(totals, epoch)
 
     def result(self) -> DataFrame:
         """The current counts of each feed."""
-        return self.totals.latest(["feed"])
+        return self.totals.read()

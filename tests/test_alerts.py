@@ -59,9 +59,9 @@ def test_export_gives_roles_and_can_be_repeated(spark, reports, output):
         f"{VALUE}:standardized_mean_difference:critical:contributing",
     ]
     assert {row.status: row.recommended_action for row in rows} == alerts.RECOMMENDED_ACTIONS
-    assert spark.read.text((output / "json").path).count() == len(HISTORY)
-    assert spark.read.csv((output / "csv").path, header=True).count() == 10
-    text = [row.value for row in spark.read.text((output / "text").path).collect()]
+    assert spark.read.text((output / "json").current().path).count() == len(HISTORY)
+    assert spark.read.csv((output / "csv").current().path, header=True).count() == 10
+    text = [row.value for row in spark.read.text((output / "text").current().path).collect()]
     assert {"## Report 9 on feed hub", "Score drift: ks_statistic=0.1000", f"- {VALUE}: psi=0.1000"} <= set(text)
     for name in ("latest_report", "latest_status"):
         assert (output / name).read_table().select("report_id").collect() == [(11,)]

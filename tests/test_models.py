@@ -64,7 +64,7 @@ def test_logistic_scores_are_those_of_the_exact_optimum(train, val, training, mo
     weights = len(labels) / (2 * np.bincount(labels)[labels])
     beta = brute_force.newton_logistic(brute_force.term_values(rows, training.preprocessor), labels, weights, 1 / 0.25)
     exact = brute_force.sigmoid(brute_force.term_values(scored, training.preprocessor) @ beta[:-1] + beta[-1])
-    np.testing.assert_allclose(scored[SCORE], exact, atol=1e-6)
+    np.testing.assert_allclose(scored[SCORE], exact, rtol=1e-9)
 
 
 def test_odd_inputs_are_filled_or_ignored(spark, training, odd_rows):
@@ -116,9 +116,9 @@ def test_absent_and_incomplete_models_fail_clearly(spark, tables, champion, outp
     with pytest.raises(MissingInputError, match="No saved model"):
         Scorer.load(output)
     champion.save(output)
-    document = (output / "model.json").read_json()
+    document = (output.current() / "model.json").read_json()
     del document["model"]["coefficients"][schema.VALUE]
-    (output / "model.json").write_json(document)
+    (output.current() / "model.json").write_json(document)
     with pytest.raises(MissingInputError, match="incomplete"):
         Scorer.load(output)
     with pytest.raises(MissingInputError, match="champion"):

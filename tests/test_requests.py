@@ -8,6 +8,7 @@ import pytest
 from shiftguard import schema
 from shiftguard.operators.requests import check_requests
 from shiftguard.plans import serving
+from shiftguard.queries.serving import request_validation
 from shiftguard.runtime import local_table, materialize
 from tests import brute_force
 from tests.builders import as_table, make_batch, make_shipments
@@ -70,6 +71,46 @@ def test_verdicts(spark):
     assert sorted(checked.collect()) == [(number, *call[2:]) for number, call in enumerate(calls)]
 
 
+def is_bad(name, value):
+    if name not in schema.RECORD_FIELDS:
+        return True
+    rule = schema.RULES[name]
+    if value is None:
+        return not rule.optional
+    if rule.vocabulary:
+        return not (isinstance(value, str) and value.strip() in rule.vocabulary)
+    try:
+        number = float(str(value))
+    except ValueError:
+        return True
+    return not rule.bounds[0] <= number <= rule.bounds[1] or rule.whole and not number.is_integer()
+
+
+def judge_by_hand(endpoint, body):
+    if endpoint not in ("/predict", "/explain", "/predict/batch"):
+        return "unknown_endpoint", None, []
+    if len((body or "").encode()) > 2**20:
+        return "too_large", None, []
+    try:
+        records = [json.loads(body or "")]
+    except ValueError:
+        return "bad_body", None, []
+    if endpoint == "/predict/batch" and isinstance(records[0], dict):
+        records = records[0]["shipments"] if list(records[0]) == ["shipments"] else None
+    if not isinstance(records, list) or not all(isinstance(each, dict) for each in records):
+        return "bad_body", None, []
+    if not 1 <= len(records) <= 100:
+        return "batch_size", len(records), []
+    bad = {name for each in records for name in {*each, *schema.RECORD_FIELDS} if is_bad(name, each.get(name))}
+    return "bad_record" if bad else "accepted", len(records), sorted(bad)
+
+
+def test_captured_requests_get_the_verdicts_of_a_plain_json_reader(spark, tables):
+    captured = pd.read_parquet(f"{tables}/score_requests.parquet").itertuples()
+    expected = {call.request_id: judge_by_hand(call.endpoint, call.body) for call in captured}
+    assert sorted(request_validation(spark, tables).collect()) == [(key, *expected[key]) for key in sorted(expected)]
+
+
 def features_of(*records):
     rows = pd.DataFrame(records).reindex(columns=schema.FEATURES)
     return rows.assign(value_to_weight_ratio=rows[schema.VALUE] / rows[schema.WEIGHT].clip(lower=0.1))
@@ -112,5 +153,5 @@ def test_explanations_rank_all_terms(spark, champion, output):
 def test_scoring_a_batch_again_replaces_only_that_batch(spark, champion, output):
     rows = make_shipments(10, seed=1)
     for batches in ([make_batch(rows, "hub", 1), make_batch(rows, "hub", 2)], [make_batch(rows[:4], "hub", 2)]):
-        scores = serving.score_batches(as_table(spark, pd.concat(batches), "monitored_shipments"), champion, output)
-    assert dict(scores.groupBy("batch_no").count().collect()) == {1: 10, 2: 4}
+        serving.score_batches(as_table(spark, pd.concat(batches), "monitored_shipments"), champion, output)
+    assert dict(serving.batch_scores(output).read().groupBy("batch_no").count().collect()) == {1: 10, 2: 4}

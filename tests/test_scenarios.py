@@ -29,7 +29,8 @@ def shipments(spark):
 
 @pytest.fixture(scope="module")
 def batches(shipments):
-    rows = scenarios.scenario_batches(shipments, list(scenarios.SCENARIOS), ID, 42).toPandas().set_index(ID)
+    altered = scenarios.scenario_batches(shipments, list(scenarios.SCENARIOS), Draws(F.col(ID), 42))
+    rows = altered.toPandas().set_index(ID)
     return {name: batch.drop(columns="scenario").sort_index() for name, batch in rows.groupby("scenario")}
 
 
@@ -75,6 +76,13 @@ def test_faults_have_their_stated_rates(batches):
     assert_mean((unseen[MODE] == "drone") & (unseen[COMMODITY] == "luxury_goods"), 0.08 * 0.05)
 
 
+def test_missing_values_can_be_injected_at_any_rate(shipments):
+    draws = Draws(F.col(ID), 1)
+    assert_mean(scenarios.inject_missing_values(shipments, {MODE: 0.4}, draws).toPandas()[MODE].isna(), 0.4)
+    with pytest.raises(ValueError, match="colour"):
+        scenarios.inject_missing_values(shipments, {"colour": 0.4}, draws)
+
+
 def test_drift_grows_with_the_period(shipments):
     periods = shipments.withColumn(schema.PERIOD, F.explode(F.lit([1, 2, 7])))
     shifted = scenarios.shift_by_period(periods, Draws(F.col(ID), 42)).toPandas().set_index(ID).sort_index()
@@ -138,7 +146,8 @@ def test_false_alarms_are_rare(spark, tables, output):
 
 
 def test_a_major_shift_raises_the_rehearsed_workload(spark, tiny_tables):
-    major, none = sorted(queries.monitoring_labelled_rehearsal(spark, tiny_tables, scenarios=["none", "major"]).collect())
+    rehearsed = queries.monitoring_labelled_rehearsal(spark, tiny_tables, scenarios=["none", "major"])
+    major, none = sorted(rehearsed.collect())
     assert major.batch_size == none.batch_size
     assert major.review_workload_per_1000 > none.review_workload_per_1000
     assert none.positive_rate == pytest.approx(0.1295, abs=0.06)

@@ -8,7 +8,7 @@ import pytest
 from shiftguard.errors import FrozenOutputError, InvalidDataError, MissingInputError, ShiftguardError
 from shiftguard.operators.fingerprint import fingerprint
 from shiftguard.runtime import bounded_rows, local_table, shared_folder
-from shiftguard.sources.commit_log import CommitLog
+from shiftguard.sources.commit_log import CommitLog, KeyedTable
 
 PAIRS = "key string, value int"
 
@@ -32,23 +32,36 @@ def test_a_frozen_folder_refuses_jobs(output):
         output.require_unfrozen()
 
 
-def test_the_last_commit_of_a_key_wins_and_a_replay_changes_nothing(spark, output):
-    log = CommitLog(output, PAIRS)
-    assert log.latest(["key"]).count() == 0
-    log.append(local_table(spark, [("a", 1), ("b", 1)], PAIRS))
-    log.append_changed(local_table(spark, [("a", None), ("b", 1)], PAIRS), ["key"])
-    log.append(local_table(spark, [("a", 9)], PAIRS), commit=1)
-    assert dict(log.latest(["key"]).collect()) == {"a": None, "b": 1}
-    assert log.read().count() == 3
+def test_the_last_row_of_a_key_wins_across_snapshots_and_replays(spark, output):
+    table = KeyedTable(output, PAIRS, ["key"], snapshot_interval=2)
+    assert table.read().count() == 0
+    table.upsert(local_table(spark, [("a", 1), ("b", 1)], PAIRS))
+    table.upsert_changed(local_table(spark, [("a", None), ("b", 1)], PAIRS))
+    table.upsert(local_table(spark, [("a", 9)], PAIRS), commit=1)
+    assert dict(table.read().collect()) == {"a": None, "b": 1}
+    table.upsert(local_table(spark, [("c", 2)], PAIRS))
+    table.upsert(local_table(spark, [("b", 3)], PAIRS))
+    assert dict(table.read().collect()) == {"a": None, "b": 3, "c": 2}
+    assert dict(CommitLog(output, PAIRS).history().groupBy("commit").count().collect()) == {0: 2, 1: 1, 2: 3, 3: 1}
 
 
-def test_an_unfinished_commit_is_invisible_and_then_replaced(spark, output):
+def test_an_unfinished_commit_stays_invisible(spark, output):
     log = CommitLog(output, PAIRS)
     log.append(local_table(spark, [("a", 1)], PAIRS))
-    (output / "commit=1").write_table(local_table(spark, [("half-written", 0)], PAIRS))
-    assert dict(log.read().collect()) == {"a": 1}
+    with pytest.raises(KeyboardInterrupt), output.commit() as folder:
+        local_table(spark, [("half-written", 0)], PAIRS).write.parquet(folder.path)
+        raise KeyboardInterrupt
+    assert dict(output.read_table().collect()) == {"a": 1}
     log.append(local_table(spark, [("b", 2)], PAIRS))
-    assert dict(log.read().collect()) == {"a": 1, "b": 2}
+    assert (dict(log.read().collect()), log.commits()) == ({"a": 1, "b": 2}, [0, 1])
+
+
+def test_replacing_a_table_deletes_nothing(spark, output):
+    (output / "unrelated.json").write_json({})
+    first = output.write_table(spark.range(3))
+    output.write_table(first.where("id > 0"))
+    assert (output.read_table().count(), first.count()) == (2, 3)
+    assert (output / "unrelated.json").exists()
 
 
 def test_fingerprints_follow_content_only(spark):

@@ -14,6 +14,7 @@ from shiftguard.operators.alert_history import replay
 from shiftguard.operators.category_drift import category_counts, category_drift
 from shiftguard.operators.drift import Reference, binned_drift
 from shiftguard.plans.serving import score_requests
+from shiftguard.sources.commit_log import CommitLog
 from shiftguard.sources.tables import read_table, stream_table
 from shiftguard.streaming.alerts import AlertPersistence
 from shiftguard.streaming.drift import WINDOW, CategoryDrift, NumericDrift, WindowStatus
@@ -120,7 +121,7 @@ def test_late_reports_correct_their_successors(spark, tiny_tables, output, tmp_p
     judged = replay(read_table(spark, tiny_tables, "drift_reports"))
     expected = judged.withColumn("previous_report_id", F.col("previous.report_id")).select(*result.columns)
     assert_same_rows(result, expected)
-    assert job.statuses.read().count() > result.count()
+    assert CommitLog(job.statuses.location, job.statuses.schema).read().count() > result.count()
 
 
 def test_outcomes_count_before_or_after_their_shipment(spark, tiny_tables, champion, output, tmp_path):

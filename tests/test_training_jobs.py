@@ -3,7 +3,6 @@
 from functools import partial
 
 import numpy as np
-import pandas as pd
 import pytest
 
 from shiftguard import schema
@@ -76,7 +75,8 @@ def test_a_stopped_rebuild_resumes_without_doubling_anything(train, val, live, o
     stages = sorted(job.run().collect())
 
     champion = Scorer.load(output / "models" / "champion")
-    assert [(row.n_rows, row.status) for row in stages] == [(n, "done") for n in (1600, 1500, 1200, 150, 1050, 300, 150)]
+    assert [row.status for row in stages] == ["done"] * 7
+    assert [row.n_rows for row in stages] == [1600, 1500, 1200, 150, 1050, 300, 150]
     assert [row.model_version for row in stages] == [None] * 2 + [champion.model_version] * 5
     assert (output / "monitoring" / "status").read_table().count() == 1
 
