@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from shiftguard.functions.text import parse_date
 from shiftguard.schema import ColumnRule
 
 
+@cache
 def is_missing(rule: ColumnRule) -> Column:
     """Whether the rule's column is null or NaN. Empty text isn't missing."""
     value = F.col(rule.name)
@@ -32,6 +34,7 @@ def is_acceptable(rule: ColumnRule) -> Column:
     return is_missing(rule) | allowed if rule.optional else allowed
 
 
+@cache
 def is_violation(rule: ColumnRule) -> Column:
     """Whether the rule's column holds a value that breaks the rule."""
     return ~is_missing(rule) & ~allows(rule, F.col(rule.name))

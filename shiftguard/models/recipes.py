@@ -30,6 +30,11 @@ _MAX_ROWS_PER_TASK = 1_000_000
 _PENALTY_VALUE = 1e-4
 
 
+def _task_count(rows: int) -> int:
+    """Fitting makes hundreds of passes, so small tables get few tasks, and tasks grow with the table to a limit."""
+    return math.ceil(max((rows / _MIN_ROWS_PER_TASK) ** (2 / 3), rows / _MAX_ROWS_PER_TASK))
+
+
 def _matrix(rows: DataFrame, preprocessor: Preprocessor) -> DataFrame:
     return with_model_inputs(rows).select(preprocessor.values.alias("terms"), F.col(LABEL).alias("label"))
 
@@ -58,9 +63,7 @@ class TrainingSet:
         preprocessor = Preprocessor.fit(train, numeric)
         # MLlib draws rows by their place in a partition. A layout that depends on the ids alone
         # makes a seed give the same model whatever the input order or the size of the cluster.
-        rows = negatives + positives
-        tasks = math.ceil(max(rows / _MAX_ROWS_PER_TASK, (rows / _MIN_ROWS_PER_TASK) ** (2 / 3)))
-        arranged = train.repartition(tasks, ID).sortWithinPartitions(ID)
+        arranged = train.repartition(_task_count(negatives + positives), ID).sortWithinPartitions(ID)
         return cls(preprocessor, materialize(_matrix(arranged, preprocessor)), negatives, positives)
 
     @property

@@ -20,6 +20,13 @@ from shiftguard.runtime import local_table
 from shiftguard.schema import DATE, FOLDS, ID, LABEL, NUMERIC_INPUTS, PERIOD
 from shiftguard.settings import DEFAULTS, ValidationSettings
 
+EXCLUSION_REASONS = {
+    ID: "Its running number follows time, so it would tell a model which fold a row is in.",
+    DATE: "Live shipments are always later than any date seen in training.",
+    PERIOD: "It defines the time split.",
+    LABEL: "It is the label.",
+}
+
 _RUNNING_NUMBER = r"\A[^-]*-[^-]*-([0-9]{1,18})\z"
 _MIN_ROWS_FOR_ID_CORRELATION = 21
 

@@ -93,9 +93,16 @@ def running_totals(frame: DataFrame, by: Sequence[str], order: Order, counts: Se
 
 
 def small_group_running_totals(frame: DataFrame, by: Sequence[str], order: Order, counts: Sequence[str]) -> DataFrame:
-    """Add ``<count>_through`` with a plain window, for groups known to stay within :data:`MAX_TASK_ROWS`."""
-    so_far = Window.partitionBy(*by).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return frame.withColumns({f"{name}_through": F.sum(name).over(so_far) for name in counts})
+    """:func:`running_totals` with a plain window, for groups known to stay within :data:`MAX_TASK_ROWS`."""
+    group = Window.partitionBy(*by).orderBy(*order)
+    ends = {"through": Window.currentRow, "total": Window.unboundedFollowing}
+    return frame.withColumns(
+        {
+            f"{name}_{suffix}": F.sum(name).over(group.rowsBetween(Window.unboundedPreceding, end))
+            for name in counts
+            for suffix, end in ends.items()
+        }
+    )
 
 
 def group_totals(frame: DataFrame, by: Sequence[str], member: str, counts: Sequence[str]) -> DataFrame:

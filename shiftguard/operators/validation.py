@@ -20,9 +20,9 @@ WHOLE_TABLE = "*"
 
 
 @cache
-def keeps_every_rule() -> Column:
-    """True for a valid row; false or null for any other."""
-    return reduce(operator.and_, map(is_acceptable, RULES.values()))
+def keeps_every_rule(columns: tuple[str, ...] = SHIPMENT_COLUMNS) -> Column:
+    """True for a row that is valid in ``columns``; false or null for any other."""
+    return reduce(operator.and_, (is_acceptable(rule) for name, rule in RULES.items() if name in columns))
 
 
 def _normalized(name: str) -> Column:
@@ -35,7 +35,7 @@ def valid_shipments(shipments: DataFrame, columns: Sequence[str] = SHIPMENT_COLU
     Rows that share an id are copies, so only the id and ``columns`` go through the shuffle.
     """
     kept = [_normalized(name).alias(name) for name in dict.fromkeys((ID, *columns))]
-    return shipments.where(keeps_every_rule()).select(*kept).distinct()
+    return shipments.where(keeps_every_rule(tuple(shipments.columns))).select(*kept).distinct()
 
 
 def quarantined_shipments(shipments: DataFrame) -> DataFrame:

@@ -59,6 +59,7 @@ def write_evaluation(scored: DataFrame, threshold: float, output: Location, sett
         class_report=confusion.class_report(ranked, [], threshold),
         curve_points=ranking.curve_points(ranked, []),
         calibration_bins=reliability.calibration_bins(ranked, []),
+        calibration_summary=reliability.calibration_summary(ranked, []),
         predictions=scored.select(ID, LABEL, SCORE, FLAG),
         misclassified=mistakes,
         top_errors=mistakes.orderBy(F.desc("confidence"), ID).limit(settings.evaluation.top_errors),

@@ -12,7 +12,7 @@ from shiftguard.operators.reshape import numeric_cells, slot_name
 from shiftguard.plans.evaluation import check_fold_drift
 from shiftguard.queries.run import Option, Run
 from shiftguard.runtime import concurrently, materialize
-from shiftguard.schema import BATCH_KEY, CATEGORICAL_FEATURES, FEATURES, FLAG, NUMERIC_FEATURES, SCORE
+from shiftguard.schema import BATCH_KEY, CATEGORICAL_FEATURES, FLAG, NUMERIC_FEATURES, SCORE
 
 LIVE = "monitored_shipments"
 
@@ -20,7 +20,7 @@ LIVE = "monitored_shipments"
 def drift_psi(spark: SparkSession, tables: str, **options: Option) -> DataFrame:
     """Measure the population stability index of every numeric feature in every batch."""
     run = Run(spark, tables, **options)
-    measured = drift.binned_drift(run.table(LIVE), BATCH_KEY, run.reference(NUMERIC_FEATURES))
+    measured = drift.binned_drift(run.table(LIVE), BATCH_KEY, run.feature_reference(NUMERIC_FEATURES))
     return measured.select(*BATCH_KEY, "feature", "n_current", "n_out_of_range", "psi")
 
 
@@ -69,14 +69,14 @@ def drift_review_score(spark: SparkSession, tables: str, **options: Option) -> D
     """Measure how the champion's scores and review rate have moved in every batch."""
     run = Run(spark, tables, **options)
     scored = run.champion.score(run.table(LIVE)).select(*BATCH_KEY, SCORE, FLAG)
-    scored, reference = concurrently(spark, lambda: materialize(scored), lambda: run.reference([SCORE, FLAG]))
+    scored, reference = concurrently(spark, lambda: materialize(scored), lambda: run.scored_reference(features=()))
     return drift.score_drift(scored, BATCH_KEY, reference, run.settings.alerts)
 
 
 def drift_feature_severity(spark: SparkSession, tables: str, **options: Option) -> DataFrame:
     """Give all drift measures and a severity for each feature in every batch."""
     run = Run(spark, tables, **options)
-    measures = drift.drift_measures(run.table(LIVE), BATCH_KEY, run.reference(FEATURES))
+    measures = drift.drift_measures(run.live_batches(), BATCH_KEY, run.feature_reference())
     return drift.feature_severities(measures, BATCH_KEY, run.settings.alerts)
 
 

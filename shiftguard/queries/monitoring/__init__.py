@@ -46,8 +46,7 @@ def monitoring_run(
     references = ReferenceStore(Location(spark, reference) if reference else run.folder / "reference", version)
     if not reference and not references.exists():
         references.build(run.lazy_fold("train", FEATURES), run.champion, run.settings)
-    batches = run.table("monitored_shipments")
-    return monitoring.run_monitoring(batches, run.champion, references, run.folder, run.settings, feed)
+    return monitoring.run_monitoring(run.live_batches(), run.champion, references, run.folder, run.settings, feed)
 
 
 def monitoring_run_labelled(spark: SparkSession, tables: str, **options: Option) -> DataFrame:

@@ -13,10 +13,10 @@ from shiftguard.operators.drift import Reference
 from shiftguard.operators.splits import period_fold
 from shiftguard.plans.dataset import read_fold
 from shiftguard.runtime import map_concurrently, materialize
-from shiftguard.schema import FEATURES, ID, SHIPMENT_COLUMNS
+from shiftguard.schema import FEATURES, FLAG, ID, SCORE, SHIPMENT_COLUMNS
 from shiftguard.settings import DEFAULTS, Settings
 from shiftguard.sources.location import Location
-from shiftguard.sources.tables import read_table, stream_table, table_location
+from shiftguard.sources.tables import read_stored_columns, read_table, stream_table, table_location
 
 Option = str | Settings | None
 
@@ -82,10 +82,21 @@ class Run:
         """Several whole folds, prepared side by side."""
         return map_concurrently(self.spark, self.fold, names)
 
-    def reference(self, columns: Sequence[str]) -> Reference:
-        """A reference of some features of train, or of its score and flag."""
-        if set(columns) <= set(FEATURES):
-            rows = self.lazy_fold("train", columns)
+    def live_batches(self) -> DataFrame:
+        """``monitored_shipments`` with the features that it really has."""
+        return read_stored_columns(self.spark, self.tables, "monitored_shipments")
+
+    def feature_reference(self, features: Sequence[str] = FEATURES) -> Reference:
+        """A reference of those of ``features`` that the training rows have."""
+        if self.splits:
+            train = self.fold("train", features)
         else:
-            rows = self.champion.score(self.lazy_fold("train", FEATURES))
-        return Reference.of(materialize(rows.select(*columns)), self.settings.monitoring.psi_bins)
+            shipments = read_stored_columns(self.spark, self.tables, "shipments")
+            present = [name for name in features if name in shipments.columns]
+            train = materialize(period_fold(shipments, "train", present, self.settings.split).drop(ID))
+        return Reference.of(train, self.settings.monitoring.psi_bins)
+
+    def scored_reference(self, features: Sequence[str] = FEATURES) -> Reference:
+        """A reference of the champion's score and flag on the training rows, and of ``features``."""
+        scored = self.champion.score(self.lazy_fold("train", FEATURES)).select(*features, SCORE, FLAG)
+        return Reference.of(materialize(scored), self.settings.monitoring.psi_bins)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shiftguard.operators.category_drift import category_frequencies
 from shiftguard.queries.run import Option, Run
-from shiftguard.schema import CATEGORICAL_FEATURES, FEATURES, FLAG, NUMERIC_FEATURES, SCORE
+from shiftguard.schema import CATEGORICAL_FEATURES, NUMERIC_FEATURES
 from shiftguard.streaming.alerts import AlertPersistence
 from shiftguard.streaming.drift import CategoryDrift, NumericDrift, WindowStatus
 from shiftguard.streaming.performance import LabelledPerformance
@@ -29,7 +29,7 @@ def stream_numeric_drift(
 ) -> DataFrame:
     """Keep each feed's weekly numeric drift measures up to date."""
     run = Run(spark, tables, **options)
-    job = NumericDrift(run.folder, run.reference(NUMERIC_FEATURES))
+    job = NumericDrift(run.folder, run.feature_reference(NUMERIC_FEATURES))
     return job.run(run.stream("monitored_shipments"), interval=interval)
 
 
@@ -47,7 +47,7 @@ def stream_window_status(
 ) -> DataFrame:
     """Give each feed's weekly window an alert status; late rows are set aside."""
     run = Run(spark, tables, **options)
-    job = WindowStatus(run.folder, run.champion, run.reference([*FEATURES, SCORE, FLAG]), run.settings.alerts)
+    job = WindowStatus(run.folder, run.champion, run.scored_reference(), run.settings.alerts)
     return job.run(run.stream("monitored_shipments"), interval=interval)
 
 

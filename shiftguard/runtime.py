@@ -29,7 +29,7 @@ SESSION_DEFAULTS = {
     ),
     "spark.sql.variant.allowDuplicateKeys": "true",
 }
-MAX_CONCURRENT_JOBS = 12
+MAX_CONCURRENT_JOBS = 16
 
 _checkpoint_lock = threading.Lock()
 

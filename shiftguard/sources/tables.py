@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shiftguard.runtime import local_table
 from shiftguard.schema import TABLE_SCHEMAS
 from shiftguard.sources.location import Location
 
@@ -18,11 +19,17 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return table_location(spark, root, name).read_table(TABLE_SCHEMAS[name])
 
 
+def read_stored_columns(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """An input table without the declared columns that its files lack, which would otherwise read as null."""
+    table, stored = read_table(spark, root, name), table_location(spark, root, name).read_table().columns
+    return table.select(*(column for column in table.columns if column in stored))
+
+
 def read_table_or_empty(spark: SparkSession, root: str, name: str) -> DataFrame:
     """An input table that may not have been created yet."""
     if table_location(spark, root, name).exists():
         return read_table(spark, root, name)
-    return spark.createDataFrame([], TABLE_SCHEMAS[name])
+    return local_table(spark, [], TABLE_SCHEMAS[name])
 
 
 def stream_table(spark: SparkSession, root: str, name: str, files_per_trigger: int = 1000) -> DataFrame:

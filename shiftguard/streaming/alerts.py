@@ -17,8 +17,8 @@ class AlertPersistence(StreamJob):
     """Escalates a weak warning when the same feature warns in consecutive reports of a feed.
 
     A late report may fall between any two earlier ones, so remembering a feed's last report isn't
-    enough. The findings of all reports are stored, the feeds in a micro-batch are judged again, and
-    the rows of ``status`` that change are corrected.
+    enough. The findings of all reports are stored, and the rows of ``status`` that a micro-batch
+    could change are judged again.
     """
 
     def __init__(self, output: Location, policy: AlertPolicy = DEFAULTS.alerts) -> None:
@@ -36,10 +36,11 @@ class AlertPersistence(StreamJob):
         return stored_findings(reports, self.policy)
 
     def update(self, arrived: DataFrame, epoch: int) -> None:
-        """Judge the feeds that gained reports."""
-        judged = alerts.judge_in_sequence(self.affected(self.arrivals.read(), arrived, ["feed"]), REPORT_ORDER)
-        linked = judged.withColumn("previous_report_id", F.col("previous.report_id"))
-        self.statuses.upsert_changed(linked, epoch)
+        """Judge the feeds that gained reports, from the time of the earliest of those on."""
+        earliest = arrived.agg(F.min(F.unix_micros("reported_at"))).first()[0]
+        found = self.affected(self.arrivals.read(), arrived, ["feed"])
+        judged = alerts.judge_since(found, REPORT_ORDER, F.timestamp_micros(F.lit(earliest)))
+        self.statuses.upsert(judged.withColumn("previous_report_id", F.col("previous.report_id")), epoch)
 
     def result(self) -> DataFrame:
         """The current status of each report."""

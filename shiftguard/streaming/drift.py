@@ -6,7 +6,7 @@ watermark is set: whether a row counts depends on its stored times, never on whe
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shiftguard.functions.dates import utc_midnight, utc_week_start
@@ -35,10 +35,13 @@ def _dated(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("week_start").isNotNull())
 
 
-def _touched_windows(job: StreamJob, arrived: DataFrame) -> DataFrame:
+def _first_week(rows: DataFrame) -> Column:
+    return F.lit(rows.agg(F.min("week_start")).first()[0])
+
+
+def _touched_windows(job: StreamJob, arrived: DataFrame, first_week: Column) -> DataFrame:
     """Everything that ever arrived for the windows of a micro-batch."""
     # Arrivals are roughly in time order, so the bound on the week skips most older files unread.
-    first_week = arrived.agg(F.min("week_start")).first()[0]
     return job.affected(job.arrivals.read().where(F.col("week_start") >= first_week), arrived, WINDOW)
 
 
@@ -93,7 +96,8 @@ class CategoryDrift(StreamJob):
 
     def update(self, arrived: DataFrame, epoch: int) -> None:
         """Measure the windows that gained rows."""
-        counts = _touched_windows(self, arrived).groupBy(*WINDOW, "feature", "category").agg(F.sum("n").alias("n"))
+        history = _touched_windows(self, arrived, _first_week(arrived))
+        counts = history.groupBy(*WINDOW, "feature", "category").agg(F.sum("n").alias("n"))
         self.measures.upsert(category_drift(counts, WINDOW, self.reference), epoch)
 
     def result(self) -> DataFrame:
@@ -128,22 +132,23 @@ class WindowStatus(StreamJob):
         timing = F.when(F.col("arrived_at") < deadline, "on_time").when(deadline.isNotNull(), "late")
         return self.champion.score(_with_week(shipments).withColumn("timing", timing.otherwise("undated")))
 
-    def _measure(self, dated: DataFrame) -> DataFrame:
-        rows = _touched_windows(self, dated)
+    def _measure(self, rows: DataFrame) -> DataFrame:
         on_time = F.col("timing") == "on_time"
         sizes = rows.groupBy(*WINDOW).agg(F.count_if(on_time).alias("n_rows"), F.count_if(~on_time).alias("n_late"))
         reports = drift_reports(rows.where(on_time), WINDOW, self.reference)
         return alerts.findings(sizes.join(reports, list(WINDOW), "left"), self.policy)
 
     def update(self, arrived: DataFrame, epoch: int) -> None:
-        """Measure the windows that gained rows, and judge their feeds again."""
+        """Measure the windows that gained rows, and judge them and their successors again."""
+        dated = _dated(arrived)
+        first_week = _first_week(dated)
         concurrently(
             self.output.spark,
             lambda: self.set_aside.append(arrived.where(F.col("timing") != "on_time"), epoch),
-            lambda: self.findings.upsert(self._measure(_dated(arrived)), epoch),
+            lambda: self.findings.upsert(self._measure(_touched_windows(self, dated, first_week)), epoch),
         )
-        found = self.affected(self.findings.read(), arrived, ["feed"])
-        self.statuses.upsert_changed(alerts.judge_in_sequence(found, ["week_start"]), epoch)
+        found = self.affected(self.findings.read(), dated, ["feed"])
+        self.statuses.upsert(alerts.judge_since(found, ["week_start"], first_week), epoch)
 
     def result(self) -> DataFrame:
         """The current status of each window."""

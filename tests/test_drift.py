@@ -8,9 +8,11 @@ import pytest
 
 from shiftguard.operators import category_drift, drift, kolmogorov
 from shiftguard.operators.profiles import approximate_profile
+from shiftguard.queries.drift import drift_feature_severity
 from shiftguard.runtime import local_table, materialize
-from shiftguard.schema import DOCUMENTS, HISTORY, MODE, RARITY, VALUE
+from shiftguard.schema import DOCUMENTS, FEATURES, HISTORY, MODE, RARITY, VALUE
 from shiftguard.settings import DEFAULTS
+from shiftguard.sources.tables import read_table
 from tests import brute_force
 
 NUMBERS = (VALUE, DOCUMENTS, HISTORY, RARITY)
@@ -118,6 +120,13 @@ def test_absent_columns_are_skipped_and_limits_can_be_overridden(batches, refere
         ]
 
 
+def test_the_drift_table_skips_features_that_either_table_lacks(spark, tiny_tables, output):
+    for name, absent in (("shipments", VALUE), ("monitored_shipments", MODE)):
+        (output / f"{name}.parquet").write_table(read_table(spark, tiny_tables, name).drop(absent))
+    rows = drift_feature_severity(spark, output.path).collect()
+    assert {row.feature for row in rows} == set(FEATURES) - {VALUE, MODE}
+
+
 def test_profile_has_exact_moments_and_close_quartiles(batches):
     for row in approximate_profile(batches, ["batch"], NUMBERS).collect():
         column = BATCHES[row.batch][row.feature]

@@ -43,7 +43,7 @@ def references(spark, train, champion, tmp_path_factory):
 
 
 def test_a_profile_holds_no_raw_rows(references, champion, output):
-    stored = references.root / references.version
+    stored = (references.root / references.version).current()
     assert not set((stored / "rows").read_table().columns) & set(schema.EXCLUDED_COLUMNS)
 
     tampered = ReferenceStore(output)
