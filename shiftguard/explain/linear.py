@@ -102,17 +102,14 @@ def _numeric_contributions(inputs: DataFrame, model: LinearModel, keep: Sequence
 
 
 def _category_contributions(inputs: DataFrame, model: LinearModel, keep: Sequence[str]) -> DataFrame:
-    levels: dict[str, list[str]] = {}
-    for term in model.preprocessor.categories:
-        levels.setdefault(term.feature, []).append(term.category)
     entries = [
         record(
             feature=feature,
-            contribution=model.input_contributions[feature],
+            contribution=F.zeroifnull(coefficient),
             was_filled=F.col(feature).isNull(),
-            unseen_category=F.col(feature).isin(known).eqNullSafe(False),
+            unseen_category=coefficient.isNull(),
         )
-        for feature, known in levels.items()
+        for feature, coefficient in model.category_coefficients.items()
     ]
     return stack(inputs, keep, entries)
 

@@ -42,4 +42,5 @@ def is_violation(rule: ColumnRule) -> Column:
 
 def names_where(conditions: Mapping[str, Column]) -> Column:
     """The sorted array of the names whose condition holds."""
-    return F.array_compact(F.array(*(F.when(conditions[name], name) for name in sorted(conditions))))
+    names = F.array(*(F.when(conditions[name], name) for name in sorted(conditions)))
+    return F.array_compact(names.cast("array<string>"))

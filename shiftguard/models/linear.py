@@ -67,20 +67,15 @@ class LinearModel:
         return {term.name: term.value * self.coefficients[term.name] for term in self.preprocessor.terms}
 
     @cached_property
-    def input_contributions(self) -> dict[str, Column]:
-        """What each model input adds to a row's logit. An unknown category adds nothing."""
-        options: dict[str, list[Column]] = {}
-        for term in self.preprocessor.categories:
-            options.setdefault(term.feature, []).append(F.when(term.is_active, self.coefficients[term.name]))
-        return {
-            **{term.feature: term.value * self.coefficients[term.name] for term in self.preprocessor.numeric},
-            **{feature: F.coalesce(*choices, F.lit(0.0)) for feature, choices in options.items()},
-        }
+    def category_coefficients(self) -> dict[str, Column]:
+        """Per categorical feature, the coefficient of a row's category; null if the model doesn't know it."""
+        return self.preprocessor.per_category(lambda term: self.coefficients[term.name])
 
     @cached_property
     def logit(self) -> Column:
-        """The log-odds of a row that has all model inputs."""
-        return total([F.lit(self.intercept), *self.input_contributions.values()])
+        """The log-odds of a row that has all model inputs. An unknown category adds nothing."""
+        numeric = (term.value * self.coefficients[term.name] for term in self.preprocessor.numeric)
+        return total([F.lit(self.intercept), *numeric, *map(F.zeroifnull, self.category_coefficients.values())])
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add ``review_score``."""

@@ -7,7 +7,7 @@ and the population deviation, and can be stored as a few rows of plain numbers.
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from typing import Any
@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from shiftguard import schema
 from shiftguard.errors import LeakageError
 from shiftguard.functions.features import with_model_inputs
-from shiftguard.functions.rules import names_where
 from shiftguard.operators.category_drift import category_frequencies
 from shiftguard.operators.numeric_drift import moments
 from shiftguard.operators.quantiles import medians
@@ -146,12 +145,20 @@ class Preprocessor:
         """A row's term values as an MLlib vector."""
         return array_to_vector(self.values)
 
+    def per_category(self, value_of: Callable[[CategoryTerm], float | str]) -> dict[str, Column]:
+        """Per categorical feature, the value for a row's active term; null for an unknown category."""
+        choices: dict[str, list[Column]] = {}
+        for term in self.categories:
+            choices.setdefault(term.feature, []).append(F.when(term.is_active, value_of(term)))
+        return {feature: F.coalesce(*own) for feature, own in choices.items()}
+
     def design(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
         """A readable design matrix: a column per numeric term, and the names of the active category terms."""
+        names = self.per_category(lambda term: term.name).values()
         return with_model_inputs(rows).select(
             *keep,
             *(term.value.alias(term.name) for term in self.numeric),
-            names_where({term.name: term.is_active for term in self.categories}).alias("active_terms"),
+            F.sort_array(F.array_compact(F.array(*names).cast("array<string>"))).alias("active_terms"),
         )
 
     def table(self, spark: SparkSession) -> DataFrame:

@@ -202,10 +202,12 @@ def recommended_action() -> Column:
     return translate(F.col("status"), RECOMMENDED_ACTIONS)
 
 
-def latest_status(judged: DataFrame, feeds: DataFrame, order: Sequence[str]) -> DataFrame:
-    """The last status of every feed in either table. Without a complete report it isn't ``available``."""
+def latest_status(judged: DataFrame, order: Sequence[str], expected: DataFrame | None = None) -> DataFrame:
+    """The last status of every reported or ``expected`` feed. Without a complete report it isn't ``available``."""
     shown = [*order, "batch_size", "status", "warning_feature_names"]
-    reports = judged.select("feed", *shown).unionByName(feeds.select("feed").distinct(), allowMissingColumns=True)
+    reports = judged.select("feed", *shown)
+    if expected is not None:
+        reports = reports.unionByName(expected.select("feed").distinct(), allowMissingColumns=True)
     latest = reports.groupBy("feed").agg(F.max_by(F.struct(*shown), F.struct(*order)).alias("latest"))
     status = F.coalesce("status", F.lit(INSUFFICIENT_DATA))
     overall_severity = F.when(status == NO_DRIFT, "none").when(status.isin(WARNING, CRITICAL), status)

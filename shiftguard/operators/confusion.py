@@ -92,10 +92,12 @@ def class_report(outcomes: DataFrame, by: Sequence[str], threshold: float = 0.5)
             class_f1=ratio(2 * hits, 2 * hits + false_alarms + misses),
         )
 
-    def mean(negative_weight: Column | int, positive_weight: Column | int) -> Column:
+    def mean(negative_weight: Column, positive_weight: Column) -> Column:
         averages = {
-            name: (F.col(f"negative.{name}") * negative_weight + F.col(f"positive.{name}") * positive_weight)
-            / (negative_weight + positive_weight)
+            name: ratio(
+                F.col(f"negative.{name}") * negative_weight + F.col(f"positive.{name}") * positive_weight,
+                negative_weight + positive_weight,
+            )
             for name in ("class_precision", "class_recall", "class_f1")
         }
         return record(support=tp + fp + fn + tn, **averages)
@@ -108,7 +110,7 @@ def class_report(outcomes: DataFrame, by: Sequence[str], threshold: float = 0.5)
     entries = [
         record(entry="0", figures=F.col("negative")),
         record(entry="1", figures=F.col("positive")),
-        record(entry="macro", figures=mean(1, 1)),
+        record(entry="macro", figures=mean(F.lit(1), F.lit(1))),
         record(entry="weighted", figures=mean(tn + fp, tp + fn)),
     ]
     return stack(classes, by, entries).select(*by, "entry", "figures.*")

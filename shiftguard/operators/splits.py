@@ -10,6 +10,7 @@ from itertools import accumulate
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shiftguard.errors import InvalidDataError
 from shiftguard.functions.draws import Draws
 from shiftguard.functions.numeric import total
 from shiftguard.operators.ordering import with_positions, with_shuffled_positions
@@ -103,8 +104,11 @@ def resample(shipments: DataFrame, batches: DataFrame, size: int) -> DataFrame:
 
     ``draw_no`` numbers a batch's rows, which tells repeated shipments apart.
     """
+    population = shipments.count()
+    if not population:
+        raise InvalidDataError("There are no shipments to draw from")
     draws = batches.withColumn("draw_no", F.explode(F.sequence(F.lit(0), F.lit(size - 1))))
-    position = F.floor(Draws(F.col("draw_no"), F.col("seed")).uniform("resample") * shipments.count())
+    position = F.floor(Draws(F.col("draw_no"), F.col("seed")).uniform("resample") * population)
     numbered = _shuffled(shipments, [], 0, "numbering").drop("group_size")
     return draws.withColumn("position", position).join(numbered, "position").drop("position")
 

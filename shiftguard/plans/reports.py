@@ -1,7 +1,9 @@
-"""Publishing stored drift reports for programs and for people."""
+"""Publishing drift reports for programs and for people."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,42 +12,45 @@ from shiftguard.operators.alert_history import REPORT_ORDER, reasons_text, repor
 from shiftguard.operators.drift import feature_severities
 from shiftguard.operators.ordering import first_rows
 from shiftguard.runtime import concurrently, materialize
-from shiftguard.settings import DEFAULTS, Settings
+from shiftguard.settings import DEFAULTS, AlertPolicy
 from shiftguard.sources.location import Location
 
 
-def export_reports(reports: DataFrame, output: Location, settings: Settings = DEFAULTS) -> DataFrame:
-    """Judge and publish every distinct report, and return one summary row for each.
+def publish(judged: DataFrame, order: Sequence[str], output: Location, policy: AlertPolicy) -> DataFrame:
+    """Publish judged reports, which the last ``order`` column identifies, and return a summary row for each.
 
     Writes the full reports as ``json``, all feature rows as ``csv``, Markdown as ``text``, and each
     feed's ``latest_report`` and ``latest_status``. A rerun replaces them.
     """
-    found = alerts.findings(reports.dropDuplicates(["report_id"]), settings.alerts)
-    published = {
+    for_readers = {
         "reasons": alerts.reasons_with_roles(),
         "recommended_action": alerts.recommended_action(),
-        "policy_version": F.lit(settings.alerts.version),
+        "policy_version": F.lit(policy.version),
     }
-    judged = materialize(
-        alerts.judge_in_sequence(found, REPORT_ORDER).withColumns(published).drop("previous", "standalone_status")
-    )
-    key = ["report_id", "feed"]
-    features = feature_severities(judged.select(*key, F.inline("feature_metrics")), key, settings.alerts)
-    text = judged.select(report_text(F.format_string("Report %d on feed %s", *key)))
+    reports = materialize(judged.withColumns(for_readers).drop("previous", "standalone_status"))
+    key = [order[-1], "feed"]
+    features = feature_severities(reports.select(*key, F.inline("feature_metrics")), key, policy)
+    text = reports.select(report_text(F.format_string("Report %s on feed %s", *key)))
     concurrently(
         output.spark,
-        lambda: (output / "json").export(judged.write.format("json").option("ignoreNullFields", False)),
+        lambda: (output / "json").export(reports.write.format("json").option("ignoreNullFields", False)),
         lambda: (output / "csv").export(features.write.format("csv").options(header=True, escape='"')),
         lambda: (output / "text").export(text.write.format("text")),
         lambda: output.write_tables(
-            latest_report=first_rows(judged, ["feed"], list(map(F.desc, REPORT_ORDER)), 1).drop("place"),
-            latest_status=alerts.latest_status(judged, judged.limit(0), REPORT_ORDER),
+            latest_report=first_rows(reports, ["feed"], list(map(F.desc, order)), 1).drop("place"),
+            latest_status=alerts.latest_status(reports, order),
         ),
     )
-    return judged.select(
+    return reports.select(
         *key,
         "status",
         F.size("reasons").alias("n_alert_reasons"),
         reasons_text().alias("reasons_text"),
         "recommended_action",
     )
+
+
+def export_reports(reports: DataFrame, output: Location, policy: AlertPolicy = DEFAULTS.alerts) -> DataFrame:
+    """Judge every distinct row of a ``drift_reports`` table, and :func:`publish` it."""
+    found = alerts.findings(reports.dropDuplicates(["report_id"]), policy)
+    return publish(alerts.judge_in_sequence(found, REPORT_ORDER), REPORT_ORDER, output, policy)

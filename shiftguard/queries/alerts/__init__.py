@@ -50,7 +50,7 @@ def monitoring_latest_status(spark: SparkSession, tables: str, **options: Option
     """Show each feed's latest status. A feed without a complete report never looks healthy."""
     run = Run(spark, tables, **options)
     judged = alert_history.replay(read_table_or_empty(spark, tables, "drift_reports"), run.settings.alerts)
-    latest = alerts.latest_status(judged, run.table("monitored_shipments"), alert_history.REPORT_ORDER)
+    latest = alerts.latest_status(judged, alert_history.REPORT_ORDER, run.table("monitored_shipments"))
     status = ("status", "overall_severity", "available", "warning_feature_names")
     return latest.select("feed", "report_id", "reported_at", "batch_size", *status)
 
@@ -58,4 +58,4 @@ def monitoring_latest_status(spark: SparkSession, tables: str, **options: Option
 def monitoring_report_export(spark: SparkSession, tables: str, **options: Option) -> DataFrame:
     """Publish every report as JSON, CSV and text, with each reason's role and a recommended action."""
     run = Run(spark, tables, **options)
-    return export_reports(run.table("drift_reports"), run.folder, run.settings)
+    return export_reports(run.table("drift_reports"), run.folder, run.settings.alerts)

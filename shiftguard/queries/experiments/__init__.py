@@ -1,12 +1,22 @@
-"""Searching the records of past training runs, and choosing champions from them."""
+"""Searching the records of past training runs, and choosing champions from them.
+
+``recorded`` names an output folder of ``experiment_training_run`` to read instead of ``experiment_runs``.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shiftguard.operators import experiments
-from shiftguard.plans.experiment import record_champions
+from shiftguard.plans.experiment import record_champions, run_log
 from shiftguard.queries.run import Option, Run
+from shiftguard.sources.location import Location
+
+
+def _runs(run: Run, recorded: str | None) -> DataFrame:
+    if recorded:
+        return run_log(Location(run.spark, recorded).require("experiments")).read()
+    return run.table("experiment_runs")
 
 
 def champion_selection(
@@ -20,13 +30,17 @@ def champion_selection(
     )
 
 
-def experiment_run_listing(spark: SparkSession, tables: str, **options: Option) -> DataFrame:
+def experiment_run_listing(
+    spark: SparkSession, tables: str, *, recorded: str | None = None, **options: Option
+) -> DataFrame:
     """List each experiment's runs, newest first, with flat metrics and the champion gate that they fail."""
     run = Run(spark, tables, **options)
-    return experiments.list_runs(run.table("experiment_runs"), run.settings.champion)
+    return experiments.list_runs(_runs(run, recorded), run.settings.champion)
 
 
-def experiment_params_flatten(spark: SparkSession, tables: str, **options: Option) -> DataFrame:
+def experiment_params_flatten(
+    spark: SparkSession, tables: str, *, recorded: str | None = None, **options: Option
+) -> DataFrame:
     """Flatten each run's nested hyperparameters into dotted names, so that runs can be compared."""
     run = Run(spark, tables, **options)
-    return experiments.flatten_parameters(run.table("experiment_runs"))
+    return experiments.flatten_parameters(_runs(run, recorded))

@@ -13,11 +13,15 @@ from shiftguard.sources.location import Location
 
 
 def reference_profile_build(
-    spark: SparkSession, tables: str, *, version: str = PROFILE_VERSION, **options: Option
+    spark: SparkSession, tables: str, *, version: str = PROFILE_VERSION, sample: str | None = None, **options: Option
 ) -> DataFrame:
-    """Build and store the profile of training features and champion scores that monitoring compares against."""
+    """Build and store the profile of training features and champion scores that monitoring compares against.
+
+    It covers all training rows, or those in the output folder ``sample`` of ``reference_sample``.
+    """
     run = Run(spark, tables, **options)
-    return ReferenceStore(run.folder, version).build(run.lazy_fold("train", FEATURES), run.champion, run.settings)
+    rows = (Location(spark, sample) / "features").read_table() if sample else run.lazy_fold("train", FEATURES)
+    return ReferenceStore(run.folder, version).build(rows, run.champion, run.settings)
 
 
 def monitoring_batch_store(spark: SparkSession, tables: str, **options: Option) -> DataFrame:
@@ -35,18 +39,22 @@ def monitoring_run(
     feed: str | None = None,
     reference: str | None = None,
     version: str = PROFILE_VERSION,
+    publish: bool = False,
     **options: Option,
 ) -> DataFrame:
     """Compare every batch, or those of one ``feed``, with the training reference and give it a status.
 
     ``reference`` is the output folder of ``reference_profile_build``. Without it, the first run builds
-    a reference inside its own output folder.
+    a reference inside its own output folder. ``publish`` also writes the reports as JSON, CSV and text.
     """
     run = Run(spark, tables, **options)
     references = ReferenceStore(Location(spark, reference) if reference else run.folder / "reference", version)
     if not reference and not references.exists():
         references.build(run.lazy_fold("train", FEATURES), run.champion, run.settings)
-    return monitoring.run_monitoring(run.live_batches(), run.champion, references, run.folder, run.settings, feed)
+    statuses = monitoring.run_monitoring(run.live_batches(), run.champion, references, run.folder, run.settings, feed)
+    if publish:
+        monitoring.publish_monitoring(run.folder, run.settings)
+    return statuses
 
 
 def monitoring_run_labelled(spark: SparkSession, tables: str, **options: Option) -> DataFrame:

@@ -1,6 +1,7 @@
 """The command line and settings."""
 
 import json
+from dataclasses import replace
 
 import pytest
 
@@ -21,6 +22,22 @@ def test_a_command_applies_settings_and_stores_its_result(tiny_tables, tmp_path,
     assert {row.threshold for row in (output / "result").read_table().collect()} == {0.3}
 
 
+def test_commands_build_on_what_earlier_ones_stored(tiny_tables, champion, output):
+    def run(name, *options):
+        assert cli.main([name, "--tables", tiny_tables, "--output", (output / name).path, *options]) == 0
+        return (output / name).path
+
+    replace(champion, threshold=0.25).save(output / "model")
+    splits = run("dataset_build_splits", "--path", f"{run('dataset_csv_ingest')}/shipments")
+    sample = run("reference_sample", "--splits", splits)
+    run("reference_profile_build", "--sample", sample, "--model", (output / "model").path)
+
+    n_train = (output / "dataset_build_splits" / "manifest.json").read_json()["counts"]["train"]
+    profile = (output / "reference_profile_build" / "result").read_table().collect()
+    assert n_train > 0
+    assert {("*", "n_rows", n_train), ("review_score", "threshold", 0.25)} < set(profile)
+
+
 @pytest.mark.parametrize(
     ("command", "message"),
     [

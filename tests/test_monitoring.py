@@ -9,7 +9,13 @@ import pytest
 from shiftguard import schema
 from shiftguard.errors import LeakageError, MissingInputError
 from shiftguard.plans.labels import LabelStore
-from shiftguard.plans.monitoring import REPORT_SCHEMA, BatchStore, run_labelled_monitoring, run_monitoring
+from shiftguard.plans.monitoring import (
+    REPORT_SCHEMA,
+    BatchStore,
+    publish_monitoring,
+    run_labelled_monitoring,
+    run_monitoring,
+)
 from shiftguard.plans.reference import ReferenceStore
 from shiftguard.runtime import local_table
 from shiftguard.sources.commit_log import CommitLog
@@ -73,6 +79,7 @@ def test_a_later_run_measures_only_new_batches_and_corrects_persistence(spark, c
         ("lane", 1): "insufficient_data",
         ("closed", None): "insufficient_data",
     }
+    assert statuses(publish_monitoring(output)) == statuses(again)
 
 
 def test_a_batch_that_could_not_be_compared_shows_and_is_tried_again(spark, champion, references, output):

@@ -14,8 +14,9 @@ from shiftguard.operators.leakage import fold_manifest
 from shiftguard.plans import explanation, rebuild
 from shiftguard.plans.audit import audit_training
 from shiftguard.plans.evaluation import evaluate_holdout
-from shiftguard.plans.experiment import run_experiment, run_log
+from shiftguard.plans.experiment import run_experiment
 from shiftguard.plans.training import compare_families
+from shiftguard.queries.experiments import experiment_run_listing
 from shiftguard.schema import ID, LABEL, SCORE
 from shiftguard.settings import DEFAULTS
 from tests import brute_force
@@ -81,7 +82,7 @@ def test_a_stopped_rebuild_resumes_without_doubling_anything(train, val, live, o
     assert (output / "monitoring" / "status").read_table().count() == 1
 
     runs = run_experiment(train, val, output / "models", QUICK, experiment_id=0).toPandas().set_index("model_family")
-    assert len(runs) == run_log(output / "models").read().count() == 8
+    assert len(runs) == experiment_run_listing(output.spark, "", recorded=(output / "models").path).count() == 8
     assert runs["roundtrip_ok"].all()
     assert list(runs["threshold"][runs["is_champion"]]) == [champion.threshold]
     assert runs.loc["logreg"][:-1].equals(runs.loc["logreg_uncalibrated_weighted"][:-1])
