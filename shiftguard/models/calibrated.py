@@ -64,13 +64,13 @@ class CalibratedModel:
         scores = [calibrate(member.logit) for member, calibrate in zip(self.members, self.calibrators, strict=True)]
         return with_model_inputs(rows).select(*rows.columns, (total(scores) / len(scores)).alias(SCORE))
 
-    def store(self, folder: Location) -> dict[str, Any]:
+    def document(self) -> dict[str, Any]:
         """The document from which :meth:`restore` rebuilds the model."""
         return asdict(self)
 
     @classmethod
     def restore(cls, document: Mapping[str, Any], folder: Location) -> CalibratedModel:
-        """The inverse of :meth:`store`."""
+        """The inverse of :meth:`document`."""
         return cls(
             document["method"],
             [LinearModel.restore(member, folder) for member in document["members"]],

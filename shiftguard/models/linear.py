@@ -29,13 +29,13 @@ class ConstantModel:
         """Add ``review_score``."""
         return rows.withColumn(SCORE, F.lit(self.constant))
 
-    def store(self, folder: Location) -> dict[str, Any]:
+    def document(self) -> dict[str, Any]:
         """The document from which :meth:`restore` rebuilds the model."""
         return asdict(self)
 
     @classmethod
     def restore(cls, document: Mapping[str, Any], folder: Location) -> ConstantModel:
-        """The inverse of :meth:`store`."""
+        """The inverse of :meth:`document`."""
         return cls(document["constant"])
 
 
@@ -81,12 +81,12 @@ class LinearModel:
         """Add ``review_score``."""
         return with_model_inputs(rows).select(*rows.columns, sigmoid(self.logit).alias(SCORE))
 
-    def store(self, folder: Location) -> dict[str, Any]:
+    def document(self) -> dict[str, Any]:
         """The document from which :meth:`restore` rebuilds the model."""
         return asdict(self)
 
     @classmethod
     def restore(cls, document: Mapping[str, Any], folder: Location) -> LinearModel:
-        """The inverse of :meth:`store`."""
+        """The inverse of :meth:`document`."""
         preprocessor = Preprocessor.from_document(document["preprocessor"])
         return cls(preprocessor, document["coefficients"], document["intercept"])

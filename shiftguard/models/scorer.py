@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+import json
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Any, get_args
@@ -50,9 +52,10 @@ class Scorer:
 
     @property
     def identity(self) -> dict[str, Any]:
-        """What a report must state to say which scores it describes."""
+        """What a report must state to say which scores it describes. A retrained model may keep its version."""
         return {
             "model_version": self.model_version,
+            "model_digest": hashlib.sha256(json.dumps(self.model.document()).encode()).hexdigest(),
             "threshold": self.threshold,
             "calibration_status": self.calibration_status,
         }
@@ -65,7 +68,9 @@ class Scorer:
         """Store model, preprocessing, threshold and metadata together, as data that can't run code."""
         document = {**self.identity, "metadata": self.metadata, "kind": self.model.kind}
         with folder.commit() as target:
-            (target / _DOCUMENT).write_json({**document, "model": self.model.store(target)})
+            if isinstance(self.model, TreeModel):
+                self.model.save_trees(target)
+            (target / _DOCUMENT).write_json({**document, "model": self.model.document()})
 
     @classmethod
     def load(cls, folder: Location) -> Scorer:

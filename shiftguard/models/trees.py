@@ -53,14 +53,18 @@ class TreeModel:
             shorter.set(shorter.numTrees(), count)
         return replace(self, ensemble=type(self.ensemble)._from_java(shorter))
 
-    def store(self, folder: Location) -> dict[str, Any]:
-        """Write the trees into ``folder`` and return the document that :meth:`restore` needs beside them."""
+    def document(self) -> dict[str, Any]:
+        """What :meth:`restore` needs beside the saved trees, and what tells this fit from any other."""
+        fit = {"fit_id": self.ensemble.uid, "trees": self.ensemble.getNumTrees}
+        return {"preprocessor": asdict(self.preprocessor), "is_boosted": self.is_boosted, **fit}
+
+    def save_trees(self, folder: Location) -> None:
+        """Write the trees in MLlib's own format."""
         self.ensemble.save((folder / ENSEMBLE_FOLDER).path)
-        return {"preprocessor": asdict(self.preprocessor), "is_boosted": self.is_boosted}
 
     @classmethod
     def restore(cls, document: Mapping[str, Any], folder: Location) -> TreeModel:
-        """The inverse of :meth:`store`."""
+        """The inverse of :meth:`document` and :meth:`save_trees`."""
         reader = GBTClassificationModel if document["is_boosted"] else RandomForestClassificationModel
         ensemble = reader.load((folder / ENSEMBLE_FOLDER).require("saved trees").path)
         return cls(Preprocessor.from_document(document["preprocessor"]), ensemble)

@@ -29,14 +29,15 @@ def salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str =
     """Join ``rows`` to a ``table`` with few rows per key, spreading the hot keys of ``rows``.
 
     A one-pass sketch names at most a thousand keys, among them all that would overfill a task. Their
-    rows are spread by a hash of all columns, so count exact copies beforehand; only their partners in
-    ``table`` are repeated. ``how`` is inner, left, left_semi or left_anti.
+    rows stay spread by the partition that they come from, which also separates exact copies and is the
+    same in a retried task. Only their partners in ``table`` are repeated. ``how`` is inner, left,
+    left_semi or left_anti.
     """
     salts = shuffle_partitions(rows.sparkSession)
     key = F.xxhash64(*on)
     hot_keys = rows.select(key.alias("key")).freqItems(["key"], max(0.5 / salts, _MIN_HOT_SHARE)).first()[0]
     spread = F.when(key.isin(hot_keys), salts).otherwise(1)
-    left = rows.withColumn(_SALT, F.pmod(F.hash(*rows.columns), spread))
+    left = rows.withColumn(_SALT, F.spark_partition_id() % spread)
     right = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), spread - 1)))
     return left.join(right, [*on, _SALT], how).drop(_SALT)
 

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from shiftguard.operators.confusion import POSITIVE_RATES
 from shiftguard.operators.joins import salted_join
 from shiftguard.operators.ranking import performance, ranked_scores
-from shiftguard.runtime import materialize
 from shiftguard.schema import ID, LABEL, SCORE
 
 LABEL_SCHEMA = "shipment_id string, outcome_id bigint, reviewed_at timestamp, requires_review int"
@@ -39,9 +38,8 @@ def labelled_performance(
     scored: DataFrame, labels: DataFrame, by: Sequence[str], threshold: float, min_batch_size: int
 ) -> DataFrame:
     """Per batch, the performance on its rows that have a label; null for a batch that is too small."""
-    copies = materialize(scored.groupBy(*by, ID, F.col(SCORE).alias("score")).count())
-    sizes = copies.groupBy(*by).agg(F.sum("count").alias("batch_size"))
-    outcomes = label_copies(copies, labels)
+    sizes = scored.groupBy(*by).agg(F.count("*").alias("batch_size"))
+    outcomes = label_copies(scored.select(*by, ID, F.col(SCORE).alias("score"), F.lit(1).alias("count")), labels)
     measured = performance(ranked_scores(outcomes, by), by, threshold).withColumn(
         "review_workload_per_1000", 1000 * F.col("review_rate")
     )

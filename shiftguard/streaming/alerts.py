@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shiftguard.operators import alerts
-from shiftguard.operators.alert_history import REPORT_ORDER, stored_findings
+from shiftguard.operators.alert_history import MEASURE_COLUMNS, REPORT_ORDER
 from shiftguard.settings import DEFAULTS, AlertPolicy
 from shiftguard.sources.commit_log import KeyedTable
 from shiftguard.sources.location import Location
@@ -32,8 +32,12 @@ class AlertPersistence(StreamJob):
         )
 
     def prepare(self, reports: DataFrame) -> DataFrame:
-        """The findings of the first delivery of each report."""
-        return stored_findings(reports, self.policy)
+        """The findings of each report."""
+        return alerts.findings(reports, self.policy).drop(*MEASURE_COLUMNS)
+
+    def condense(self, batch: DataFrame) -> DataFrame:
+        """Drop reports that were delivered before, however long ago."""
+        return self.first_deliveries(batch, "report_id")
 
     def update(self, arrived: DataFrame, epoch: int) -> None:
         """Judge the feeds that gained reports, from the time of the earliest of those on."""

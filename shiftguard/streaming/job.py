@@ -6,6 +6,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shiftguard.operators.joins import lookup
@@ -60,6 +61,20 @@ class StreamJob(ABC):
         self.start(*streams, interval=interval).awaitTermination()
         return self.result()
 
+    def first_deliveries(self, batch: DataFrame, key: str) -> DataFrame:
+        """The rows of a micro-batch whose ``key`` never arrived before, once each.
+
+        Spark's streaming ``dropDuplicates`` would send every copy of a key to one task, and keep all
+        keys in its state for ever. Here copies collapse before the shuffle, and the stored arrivals
+        are read only within the range of the micro-batch's keys.
+        """
+        distinct = batch.dropDuplicates([key])
+        if not self.arrivals.commits():
+            return distinct
+        distinct = materialize(distinct)
+        key_range = distinct.agg(F.min(key), F.max(key)).first()
+        return distinct.join(self.arrivals.read().where(F.col(key).between(*key_range)), key, "left_anti")
+
     def affected(self, history: DataFrame, arrived: DataFrame, key: Sequence[str]) -> DataFrame:
         """The rows of ``history`` whose ``key`` occurs in this micro-batch: all of them, in the first."""
         if len(self.arrivals.commits()) == 1:

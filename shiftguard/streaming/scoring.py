@@ -16,10 +16,7 @@ from shiftguard.streaming.job import StreamJob
 
 
 class RequestScoring(StreamJob):
-    """Appends each accepted record to ``scores`` and each refused request to ``quarantine``, once.
-
-    A request may be delivered again at any time, so the ids seen are kept without a watermark.
-    """
+    """Appends each accepted record to ``scores`` and each refused request to ``quarantine``, once."""
 
     def __init__(self, output: Location, champion: Scorer) -> None:
         super().__init__(output, CHECKED_SCHEMA)
@@ -31,8 +28,12 @@ class RequestScoring(StreamJob):
         )
 
     def prepare(self, requests: DataFrame) -> DataFrame:
-        """Judge the first delivery of every request that isn't for an explanation."""
-        return check_requests(requests.where(F.col("endpoint") != EXPLAIN).dropDuplicates(["request_id"]))
+        """Judge every request that isn't for an explanation."""
+        return check_requests(requests.where(F.col("endpoint") != EXPLAIN))
+
+    def condense(self, batch: DataFrame) -> DataFrame:
+        """Drop requests that were delivered before, however long ago."""
+        return self.first_deliveries(batch, "request_id")
 
     def update(self, arrived: DataFrame, epoch: int) -> None:
         """Score the accepted requests and set the others aside."""

@@ -95,9 +95,11 @@ def test_unusable_training_input_is_refused(train):
 
 @pytest.mark.parametrize("name", ["logistic", "short forest", "short boosting"])
 def test_a_saved_model_repeats_its_scores_and_ranks_held_out_rows(models, val, output, name):
-    Scorer(models[name], name, 0.4, metadata={"note": "kept"}).save(output)
+    saved = Scorer(models[name], name, 0.4, metadata={"note": "kept"})
+    saved.save(output)
     loaded = Scorer.load(output)
     assert (loaded.model_version, loaded.threshold, loaded.metadata) == (name, 0.4, {"note": "kept"})
+    assert loaded.identity == saved.identity
     assert compare_scores(models[name], loaded.model, val).first() == (600, 0, 0, True)
     scored = loaded.score(val).toPandas()
     assert brute_force.roc_area(scored[LABEL], scored[SCORE]) > 0.7

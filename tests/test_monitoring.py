@@ -86,7 +86,7 @@ def test_a_batch_that_could_not_be_compared_shows_and_is_tried_again(spark, cham
     batches = live(spark, make_batch(USUAL, "hub", 1))
     for scorer, store, status in [
         (champion, ReferenceStore(output / "absent"), "insufficient_data"),
-        (replace(champion, model_version="another"), references, "monitoring_error"),
+        (replace(champion, model=replace(champion.model, intercept=0.0)), references, "monitoring_error"),
         (champion, references, "no_material_drift"),
     ]:
         assert statuses(run_monitoring(batches, scorer, store, output)) == {("hub", 1): status}

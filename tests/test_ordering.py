@@ -83,8 +83,9 @@ def test_lookup_beyond_the_broadcast_limit(spark, skewed, monkeypatch, how):
     assert_same_rows(joins.lookup(skewed, table, ["key"], how), skewed.join(table, "key", how))
 
 
-def test_salting_spreads_the_hot_key(spark, skewed):
-    joined = joins.salted_join(skewed, local_table(spark, [("hot", 1)], "key string, extra int"), ["key"])
+def test_salting_spreads_even_exact_copies_of_a_hot_key(spark, skewed):
+    table = local_table(spark, [("hot", 1)], "key string, extra int")
+    joined = joins.salted_join(skewed.select("key"), table, ["key"])
     assert joined.select(F.spark_partition_id()).distinct().count() >= 4
 
 
