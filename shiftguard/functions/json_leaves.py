@@ -33,15 +33,17 @@ def _as_written(node: Any) -> str:
     return "[" + ",".join(map(_as_written, node)) + "]" if isinstance(node, list) else node
 
 
-def _walk(node: Any, name: str) -> Iterator[tuple[str, str | None]]:
-    if isinstance(node, tuple):
-        for key, child in node:
-            yield from _walk(child, f"{name}.{_content(key)}")
-    elif node == "null":
-        yield name, None
-    else:
-        text = _as_written(node)
-        yield name, _content(text) if text.startswith('"') else text
+def _walk(document: tuple, root: str) -> Iterator[tuple[str, str | None]]:
+    pending = [(root, document)]
+    while pending:
+        name, node = pending.pop()
+        if isinstance(node, tuple):
+            pending += [(f"{name}.{_content(key)}", child) for key, child in node]
+        elif node == "null":
+            yield name, None
+        else:
+            text = _as_written(node)
+            yield name, _content(text) if text.startswith('"') else text
 
 
 def _leaves(document: str | None, root: str) -> list[tuple[str, str | None]]:

@@ -119,8 +119,10 @@ class Logistic:
         (v * coefficient)^2 / 8, up to rounding.
         """
         weight = 4 / (self.c * _PENALTY_VALUE**2)
-        rows = [(terms, 0.5, weight) for terms in (_PENALTY_VALUE * np.eye(training.width, training.width + 1))]
-        return local_table(training.matrix.sparkSession, rows, "terms array<double>, label double, weight double")
+        rows = [(terms, 0.5, weight) for terms in _PENALTY_VALUE * np.eye(training.width, training.width + 1)]
+        table = local_table(training.matrix.sparkSession, rows, "terms array<double>, label double, weight double")
+        # These few rows should add one task to each pass, not one per core.
+        return table.coalesce(1)
 
     def fit(self, training: TrainingSet, seed: int) -> LinearModel:
         """Fit on ``training``.
@@ -130,8 +132,7 @@ class Logistic:
         penalty is added as rows, and the intercept as a last term that those rows lack.
         """
         weighted = training.balanced() if self.balanced else training.weighted()
-        with_intercept = weighted.withColumn("terms", F.array_append("terms", 1.0))
-        rows = with_intercept.union(self._penalty_rows(training).coalesce(1))
+        rows = weighted.withColumn("terms", F.array_append("terms", 1.0)).union(self._penalty_rows(training))
         solver = GeneralizedLinearRegression(family="binomial", weightCol="weight", fitIntercept=False, maxIter=50)
         *coefficients, intercept = solver.fit(_as_vectors(rows, training.width + 1)).coefficients.toArray().tolist()
         names = (term.name for term in training.preprocessor.terms)

@@ -40,6 +40,7 @@ CANDIDATE = "candidate"
 _TIE_DECIMALS = 12
 
 # The wider search: the usual best setting of each family, then larger forests and longer boosting.
+# Forest(trees, depth, leaf rows, terms tried); Boosting(trees, rate, depth, leaf weight, row share, term share).
 WIDER_SEARCH: dict[str, Recipe] = {
     "logreg_original_best": Logistic(c=4.0),
     "random_forest_original_best": Forest(trees=80, depth=6),

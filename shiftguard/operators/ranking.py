@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shiftguard.operators.confusion import confusion_counts, merge_outcomes, outcome_rows, with_rates
@@ -25,6 +24,10 @@ def _precision() -> Column:
     return F.col("positives_through") / (F.col("positives_through") + F.col("negatives_through"))
 
 
+def _precision_area() -> Column:
+    return F.try_divide(F.sum(F.col("positives") * _precision()), F.sum("positives")).alias("pr_auc")
+
+
 def curve_points(ranked: DataFrame, by: Sequence[str]) -> DataFrame:
     """Every point of the ROC and precision-recall curves of :func:`ranked_scores`."""
     return ranked.select(
@@ -47,7 +50,7 @@ def curve_areas() -> list[Column]:
     positives, negatives = map(F.col, _CLASSES)
     won_pairs = F.sum(negatives * (F.col("positives_through") - positives / 2))
     return [
-        F.try_divide(F.sum(positives * _precision()), F.sum(positives)).alias("pr_auc"),
+        _precision_area(),
         F.try_divide(won_pairs, F.sum(positives).cast("double") * F.sum(negatives)).alias("roc_auc"),
     ]
 
@@ -59,17 +62,19 @@ def brier_score() -> Column:
     return (F.sum(squared_errors) / F.sum(outcome_rows())).alias("brier_score")
 
 
-def ranking_metrics(outcomes: DataFrame, by: Sequence[str], largest_group: float = math.inf) -> DataFrame:
-    """Exact average precision, ROC area and Brier score per group.
+def ranking_metrics(outcomes: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Exact average precision, ROC area and Brier score per group."""
+    groups = ranked_scores(outcomes, by).groupBy(*by)
+    return groups.agg(F.sum(outcome_rows()).alias("n"), *curve_areas(), brier_score())
 
-    A caller that knows the size of the ``largest_group`` saves two shuffles if it is small.
-    """
-    if largest_group <= MAX_TASK_ROWS:
-        scores = merge_outcomes(outcomes.repartition(*by), [*by, "score"])
-        ranked = small_group_running_totals(scores, by, [F.desc("score")], _CLASSES)
-    else:
-        ranked = ranked_scores(outcomes, by)
-    return ranked.groupBy(*by).agg(F.sum(outcome_rows()).alias("n"), *curve_areas(), brier_score())
+
+def average_precision(outcomes: DataFrame, by: Sequence[str], largest_group: int) -> DataFrame:
+    """Just ``pr_auc`` per group. If even the ``largest_group`` fits a task, one shuffle is enough."""
+    if largest_group > MAX_TASK_ROWS:
+        return ranking_metrics(outcomes, by).select(*by, "pr_auc")
+    at_least = Window.partitionBy(*by).orderBy(F.desc("score"))
+    ranked = outcomes.withColumns({f"{name}_through": F.sum(name).over(at_least) for name in _CLASSES})
+    return ranked.groupBy(*by).agg(_precision_area())
 
 
 def performance(ranked: DataFrame, by: Sequence[str], threshold: float) -> DataFrame:

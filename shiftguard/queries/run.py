@@ -12,7 +12,7 @@ from shiftguard.models.scorer import Scorer
 from shiftguard.operators.drift import Reference
 from shiftguard.operators.splits import period_fold
 from shiftguard.plans.dataset import read_fold
-from shiftguard.runtime import map_concurrently, materialize
+from shiftguard.runtime import map_concurrently, materialize, spread_over_cores
 from shiftguard.schema import FEATURES, FLAG, ID, SCORE, SHIPMENT_COLUMNS
 from shiftguard.settings import DEFAULTS, Settings
 from shiftguard.sources.location import Location
@@ -54,9 +54,8 @@ class Run:
         return read_table(self.spark, self.tables, name)
 
     def text_table(self, name: str) -> DataFrame:
-        """An input table whose text costs more to parse than to move, spread over all cores if its files aren't."""
-        rows, cores = self.table(name), self.spark.sparkContext.defaultParallelism
-        return rows if rows.rdd.getNumPartitions() >= cores else rows.repartition(cores)
+        """An input table whose text costs more to parse than to move."""
+        return spread_over_cores(self.table(name))
 
     def raw_shipments(self, path: str | None) -> DataFrame:
         """``shipments``, or the Parquet table at ``path``, with whatever columns it was stored with."""

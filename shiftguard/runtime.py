@@ -68,6 +68,12 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def spread_over_cores(scan: DataFrame) -> DataFrame:
+    """Shuffle a scan that has fewer partitions than there are cores, ahead of costly work on each row."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan if scan.rdd.getNumPartitions() >= cores else scan.repartition(cores)
+
+
 def local_table(
     spark: SparkSession, rows: Iterable[Sequence[Any] | dict[str, Any]], schema: str | StructType
 ) -> DataFrame:

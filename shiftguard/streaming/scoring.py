@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shiftguard.models.scorer import Scorer
 from shiftguard.operators.requests import ACCEPTED, CHECKED_SCHEMA, EXPLAIN, check_requests, refused_requests
 from shiftguard.plans.serving import RECORD_SCORE_SCHEMA, score_records
-from shiftguard.runtime import concurrently
+from shiftguard.runtime import concurrently, spread_over_cores
 from shiftguard.schema import LABEL, SCORE
 from shiftguard.sources.commit_log import CommitLog
 from shiftguard.sources.location import Location
@@ -28,12 +28,12 @@ class RequestScoring(StreamJob):
         )
 
     def prepare(self, requests: DataFrame) -> DataFrame:
-        """Judge every request that isn't for an explanation."""
-        return check_requests(requests.where(F.col("endpoint") != EXPLAIN))
+        """The requests that aren't for an explanation."""
+        return requests.where(F.col("endpoint") != EXPLAIN)
 
     def condense(self, batch: DataFrame) -> DataFrame:
-        """Drop requests that were delivered before, however long ago."""
-        return self.first_deliveries(batch, "request_id")
+        """Judge the requests, and drop those that were delivered before, however long ago."""
+        return self.first_deliveries(check_requests(spread_over_cores(batch)), "request_id")
 
     def update(self, arrived: DataFrame, epoch: int) -> None:
         """Score the accepted requests and set the others aside."""

@@ -22,8 +22,7 @@ def noisy_scores(n, seed):
     return (rng.random(n) < scores**3).astype(int), scores
 
 
-@pytest.mark.parametrize("largest_group", [400, float("inf")])
-def test_ranking_metrics_with_ties_and_single_classes(spark, many_tasks, largest_group):
+def test_ranking_metrics_with_ties_and_single_classes(spark, many_tasks):
     labels, scores = noisy_scores(400, seed=1)
     tied = scores.round(1)
     outcomes = outcomes_of(
@@ -33,13 +32,16 @@ def test_ranking_metrics_with_ties_and_single_classes(spark, many_tasks, largest
         negatives=([0, 0], [0, 1]),
         positives=([1, 1], [0, 1]),
     )
-    metrics = ranking.ranking_metrics(outcomes, ["model"], largest_group).collect()
+    metrics = ranking.ranking_metrics(outcomes, ["model"]).collect()
     assert {row.model: (row.pr_auc, row.roc_auc) for row in metrics} == {
         "tied": pytest.approx((brute_force.average_precision(labels, tied), brute_force.roc_area(labels, tied))),
         "constant": pytest.approx((labels.mean(), 0.5)),
         "negatives": (None, None),
         "positives": (1.0, None),
     }
+    for largest_group in (400, 10**9):
+        precisions = dict(ranking.average_precision(outcomes, ["model"], largest_group).collect())
+        assert precisions == {row.model: pytest.approx(row.pr_auc) for row in metrics}
 
 
 def test_estimates_keep_their_tolerance_even_if_all_scores_share_a_bin(spark):

@@ -25,6 +25,7 @@ from shiftguard.models.recipes import (
 )
 from shiftguard.models.scorer import Scorer, compare_scores
 from shiftguard.plans import training as training_jobs
+from shiftguard.queries import training as queries
 from shiftguard.schema import ID, LABEL, SCORE
 from shiftguard.sources.tables import read_table
 from tests import brute_force
@@ -67,6 +68,21 @@ def test_logistic_scores_are_those_of_the_exact_optimum(train, val, training, mo
     np.testing.assert_allclose(scored[SCORE], exact, rtol=1e-9)
 
 
+@pytest.mark.parametrize(
+    ("query", "options"),
+    [
+        (queries.logistic_regression_fit, {}),
+        (queries.random_forest_scores, {"trees": 20}),
+        (queries.boosted_trees_scores, {"trees": 10}),
+    ],
+)
+def test_models_of_the_shipment_table_beat_chance_on_validation(spark, tables, output, query, options):
+    scored = query(spark, tables, output=output.path, **options).toPandas()
+    assert scored[ID].is_unique and scored[SCORE].between(0, 1).all()
+    assert brute_force.roc_area(scored[LABEL], scored[SCORE]) >= 0.58
+    assert len(Scorer.load(output).metadata["terms"]) == 35
+
+
 def test_odd_inputs_are_filled_or_ignored(spark, training, odd_rows):
     design = training.preprocessor.design(as_table(spark, odd_rows, "shipments"), [ID]).orderBy(ID).toPandas()
     expected, numeric = brute_force.term_values(odd_rows, training.preprocessor), list(schema.NUMERIC_INPUTS)

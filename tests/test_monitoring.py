@@ -88,6 +88,7 @@ def test_a_batch_that_could_not_be_compared_shows_and_is_tried_again(spark, cham
         (champion, ReferenceStore(output / "absent"), "insufficient_data"),
         (replace(champion, model=replace(champion.model, intercept=0.0)), references, "monitoring_error"),
         (champion, references, "no_material_drift"),
+        (champion, ReferenceStore(output / "absent"), "no_material_drift"),
     ]:
         assert statuses(run_monitoring(batches, scorer, store, output)) == {("hub", 1): status}
 

@@ -124,6 +124,22 @@ def test_late_reports_correct_their_successors(spark, tiny_tables, output, tmp_p
     assert CommitLog(job.statuses.location, job.statuses.schema).read().count() > result.count()
 
 
+def test_a_running_stream_picks_up_new_files(spark, tiny_tables, output, tmp_path):
+    (tmp_path / "drift_reports.parquet").mkdir()
+    job = AlertPersistence(output)
+    query = job.start(stream_table(spark, str(tmp_path), "drift_reports"), interval="1 second")
+    try:
+        reports = pq.read_table(f"{tiny_tables}/drift_reports.parquet").slice(0, 1)
+        pq.write_table(reports, tmp_path / "upload.parquet")
+        (tmp_path / "upload.parquet").rename(tmp_path / "drift_reports.parquet" / "delivery.parquet")
+        # A trigger that listed the folder just before the file came may end the first wait.
+        for _ in range(2):
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    assert job.result().count() == 1
+
+
 def test_outcomes_count_before_or_after_their_shipment(spark, tiny_tables, champion, output, tmp_path):
     names = (LIVE, "review_outcomes")
     deliveries = {name: shuffled_halves(tiny_tables, name) for name in names}
