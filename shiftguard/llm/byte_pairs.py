@@ -12,12 +12,12 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import Column, SparkSession
 
 from shiftguard.errors import InvalidDataError
 from shiftguard.llm.arrays import from_cells, to_lists
-from shiftguard.llm.merging import SPLIT_PATTERN, PieceMemo, RankQueue, merge_bytes
+from shiftguard.llm.merging import PieceMemo, RankQueue, merge_bytes
+from shiftguard.llm.pretokens import SPLIT_PATTERN, splitter
 from shiftguard.llm.texts import blockwise, readable
 from shiftguard.llm.vocabularies import read_vocabulary
 
@@ -47,7 +47,7 @@ class BytePairCodec:
         Null and empty texts have no ids. Strings of special tokens are ordinary text. A pre-token that is in the
         vocabulary is that token, whether or not merges lead to it.
         """
-        ranks, split = self.ranks, regex.compile(self.pattern)
+        ranks, split = self.ranks, splitter(self.pattern)
         queue = RankQueue(max(ranks.values()) + 1)
 
         def rank_of(piece: bytes, start: int, _middle: int, end: int) -> int | None:
@@ -61,7 +61,7 @@ class BytePairCodec:
         memo = PieceMemo(encode_piece)
 
         def encode_block(texts: pa.Array) -> pa.Array:
-            ids = [b"".join(map(memo.__getitem__, split.findall(text))) for text in texts.to_pylist()]
+            ids = [b"".join(map(memo.__getitem__, split(text))) for text in texts.to_pylist()]
             cells = pa.array(ids, pa.binary())
             return cells if packed else to_lists(*from_cells(cells, _PACKED_ID))
 

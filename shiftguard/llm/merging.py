@@ -6,9 +6,6 @@ from collections.abc import Callable
 from heapq import heappop, heappush
 from typing import Any
 
-# How byte-level BPE vocabularies cut a text into pre-tokens, which are merged separately.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
 _MEMO_ENTRIES = 500_000
 _MEMO_KEY_LENGTH = 64
 

@@ -8,16 +8,17 @@ pre-token, and only the other pre-tokens are merged.
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Callable, Iterable, Sequence
 from contextlib import suppress
 from typing import Any
 
 import pyarrow as pa
-import regex
 from pyspark.sql import Column, SparkSession
 
 from shiftguard.errors import InvalidDataError
-from shiftguard.llm.merging import SPLIT_PATTERN, PieceMemo, RankQueue, merge_bytes
+from shiftguard.llm.merging import PieceMemo, RankQueue, merge_bytes
+from shiftguard.llm.pretokens import splitter
 from shiftguard.llm.texts import blockwise, readable
 from shiftguard.llm.vocabularies import read_vocabulary
 
@@ -85,12 +86,12 @@ class TokenCounter:
 
         No token is added at either end. The string of a special token counts as that one token.
         """
-        split = regex.compile(SPLIT_PATTERN)
-        specials = regex.compile("|".join(map(regex.escape, self._specials)) or "(?!)")
+        split = splitter()
+        specials = re.compile("|".join(map(re.escape, self._specials)) or "(?!)")
         counts = PieceMemo(self._count_by_merging, dict.fromkeys(self.whole_tokens, 1))
 
         def count_text(content: str) -> int:
             parts = specials.split(content)
-            return len(parts) - 1 + sum(sum(map(counts.__getitem__, split.findall(part))) for part in parts)
+            return len(parts) - 1 + sum(sum(map(counts.__getitem__, split(part))) for part in parts)
 
         return blockwise(lambda texts: pa.array(map(count_text, texts.to_pylist()), pa.int64()), "long", readable(text))
