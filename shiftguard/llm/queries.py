@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shiftguard.llm.byte_pairs import BytePairCodec
+from shiftguard.llm.decontamination import mark_contaminated
 from shiftguard.llm.exact_copies import mark_exact_copies
+from shiftguard.llm.language import fit_language_field, identify_languages
 from shiftguard.llm.near_copies import near_copy_components
+from shiftguard.llm.quality import fit_quality_model, score_quality
+from shiftguard.llm.repeats import remove_repeats
+from shiftguard.llm.secret_scan import LEARNED, PATTERNS, find_secrets, labelled_tokens, learn_formats
 from shiftguard.llm.token_counts import TokenCounter
 from shiftguard.llm.vocabularies import vocabulary_path
 from shiftguard.sources.tables import table_location
@@ -52,11 +57,47 @@ def read_corpus_table(spark: SparkSession, root: str, name: str = "documents") -
     return table_location(spark, root, name).read_table()
 
 
+def _in_fold(fold: int, n_folds: int) -> Column:
+    """Whether the checksum of ``doc_id`` puts a row in this fold; a row without an id is in none."""
+    return (F.crc32(F.col("doc_id").cast("string")) % n_folds).eqNullSafe(fold)
+
+
+def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's language, learned from three quarters of them; ``held_out`` marks the others."""
+    docs, held_out = read_corpus_table(spark, sf_dir), _in_fold(2, 4)
+    labelled = identify_languages(docs, fit_language_field(docs.where(~held_out)))
+    return labelled.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", F.size("spans").alias("n_spans"))
+
+
+def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's quality score and verdict, learned from the labels of four fifths of them."""
+    docs, held_out = read_corpus_table(spark, sf_dir), _in_fold(0, 5)
+    model = fit_quality_model(docs.where(~held_out), read_corpus_table(spark, sf_dir, "labels").where(~held_out))
+    return score_quality(docs, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
 def near_copy_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's number of five-word shingles, and its group of documents linked by a similarity of 0.8."""
     return near_copy_components(read_corpus_table(spark, sf_dir))
 
 
+def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What each document loses when strings of 50 bytes that an earlier one holds are removed."""
+    return remove_repeats(read_corpus_table(spark, sf_dir)).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For each document, whether it overlaps the benchmark, and with how many items."""
+    marked = mark_contaminated(read_corpus_table(spark, sf_dir), read_corpus_table(spark, sf_dir, "benchmark"))
+    return marked.select("doc_id", "contaminated", "n_items")
+
+
 def document_token_counts(spark: SparkSession, sf_dir: str, *, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's size in bytes and tokens, and whether it overflows a context of 1,024 tokens."""
     counter = TokenCounter.load(spark, vocabulary_path(COUNTING_VOCABULARY, tokenizer_dir))
@@ -84,3 +125,27 @@ def token_round_trip(spark: SparkSession, sf_dir: str, *, tokenizer_dir: str | N
         F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2(codec.decode("ids"), 256).alias("decoded_sha256"),
     )
+
+
+def document_secrets(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Where each document holds secrets, as ``kind:start:end``; the secrets themselves aren't returned.
+
+    Formats are learned from what the fixed patterns find in the corpus. The counts by kind and ``base_sha256``
+    cover the patterns' spans alone, so they don't change with what is learned.
+    """
+    docs = read_corpus_table(spark, sf_dir)
+    scanned = docs.select("doc_id", find_secrets("text", learn_formats(labelled_tokens(docs))).alias("found"))
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("found", lambda finding: finding.kind.isin(*kinds))
+
+    def listed(findings: Column) -> Column:
+        return F.array_join(F.transform(findings, lambda one: F.concat_ws(":", one.kind, one.start, one.end)), ",")
+
+    return scanned.select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in PATTERNS),
+        F.sha2(listed(of_kinds(*PATTERNS)), 256).alias("base_sha256"),
+        listed(F.col("found")).alias("spans"),
+        F.size(of_kinds(LEARNED)).cast("long").alias("n_learned"),
+    )
