@@ -13,9 +13,17 @@ class InvalidDataError(ShiftguardError):
     """The data can't be used for the requested work."""
 
 
+class RefusedModelError(InvalidDataError):
+    """A saved model failed the check that ``verdict`` names, and must not score."""
+
+    def __init__(self, verdict: str, path: str) -> None:
+        super().__init__(f"The model saved at {path} is refused: {verdict}")
+        self.verdict = verdict
+
+
 class LeakageError(ShiftguardError):
     """Labels, identifiers or test results would reach a step that must not see them."""
 
 
 class FrozenOutputError(ShiftguardError):
-    """A job would replace results that were frozen."""
+    """A job would replace results that were frozen, or data that isn't its own."""

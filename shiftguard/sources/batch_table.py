@@ -1,4 +1,8 @@
-"""A Parquet table with a folder per batch, so that a batch is loaded or replaced on its own."""
+"""A Parquet table in which a batch is loaded or replaced on its own.
+
+A folder holds one batch number for one of a fixed number of groups of feeds, so the number of folders doesn't
+grow with the feeds. Its files are sorted by feed, which lets a reader skip the other feeds' rows.
+"""
 
 from __future__ import annotations
 
@@ -10,16 +14,17 @@ from pyspark.sql import functions as F
 from shiftguard.errors import MissingInputError
 from shiftguard.operators.joins import lookup
 from shiftguard.runtime import materialize
+from shiftguard.schema import BATCH_KEY
 from shiftguard.sources.commit_log import read_commits
 from shiftguard.sources.location import COMMIT, Location
 
-_PARTITION = "batch"
+FEED_GROUPS = 8
+
+_PARTITION = "batches"
 
 
 def _partition_name(feed: Column, batch_no: Column) -> Column:
-    """A readable folder name that is safe on any file system, whatever text the feed's name is."""
-    readable = F.substring(F.regexp_replace(feed, "[^A-Za-z0-9-]", ""), 1, 40)
-    return F.concat_ws("_", readable, batch_no.cast("string"), F.md5(feed))
+    return F.format_string("no%s-group%s", batch_no, F.pmod(F.xxhash64(feed), F.lit(FEED_GROUPS)))
 
 
 @dataclass(frozen=True)
@@ -32,21 +37,24 @@ class BatchTable:
     def replace_batches(self, rows: DataFrame) -> DataFrame:
         """Store the batches in ``rows`` in place of their earlier versions, and return them as stored."""
         named = rows.withColumn(_PARTITION, _partition_name(F.col("feed"), F.col("batch_no")))
+        # Rebalancing gives a small folder one file and splits a large one over many tasks.
+        arranged = named.hint("rebalance", _PARTITION).sortWithinPartitions(_PARTITION, "feed")
         with self.location.commit() as folder:
-            # Rebalancing gives a small batch one file and splits a large one over many tasks.
-            named.hint("rebalance", _PARTITION).write.parquet(folder.path, partitionBy=_PARTITION)
+            arranged.write.parquet(folder.path, partitionBy=_PARTITION)
         return folder.read_table(self.schema).drop(_PARTITION)
 
     def read(self) -> DataFrame:
         """The current rows of all batches."""
-        versions = read_commits(self.location, self.location.commits().values(), f"{self.schema}, {_PARTITION} string")
-        current = materialize(versions.groupBy(_PARTITION).agg(F.max(COMMIT).alias(COMMIT)))
-        return lookup(versions, current, current.columns, "left_semi").drop(*current.columns)
+        versions = read_commits(self.location, self.location.commits().values(), self.schema).drop(_PARTITION)
+        current = materialize(versions.groupBy(*BATCH_KEY).agg(F.max(COMMIT).alias(COMMIT)))
+        return lookup(versions, current, current.columns, "left_semi").select(*versions.columns).drop(COMMIT)
 
     def read_batch(self, feed: str, batch_no: int) -> DataFrame:
-        """The current rows of one batch, found without listing the others."""
+        """The current rows of one batch, found without listing the other folders."""
         name = self.location.spark.range(1).select(_partition_name(F.lit(feed), F.lit(batch_no))).first()[0]
         for commit in reversed(self.location.commits().values()):
             if (folder := commit / f"{_PARTITION}={name}").exists():
-                return folder.read_table(self.schema)
+                rows = folder.read_table(self.schema).where(F.col("feed") == feed)
+                if not rows.isEmpty():
+                    return rows
         raise MissingInputError(f"No batch {batch_no} of feed {feed!r} at {self.location.path}")

@@ -103,4 +103,4 @@ def export_csv(shipments: DataFrame, target: Location) -> None:
 def read_exported_csv(source: Location) -> DataFrame:
     """Read CSV files that hold exactly the 19 columns in table order; anything else is an error."""
     reader = source.spark.read.schema(TYPED_SCHEMA).options(**_CSV_OPTIONS)
-    return reader.csv(source.current().require("CSV export").path, enforceSchema=False, mode="FAILFAST")
+    return reader.csv(source.published("CSV export").path, enforceSchema=False, mode="FAILFAST")

@@ -1,8 +1,9 @@
 """A file or folder on any file system that Spark can reach.
 
-Nothing is ever deleted. New content goes into a folder of its own, a *commit*, which counts once a
-mark of the same name exists. Readers take the last marked commit, so a rerun replaces a table in one
-step, a stopped job leaves the earlier table readable, and a mistyped output path destroys nothing.
+Nothing is ever deleted, so a mistyped output path destroys nothing. A table or export lies directly in its
+folder, where any program can read it. Its next version is written beside it, and when that is complete the
+earlier files are kept under ``_superseded``, which readers skip. Content that grows, or whose parts must change
+together, goes into *commits* instead: folders that count once a mark of the same name exists.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from datetime import UTC, datetime
 from typing import Any
 
 from py4j.java_gateway import JavaObject
@@ -25,6 +27,8 @@ COMMIT = "commit"
 
 _MARKS = "_commits"
 _FROZEN_MARK = "_frozen.json"
+_STAGED, _SUPERSEDED, _COMPLETE = "_staged", "_superseded", "_SUCCESS"
+_DATA_FILE_PREFIX = "part-"
 
 
 @dataclass(frozen=True)
@@ -84,21 +88,53 @@ class Location:
         """The folder of the last commit; this location itself if it wasn't written in commits."""
         return next(reversed(self.commits().values()), self)
 
+    def published(self, what: str) -> Location:
+        """The folder with this table's current files, or an error if its writer didn't finish."""
+        if (self / _STAGED).exists() and not (self / _COMPLETE).exists():
+            raise MissingInputError(f"The {what} at {self.path} is incomplete; run the job that writes it again")
+        return self.current().require(what)
+
     def read_table(self, schema: str | StructType | None = None) -> DataFrame:
         """The Parquet table stored here."""
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
-        return reader.parquet(self.current().require("table").path)
+        return reader.parquet(self.published("table").path)
 
     def write_table(self, frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Make ``frame`` the content of this table and return the stored rows, so they aren't computed again."""
-        with self.commit() as folder:
-            frame.write.parquet(folder.path, partitionBy=list(partition_by) or None)
-        return self.spark.read.schema(frame.schema).parquet(folder.path).select(*frame.columns)
-
-    def export(self, writer: DataFrameWriter) -> None:
-        """Make the files of a prepared writer, in any format, the :meth:`current` content of this folder."""
-        with self.commit() as folder:
-            writer.save(folder.path)
+        self.export(frame.write.format("parquet"), partition_by)
+        stored = self.spark.read.schema(frame.schema).parquet(self.path)
+        return stored.select(*frame.columns) if partition_by else stored
+
+    def export(self, writer: DataFrameWriter, partition_by: Sequence[str] = ()) -> None:
+        """Make the files of a prepared writer, in any format, the content of this folder.
+
+        Data files that weren't put here by this method are never touched: finding any is an error.
+        """
+        prefixes = (_DATA_FILE_PREFIX, f"{COMMIT}=", *(f"{name}=" for name in partition_by))
+        present = self.children()
+        earlier = [name for name in present if name == _COMPLETE or name.startswith(prefixes)]
+        if earlier and _STAGED not in present:
+            raise FrozenOutputError(f"{self.path} holds other data; choose another output folder")
+        (self / _STAGED)._make_folder()
+        version = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+        target = self / _STAGED / version if present else self
+        writer.save(target.path, mode="append", partitionBy=list(partition_by) or None)
+        if target != self:
+            self._hand_over(sorted(earlier, key=_COMPLETE.__ne__), self / _SUPERSEDED / version)
+            target._hand_over([name for name in target.children() if name.startswith(prefixes)], self)
+        file_system, mark = (self / _COMPLETE)._hadoop()
+        file_system.createNewFile(mark)
+
+    def _make_folder(self) -> None:
+        file_system, path = self._hadoop()
+        file_system.mkdirs(path)
+
+    def _hand_over(self, names: Sequence[str], folder: Location) -> None:
+        folder._make_folder()
+        for name in names:
+            file_system, path = (self / name)._hadoop()
+            if not file_system.rename(path, (folder / name)._hadoop()[1]):
+                raise OSError(f"Couldn't move {name} from {self.path} to {folder.path}")
 
     def write_tables(self, **tables: DataFrame) -> dict[str, DataFrame]:
         """Store several tables in this folder, side by side, and return them by name."""

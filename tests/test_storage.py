@@ -9,6 +9,7 @@ from shiftguard.errors import FrozenOutputError, InvalidDataError, MissingInputE
 from shiftguard.operators.fingerprint import fingerprint
 from shiftguard.runtime import bounded_rows, local_table, shared_folder
 from shiftguard.sources.commit_log import CommitLog, KeyedTable
+from shiftguard.sources.location import Location
 
 PAIRS = "key string, value int"
 
@@ -56,12 +57,40 @@ def test_an_unfinished_commit_stays_invisible(spark, output):
     assert (dict(log.read().collect()), log.commits()) == ({"a": 1, "b": 2}, [0, 1])
 
 
-def test_replacing_a_table_deletes_nothing(spark, output):
-    (output / "unrelated.json").write_json({})
-    first = output.write_table(spark.range(3))
-    output.write_table(first.where("id > 0"))
-    assert (output.read_table().count(), first.count()) == (2, 3)
-    assert (output / "unrelated.json").exists()
+@pytest.mark.parametrize("partition_by", [[], ["key"]])
+def test_any_reader_sees_a_replaced_table_once_and_nothing_is_deleted(spark, output, partition_by):
+    first = output.write_table(local_table(spark, [("a", 1), ("b", 2), ("c", 3)], PAIRS), partition_by)
+    (output / "_notes.json").write_json({})
+    output.write_table(first.where("value > 1"), partition_by)
+    plain = spark.read.parquet(output.path)
+    assert set(plain.columns) == {"key", "value"}
+    assert sorted(plain.select("key", "value").collect()) == [("b", 2), ("c", 3)]
+    kept = [(output / "_superseded" / name).path for name in (output / "_superseded").children()]
+    assert spark.read.parquet(*kept, recursiveFileLookup=True).count() == 3
+    assert (output / "_notes.json").exists()
+
+
+def test_foreign_data_is_never_replaced(spark, output):
+    spark.range(3).write.parquet(output.path)
+    with pytest.raises(FrozenOutputError, match="other data"):
+        output.write_table(spark.range(1))
+    assert output.read_table().count() == 3
+
+
+def test_a_table_whose_replacement_was_stopped_is_refused_until_it_is_written_again(spark, output, monkeypatch):
+    hand_over = Location._hand_over
+
+    def stop_half_way(source, names, folder):
+        hand_over(source, names[:1], folder)
+        raise KeyboardInterrupt
+
+    output.write_table(spark.range(3))
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(Location, "_hand_over", stop_half_way)
+        output.write_table(spark.range(4))
+    with pytest.raises(MissingInputError, match="incomplete"):
+        output.read_table()
+    assert output.write_table(spark.range(5)).count() == output.read_table().count() == 5
 
 
 def test_fingerprints_follow_content_only(spark):
