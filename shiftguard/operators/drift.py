@@ -14,7 +14,7 @@ from shiftguard.operators.alerts import severity
 from shiftguard.operators.category_drift import Frequencies, category_counts, category_drift, category_frequencies
 from shiftguard.operators.kolmogorov import ks_distance
 from shiftguard.operators.quantiles import summarize, value_counts
-from shiftguard.operators.reshape import numeric_cells, slot_name
+from shiftguard.operators.reshape import counted_cells, numeric_cells, slot_name
 from shiftguard.runtime import concurrently, local_table, materialize
 from shiftguard.schema import FEATURE_MEASURES, FLAG, SCORE
 from shiftguard.settings import DEFAULTS, AlertPolicy, Limit, Settings
@@ -66,23 +66,26 @@ def _as_literal(per_slot: DataFrame) -> DataFrame:
     return local_table(per_slot.sparkSession, per_slot.collect(), per_slot.schema)
 
 
-def binned_drift(rows: DataFrame, by: Sequence[str], reference: Reference) -> DataFrame:
-    """PSI, mean shift and missingness per group and numeric ``feature``. ``rows`` may be a stream."""
-    cells = numeric_cells(rows, by, reference.numeric)
+def _binned_drift(cells: DataFrame, by: Sequence[str], reference: Reference) -> DataFrame:
     current = numeric_drift.binned_moments(cells, by, reference.quantiles, reference.bins)
     measured = numeric_drift.binned_drift(current, reference.moments, by)
     return measured.withColumn("feature", slot_name(reference.numeric))
 
 
+def binned_drift(rows: DataFrame, by: Sequence[str], reference: Reference) -> DataFrame:
+    """PSI, mean shift and missingness per group and numeric ``feature``. ``rows`` may be a stream."""
+    return _binned_drift(numeric_cells(rows, by, reference.numeric), by, reference)
+
+
 def drift_measures(rows: DataFrame, by: Sequence[str], reference: Reference) -> DataFrame:
-    """Every measure per group and ``feature`` that both sides have; those of the other kind are null."""
-    shared = [name for name in reference.numeric if name in rows.columns]
+    """Every measure per group and ``feature`` that both sides have; those of the other kind are null.
+
+    ``rows`` is read once for its numeric and once for its categorical columns.
+    """
     categorical = [name for name in reference.categories if name in rows.columns]
-    measures = binned_drift(rows, by, reference)
-    if shared:
-        ranked = rows.select(*by, *shared).drop(FLAG)
-        distances = ks_distance(ranked, by, reference.numeric, reference.value_counts)
-        measures = measures.join(distances.drop("n_current"), [*by, "slot"], "left")
+    cells = materialize(counted_cells(rows, by, reference.numeric))
+    distances = ks_distance(cells, by, reference.value_counts).drop("n_current")
+    measures = _binned_drift(cells, by, reference).join(distances, [*by, "slot"], "left")
     if categorical:
         of_categories = category_drift(category_counts(rows, by, categorical), by, reference.categories)
         measures = measures.unionByName(of_categories, allowMissingColumns=True)
@@ -99,16 +102,16 @@ def feature_severities(measures: DataFrame, by: Sequence[str], policy: AlertPoli
     )
 
 
-def _measure_of(name: str, column: str) -> Column:
+def measure_of(name: str, column: str) -> Column:
     """Aggregate over a group's :func:`drift_measures`: one measure of one feature."""
     return F.max(F.when(F.col("feature") == name, F.col(column)))
 
 
 def _score_measures() -> list[Column]:
     return [
-        _measure_of(SCORE, "psi").alias("psi"),
-        _measure_of(SCORE, "ks_statistic").alias("ks_statistic"),
-        _measure_of(FLAG, "mean_shift").alias("predicted_review_rate_change"),
+        measure_of(SCORE, "psi").alias("psi"),
+        measure_of(SCORE, "ks_statistic").alias("ks_statistic"),
+        measure_of(FLAG, "mean_shift").alias("predicted_review_rate_change"),
     ]
 
 
@@ -146,10 +149,10 @@ def score_drift(
         .agg(
             psi,
             ks_statistic,
-            _measure_of(FLAG, "reference_mean").alias("reference_review_rate"),
-            _measure_of(FLAG, "mean").alias("current_review_rate"),
+            measure_of(FLAG, "reference_mean").alias("reference_review_rate"),
+            measure_of(FLAG, "mean").alias("current_review_rate"),
             rate_change,
-            _measure_of(SCORE, "mean_shift").alias("mean_shift"),
+            measure_of(SCORE, "mean_shift").alias("mean_shift"),
         )
         .join(quantiles.select(*by, *shifts), list(by))
         .withColumn("severity", severity(policy.score_limits))

@@ -9,11 +9,12 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from fractions import Fraction
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shiftguard.functions.numeric import finite, nan_to_null
+from shiftguard.functions.numeric import finite, nan_to_null, sum_if
 from shiftguard.operators.quantiles import percent_levels, summarize_counts
 
 PROFILE_QUANTILES = percent_levels("q{}", 10, 25, 50, 75, 90)
@@ -37,36 +38,43 @@ def reference_quantiles(reference_counts: DataFrame, bins: int) -> DataFrame:
     )
 
 
-def _moments() -> list[Column]:
+def _moments(copies: Column, variance: Column) -> list[Column]:
     value = finite("value")
-    constant = F.min(value) == F.max(value)
+    constant, n = F.min(value) == F.max(value), sum_if(value.isNotNull(), copies)
     return [
-        F.count("*").alias("n_rows"),
-        F.count(value).alias("n"),
-        (F.count_if(nan_to_null(F.col("value")).isNull()) / F.count("*")).alias("missing_rate"),
+        F.sum(copies).alias("n_rows"),
+        n.alias("n"),
+        (sum_if(nan_to_null(F.col("value")).isNull(), copies) / F.sum(copies)).alias("missing_rate"),
         # Rounding must not make a constant column look shifted or spread out.
-        F.when(constant, F.min(value)).otherwise(F.avg(value)).alias("mean"),
-        F.when(constant, 0.0).otherwise(F.var_samp(value)).alias("variance"),
+        F.when(constant, F.min(value)).otherwise(F.try_divide(F.sum(value * copies), n)).alias("mean"),
+        F.when(constant, 0.0).otherwise(variance).alias("variance"),
     ]
 
 
 def moments(cells: DataFrame, by: Sequence[str]) -> DataFrame:
     """Per group and slot of numeric cells: the missing rate, and count, mean and variance of finite values."""
-    return cells.groupBy(*by, "slot").agg(*_moments())
+    return cells.groupBy(*by, "slot").agg(*_moments(F.lit(1), F.var_samp(finite("value"))))
 
 
 def binned_moments(cells: DataFrame, by: Sequence[str], quantiles: DataFrame, bins: int) -> DataFrame:
-    """:func:`moments`, and ``bin_counts`` in the bins of :func:`reference_quantiles`, padded with empty bins."""
-    from_edge = [f"count_if(value >= get(lower_edges, {step}) AND value <= `max`)" for step in range(bins)]
-    bin_counts = [f"{this} - {following}" for this, following in zip(from_edge, [*from_edge[1:], "0"])]
-    in_range = "count_if(value >= `min` AND value <= `max`)"
+    """:func:`moments`, and ``bin_counts`` in the bins of :func:`reference_quantiles`, padded with empty bins.
+
+    A cell counts ``copies`` times if it has that column.
+    """
+    copies = F.col("copies") if "copies" in cells.columns else F.lit(1)
+    reaching = (F.expr(f"value >= get(lower_edges, {step}) AND value <= `max`") for step in range(bins))
+    from_edge = [sum_if(condition, copies) for condition in reaching]
+    # Sums of squares lose little to rounding when they are taken around the reference's median.
+    offset = finite("value") - F.zeroifnull("q50")
+    n, offsets = sum_if(finite("value").isNotNull(), copies), F.sum(offset * copies)
+    squares = F.greatest(F.sum(offset * offset * copies) - offsets * F.try_divide(offsets, n), F.lit(0.0))
     return (
         cells.join(F.broadcast(quantiles), "slot", "left")
         .groupBy(*by, "slot")
         .agg(
-            *_moments(),
-            F.expr(f"array({', '.join(bin_counts)})").alias("bin_counts"),
-            F.expr(in_range).alias("n_in_range"),
+            *_moments(copies, F.when(n > 1, squares / (n - 1))),
+            F.array(*(this - following for this, following in pairwise([*from_edge, 0]))).alias("bin_counts"),
+            sum_if(F.expr("value >= `min` AND value <= `max`"), copies).alias("n_in_range"),
         )
     )
 

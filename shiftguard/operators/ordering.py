@@ -8,9 +8,11 @@ a plain window, yet no task holds more than a few slices, even if one group has
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from operator import add
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -23,6 +25,8 @@ MAX_TASK_ROWS = 1_000_000
 
 SLICE = "_slice"
 _CARRY = "_carry"
+_SLICES_PER_TASK = 4
+_MAX_VALUE_SLICES = 50_000
 
 
 def range_slices(frame: DataFrame, order: Order) -> DataFrame:
@@ -39,11 +43,21 @@ def hash_slices(frame: DataFrame, bits: Column) -> DataFrame:
     return frame.withColumn(SLICE, F.shiftright(bits, 64 - leading_bits))
 
 
-def _with_carry(sliced: DataFrame, carry: DataFrame) -> DataFrame:
+def value_slices(frame: DataFrame, value: str) -> DataFrame:
+    """Number about equally large ranges of a finite or null ``value``, by sketched bounds and without a shuffle."""
+    count = min(_SLICES_PER_TASK * shuffle_partitions(frame.sparkSession), _MAX_VALUE_SLICES)
+    bounds = frame.approxQuantile(value, [step / count for step in range(1, count)], 0.5 / count)
+    splits = sorted({-math.inf, 0.0, math.inf, *bounds})
+    return Bucketizer(splits=splits, inputCol=value, outputCol=SLICE).transform(frame).withMetadata(SLICE, {})
+
+
+def with_carries(sliced: DataFrame, carry: DataFrame) -> DataFrame:
+    """``sliced`` with the rows of ``carry``, marked so that they sort first."""
     return sliced.unionByName(carry.withColumn(_CARRY, F.lit(True)), allowMissingColumns=True)
 
 
-def _without_carry(frame: DataFrame) -> DataFrame:
+def without_carries(frame: DataFrame) -> DataFrame:
+    """``frame`` without its carry rows."""
     return frame.where(F.col(_CARRY).isNull()).drop(_CARRY)
 
 
@@ -74,14 +88,23 @@ def _table_carry(sums: DataFrame, counts: Sequence[str]) -> DataFrame:
     return local_table(sums.sparkSession, [(*row, *running) for row in earlier], schema)
 
 
-def accumulate_slices(sliced: DataFrame, by: Sequence[str], order: Order, counts: Sequence[str]) -> DataFrame:
-    """:func:`running_totals` for rows that already have slice numbers rising with ``order``."""
+def carries(sliced: DataFrame, by: Sequence[str], counts: Sequence[str]) -> DataFrame:
+    """The carry row of each group's part of each slice."""
     sums = sliced.groupBy(*by, SLICE).agg(*(F.sum(name).alias(name) for name in counts))
-    carry = _group_carry(sums, by, counts) if by else _table_carry(sums, counts)
+    return _group_carry(sums, by, counts) if by else _table_carry(sums, counts)
+
+
+def add_up(carried: DataFrame, by: Sequence[str], order: Order, counts: Sequence[str]) -> DataFrame:
+    """The windows of :func:`running_totals`. Those of a coarser and then a finer grouping share one shuffle."""
     so_far = _within_slice(by, order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     running = {f"{name}_through": F.sum(name).over(so_far) for name in counts}
-    totals = {f"{name}_total": F.first(f"{name}_total").over(so_far) for name in counts}
-    return _without_carry(_with_carry(sliced, carry).withColumns(running | totals))
+    totals = {f"{name}_total": F.max(f"{name}_total").over(so_far) for name in counts}
+    return carried.withColumns(running | totals)
+
+
+def accumulate_slices(sliced: DataFrame, by: Sequence[str], order: Order, counts: Sequence[str]) -> DataFrame:
+    """:func:`running_totals` for rows that already have slice numbers rising with ``order``."""
+    return without_carries(add_up(with_carries(sliced, carries(sliced, by, counts)), by, order, counts))
 
 
 def running_totals(frame: DataFrame, by: Sequence[str], order: Order, counts: Sequence[str]) -> DataFrame:
@@ -136,7 +159,7 @@ def with_previous(frame: DataFrame, by: Sequence[str], order: Sequence[str], val
         .withColumn("previous", F.lag("previous").over(Window.partitionBy(*by).orderBy(SLICE)))
     )
     shifted = F.lag("previous").over(_within_slice(by, order))
-    return _without_carry(_with_carry(sliced, carry).withColumn("previous", shifted)).drop(SLICE)
+    return without_carries(with_carries(sliced, carry).withColumn("previous", shifted)).drop(SLICE)
 
 
 def first_rows(frame: DataFrame, by: Sequence[str], order: Order, count: int) -> DataFrame:

@@ -31,6 +31,11 @@ def numeric_cells(frame: DataFrame, keep: Sequence[str], names: Sequence[str]) -
     return cells.where(~F.col("slot").isin(absent)) if absent else cells
 
 
+def counted_cells(frame: DataFrame, by: Sequence[str], names: Sequence[str]) -> DataFrame:
+    """Each group's distinct :func:`numeric_cells`, missing and infinite values included, with their ``copies``."""
+    return numeric_cells(frame, by, names).groupBy(*by, "slot", "value").agg(F.count("*").alias("copies"))
+
+
 def slot_name(names: Sequence[str]) -> Column:
     """The name behind a ``slot`` of :func:`numeric_cells`, as the column ``feature``."""
     return F.lit(list(names))[F.col("slot")].alias("feature")

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from shiftguard.operators import category_drift, drift, kolmogorov, numeric_drift
 from shiftguard.operators.profiles import approximate_profile
 from shiftguard.operators.quantiles import value_counts
-from shiftguard.operators.reshape import numeric_cells, slot_name
+from shiftguard.operators.reshape import counted_cells, numeric_cells, slot_name
 from shiftguard.plans.evaluation import check_fold_drift
 from shiftguard.queries.run import Option, Run
-from shiftguard.runtime import concurrently, materialize
+from shiftguard.runtime import concurrently, map_concurrently, materialize
 from shiftguard.schema import BATCH_KEY, CATEGORICAL_FEATURES, FLAG, NUMERIC_FEATURES, SCORE
 
 LIVE = "monitored_shipments"
@@ -28,8 +28,9 @@ def drift_ks(spark: SparkSession, tables: str, **options: Option) -> DataFrame:
     """Measure the exact Kolmogorov-Smirnov distance of every numeric feature in every batch."""
     run = Run(spark, tables, **options)
     train = numeric_cells(run.lazy_fold("train", NUMERIC_FEATURES), [], NUMERIC_FEATURES)
-    reference_counts = materialize(value_counts(train, ["slot"]))
-    measured = kolmogorov.ks_distance(run.table(LIVE), BATCH_KEY, NUMERIC_FEATURES, reference_counts)
+    sides = counted_cells(run.table(LIVE), BATCH_KEY, NUMERIC_FEATURES), value_counts(train, ["slot"])
+    cells, reference_counts = map_concurrently(spark, materialize, sides)
+    measured = kolmogorov.ks_distance(cells, BATCH_KEY, reference_counts)
     figures = ("n_reference", "n_current", "ks_statistic", "ks_pvalue")
     return measured.select(*BATCH_KEY, slot_name(NUMERIC_FEATURES), *figures)
 
@@ -69,7 +70,7 @@ def drift_review_score(spark: SparkSession, tables: str, **options: Option) -> D
     """Measure how the champion's scores and review rate have moved in every batch."""
     run = Run(spark, tables, **options)
     scored = run.champion.score(run.table(LIVE)).select(*BATCH_KEY, SCORE, FLAG)
-    scored, reference = concurrently(spark, lambda: materialize(scored), lambda: run.scored_reference(features=()))
+    scored, reference = concurrently(spark, lambda: materialize(scored), run.score_reference)
     return drift.score_drift(scored, BATCH_KEY, reference, run.settings.alerts)
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -19,6 +19,17 @@ from shiftguard.sources.location import Location
 from shiftguard.sources.tables import read_stored_columns, read_table, stream_table, table_location
 
 Option = str | Settings | None
+Query = Callable[..., DataFrame]
+
+
+def fails_when(condition: str) -> Callable[[Query], Query]:
+    """Mark a query whose command ends with an error, after storing all results, if a row meets ``condition``."""
+
+    def mark(query: Query) -> Query:
+        query.failure = condition
+        return query
+
+    return mark
 
 
 @dataclass(frozen=True)
@@ -95,7 +106,7 @@ class Run:
             train = materialize(period_fold(shipments, "train", present, self.settings.split).drop(ID))
         return Reference.of(train, self.settings.monitoring.psi_bins)
 
-    def scored_reference(self, features: Sequence[str] = FEATURES) -> Reference:
-        """A reference of the champion's score and flag on the training rows, and of ``features``."""
-        scored = self.champion.score(self.lazy_fold("train", FEATURES)).select(*features, SCORE, FLAG)
+    def score_reference(self) -> Reference:
+        """A reference of the champion's score and flag on the training rows."""
+        scored = self.champion.score(self.lazy_fold("train", FEATURES)).select(SCORE, FLAG)
         return Reference.of(materialize(scored), self.settings.monitoring.psi_bins)

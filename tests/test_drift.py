@@ -6,8 +6,10 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from shiftguard.functions.numeric import kolmogorov_tail
 from shiftguard.operators import category_drift, drift, kolmogorov
 from shiftguard.operators.profiles import approximate_profile
+from shiftguard.operators.reshape import counted_cells
 from shiftguard.queries.drift import drift_feature_severity
 from shiftguard.runtime import local_table, materialize
 from shiftguard.schema import DOCUMENTS, FEATURES, HISTORY, MODE, RARITY, VALUE
@@ -64,20 +66,39 @@ def batches(spark):
     return table_of(spark, BATCHES)
 
 
-@pytest.mark.parametrize(
-    "limits",
-    [{}, {"max_group_rows": 1200}, {"max_broadcast_values": 10}],
-    ids=["all small", "one large group", "large reference"],
-)
-def test_exact_distance_at_any_size(batches, reference, many_tasks, limits):
-    rows = kolmogorov.ks_distance(batches, ["batch"], reference.numeric, reference.value_counts, **limits).collect()
+def test_exact_distance(batches, reference, many_tasks):
+    cells = materialize(counted_cells(batches, ["batch"], reference.numeric))
+    rows = kolmogorov.ks_distance(cells, ["batch"], reference.value_counts).collect()
     assert {(row.batch, reference.numeric[row.slot]): row.ks_statistic for row in rows} == expected(brute_force.ks)
     assert len(rows) == len(BATCHES) * len(NUMBERS)
     for row in rows:
         name = reference.numeric[row.slot]
         assert row.n_current == len(brute_force.finite(BATCHES[row.batch][name]))
         assert row.n_reference == len(brute_force.finite(USUAL[name]))
-        assert row.ks_pvalue is None if row.ks_statistic is None else 0 <= row.ks_pvalue <= 1
+        if row.ks_statistic is None:
+            assert row.ks_pvalue is None
+            continue
+        squared = row.ks_statistic**2 * row.n_current * row.n_reference / (row.n_current + row.n_reference)
+        series = 2 * sum((-1) ** (k - 1) * math.exp(-2 * k * k * squared) for k in range(1, 2000))
+        assert row.ks_pvalue == pytest.approx(series if squared else 1)
+
+
+def test_known_critical_values_of_the_distance(spark):
+    critical = local_table(spark, [(0.82757,), (1.22385,), (1.35810,), (1.62762,)], "x double")
+    found = [row[0] for row in critical.select(kolmogorov_tail("x")).collect()]
+    assert found == pytest.approx([0.5, 0.1, 0.05, 0.01], rel=1e-4)
+
+
+@pytest.mark.parametrize("by", [[], ["feed", "batch_no"]])
+def test_drift_reads_live_rows_twice_and_needs_neither_python_nor_a_single_task(
+    spark, tiny_tables, reference, monkeypatch, by
+):
+    computed = []
+    monkeypatch.setattr(drift, "materialize", lambda frame: computed.append(frame) or materialize(frame))
+    computed.append(drift.drift_measures(read_table(spark, tiny_tables, "monitored_shipments"), by, reference))
+    plans = "".join(frame.select("*")._jdf.queryExecution().executedPlan().toString() for frame in computed)
+    assert plans.count("FileScan") == 2
+    assert not any(word in plans for word in ("Python", "Arrow", "SinglePartition"))
 
 
 def test_estimated_distance(batches, usual):
