@@ -1,60 +1,69 @@
 """The leaves of nested JSON objects, with numbers and arrays exactly as they were written.
 
 Spark's JSON functions rewrite numbers (``1e-05`` becomes ``1.0E-5``) and reach only a fixed depth,
-so this small step runs in Python, on Arrow batches.
+so this small step runs in Python. It reads tokens in a loop, so no depth of nesting can fail it.
 """
 
 from __future__ import annotations
 
 import json
 import re
-from collections.abc import Iterator
-from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_SCALAR = re.compile(r'"(?:[^"\\]++|\\.)*+"|[^\s"{}\[\],:]++')
+_STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+"'
+_LITERAL = r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?|true|false|null"
+_TOKEN = re.compile(rf"(?P<string>{_STRING})|(?P<literal>{_LITERAL})|[^ \t\n\r]")
+_VALUE_STARTS = ("string", "literal", "{", "[")
+_CLOSER = {"{": "}", "[": "]"}
 _LEAVES = pa.list_(pa.struct([("name", pa.string()), ("value", pa.string())]))
 
 
-def _refuse(constant: str) -> None:
-    raise ValueError(f"{constant} isn't JSON")
-
-
 def _content(string_token: str) -> str:
     return json.loads(string_token).encode(errors="replace").decode()
 
 
-def _as_written(node: Any) -> str:
-    if isinstance(node, tuple):
-        return "{" + ",".join(f"{key}:{_as_written(value)}" for key, value in node) + "}"
-    return "[" + ",".join(map(_as_written, node)) + "]" if isinstance(node, list) else node
-
-
-def _walk(document: tuple, root: str) -> Iterator[tuple[str, str | None]]:
-    pending = [(root, document)]
-    while pending:
-        name, node = pending.pop()
-        if isinstance(node, tuple):
-            pending += [(f"{name}.{_content(key)}", child) for key, child in node]
-        elif node == "null":
-            yield name, None
+def _object_tokens(document: str) -> list[str]:
+    """The tokens of a text that is exactly one JSON object; none for any other."""
+    tokens, closers, allowed = [], [], ("{",)
+    for token in _TOKEN.finditer(document):
+        kind = "key" if token.lastgroup == "string" and "key" in allowed else token.lastgroup or token[0]
+        if kind not in allowed:
+            return []
+        tokens.append(token[0])
+        if kind in _CLOSER:
+            closers.append(_CLOSER[kind])
+        elif kind in _CLOSER.values():
+            closers.pop()
+        if kind in ("key", ":"):
+            allowed = (":",) if kind == "key" else _VALUE_STARTS
+        elif kind in ("{", "[", ","):
+            member = ("key",) if closers[-1] == "}" else _VALUE_STARTS
+            allowed = member if kind == "," else (*member, closers[-1])
         else:
-            text = _as_written(node)
-            yield name, _content(text) if text.startswith('"') else text
+            allowed = (",", closers[-1]) if closers else ()
+    return [] if allowed else tokens
 
 
 def _leaves(document: str | None, root: str) -> list[tuple[str, str | None]]:
-    try:
-        if not isinstance(json.loads(document or "", parse_int=str, parse_constant=_refuse), dict):
-            return []
-    except ValueError:
-        return []
-    # Quoting every scalar makes the parser hand back its text instead of its value.
-    quoted = _SCALAR.sub(lambda token: json.dumps(token.group()), document)
-    return list(_walk(json.loads(quoted, object_pairs_hook=tuple), root))
+    leaves, path, tokens = [], [root], iter(_object_tokens(document or "")[1:])
+    for token in tokens:
+        if token == "}":
+            path.pop()
+        elif token != ",":
+            key, _colon, value = _content(token), next(tokens), next(tokens)
+            if value == "{":
+                path.append(key)
+                continue
+            written, depth = [value], int(value == "[")
+            while depth:
+                written.append(next(tokens))
+                depth += (written[-1] == "[") - (written[-1] == "]")
+            text = _content(value) if value.startswith('"') else "".join(written)
+            leaves.append((".".join([*path, key]), None if value == "null" else text))
+    return leaves
 
 
 def json_leaves(document: Column, root: str) -> Column:
@@ -62,6 +71,8 @@ def json_leaves(document: Column, root: str) -> Column:
 
     @F.arrow_udf("array<struct<name string, value string>>")
     def leaves(documents: pa.Array) -> pa.Array:
-        return pa.array([_leaves(text, root) for text in documents.to_pylist()], _LEAVES)
+        distinct = documents.dictionary_encode(null_encoding="encode")
+        parsed = pa.array([_leaves(text, root) for text in distinct.dictionary.to_pylist()], _LEAVES)
+        return parsed.take(distinct.indices)
 
     return leaves(document)

@@ -21,6 +21,8 @@ def is_missing(rule: ColumnRule) -> Column:
 
 def allows(rule: ColumnRule, value: Column) -> Column:
     """Whether ``value`` is present and keeps the rule; null or false otherwise."""
+    if rule.dtype == "int":
+        return value.between(*rule.bounds) & (value % 1 == 0)
     if rule.bounds:
         return value.between(*rule.bounds)
     if rule.vocabulary:

@@ -26,11 +26,11 @@ def keeps_every_rule(columns: tuple[str, ...] = SHIPMENT_COLUMNS) -> Column:
 
 
 def _normalized(name: str) -> Column:
-    return nan_to_null(F.col(name)) if RULES[name].dtype == "double" else F.col(name)
+    return nan_to_null(F.col(name)) if RULES[name].dtype == "double" else F.col(name).cast(RULES[name].dtype)
 
 
 def valid_shipments(shipments: DataFrame, columns: Sequence[str] = SHIPMENT_COLUMNS) -> DataFrame:
-    """The shipments that keep every rule, once each, with null as the only mark of a missing value.
+    """The shipments that keep every rule, once each, in the declared types and with null for missing.
 
     Rows that share an id are copies, so only the id and ``columns`` go through the shuffle.
     """
@@ -129,11 +129,11 @@ def column_statistics(shipments: DataFrame) -> DataFrame:
     any_optional_missing = reduce(operator.or_, (is_missing(RULES[name]) for name in schema.OPTIONAL_FEATURES))
     counts = shipments.agg(
         F.array(*columns).alias("columns"),
-        F.avg(LABEL).alias("positive_rate"),
+        F.avg(finite(LABEL)).alias("positive_rate"),
         F.count_if(any_optional_missing).alias("n_incomplete_rows"),
     ).select(F.inline("columns"), "positive_rate", "n_incomplete_rows")
 
-    numbers = shipments.select(LABEL, *(finite(name).alias(name) for name in schema.NUMERIC_FEATURES))
+    numbers = shipments.select(*(finite(name).alias(name) for name in (LABEL, *schema.NUMERIC_FEATURES)))
     correlations = (
         numbers.unpivot(LABEL, list(schema.NUMERIC_FEATURES), "column_name", "value")
         .dropna()

@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shiftguard.errors import InvalidDataError, MissingInputError
+from shiftguard.functions.numeric import finite
+from shiftguard.functions.rules import is_acceptable
 from shiftguard.operators import splits, validation
 from shiftguard.operators.leakage import require_disjoint
 from shiftguard.operators.reshape import record, stack
 from shiftguard.runtime import concurrently, materialize
-from shiftguard.schema import FOLDS, ID, LABEL, PERIOD, RULES, SHIPMENT_COLUMNS, TABLE_SCHEMAS
+from shiftguard.schema import FOLDS, ID, LABEL, PERIOD, RULES, SHIPMENT_COLUMNS, TABLE_SCHEMAS, ColumnRule
 from shiftguard.settings import DEFAULTS, Settings
 from shiftguard.sources import deliveries
 from shiftguard.sources.location import Location
@@ -37,12 +41,23 @@ def ingest_csv(lines: DataFrame, output: Location) -> DataFrame:
     return parsed.drop("line_text")
 
 
+def _judgeable(rule: ColumnRule, stored_type: str | None) -> Column:
+    value = F.col(rule.name) if stored_type else F.lit(None)
+    if stored_type in (rule.dtype, None) or not rule.bounds:
+        return value.cast(rule.dtype)
+    text = F.nullif(F.trim(value.cast("string")), F.lit(""))
+    number = (value if stored_type == "boolean" else text).try_cast("double")
+    return F.when(text.isNotNull(), F.coalesce(number, F.lit(math.inf)))
+
+
 def conform(shipments: DataFrame) -> DataFrame:
-    """The 19 columns with their declared types. An absent column or unreadable value becomes null."""
-    absent = dict.fromkeys(set(RULES) - set(shipments.columns), F.lit(None))
-    return shipments.withColumns(absent).select(
-        *(F.col(name).try_cast(rule.dtype).alias(name) for name, rule in RULES.items())
-    )
+    """The 19 columns in types that the rules can judge, without hiding a fault.
+
+    A number stored in another type becomes a double, so a label of 0.6 is still seen to be wrong. A value that
+    isn't a number becomes infinite, which is outside every range. Blank text and absent columns are missing.
+    """
+    stored = dict(shipments.dtypes)
+    return shipments.select(*(_judgeable(rule, stored.get(name)).alias(name) for name, rule in RULES.items()))
 
 
 def _column_name_issues(shipments: DataFrame) -> DataFrame:
@@ -61,11 +76,11 @@ def validate_dataset(
     In ``strict`` mode any issue is an error, raised after the report is written.
     """
     typed = conform(shipments)
-    in_known_period = typed.where(F.col(PERIOD).between(*RULES[PERIOD].bounds))
+    periods = typed.where(is_acceptable(RULES[PERIOD])).groupBy(F.col(PERIOD).cast("int"))
     statistics, period_rates = concurrently(
         output.spark,
         lambda: materialize(validation.column_statistics(typed)),
-        lambda: dict(sorted(in_known_period.groupBy(PERIOD).agg(F.avg(LABEL)).collect())),
+        lambda: dict(sorted(periods.agg(F.avg(finite(LABEL))).collect())),
     )
     issues = _column_name_issues(shipments).union(validation.validation_issues(statistics, settings.validation))
     columns, found = concurrently(output.spark, statistics.collect, issues.collect)

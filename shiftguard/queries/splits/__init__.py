@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +13,7 @@ from shiftguard.operators.validation import valid_shipments
 from shiftguard.plans import dataset, reference
 from shiftguard.queries.run import Option, Run
 from shiftguard.runtime import materialize
-from shiftguard.schema import DATE, FEATURES, ID, LABEL, NUMERIC_FEATURES, PERIOD, SHIPMENT_COLUMNS
+from shiftguard.schema import DATE, FEATURES, FOLDS, ID, LABEL, NUMERIC_FEATURES, PERIOD, SHIPMENT_COLUMNS
 
 
 def dataset_build_splits(
@@ -77,9 +79,9 @@ def feature_leakage_inventory(spark: SparkSession, tables: str, **options: Optio
 
 
 def fold_fingerprints(spark: SparkSession, tables: str, **options: Option) -> DataFrame:
-    """Give each fold of the time split a size, date range and content digest, to tie runs to their data."""
+    """Give each fold a size, date range and content digest, to tie runs to their data."""
     run = Run(spark, tables, **options)
-    folds = splits.time_split(valid_shipments(run.table("shipments")), run.settings.split)
+    folds = reduce(DataFrame.union, (run.lazy_fold(fold).withColumn("fold", F.lit(fold)) for fold in FOLDS))
     return folds.groupBy("fold").agg(
         F.count("*").alias("n"),
         F.sum(LABEL).alias("n_positive"),

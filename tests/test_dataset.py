@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from shiftguard import schema
 from shiftguard.errors import InvalidDataError, LeakageError
 from shiftguard.operators import leakage, splits, validation
+from shiftguard.operators.fingerprint import table_fingerprint
 from shiftguard.plans import dataset
 from shiftguard.plans.reference import reference_sample
 from shiftguard.queries.splits import fold_fingerprints
@@ -44,6 +45,22 @@ def test_table_level_issues(spark, output):
     ]
 
 
+def test_values_are_judged_as_stored_before_they_are_narrowed(spark, output):
+    rows = make_shipments(40, seed=6).astype({LABEL: float, schema.HOUR: float, schema.RARITY: str})
+    rows.loc[0, LABEL], rows.loc[1, LABEL], rows.loc[2, schema.HOUR], rows.loc[3, schema.RARITY] = 0.6, 1.7, 22.9, "n/a"
+    folds = dataset.build_splits(spark.createDataFrame(rows), output)
+    issues = (output / "validation_report.json").read_json()["issues"]
+    assert [tuple(issue.values()) for issue in issues] == [
+        ("bad_label", LABEL, 2),
+        ("out_of_range", schema.RARITY, 1),
+        ("out_of_range", schema.HOUR, 1),
+    ]
+    assert sorted(row[ID] for row in (output / "quarantine").read_table().collect()) == list(rows[ID][:4])
+    assert folds.drop("fold").dtypes == [(name, rule.dtype) for name, rule in schema.RULES.items()]
+    digests = dict(fold_fingerprints(spark, "", splits=output.path).select("fold", "fingerprint").collect())
+    assert digests["train"] == table_fingerprint(dataset.read_fold(output, "train"))
+
+
 def test_an_empty_table(train, output):
     nothing = train.limit(0)
     assert dataset.validate_dataset(nothing, output).collect() == [("empty", "*", 0)]
