@@ -78,8 +78,10 @@ def main(arguments: Sequence[str] | None = None) -> int:
         if options["output"]:
             stored = Location(spark, options["output"]) / "result"
             result = stored.write_table(result)
-            print(f"The result is in {stored.current().path}")
+            print(f"The result is in {stored.path}")
         result.show(truncate=40)
+        if hasattr(query, "failure") and (n_failed := result.where(query.failure).count()):
+            raise ShiftguardError(f"{n_failed} rows have {query.failure}")
     except (ShiftguardError, ValueError) as error:
         print(f"error: {error}", file=sys.stderr)
         return 1

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from shiftguard.operators.alerts import MONITORING_ERROR
 from shiftguard.plans import monitoring
 from shiftguard.plans.labels import LabelStore
 from shiftguard.plans.reference import PROFILE_VERSION, ReferenceStore
-from shiftguard.queries.run import Option, Run
+from shiftguard.queries.run import Option, Run, fails_when
 from shiftguard.schema import FEATURES
 from shiftguard.sources.location import Location
 
@@ -32,11 +34,13 @@ def monitoring_batch_store(spark: SparkSession, tables: str, **options: Option)
     return store.metadata()
 
 
+@fails_when(f"status = '{MONITORING_ERROR}'")
 def monitoring_run(
     spark: SparkSession,
     tables: str,
     *,
     feed: str | None = None,
+    from_batch: int = 0,
     reference: str | None = None,
     version: str = PROFILE_VERSION,
     publish: bool = False,
@@ -46,14 +50,16 @@ def monitoring_run(
 
     ``reference`` is the output folder of ``reference_profile_build``. Without it, the first run builds
     a reference inside its own output folder. ``publish`` also writes the reports as JSON, CSV and text.
+    With ``from_batch``, earlier batches aren't read and keep their stored reports.
     """
     run = Run(spark, tables, **options)
     references = ReferenceStore(Location(spark, reference) if reference else run.folder / "reference", version)
     if not reference and not references.exists():
         references.build(run.lazy_fold("train", FEATURES), run.champion, run.settings)
-    statuses = monitoring.run_monitoring(run.live_batches(), run.champion, references, run.folder, run.settings, feed)
+    batches = run.live_batches().where(F.col("batch_no") >= from_batch) if from_batch else run.live_batches()
+    statuses = monitoring.run_monitoring(batches, run.champion, references, run.folder, run.settings, feed)
     if publish:
-        monitoring.publish_monitoring(run.folder, run.settings)
+        monitoring.publish_monitoring(references, run.folder, run.settings)
     return statuses
 
 

@@ -1,21 +1,39 @@
 """The streaming jobs. Each reads what has arrived and stops, or runs on if given an ``interval``.
 
-Calling one again with the same ``output`` resumes it from its checkpoint.
+Calling one again with the same ``output`` resumes it from its checkpoint, against the reference that its first
+start stored. A stream whose state holds a champion's scores refuses to resume with another.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
-from shiftguard.operators.category_drift import category_frequencies
+from shiftguard.operators.drift import Reference
+from shiftguard.plans.reference import PROFILE_VERSION, ReferenceStore, kept_reference
 from shiftguard.queries.run import Option, Run
-from shiftguard.schema import CATEGORICAL_FEATURES, NUMERIC_FEATURES
+from shiftguard.schema import CATEGORICAL_FEATURES, FEATURES, NUMERIC_FEATURES
+from shiftguard.sources.location import Location
 from shiftguard.streaming.alerts import AlertPersistence
-from shiftguard.streaming.drift import CategoryDrift, NumericDrift, WindowStatus
+from shiftguard.streaming.drift import CategoryDrift, NumericDrift, ScoreDrift, WindowStatus
+from shiftguard.streaming.job import has_started
 from shiftguard.streaming.performance import LabelledPerformance
 from shiftguard.streaming.scoring import RequestScoring
 
 
+def _fixed_reference(run: Run, build: Callable[[], Reference]) -> Reference:
+    return kept_reference(run.folder / "reference", None if has_started(run.folder) else build)
+
+
+def _saved_reference(run: Run, path: str | None, version: str) -> ReferenceStore:
+    """The reference at ``path``, or the stream's own, which is built from train before its first start only."""
+    references = ReferenceStore(Location(run.spark, path) if path else run.folder / "reference", version)
+    if not path and not has_started(run.folder) and not references.exists():
+        references.build(run.lazy_fold("train", FEATURES), run.champion, run.settings)
+    return references
+
+
 def stream_request_scoring(
     spark: SparkSession, tables: str, *, interval: str | None = None, **options: Option
 ) -> DataFrame:
@@ -29,7 +47,7 @@ def stream_numeric_drift(
 ) -> DataFrame:
     """Keep each feed's weekly numeric drift measures up to date."""
     run = Run(spark, tables, **options)
-    job = NumericDrift(run.folder, run.feature_reference(NUMERIC_FEATURES))
+    job = NumericDrift(run.folder, _fixed_reference(run, lambda: run.feature_reference(NUMERIC_FEATURES)))
     return job.run(run.stream("monitored_shipments"), interval=interval)
 
 
@@ -38,16 +56,44 @@ def stream_category_drift(
 ) -> DataFrame:
     """Keep each feed's weekly category drift and unseen-value rates up to date."""
     run = Run(spark, tables, **options)
-    known = category_frequencies(run.lazy_fold("train", CATEGORICAL_FEATURES), CATEGORICAL_FEATURES)
+    known = _fixed_reference(run, lambda: run.feature_reference(CATEGORICAL_FEATURES)).categories
     return CategoryDrift(run.folder, known).run(run.stream("monitored_shipments"), interval=interval)
 
 
 def stream_window_status(
-    spark: SparkSession, tables: str, *, interval: str | None = None, **options: Option
+    spark: SparkSession,
+    tables: str,
+    *,
+    reference: str | None = None,
+    version: str = PROFILE_VERSION,
+    interval: str | None = None,
+    **options: Option,
 ) -> DataFrame:
-    """Give each feed's weekly window an alert status; late rows are set aside."""
+    """Give each feed's weekly window an alert status; late rows are set aside.
+
+    ``reference`` is the output folder of ``reference_profile_build``; by default the stream keeps its own.
+    """
+    run = Run(spark, tables, **options)
+    job = WindowStatus(run.folder, run.champion, _saved_reference(run, reference, version), run.settings.alerts)
+    return job.run(run.stream("monitored_shipments"), interval=interval)
+
+
+def stream_saved_reference_monitoring(
+    spark: SparkSession,
+    tables: str,
+    *,
+    reference: str | None = None,
+    version: str = PROFILE_VERSION,
+    interval: str | None = None,
+    **options: Option,
+) -> DataFrame:
+    """Watch the champion's weekly scores and review rate against a reference that survives restarts.
+
+    ``reference`` is the output folder of ``reference_profile_build``; by default the stream keeps its own.
+    Rows count in their own week however late they come.
+    """
     run = Run(spark, tables, **options)
-    job = WindowStatus(run.folder, run.champion, run.scored_reference(), run.settings.alerts)
+    job = ScoreDrift(run.folder, run.champion, _saved_reference(run, reference, version), run.settings.alerts)
     return job.run(run.stream("monitored_shipments"), interval=interval)
 
 

@@ -21,6 +21,8 @@ class AlertPersistence(StreamJob):
     could change are judged again.
     """
 
+    lookup_key = ("feed", "report_id")
+
     def __init__(self, output: Location, policy: AlertPolicy = DEFAULTS.alerts) -> None:
         super().__init__(output, f"report_id bigint, feed string, reported_at timestamp, {alerts.FINDINGS_SCHEMA}")
         self.policy = policy
@@ -42,7 +44,7 @@ class AlertPersistence(StreamJob):
     def update(self, arrived: DataFrame, epoch: int) -> None:
         """Judge the feeds that gained reports, from the time of the earliest of those on."""
         earliest = arrived.agg(F.min(F.unix_micros("reported_at"))).first()[0]
-        found = self.affected(self.arrivals.read(), arrived, ["feed"])
+        found = self.affected(self.history(), arrived, ["feed"])
         judged = alerts.judge_since(found, REPORT_ORDER, F.timestamp_micros(F.lit(earliest)))
         self.statuses.upsert(judged.withColumn("previous_report_id", F.col("previous.report_id")), epoch)
 

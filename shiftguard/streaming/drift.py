@@ -6,15 +6,20 @@ watermark is set: whether a row counts depends on its stored times, never on whe
 
 from __future__ import annotations
 
+from functools import reduce
+from typing import Any
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shiftguard.functions.dates import utc_midnight, utc_week_start
 from shiftguard.models.scorer import Scorer
 from shiftguard.operators import alerts
 from shiftguard.operators.category_drift import Frequencies, category_counts, category_drift
-from shiftguard.operators.drift import Reference, binned_drift, drift_reports
-from shiftguard.runtime import concurrently
+from shiftguard.operators.drift import Reference, binned_drift, drift_reports, measure_of
+from shiftguard.plans.reference import ReferenceStore
+from shiftguard.runtime import concurrently, local_table, materialize
 from shiftguard.schema import FLAG, SCORE, TABLE_SCHEMAS
 from shiftguard.settings import DEFAULTS, AlertPolicy
 from shiftguard.sources.commit_log import CommitLog, KeyedTable
@@ -39,12 +44,6 @@ def _first_week(rows: DataFrame) -> Column:
     return F.lit(rows.agg(F.min("week_start")).first()[0])
 
 
-def _touched_windows(job: StreamJob, arrived: DataFrame, first_week: Column) -> DataFrame:
-    """Everything that ever arrived for the windows of a micro-batch."""
-    # Arrivals are roughly in time order, so the bound on the week skips most older files unread.
-    return job.affected(job.arrivals.read().where(F.col("week_start") >= first_week), arrived, WINDOW)
-
-
 class NumericDrift(StreamJob):
     """PSI, mean shift and missingness per window and numeric feature.
 
@@ -72,12 +71,74 @@ class NumericDrift(StreamJob):
         return self.measures.read()
 
 
+class ScoreDrift(StreamJob):
+    """How the champion's scores and review rate in each window differ from those of a saved reference.
+
+    Spark's state holds a fixed number of sums per window, so a micro-batch costs only what arrived. While the
+    reference is absent, rows are counted apart in ``without_reference`` and every window has insufficient data;
+    the measuring stream catches up once it is there.
+    """
+
+    output_mode = "update"
+
+    def __init__(
+        self, output: Location, champion: Scorer, references: ReferenceStore, policy: AlertPolicy = DEFAULTS.alerts
+    ) -> None:
+        self.champion, self.policy, self.fingerprint = champion, policy, references.fingerprint()
+        super().__init__(
+            output if self.fingerprint else output / "without_reference",
+            f"{_WINDOW_SCHEMA}, n_rows bigint, model_version string, reference_rows bigint, insufficient_data boolean, "
+            "score_psi double, mean_shift double, current_review_rate double, predicted_review_rate_change double",
+        )
+        no_rows = local_table(output.spark, [], f"{SCORE} double, {FLAG} boolean")
+        self.reference = references.load(champion) if self.fingerprint else Reference.of(no_rows)
+        self.reference_rows = self.reference.figures(SCORE).get("n_rows", 0)
+        self.windows = KeyedTable(self.output / "windows", self.arrivals.schema, WINDOW)
+
+    def premises(self) -> dict[str, Any]:
+        """The sums are those of one champion's scores in one reference's bins."""
+        return {"champion": self.champion.identity, "reference": self.fingerprint}
+
+    def prepare(self, shipments: DataFrame) -> DataFrame:
+        """The running measures of each window's score and flag."""
+        scored = self.champion.score(_dated(_with_week(shipments))).select(*WINDOW, SCORE, FLAG)
+        return binned_drift(scored, WINDOW, self.reference)
+
+    def condense(self, batch: DataFrame) -> DataFrame:
+        """One row per window; its score and its flag always change together."""
+        n_rows = F.max("n_rows")
+        insufficient = (n_rows < self.policy.min_batch_size) | (self.reference_rows == 0)
+        figures = {
+            "score_psi": measure_of(SCORE, "psi"),
+            "mean_shift": measure_of(SCORE, "mean_shift"),
+            "current_review_rate": measure_of(FLAG, "mean"),
+            "predicted_review_rate_change": measure_of(FLAG, "mean_shift"),
+        }
+        return batch.groupBy(*WINDOW).agg(
+            n_rows.alias("n_rows"),
+            F.lit(self.fingerprint and self.champion.model_version).cast("string").alias("model_version"),
+            F.lit(self.reference_rows).alias("reference_rows"),
+            insufficient.alias("insufficient_data"),
+            *(F.when(~insufficient, figure).alias(name) for name, figure in figures.items()),
+        )
+
+    def update(self, arrived: DataFrame, epoch: int) -> None:
+        """Replace the windows that gained rows."""
+        self.windows.upsert(arrived, epoch)
+
+    def result(self) -> DataFrame:
+        """The newest figures of each window."""
+        return self.windows.read()
+
+
 class CategoryDrift(StreamJob):
     """Distribution change and unseen values per window and categorical feature.
 
     Each micro-batch is stored as category counts, and the windows that it touches are measured again.
     """
 
+    lookup_key = ("week_start", "feed")
+
     def __init__(self, output: Location, reference: Frequencies) -> None:
         super().__init__(output, f"{_WINDOW_SCHEMA}, feature string, category string, n bigint")
         self.reference = reference
@@ -96,7 +157,7 @@ class CategoryDrift(StreamJob):
 
     def update(self, arrived: DataFrame, epoch: int) -> None:
         """Measure the windows that gained rows."""
-        history = _touched_windows(self, arrived, _first_week(arrived))
+        history = self.affected(self.history(), arrived, WINDOW)
         counts = history.groupBy(*WINDOW, "feature", "category").agg(F.sum("n").alias("n"))
         self.measures.upsert(category_drift(counts, WINDOW, self.reference), epoch)
 
@@ -109,16 +170,19 @@ class WindowStatus(StreamJob):
     """An alert status per window, by the same exact measures and policy as batch monitoring.
 
     Exact distances need all of a window's values, so the scored rows are stored and a window is
-    measured again whenever it gains rows. Rows that arrive two days or more after their window's
+    measured again whenever it gains rows on time. Rows that arrive two days or more after their window's
     end, and rows without an event time, go to ``set_aside``.
     """
 
+    lookup_key = ("week_start", "feed")
+
     def __init__(
-        self, output: Location, champion: Scorer, reference: Reference, policy: AlertPolicy = DEFAULTS.alerts
+        self, output: Location, champion: Scorer, references: ReferenceStore, policy: AlertPolicy = DEFAULTS.alerts
     ) -> None:
         timed = f"{TABLE_SCHEMAS['monitored_shipments']}, week_start date, timing string"
         super().__init__(output, f"{timed}, {SCORE} double, {FLAG} boolean")
-        self.champion, self.reference, self.policy = champion, reference, policy
+        self.champion, self.policy = champion, policy
+        self.reference, self.fingerprint = references.load(champion), references.fingerprint()
         sized = f"{_WINDOW_SCHEMA}, n_rows bigint, n_late bigint"
         self.set_aside = CommitLog(output / "set_aside", timed)
         self.findings = KeyedTable(output / "findings", f"{sized}, {alerts.FINDINGS_SCHEMA}", WINDOW)
@@ -126,26 +190,44 @@ class WindowStatus(StreamJob):
             output / "status", f"{sized}, status string, warning_feature_names array<string>", WINDOW
         )
 
+    def premises(self) -> dict[str, Any]:
+        """The stored scores are one champion's, and the findings hold for one reference."""
+        return {"champion": self.champion.identity, "reference": self.fingerprint}
+
     def prepare(self, shipments: DataFrame) -> DataFrame:
         """Score each row and say in ``timing`` whether it is on time, late or undated."""
         deadline = utc_midnight(F.date_add("week_start", 7 + GRACE_DAYS))
         timing = F.when(F.col("arrived_at") < deadline, "on_time").when(deadline.isNotNull(), "late")
         return self.champion.score(_with_week(shipments).withColumn("timing", timing.otherwise("undated")))
 
-    def _measure(self, rows: DataFrame) -> DataFrame:
+    def _new_findings(self, dated: DataFrame) -> DataFrame:
+        """The sizes and findings of the windows in ``dated``. One that only gained late rows keeps its findings."""
         on_time = F.col("timing") == "on_time"
-        sizes = rows.groupBy(*WINDOW).agg(F.count_if(on_time).alias("n_rows"), F.count_if(~on_time).alias("n_late"))
-        reports = drift_reports(rows.where(on_time), WINDOW, self.reference)
-        return alerts.findings(sizes.join(reports, list(WINDOW), "left"), self.policy)
+        gains = dated.groupBy(*WINDOW).agg(F.count_if(on_time).alias("n_rows"), F.count_if(~on_time).alias("n_late"))
+        gains = materialize(gains)
+        no_report = local_table(self.output.spark, [], TABLE_SCHEMAS["drift_reports"])
+        versions = [
+            alerts.findings(gains.unionByName(no_report, allowMissingColumns=True), self.policy),
+            self.affected(self.findings.read(), gains, WINDOW),
+        ]
+        if not (changed := gains.where(F.col("n_rows") > 0)).isEmpty():
+            rows = self.affected(self.history().where(on_time), changed, WINDOW)
+            reports = drift_reports(rows, WINDOW, self.reference).withColumns({"n_rows": F.lit(0), "n_late": F.lit(0)})
+            versions.append(alerts.findings(reports, self.policy))
+        found = F.struct(*StructType.fromDDL(alerts.FINDINGS_SCHEMA).names).alias("found")
+        parts = (own.select(*gains.columns, found, F.lit(age).alias("age")) for age, own in enumerate(versions[::-1]))
+        sizes = (F.sum(name).alias(name) for name in ("n_rows", "n_late"))
+        merged = reduce(DataFrame.union, parts).groupBy(*WINDOW).agg(*sizes, F.min_by("found", "age").alias("found"))
+        return merged.select(*gains.columns, "found.*")
 
     def update(self, arrived: DataFrame, epoch: int) -> None:
-        """Measure the windows that gained rows, and judge them and their successors again."""
+        """Measure the windows that gained rows on time, and judge them and their successors again."""
         dated = _dated(arrived)
-        first_week = _first_week(dated)
-        concurrently(
+        first_week, _, _ = concurrently(
             self.output.spark,
+            lambda: _first_week(dated),
             lambda: self.set_aside.append(arrived.where(F.col("timing") != "on_time"), epoch),
-            lambda: self.findings.upsert(self._measure(_touched_windows(self, dated, first_week)), epoch),
+            lambda: self.findings.upsert(self._new_findings(dated), epoch),
         )
         found = self.affected(self.findings.read(), dated, ["feed"])
         self.statuses.upsert(alerts.judge_since(found, ["week_start"], first_week), epoch)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from typing import Any
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,8 +14,8 @@ from shiftguard.operators.labels import LABEL_SCHEMA, current_labels, has_valid_
 from shiftguard.runtime import materialize
 from shiftguard.schema import FLAG, ID, LABEL
 from shiftguard.sources.commit_log import KeyedTable
-from shiftguard.sources.location import COMMIT, Location
-from shiftguard.streaming.job import StreamJob
+from shiftguard.sources.location import Location
+from shiftguard.streaming.job import EPOCH, StreamJob
 
 _TOTALS = ("n_rows", "n_waiting", *COUNTS)
 
@@ -41,12 +43,18 @@ class LabelledPerformance(StreamJob):
     is added; no other shipment is shuffled.
     """
 
+    lookup_key = (ID,)
+
     def __init__(self, output: Location, champion: Scorer) -> None:
         super().__init__(output, f"{LABEL_SCHEMA}, feed string, {FLAG} boolean, count bigint")
         self.champion = champion
         counts = ", ".join(f"{name} bigint" for name in _TOTALS)
         self.totals = KeyedTable(output / "totals", f"feed string, {counts}", ["feed"])
 
+    def premises(self) -> dict[str, Any]:
+        """The stored flags are one champion's."""
+        return {"champion": self.champion.identity}
+
     def prepare(self, shipments: DataFrame, review_outcomes: DataFrame) -> DataFrame:
         """One stream of events: flagged or unflagged shipments, and valid outcomes."""
         flags = self.champion.score(shipments).select(ID, "feed", FLAG)
@@ -61,8 +69,8 @@ class LabelledPerformance(StreamJob):
         if not self.totals.exists():
             self.totals.upsert(_feed_counts(arrived), epoch)
             return
-        events = materialize(self.affected(self.arrivals.history(), arrived, [ID]))
-        before = _feed_counts(events.where(F.col(COMMIT) < epoch))
+        events = materialize(self.affected(self.history(), arrived, [ID]))
+        before = _feed_counts(events.where(F.col(EPOCH) < epoch))
         retracted = before.select("feed", *(-F.col(name) for name in _TOTALS))
         parts = self.totals.read().union(retracted).union(_feed_counts(events))
         totals = parts.groupBy("feed").agg(*(F.sum(name).alias(name) for name in _TOTALS))

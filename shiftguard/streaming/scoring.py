@@ -18,6 +18,8 @@ from shiftguard.streaming.job import StreamJob
 class RequestScoring(StreamJob):
     """Appends each accepted record to ``scores`` and each refused request to ``quarantine``, once."""
 
+    lookup_key = ("request_id",)
+
     def __init__(self, output: Location, champion: Scorer) -> None:
         super().__init__(output, CHECKED_SCHEMA)
         self.champion = champion

@@ -37,6 +37,11 @@ def test_commands_build_on_what_earlier_ones_stored(tiny_tables, champion, outpu
     assert n_train > 0
     assert {("*", "n_rows", n_train), ("review_score", "threshold", 0.25)} < set(profile)
 
+    # That reference belongs to the saved model, so the table's champion can't be compared with it.
+    options = ["--reference", (output / "reference_profile_build").path, "--output", (output / "watch").path]
+    assert cli.main(["monitoring_run", "--tables", tiny_tables, *options]) == 1
+    assert "monitoring_error" in {row.status for row in (output / "watch" / "status").read_table().collect()}
+
 
 @pytest.mark.parametrize(
     ("command", "message"),

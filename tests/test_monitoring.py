@@ -18,8 +18,8 @@ from shiftguard.plans.monitoring import (
 )
 from shiftguard.plans.reference import ReferenceStore
 from shiftguard.runtime import local_table
+from shiftguard.sources.batch_table import FEED_GROUPS
 from shiftguard.sources.commit_log import CommitLog
-from shiftguard.sources.location import Location
 from tests.builders import as_table, make_batch, make_shipments
 
 USUAL = make_shipments(1500, seed=1)
@@ -41,13 +41,6 @@ def statuses(table):
     return {(row.feed, row.batch_no): row.status for row in table.collect()}
 
 
-@pytest.fixture(scope="module")
-def references(spark, train, champion, tmp_path_factory):
-    store = ReferenceStore(Location(spark, str(tmp_path_factory.mktemp("reference"))))
-    store.build(train, champion)
-    return store
-
-
 def test_a_profile_holds_no_raw_rows(references, champion, output):
     stored = (references.root / references.version).current()
     assert not set((stored / "rows").read_table().columns) & set(schema.EXCLUDED_COLUMNS)
@@ -79,18 +72,29 @@ def test_a_later_run_measures_only_new_batches_and_corrects_persistence(spark, c
         ("lane", 1): "insufficient_data",
         ("closed", None): "insufficient_data",
     }
-    assert statuses(publish_monitoring(output)) == statuses(again)
+    assert statuses(publish_monitoring(references, output)) == statuses(again)
 
 
 def test_a_batch_that_could_not_be_compared_shows_and_is_tried_again(spark, champion, references, output):
     batches = live(spark, make_batch(USUAL, "hub", 1))
     for scorer, store, status in [
+        (champion, ReferenceStore(output / "absent"), "insufficient_data"),
+        (champion, references, "no_material_drift"),
         (champion, ReferenceStore(output / "absent"), "insufficient_data"),
         (replace(champion, model=replace(champion.model, intercept=0.0)), references, "monitoring_error"),
         (champion, references, "no_material_drift"),
-        (champion, ReferenceStore(output / "absent"), "no_material_drift"),
     ]:
         assert statuses(run_monitoring(batches, scorer, store, output)) == {("hub", 1): status}
+        assert statuses((output / "latest_status").read_table()) == {("hub", 1): status}
+
+
+def test_folders_do_not_multiply_with_the_feeds(spark, output):
+    table = BatchStore(output).rows
+    table.replace_batches(live(spark, make_batch(USUAL[:200], [f"lane-{n % 100}" for n in range(200)], 1)))
+    assert len([name for name in table.location.current().children() if "=" in name]) == FEED_GROUPS
+    table.replace_batches(live(spark, make_batch(USUAL[:30], [f"lane-{n}" for n in range(30)], 1)))
+    assert [table.read_batch(feed, 1).count() for feed in ("lane-7", "lane-77")] == [1, 2]
+    assert table.read().count() == 170
 
 
 def test_batches_are_stored_and_replaced_alone(spark, output):

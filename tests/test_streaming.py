@@ -1,6 +1,7 @@
 """Streams give the batch result, however the rows are cut and although a micro-batch is stopped half-way."""
 
 import datetime
+from dataclasses import replace
 
 import numpy as np
 import pandas as pd
@@ -10,14 +11,19 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from shiftguard import schema
+from shiftguard.errors import InvalidDataError
 from shiftguard.operators.alert_history import replay
 from shiftguard.operators.category_drift import category_counts, category_drift
-from shiftguard.operators.drift import Reference, binned_drift
+from shiftguard.operators.drift import Reference, binned_drift, score_drift
+from shiftguard.plans.reference import ReferenceStore
 from shiftguard.plans.serving import score_requests
+from shiftguard.queries.streams import stream_numeric_drift
+from shiftguard.settings import DEFAULTS
 from shiftguard.sources.commit_log import CommitLog
 from shiftguard.sources.tables import read_table, stream_table
 from shiftguard.streaming.alerts import AlertPersistence
-from shiftguard.streaming.drift import WINDOW, CategoryDrift, NumericDrift, WindowStatus
+from shiftguard.streaming.drift import WINDOW, CategoryDrift, NumericDrift, ScoreDrift, WindowStatus
+from shiftguard.streaming.job import StreamJob
 from shiftguard.streaming.performance import LabelledPerformance
 from shiftguard.streaming.scoring import RequestScoring
 from tests.builders import as_arrow, make_batch, make_shipments
@@ -92,7 +98,7 @@ def test_category_drift(tiny_tables, reference, weekly, output, tmp_path):
     assert_same_rows(result, category_drift(counts, WINDOW, reference.categories).select(*result.columns))
 
 
-def test_window_status_with_late_rows_and_a_week_that_arrives_out_of_order(champion, reference, output, tmp_path):
+def test_window_status_with_late_rows_and_a_week_that_arrives_out_of_order(champion, references, output, tmp_path):
     usual = make_shipments(1500, seed=1)
     gappy = usual.assign(route_rarity=usual[schema.RARITY].mask(usual.index < 110))
     deadline = pd.Timestamp("2025-09-10", tz="UTC")
@@ -103,7 +109,7 @@ def test_window_status_with_late_rows_and_a_week_that_arrives_out_of_order(champ
         make_batch(usual[:70], "lane", 1, arrived_at=deadline),
         make_batch(usual[:3], "undated", 1).assign(event_time=lambda rows: rows["event_time"].shift(3)),
     ]
-    job = WindowStatus(output, champion, reference)
+    job = WindowStatus(output, champion, references)
     deliveries = [as_arrow(pd.concat(batches), LIVE) for batches in (first, second)]
     week = datetime.date(2025, 9, 1)
     assert sorted(in_two_deliveries(job, tmp_path, monitored_shipments=deliveries).collect()) == [
@@ -114,6 +120,13 @@ def test_window_status_with_late_rows_and_a_week_that_arrives_out_of_order(champ
     ]
     assert dict(job.set_aside.read().groupBy("timing").count().collect()) == {"late": 570, "undated": 3}
 
+    late = as_arrow(make_batch(usual[:1], "hub", 1, arrived_at=deadline), LIVE)
+    pq.write_table(late, tmp_path / f"{LIVE}.parquet" / "late.parquet")
+    with pytest.MonkeyPatch.context() as patch:
+        patch.delattr("shiftguard.streaming.drift.drift_reports")
+        unmeasured = job.run(stream_table(output.spark, str(tmp_path), LIVE))
+    assert min(unmeasured.collect()) == ("hub", week, 1500, 501, "no_material_drift", [schema.RARITY])
+
 
 def test_late_reports_correct_their_successors(spark, tiny_tables, output, tmp_path):
     job = AlertPersistence(output)
@@ -146,3 +159,50 @@ def test_outcomes_count_before_or_after_their_shipment(spark, tiny_tables, champ
     result = in_two_deliveries(LabelledPerformance(output, champion), tmp_path, **deliveries)
     at_once = LabelledPerformance(output / "at once", champion)
     assert_same_rows(result, at_once.run(*(stream_table(spark, tiny_tables, name) for name in names)))
+
+
+def test_score_drift_keeps_to_its_saved_reference(spark, tiny_tables, champion, references, weekly, output, tmp_path):
+    job = ScoreDrift(output, champion, references, replace(DEFAULTS.alerts, min_batch_size=20))
+    result = in_two_deliveries(job, tmp_path, monitored_shipments=shuffled_halves(tiny_tables, LIVE))
+    figures = [*WINDOW, "score_psi", "mean_shift", "current_review_rate", "predicted_review_rate_change"]
+    large = weekly.join(weekly.groupBy(*WINDOW).count().where("count >= 20"), list(WINDOW))
+    expected = score_drift(champion.score(large), WINDOW, job.reference).withColumnRenamed("psi", "score_psi")
+    assert_same_rows(result.where("NOT insufficient_data").select(*figures), expected.select(*figures))
+
+    stream = stream_table(spark, str(tmp_path), LIVE)
+    unreferenced = ScoreDrift(output, champion, ReferenceStore(output / "absent")).run(stream)
+    assert {row[3:] for row in unreferenced.collect()} == {(None, 0, True, None, None, None, None)}
+    with pytest.raises(InvalidDataError, match="built for"):
+        ScoreDrift(output, replace(champion, threshold=0.9), references)
+    other = ReferenceStore(output / "other")
+    other.build(weekly.limit(0), champion)
+    with pytest.raises(InvalidDataError, match="started with"):
+        ScoreDrift(output, champion, other).run(stream)
+
+
+def test_a_resumed_stream_ignores_changes_to_the_training_table(spark, train, output, tmp_path):
+    shifted = make_shipments(300, seed=5).assign(declared_value_eur=np.linspace(1e4, 9e4, 300))
+    for number, shipments in enumerate((make_shipments(1500, seed=1), shifted)):
+        for name, rows in (("shipments", shipments), (LIVE, make_batch(shifted[number::2], "hub", 1))):
+            (tmp_path / f"{name}.parquet").mkdir(exist_ok=True)
+            pq.write_table(as_arrow(rows, name), tmp_path / f"{name}.parquet" / f"delivery-{number}.parquet")
+        result = stream_numeric_drift(spark, str(tmp_path), output=output.path).drop(*WINDOW)
+    unbroken = binned_drift(read_table(spark, str(tmp_path), LIVE), [], Reference.of(train))
+    assert_same_rows(result, unbroken.select(*result.columns))
+
+
+class Archive(StreamJob):
+    lookup_key = ("id",)
+    prepare = result = None
+
+    def update(self, arrived, epoch):
+        pass
+
+
+def test_thirty_deliveries_are_found_in_a_few_files(spark, output):
+    job = Archive(output, "id long")
+    for epoch in (*range(16), *range(15, 30)):
+        job._absorb(spark.range(epoch, epoch + 1, numPartitions=1), epoch)
+    assert sorted(job.history().collect()) == [(epoch, epoch) for epoch in range(30)]
+    # One run of sixteen deliveries, three runs of four, and two single ones.
+    assert len(job.history().inputFiles()) == 6
