@@ -19,15 +19,17 @@ from shiftguard.errors import InvalidDataError
 from shiftguard.functions.features import with_model_inputs
 from shiftguard.models.linear import ConstantModel, LinearModel
 from shiftguard.models.preprocessing import Preprocessor
-from shiftguard.models.scorer import Model
+from shiftguard.models.release import Model
 from shiftguard.models.trees import TreeModel
-from shiftguard.operators.splits import hold_out
+from shiftguard.operators.splits import hold_out, sample_exactly
 from shiftguard.runtime import local_table, map_concurrently, materialize
 from shiftguard.schema import ID, LABEL, NUMERIC_INPUTS
+from shiftguard.settings import DEFAULTS
 
 _MIN_ROWS_PER_TASK = 15_000
 _MAX_ROWS_PER_TASK = 1_000_000
 _PENALTY_VALUE = 1e-4
+_ROUNDS_GROWTH = 4
 
 
 def _task_count(rows: int) -> int:
@@ -39,6 +41,11 @@ def _matrix(rows: DataFrame, preprocessor: Preprocessor) -> DataFrame:
     return with_model_inputs(rows).select(preprocessor.values.alias("terms"), F.col(LABEL).alias("label"))
 
 
+def _arranged_matrix(rows: DataFrame, size: int, preprocessor: Preprocessor) -> DataFrame:
+    """MLlib draws rows by their place in a partition, so that place is made to depend on the ids alone."""
+    return materialize(_matrix(rows.repartition(_task_count(size), ID).sortWithinPartitions(ID), preprocessor))
+
+
 def _as_vectors(rows: DataFrame, size: int) -> DataFrame:
     """Weighted matrix rows as MLlib reads them. Stating the ``size`` saves it a job to find out."""
     features = array_to_vector(F.col("terms")).alias("features", metadata={"ml_attr": {"num_attrs": size}})
@@ -49,6 +56,7 @@ def _as_vectors(rows: DataFrame, size: int) -> DataFrame:
 class TrainingSet:
     """Training rows as arrays of term values, with the preprocessing and class sizes learned from them alone."""
 
+    rows: DataFrame
     preprocessor: Preprocessor
     matrix: DataFrame
     negatives: int
@@ -61,10 +69,21 @@ class TrainingSet:
         if not negatives or not positives:
             raise InvalidDataError("Training needs shipments of both classes")
         preprocessor = Preprocessor.fit(train, numeric)
-        # MLlib draws rows by their place in a partition. A layout that depends on the ids alone
-        # makes a seed give the same model whatever the input order or the size of the cluster.
-        arranged = train.repartition(_task_count(negatives + positives), ID).sortWithinPartitions(ID)
-        return cls(preprocessor, materialize(_matrix(arranged, preprocessor)), negatives, positives)
+        matrix = _arranged_matrix(train, negatives + positives, preprocessor)
+        return cls(train, preprocessor, matrix, negatives, positives)
+
+    def at_most(self, size: int, seed: int) -> TrainingSet:
+        """This set, or ``size`` rows of it with the same class balance and preprocessing."""
+        if self.size <= size:
+            return self
+        positives = min(max(round(size * self.positives / self.size), 1), size - 1)
+        parts = (
+            sample_exactly(self.rows.where(F.col(LABEL) == label), wanted, present, seed)
+            for label, wanted, present in ((0, size - positives, self.negatives), (1, positives, self.positives))
+        )
+        rows = materialize(DataFrame.union(*parts))
+        matrix = _arranged_matrix(rows, size, self.preprocessor)
+        return TrainingSet(rows, self.preprocessor, matrix, size - positives, positives)
 
     @property
     def size(self) -> int:
@@ -85,6 +104,10 @@ class TrainingSet:
         """The matrix with weights that give each class half of the total."""
         return self.weighted(self.size / (2 * self.negatives), self.size / (2 * self.positives))
 
+    def with_positives_weighted_up(self) -> DataFrame:
+        """The matrix with weights that give the positives the negatives' total."""
+        return self.weighted(positive_weight=self.negatives / self.positives)
+
 
 @dataclass(frozen=True)
 class Prior:
@@ -150,6 +173,7 @@ class Forest:
     leaf_rows: int = 3
     terms_tried: str = "sqrt"
     balanced: bool = True
+    max_fit_rows: int = DEFAULTS.search.max_fit_rows
 
     @property
     def setting(self) -> str:
@@ -157,7 +181,8 @@ class Forest:
         return f"trees={self.trees},depth={self.depth}"
 
     def fit(self, training: TrainingSet, seed: int) -> TreeModel:
-        """Fit on ``training``."""
+        """Fit on at most ``max_fit_rows`` rows of ``training``."""
+        training = training.at_most(self.max_fit_rows, seed)
         learner = RandomForestClassifier(
             weightCol="weight",
             numTrees=self.trees,
@@ -186,6 +211,7 @@ class Boosting:
     leaf_weight: float = 3.0
     row_share: float = 0.9
     term_share: float = 0.9
+    max_fit_rows: int = DEFAULTS.search.max_fit_rows
 
     @property
     def setting(self) -> str:
@@ -193,7 +219,8 @@ class Boosting:
         return f"trees={self.trees},depth={self.depth},rate={self.rate:g}"
 
     def fit(self, training: TrainingSet, seed: int) -> TreeModel:
-        """Fit on ``training``."""
+        """Fit on at most ``max_fit_rows`` rows of ``training``."""
+        training = training.at_most(self.max_fit_rows, seed)
         learner = GBTClassifier(
             weightCol="weight",
             maxIter=self.trees,
@@ -204,13 +231,23 @@ class Boosting:
             featureSubsetStrategy=str(float(self.term_share)),
             seed=seed,
         )
-        rows = training.weighted(positive_weight=training.negatives / training.positives)
+        rows = training.with_positives_weighted_up()
         return TreeModel(training.preprocessor, learner.fit(_as_vectors(rows, training.width)))
 
 
 Recipe = Prior | Logistic | Forest | Boosting
 
 
+def bounded(recipe: Recipe, max_fit_rows: int) -> Recipe:
+    """``recipe`` with this bound on its rows if it is a tree ensemble."""
+    return replace(recipe, max_fit_rows=max_fit_rows) if isinstance(recipe, Forest | Boosting) else recipe
+
+
+def rows_fitted(recipe: Recipe, training: TrainingSet, seed: int) -> TrainingSet:
+    """The part of ``training`` that ``recipe`` learns from."""
+    return training.at_most(getattr(recipe, "max_fit_rows", training.size), seed)
+
+
 def fit_recipes(recipes: Mapping[str, Recipe], training: TrainingSet, seed: int) -> dict[str, Model]:
     """Fit named recipes side by side. Ensembles that differ only in size are cut from a single fit."""
 
@@ -248,6 +285,7 @@ class StoppedFit:
     n_fit: int
     n_stop: int
     best_round: int
+    rounds_fitted: int
 
 
 @dataclass(frozen=True)
@@ -261,13 +299,18 @@ class EarlyStopping:
     def fit(self, train: DataFrame, seed: int) -> StoppedFit:
         """Fit on ``train``.
 
-        MLlib's own stopping has no patience, so all rounds are fitted and the rule is applied to the
-        loss after each one. That gives the same trees as stopping would.
+        MLlib's own stopping has no patience, and it can't add trees to a model. So a fit of a few times
+        the patience is tried first, and a longer one only while the loss is still improving at its end.
         """
         parts = materialize(hold_out(train, {"watch": Fraction(self.watched_percent, 100)}, "fit", seed))
         training = TrainingSet.of(parts.where(F.col("fold") == "fit"))
         watched = parts.where(F.col("fold") == "watch")
-        model = self.boosting.fit(training, seed)
         unweighted = _matrix(watched, training.preprocessor).withColumn("weight", F.lit(1.0))
-        best = best_round(model.ensemble.evaluateEachIteration(_as_vectors(unweighted, training.width)), self.patience)
-        return StoppedFit(model.first_trees(best), training.size, watched.count(), best)
+        rounds = self.patience
+        while True:
+            rounds = min(_ROUNDS_GROWTH * rounds, self.boosting.trees)
+            model = replace(self.boosting, trees=rounds).fit(training, seed)
+            losses = model.ensemble.evaluateEachIteration(_as_vectors(unweighted, training.width))
+            best = best_round(losses, self.patience)
+            if rounds - best >= self.patience or rounds == self.boosting.trees:
+                return StoppedFit(model.first_trees(best), training.size, watched.count(), best, rounds)

@@ -4,40 +4,26 @@ from __future__ import annotations
 
 import hashlib
 import json
-from collections.abc import Mapping
-from dataclasses import dataclass, field
-from typing import Any, get_args
+from dataclasses import dataclass
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shiftguard.errors import InvalidDataError, MissingInputError
-from shiftguard.models.calibrated import CalibratedModel
-from shiftguard.models.linear import ConstantModel, LinearModel
-from shiftguard.models.trees import TreeModel
+from shiftguard.models.release import Model, Release
 from shiftguard.runtime import bounded_rows
 from shiftguard.schema import FLAG, SCORE
-from shiftguard.sources.location import Location
-
-Model = ConstantModel | LinearModel | TreeModel | CalibratedModel
 
+MAX_SAVED_MODELS = 100
 ROUNDTRIP_ABSOLUTE_TOLERANCE = 1e-10
 ROUNDTRIP_RELATIVE_TOLERANCE = 1e-7
 
-_MODEL_KINDS = {model_class.kind: model_class for model_class in get_args(Model)}
-_DOCUMENT = "model.json"
-
 
 @dataclass(frozen=True)
-class Scorer:
+class Scorer(Release):
     """Scores shipments and flags those whose score reaches the threshold."""
 
-    model: Model
-    model_version: str
-    threshold: float = 0.5
-    calibration_status: str | None = "none"
-    metadata: Mapping[str, Any] = field(default_factory=dict)
-
     def __post_init__(self) -> None:
         if not 0 <= self.threshold <= 1:
             raise InvalidDataError(f"The threshold {self.threshold} of {self.model_version} isn't between 0 and 1")
@@ -48,7 +34,7 @@ class Scorer:
         rows = bounded_rows(linear_models.where("is_champion"), 1, "champion")
         if not rows:
             raise MissingInputError("No model is marked as the champion")
-        return cls(LinearModel.from_row(rows[0]), rows[0].model_version, rows[0].threshold, rows[0].calibration_status)
+        return cls.from_row(rows[0])
 
     @property
     def identity(self) -> dict[str, Any]:
@@ -64,25 +50,11 @@ class Scorer:
         """Add ``review_score`` and ``flagged``. No row is refused: unusable inputs are filled."""
         return self.model.score(rows).withColumn(FLAG, F.col(SCORE) >= self.threshold)
 
-    def save(self, folder: Location) -> None:
-        """Store model, preprocessing, threshold and metadata together, as data that can't run code."""
-        document = {**self.identity, "metadata": self.metadata, "kind": self.model.kind}
-        with folder.commit() as target:
-            if isinstance(self.model, TreeModel):
-                self.model.save_trees(target)
-            (target / _DOCUMENT).write_json({**document, "model": self.model.document()})
 
-    @classmethod
-    def load(cls, folder: Location) -> Scorer:
-        """The scorer saved in ``folder``; no training data is needed."""
-        folder = folder.current()
-        document = (folder / _DOCUMENT).require("saved model").read_json()
-        try:
-            model = _MODEL_KINDS[document["kind"]].restore(document["model"], folder)
-            identity = (document[name] for name in ("model_version", "threshold", "calibration_status"))
-            return cls(model, *identity, document["metadata"])
-        except (KeyError, TypeError, ValueError) as error:
-            raise MissingInputError(f"The model saved at {folder.path} is incomplete: {error!r}") from error
+def saved_models(linear_models: DataFrame) -> list[Release]:
+    """The models of a ``linear_models`` table, in order of their versions."""
+    rows = bounded_rows(linear_models.orderBy("model_version"), MAX_SAVED_MODELS, "saved models")
+    return [Release.from_row(row) for row in rows]
 
 
 def compare_scores(original: Model, reloaded: Model, rows: DataFrame) -> DataFrame:

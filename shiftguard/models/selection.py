@@ -6,7 +6,7 @@ No function here takes the test fold.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 from itertools import product
 
@@ -23,9 +23,10 @@ from shiftguard.models.recipes import (
     Prior,
     Recipe,
     TrainingSet,
+    bounded,
     fit_recipes,
 )
-from shiftguard.models.scorer import Model
+from shiftguard.models.release import Model
 from shiftguard.operators.confusion import as_outcomes, classification_metrics, select_threshold
 from shiftguard.operators.ranking import performance, ranked_scores, ranking_metrics
 from shiftguard.operators.reliability import calibration_error
@@ -128,12 +129,12 @@ def search_grid(search: SearchSettings = DEFAULTS.search) -> dict[str, Recipe]:
         *(Forest(trees, depth) for trees, depth in product(search.forest_trees, search.forest_depths)),
         *(Boosting(trees, rate, depth) for trees, rate, depth in boosting),
     ]
-    return {recipe.setting: recipe for recipe in recipes}
+    return {recipe.setting: bounded(recipe, search.max_fit_rows) for recipe in recipes}
 
 
-def cross_validate(folds: Sequence[HeldFold], settings: Settings = DEFAULTS) -> DataFrame:
-    """Per family and setting of the grid: mean and spread of the held folds' average precision."""
-    grid = search_grid(settings.search)
+def cross_validate(folds: Sequence[HeldFold], settings: Settings = DEFAULTS, only: str | None = None) -> DataFrame:
+    """Per setting of the grid, or of ``only`` one family: mean and spread of the held folds' average precision."""
+    grid = {text: recipe for text, recipe in search_grid(settings.search).items() if only in (None, recipe.family)}
 
     def held_outcomes(fold: HeldFold) -> DataFrame:
         models = fit_recipes(grid, fold.others, settings.seed)
@@ -162,9 +163,10 @@ def best_recipes(searched: DataFrame, settings: Settings = DEFAULTS) -> dict[str
 
 @dataclass(frozen=True)
 class Comparison:
-    """Fitted candidates, their :func:`validation_results` and the name of the best one."""
+    """Fitted candidates, the ``rows`` that judged them, their :func:`validation_results` and the best one's name."""
 
     models: Mapping[str, Model]
+    rows: DataFrame
     results: DataFrame
     winner: str
 
@@ -172,7 +174,7 @@ class Comparison:
     def of(cls, models: Mapping[str, Model], val: DataFrame, settings: Settings = DEFAULTS) -> Comparison:
         """Judge ``models`` on ``val``."""
         results = validation_results(models, val, settings)
-        return cls(models, results, best_candidate(results, list(models)))
+        return cls(models, val, results, best_candidate(results, list(models)))
 
 
 def wider_search(
@@ -183,6 +185,8 @@ def wider_search(
     stopping: EarlyStopping = EarlyStopping(),
 ) -> Comparison:
     """Whether larger tree ensembles than the grid holds would beat the logistic model."""
+    recipes = {name: bounded(recipe, settings.search.max_fit_rows) for name, recipe in recipes.items()}
+    stopping = replace(stopping, boosting=bounded(stopping.boosting, settings.search.max_fit_rows))
     stopped, models = concurrently(
         train.sparkSession,
         lambda: stopping.fit(train, settings.seed),

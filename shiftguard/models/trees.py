@@ -6,11 +6,12 @@ from collections.abc import Mapping
 from dataclasses import asdict, dataclass, replace
 from typing import Any, ClassVar
 
-from pyspark import SparkContext
+from pyspark import SparkContext, __version__
 from pyspark.ml.classification import GBTClassificationModel, RandomForestClassificationModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 
+from shiftguard.errors import ShiftguardError
 from shiftguard.functions.features import with_model_inputs
 from shiftguard.models.preprocessing import Preprocessor
 from shiftguard.schema import SCORE
@@ -18,6 +19,8 @@ from shiftguard.sources.location import Location
 
 ENSEMBLE_FOLDER = "ensemble"
 
+_SPARK_WITH_KNOWN_CONSTRUCTORS = "4.1."
+
 
 @dataclass(frozen=True)
 class TreeModel:
@@ -41,10 +44,13 @@ class TreeModel:
     def first_trees(self, count: int) -> TreeModel:
         """The model that training would have given had it ended after ``count`` trees.
 
-        PySpark has no such method, so the JVM model is rebuilt from a shorter array of its trees.
+        PySpark has no such method, so the JVM model is rebuilt from a shorter array of its trees. That
+        constructor isn't public, so only the Spark version that it is known to work in is accepted.
         """
         if count >= self.ensemble.getNumTrees:
             return self
+        if not __version__.startswith(_SPARK_WITH_KNOWN_CONSTRUCTORS):
+            raise ShiftguardError(f"Ensembles can be cut in Spark {_SPARK_WITH_KNOWN_CONSTRUCTORS}x, not {__version__}")
         whole = self.ensemble._java_obj
         parts = [whole.trees()[:count], whole.treeWeights()[:count]] if self.is_boosted else [whole.trees()[:count]]
         rebuild = getattr(SparkContext._jvm, whole.getClass().getName())

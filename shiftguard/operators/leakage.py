@@ -13,10 +13,10 @@ from shiftguard import schema
 from shiftguard.errors import LeakageError
 from shiftguard.functions.features import with_model_inputs
 from shiftguard.functions.numeric import pearson
-from shiftguard.functions.text import parse_date
+from shiftguard.functions.text import parse_date, translate
 from shiftguard.operators.ordering import first_rows, running_totals, with_previous
 from shiftguard.operators.reshape import numeric_cells, record, slot_name, stack
-from shiftguard.runtime import local_table
+from shiftguard.runtime import local_table, materialize
 from shiftguard.schema import DATE, FOLDS, ID, LABEL, NUMERIC_INPUTS, PERIOD
 from shiftguard.settings import DEFAULTS, ValidationSettings
 
@@ -27,6 +27,23 @@ EXCLUSION_REASONS = {
     LABEL: "It is the label.",
 }
 
+# Why each model input is safe: all are settled before anyone decides on a review.
+INPUT_REASONS = {
+    **dict.fromkeys(
+        (schema.VALUE, schema.WEIGHT, schema.EXPEDITED, *schema.CATEGORICAL_FEATURES),
+        "The sender states it on the declaration.",
+    ),
+    **dict.fromkeys(
+        (schema.RATIO, schema.LOG_VALUE, schema.OFF_HOURS), "It is computed from other inputs of the same shipment."
+    ),
+    **dict.fromkeys(
+        (schema.COMPLETENESS, schema.DOCUMENTS, schema.HOUR), "It describes the submission at the moment it arrives."
+    ),
+    **dict.fromkeys((schema.DISCREPANCIES, schema.HISTORY), "It counts only the sender's earlier shipments."),
+    schema.RARITY: "It describes the route, whatever became of this shipment.",
+    schema.DEVIATION: "It compares the declared value with an estimate that exists before any review.",
+}
+
 _RUNNING_NUMBER = r"\A[^-]*-[^-]*-([0-9]{1,18})\z"
 _MIN_ROWS_FOR_ID_CORRELATION = 21
 
@@ -95,6 +112,32 @@ def split_overlap(manifest: DataFrame, examples: int = 5) -> DataFrame:
     )
 
 
+def manifest_exposure(evaluation_sets: Mapping[str, DataFrame], manifest: DataFrame, examples: int = 5) -> DataFrame:
+    """For each named set, even an empty one: how many of its distinct ids a manifest lists under train or val.
+
+    Those ids are *seen*, also if they stand under test too. A set without any is ``held_out``.
+    """
+    name, folds = "evaluation_set", ("train", "val")
+    ids = fold_manifest(evaluation_sets).toDF(name, ID).dropna().distinct()
+    listed = manifest.groupBy(ID).agg(*(F.bool_or(F.col("fold").eqNullSafe(fold)).alias(fold) for fold in folds))
+    marked, seen = materialize(ids.join(listed, ID, "left")), F.col("train") | F.col("val")
+    conditions = {
+        "n_ids": F.lit(True),
+        **{f"n_in_{fold}": F.col(fold) for fold in folds},
+        "n_seen": seen,
+        "n_unlisted": F.col("train").isNull(),
+    }
+    counts = marked.groupBy(name).agg(*(F.count_if(holds).alias(figure) for figure, holds in conditions.items()))
+    smallest = first_rows(marked.where(seen), [name], [ID], examples).groupBy(name).agg(F.collect_list(ID).alias("ids"))
+    return (
+        local_table(manifest.sparkSession, [(own,) for own in evaluation_sets], f"{name} string")
+        .join(F.broadcast(counts.join(smallest, name, "left")), name, "left")
+        .fillna(0)
+        .select(name, *conditions, F.coalesce(F.sort_array("ids"), F.array()).alias("examples"))
+        .withColumn("held_out", F.col("n_seen") == 0)
+    )
+
+
 def id_order_audit(shipments: DataFrame) -> DataFrame:
     """One row that says how closely the running number inside the ids follows time."""
     number = F.regexp_extract(ID, _RUNNING_NUMBER, 1).try_cast("bigint")
@@ -153,3 +196,8 @@ def leakage_inventory(train: DataFrame, limits: ValidationSettings = DEFAULTS.va
             suspect.eqNullSafe(True).alias("suspect"),
         )
     )
+
+
+def with_reasons(inventory: DataFrame) -> DataFrame:
+    """Add to a :func:`leakage_inventory` the ``reason`` why each column is used or left out."""
+    return inventory.withColumn("reason", translate(F.col("feature"), INPUT_REASONS | EXCLUSION_REASONS))

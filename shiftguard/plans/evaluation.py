@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,6 +11,8 @@ from shiftguard.errors import LeakageError
 from shiftguard.models.scorer import Scorer
 from shiftguard.operators import confusion, error_analysis, ranking, reliability
 from shiftguard.operators.drift import Reference, drift_measures, fold_drift_summary
+from shiftguard.operators.fingerprint import table_fingerprint
+from shiftguard.operators.leakage import fold_manifest, manifest_exposure
 from shiftguard.runtime import concurrently, materialize
 from shiftguard.schema import FLAG, ID, LABEL, SCORE
 from shiftguard.settings import DEFAULTS, Settings
@@ -41,12 +45,24 @@ def check_fold_drift(train: DataFrame, test: DataFrame, output: Location, settin
     return summary
 
 
-def require_held_out(test: DataFrame, *used: DataFrame) -> None:
-    """Stop if a test shipment also occurs in rows that were used for fitting or choosing."""
-    for rows in used:
-        leaked = test.select(ID).join(rows.select(ID), ID, "left_semi").count()
-        if leaked:
-            raise LeakageError(f"{leaked} test shipments were already used for training or validation")
+def check_lineage(evaluation_sets: Mapping[str, DataFrame], manifest: DataFrame, output: Location) -> DataFrame:
+    """Say which sets a ``manifest`` has held out, and write that with its fingerprint as ``lineage_verdicts``."""
+    manifest = manifest.select("fold", ID)
+    verdicts, fingerprint = concurrently(
+        output.spark, lambda: manifest_exposure(evaluation_sets, manifest), lambda: table_fingerprint(manifest)
+    )
+    stored = (output / "lineage_verdicts").write_table(verdicts.withColumn("manifest_fingerprint", F.lit(fingerprint)))
+    return stored.select(*verdicts.columns)
+
+
+def require_held_out(champion: Scorer, train: DataFrame, val: DataFrame, test: DataFrame) -> None:
+    """Stop if a test shipment occurs in ``train``, in ``val``, or in those folds of the champion's own split."""
+    manifest = fold_manifest({"train": train, "val": val})
+    if champion.lineage:
+        manifest = manifest.union(champion.lineage.manifest())
+    verdict = manifest_exposure({"test": test}, manifest).first()
+    if not verdict.held_out:
+        raise LeakageError(f"{verdict.n_seen} test shipments were already used, such as {verdict.examples}")
 
 
 def write_evaluation(scored: DataFrame, threshold: float, output: Location, settings: Settings = DEFAULTS) -> DataFrame:
@@ -82,7 +98,7 @@ def evaluate_holdout(
     Writes the tables of :func:`write_evaluation` and the report of :func:`check_fold_drift`.
     """
     output.require_unfrozen()
-    require_held_out(test, train, val)
+    require_held_out(champion, train, val, test)
     scored_train, scored_test = concurrently(
         output.spark, lambda: materialize(champion.score(train)), lambda: materialize(champion.score(test))
     )

@@ -2,20 +2,24 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shiftguard.models import selection
 from shiftguard.models.calibration import calibration_table, calibration_variants
+from shiftguard.models.lineage import CROSS_VALIDATION, FIT, PREPROCESSING, THRESHOLD, Lineage
 from shiftguard.models.preprocessing import Preprocessor
-from shiftguard.models.recipes import EarlyStopping, Logistic, Recipe, TrainingSet, fit_recipes
+from shiftguard.models.recipes import EarlyStopping, Logistic, Recipe, TrainingSet, fit_recipes, rows_fitted
 from shiftguard.models.scorer import Scorer, compare_scores
 from shiftguard.operators.confusion import as_outcomes
 from shiftguard.operators.fingerprint import table_fingerprint
 from shiftguard.operators.ranking import ranking_metrics
-from shiftguard.runtime import concurrently
+from shiftguard.runtime import concurrently, materialize
+from shiftguard.schema import ID
 from shiftguard.settings import DEFAULTS, Settings
 from shiftguard.sources.location import Location
 
@@ -36,16 +40,20 @@ def train_model(recipe: Recipe, train: DataFrame, output: Location, seed: int =
     """Fit one model and save it in ``output`` with its preprocessing, term names and training record."""
     output.require_unfrozen()
     training, fingerprint = concurrently(output.spark, lambda: TrainingSet.of(train), lambda: table_fingerprint(train))
+    fitted = rows_fitted(recipe, training, seed)
     metadata = {
         "model_family": recipe.family,
         "hyperparameters": asdict(recipe),
         "seed": seed,
         "n_train": training.size,
+        "n_fit_rows": fitted.size,
         "n_positives": training.positives,
         "train_fingerprint": fingerprint,
         "terms": [term.name for term in training.preprocessor.terms],
     }
-    scorer = Scorer(recipe.fit(training, seed), recipe.family, metadata=metadata)
+    used = {"train": train, PREPROCESSING: training.rows, FIT: fitted.rows}
+    model, lineage = concurrently(output.spark, lambda: recipe.fit(fitted, seed), lambda: Lineage.of(used))
+    scorer = Scorer(model, recipe.family, metadata=metadata, lineage=lineage)
     scorer.save(output)
     return scorer
 
@@ -69,8 +77,14 @@ def train_with_early_stopping(
     """Save boosted trees cut at their best round, and return one row on how they do on ``val``."""
     output.require_unfrozen()
     fit = stopping.fit(train, seed)
-    metadata = {"hyperparameters": asdict(stopping), "seed": seed, "n_fit": fit.n_fit, "best_round": fit.best_round}
-    Scorer(fit.model, stopping.boosting.family, metadata=metadata).save(output)
+    metadata = {
+        "hyperparameters": asdict(stopping),
+        "seed": seed,
+        "n_fit_rows": min(fit.n_fit, stopping.boosting.max_fit_rows),
+        "best_round": fit.best_round,
+        "rounds_fitted": fit.rounds_fitted,
+    }
+    Scorer(fit.model, stopping.boosting.family, metadata=metadata, lineage=Lineage.of({"train": train})).save(output)
     return ranking_metrics(as_outcomes(fit.model.score(val)), []).select(
         F.lit(fit.n_fit).cast("bigint").alias("n_fit"),
         F.lit(fit.n_stop).cast("bigint").alias("n_stop"),
@@ -89,15 +103,33 @@ def prepare_training(train: DataFrame, settings: Settings) -> tuple[TrainingSet,
     return training, folds
 
 
-def compare_families(train: DataFrame, val: DataFrame, output: Location, settings: Settings = DEFAULTS) -> DataFrame:
-    """Tune each family, refit its best setting and pick the winner by validation average precision.
+def search_lineage(
+    given: Mapping[str, DataFrame], folds: Sequence[selection.HeldFold], training: TrainingSet, tuned_on: DataFrame
+) -> Lineage:
+    """The folds that a search was ``given``, and the rows that were really handed to each of its stages."""
+    crossed = reduce(DataFrame.union, (part.select(ID) for fold in folds for part in (fold.rows, fold.others.rows)))
+    used = {CROSS_VALIDATION: materialize(crossed.distinct()), PREPROCESSING: training.rows, FIT: training.rows}
+    return Lineage.of({**given, **used, THRESHOLD: tuned_on})
+
+
+def compare_families(
+    train: DataFrame,
+    val: DataFrame,
+    output: Location,
+    settings: Settings = DEFAULTS,
+    only: str | None = None,
+    test_ids: DataFrame | None = None,
+) -> DataFrame:
+    """Tune each family, or ``only`` one, refit its best setting and pick the winner by validation average precision.
 
-    Writes ``search``, the returned ``comparison`` and the ``winner`` with its threshold.
+    Writes ``search``, the returned ``comparison`` and the ``winner`` with its threshold. ``test_ids`` are merely
+    recorded in the winner's lineage.
     """
     output.require_unfrozen()
     training, folds = prepare_training(train, settings)
-    searched = selection.cross_validate(folds, settings)
-    models = fit_recipes(selection.best_recipes(searched, settings), training, settings.seed)
+    searched = selection.cross_validate(folds, settings, only)
+    recipes = selection.best_recipes(searched, settings)
+    models = fit_recipes(recipes, training, settings.seed)
     compared = selection.Comparison.of(models, val, settings)
 
     selected = F.col("model_family") == compared.winner
@@ -116,7 +148,11 @@ def compare_families(train: DataFrame, val: DataFrame, output: Location, setting
     )
     stored = output.write_tables(search=searched, comparison=table)["comparison"]
     winner = stored.where("selected").first()
-    Scorer(models[compared.winner], compared.winner, winner.threshold, metadata=winner.asDict()).save(output / "winner")
+    given = {"train": train, "val": val} | ({} if test_ids is None else {"test": test_ids})
+    lineage = search_lineage(given, folds, training, compared.rows)
+    metadata = {**winner.asDict(), "hyperparameters": asdict(recipes[compared.winner])}
+    scorer = Scorer(models[compared.winner], compared.winner, winner.threshold, metadata=metadata, lineage=lineage)
+    scorer.save(output / "winner")
     return stored
 
 

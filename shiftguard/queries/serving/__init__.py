@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shiftguard.models.scorer import saved_models
 from shiftguard.operators import profiles
 from shiftguard.operators.requests import check_requests
 from shiftguard.plans import serving
+from shiftguard.plans.shadow import shadow_run
 from shiftguard.queries.run import Option, Run
 
 
@@ -35,6 +37,18 @@ def champion_batch_scoring(spark: SparkSession, tables: str, **options: Option)
     return serving.score_batches(run.table("monitored_shipments"), run.champion, run.folder)
 
 
+def challenger_shadow_run(spark: SparkSession, tables: str, **options: Option) -> DataFrame:
+    """Run the other saved models beside the champion, and show per feed what a switch would change.
+
+    If a ``model`` takes the champion's place, every row of ``linear_models`` is a challenger.
+    """
+    run = Run(spark, tables, **options)
+    models = run.table("linear_models")
+    challengers = saved_models(models if run.model else models.where("NOT is_champion"))
+    batches, outcomes = run.table("monitored_shipments"), run.table("review_outcomes")
+    return shadow_run(batches, outcomes, run.champion, challengers, run.folder)
+
+
 def latency_percentiles(spark: SparkSession, tables: str, **options: Option) -> DataFrame:
     """Report exact daily latency percentiles per endpoint."""
     run = Run(spark, tables, **options)

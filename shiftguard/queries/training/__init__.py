@@ -3,23 +3,39 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from shiftguard.errors import MissingInputError
 from shiftguard.models import selection
-from shiftguard.models.recipes import Boosting, EarlyStopping, Forest, Logistic, Recipe
-from shiftguard.plans import training
+from shiftguard.models.recipes import Boosting, EarlyStopping, Forest, Logistic, Recipe, bounded
+from shiftguard.models.scorer import saved_models
+from shiftguard.operators.confusion import usable_predictions
+from shiftguard.operators.labels import has_valid_label
+from shiftguard.operators.validation import valid_shipments
+from shiftguard.plans import protocol, releases, training
 from shiftguard.plans.audit import audit_training
-from shiftguard.plans.evaluation import evaluate_holdout
+from shiftguard.plans.evaluation import check_lineage, evaluate_holdout
 from shiftguard.plans.experiment import run_experiment
-from shiftguard.plans.rebuild import Rebuild
-from shiftguard.queries.run import Option, Run
-from shiftguard.schema import FOLDS, ID, LABEL, SCORE
+from shiftguard.plans.rebuild import FAILED, Rebuild
+from shiftguard.queries.run import Option, Run, fails_when
+from shiftguard.runtime import map_concurrently, materialize
+from shiftguard.schema import FEATURES, FOLDS, ID, LABEL, SCORE
+from shiftguard.sources.location import Location
 
 
 def _fit_and_score(run: Run, recipe: Recipe) -> DataFrame:
+    recipe = bounded(recipe, run.settings.search.max_fit_rows)
     scorer = training.train_model(recipe, run.fold("train"), run.folder, run.settings.seed)
     return scorer.score(run.lazy_fold("val")).select(ID, LABEL, SCORE)
 
 
+def _manifest_folds(run: Run) -> list[DataFrame]:
+    """The valid shipments that ``split_manifest`` lists under each fold; one that it lists under two is in both."""
+    valid, manifest = materialize(valid_shipments(run.table("shipments"))), run.table("split_manifest")
+    listed = (valid.join(manifest.where(F.col("fold") == fold).distinct(), ID, "left_semi") for fold in FOLDS)
+    return map_concurrently(run.spark, materialize, listed)
+
+
 def logistic_regression_fit(spark: SparkSession, tables: str, *, c: float = 1.0, **options: Option) -> DataFrame:
     """Train and save the class-balanced logistic model, and score the validation fold."""
     run = Run(spark, tables, **options)
@@ -42,7 +58,8 @@ def boosted_early_stopping(spark: SparkSession, tables: str, **options: Option)
     """Train boosted trees that stop on a slice of the training fold, leaving validation untouched."""
     run = Run(spark, tables, **options)
     train, val = run.folds("train", "val")
-    return training.train_with_early_stopping(EarlyStopping(), train, val, run.folder, run.settings.seed)
+    stopping = EarlyStopping(bounded(EarlyStopping.boosting, run.settings.search.max_fit_rows))
+    return training.train_with_early_stopping(stopping, train, val, run.folder, run.settings.seed)
 
 
 def model_roundtrip_check(spark: SparkSession, tables: str, **options: Option) -> DataFrame:
@@ -93,13 +110,71 @@ def holdout_evaluation(spark: SparkSession, tables: str, **options: Option) -> D
     return evaluate_holdout(run.champion, *run.folds(*FOLDS), run.folder, run.settings)
 
 
+def holdout_lineage_check(
+    spark: SparkSession, tables: str, *, manifest: str | None = None, evaluation: str | None = None, **options: Option
+) -> DataFrame:
+    """Check that evaluation rows are absent from the train and validation folds that a model was built with.
+
+    Those folds come from the table at ``manifest``, else from the saved ``model``, else from ``split_manifest``.
+    Checked is the table at ``evaluation``, or else the test fold, the shipments with saved test predictions and
+    the live shipments that have a label.
+    """
+    run = Run(spark, tables, **options)
+    if manifest or not run.model:
+        folds = Location(spark, manifest).read_table() if manifest else run.table("split_manifest")
+    elif run.champion.lineage:
+        folds = run.champion.lineage.manifest()
+    else:
+        raise MissingInputError(f"The model at {run.model} has no record of its folds; name a manifest")
+    if evaluation:
+        return check_lineage({evaluation: Location(spark, evaluation).read_table()}, folds, run.folder)
+    reviewed = run.table("review_outcomes").where(has_valid_label()).select(ID).distinct()
+    evaluation_sets = {
+        "stored_test" if run.splits else "time_test": run.lazy_fold("test", [ID]),
+        "saved_test": usable_predictions(run.table("predictions").where(F.col("fold") == "test")),
+        "live_labelled": run.table("monitored_shipments").select(ID).distinct().join(reviewed, ID),
+    }
+    return check_lineage(evaluation_sets, folds, run.folder)
+
+
+def model_release_verification(spark: SparkSession, tables: str, **options: Option) -> DataFrame:
+    """Freeze each saved model as a checksummed release, and show that only an unaltered copy may score.
+
+    Given a ``model``, verify just that release instead, and fail unless it is ready.
+    """
+    run = Run(spark, tables, **options)
+    if run.model:
+        return releases.verify_release(Location(spark, run.model), run.lazy_fold("val", FEATURES))
+    return releases.rehearse_releases(saved_models(run.table("linear_models")), run.fold("val", FEATURES), run.folder)
+
+
+def training_protocol_checklist(spark: SparkSession, tables: str, **options: Option) -> DataFrame:
+    """Check from what a run really used that it kept its folds apart and that no identifier feeds the model.
+
+    Audits the saved ``model``. Without one, it first trains a logistic run on the split by time and another on
+    the split of ``split_manifest``, each in its own folder under ``runs``.
+    """
+    run = Run(spark, tables, **options)
+    run.folder.require_unfrozen()
+    splits = {"stored" if run.splits else "time": lambda: run.folds(*FOLDS), "manifest": lambda: _manifest_folds(run)}
+
+    def train_on(name: str) -> tuple[str, Location]:
+        folds = dict(zip(FOLDS, splits[name]()))
+        return name, protocol.train_logistic_run(folds, run.folder / "runs" / name, run.settings)
+
+    runs = {"saved": Location(spark, run.model)} if run.model else dict(map_concurrently(spark, train_on, splits))
+    return protocol.write_checklist(runs, run.fold("train"), run.raw_shipments(None).columns, run.folder, run.settings)
+
+
 def training_audit(spark: SparkSession, tables: str, **options: Option) -> DataFrame:
     """Audit split ids, leakage, class weights, the uncertainty of test results and the choice of model."""
     run = Run(spark, tables, **options)
     folds = dict(zip(FOLDS, run.folds(*FOLDS)))
-    return audit_training(run.champion, folds, run.table("split_manifest"), run.folder, run.settings)
+    manifest, columns = run.table("split_manifest"), run.raw_shipments(None).columns
+    return audit_training(run.champion, folds, manifest, run.folder, run.settings, shipment_columns=columns)
 
 
+@fails_when(f"status = '{FAILED}'")
 def end_to_end_rebuild(spark: SparkSession, tables: str, **options: Option) -> DataFrame:
     """Rebuild everything in one folder, from raw rows to a verified champion and first monitoring reports."""
     run = Run(spark, tables, **options)

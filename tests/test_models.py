@@ -7,6 +7,7 @@ from itertools import combinations
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.classification import GBTClassificationModel
 from pyspark.sql import functions as F
 
 from shiftguard import schema
@@ -83,6 +84,16 @@ def test_models_of_the_shipment_table_beat_chance_on_validation(spark, tables, o
     assert len(Scorer.load(output).metadata["terms"]) == 35
 
 
+def test_the_round_trip_job(train, val, output):
+    assert training_jobs.check_roundtrip(Logistic(), train, val, output).first() == (600, 35, 0, 0, True)
+
+
+def test_calibration_errors_on_the_shipment_table(spark, tables):
+    errors = dict(queries.calibration_comparison(spark, tables).select("variant", "val_ece").collect())
+    assert errors.pop("logreg_uncalibrated_weighted") > 0.2
+    assert len(errors) == 3 and max(errors.values()) < 0.06
+
+
 def test_odd_inputs_are_filled_or_ignored(spark, training, odd_rows):
     design = training.preprocessor.design(as_table(spark, odd_rows, "shipments"), [ID]).orderBy(ID).toPandas()
     expected, numeric = brute_force.term_values(odd_rows, training.preprocessor), list(schema.NUMERIC_INPUTS)
@@ -158,6 +169,20 @@ def test_early_stopping_watches_a_slice_of_train(train, val, output):
     assert row.val_roc_auc > 0.7
 
 
+def test_training_ends_once_patience_runs_out(train, monkeypatch):
+    monkeypatch.setattr(GBTClassificationModel, "evaluateEachIteration", lambda model, _: [3, 1, 2, 2, 2, 2, 2, 2])
+    fit = EarlyStopping(Boosting(trees=400, depth=1), patience=2).fit(train, seed=42)
+    assert (fit.best_round, fit.rounds_fitted) == (2, 8)
+
+
+def test_trees_stop_growing_beyond_the_bound_on_their_rows(training):
+    sample = training.at_most(100, seed=42)
+    assert (sample.matrix.count(), sample.positives) == (100, round(training.positives / 15))
+    forest = Forest(trees=2, depth=30, leaf_rows=4)
+    small, large = (replace(forest, max_fit_rows=rows).fit(training, 42).ensemble.totalNumNodes for rows in (100, 1500))
+    assert small < forest.trees * 2 * 100 / forest.leaf_rows < large
+
+
 def test_each_variant_permutes_exactly_one_input(val, many_tasks):
     variants = permutation.shuffled_variants(val, repeats=2, seed=42).toPandas()
     original = variants[variants["slot"] == -1]
