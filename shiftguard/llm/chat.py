@@ -98,8 +98,8 @@ def read_turns(formatted: Column | str) -> Column:
 
 def text_under_loss(formatted: Column | str, loss_spans: Column | str) -> Column:
     """All that the loss mask covers, unescaped and with nothing in between."""
-    covered = F.transform(
-        loss_spans,
-        lambda span: unescape(F.substring(formatted, (span.start + 1).cast("int"), (span.end - span.start).cast("int"))),
-    )
-    return F.array_join(covered, "")
+
+    def covered(span: Column) -> Column:
+        return unescape(F.substring(formatted, (span.start + 1).cast("int"), (span.end - span.start).cast("int")))
+
+    return F.array_join(F.transform(loss_spans, covered), "")

@@ -160,7 +160,8 @@ def mark_contaminated(
 
     Each row is judged by its own text, also if its id is null or repeated. Columns of those names are replaced.
     """
-    others = [F.col("row")[name].alias(name) for name in docs.columns if name.lower() not in ("contaminated", "n_items")]
+    added = ("contaminated", "n_items")
+    others = [F.col("row")[name].alias(name) for name in docs.columns if name.lower() not in added]
     counted = _counted(docs, benchmark, rule, id_col, text_col)
     return counted.select(*others, (F.col("n_items") > 0).alias("contaminated"), "n_items")
 

@@ -21,7 +21,6 @@ from shiftguard.llm.arrays import (
     ODD_MULTIPLIER,
     equal_runs,
     from_cells,
-    offsets_of,
     owners_of,
     ranges,
     to_cells,
@@ -62,8 +61,8 @@ def _words(texts: pa.Array) -> _Words:
     coded = to_cells(block.data[kinds <= MARK], ends - starts).view(pa.string()).dictionary_encode()
     marks = np.flatnonzero(kinds == MARK)
     real = np.searchsorted(marks, ends) - np.searchsorted(marks, starts) < ends - starts
-    starts = starts[real]
-    return _Words(block, coded.dictionary, coded.indices.to_numpy()[real], starts, ends[real], block.count_per_text(starts))
+    indexes, starts, ends = coded.indices.to_numpy()[real], starts[real], ends[real]
+    return _Words(block, coded.dictionary, indexes, starts, ends, block.count_per_text(starts))
 
 
 def _features(words: pa.Array, lexicon: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -141,14 +140,14 @@ def _fit(passages: pa.Array, labels: list[str], seed: int) -> LanguageField:
     np.add.at(seen, (truth[later - 1], truth[later]), 1)
 
     weights, transitions = np.zeros((len(languages), (1 << _HASH_BITS) + len(lexicon)), np.float32), np.zeros_like(seen)
-    weight_squares, transition_squares = np.ones_like(weights), np.ones_like(seen)
+    all_squares = np.ones_like(weights), np.ones_like(seen)
     for _ in range(_EPOCHS):
         factors = factors_of(_scores(weights, numbers, features, len(frequency)))
         excess, expected = marginals(factors.take(indexes, axis=0), lengths, transitions)
         excess[np.arange(len(truth)), truth] -= 1
         by_word = (np.bincount(indexes, column, len(frequency)) for column in excess.T)
         slopes = np.stack([np.bincount(features, column[numbers], weights.shape[1]) for column in by_word])
-        for values, slope, squares in ((weights, slopes, weight_squares), (transitions, expected - seen, transition_squares)):
+        for values, slope, squares in zip((weights, transitions), (slopes, expected - seen), all_squares):
             gradient = slope + _RIDGE * values
             squares += gradient**2
             values -= _STEP * gradient / np.sqrt(squares)

@@ -110,11 +110,14 @@ def _promising_pairs(placed: DataFrame) -> DataFrame:
     posts = materialize(posts.agg(F.min("size").alias("size"), F.max("reach").alias("reach")).withColumn("side", side))
     sides = posts.groupBy("column", "side").agg(F.count("*").alias("blocks"), F.min("size").alias("size"))
     contested = sides.groupBy("column").agg(
-        F.max(F.struct("blocks", "side"))["side"].alias("largest"), F.min("size").alias("least"), F.count("*").alias("n")
+        F.max(F.struct("blocks", "side"))["side"].alias("largest"),
+        F.min("size").alias("least"),
+        F.count("*").alias("n"),
     )
     others = salted_join(posts, contested.where(F.col("n") > 1), ["column"])
     others = others.where((F.col("side") != F.col("largest")) & (F.col("reach") >= F.col("least")))
-    met = salted_join(posts, others.select("column", F.struct("block", "side", "size", "reach").alias("other")), ["column"])
+    others = others.select("column", F.struct("block", "side", "size", "reach").alias("other"))
+    met = salted_join(posts, others, ["column"])
     within_reach = (F.col("size") <= F.col("other.reach")) & (F.col("other.size") <= F.col("reach"))
     return (
         met.where(within_reach & (F.col("side") != F.col("other.side")))
@@ -170,7 +173,8 @@ def near_copy_components(
     candidates = materialize(rows.where(F.col("anchor").isNotNull()).distinct())
     roots = connected_components(_links(candidates, ratio, block_rows)).withColumnRenamed("node", "doc_id")
     sizes = rows.select("doc_id", F.col("size").alias("n_shingles"))
-    return sizes.join(roots, "doc_id", "left").select(*sizes.columns, F.coalesce("root", "doc_id").alias("component_id"))
+    component = F.coalesce("root", "doc_id").alias("component_id")
+    return sizes.join(roots, "doc_id", "left").select(*sizes.columns, component)
 
 
 def drop_near_copies(docs: DataFrame, *, id_col: str = "doc_id", **options: str | float) -> DataFrame:

@@ -155,7 +155,8 @@ def fit_quality_model(
         return QualityModel((0.0,) * len(FEATURES), 0.0)
     weights = tuple(bradley_terry_weights(_preference_differences(graded, max_examples, seed)).tolist())
     # By default the cut lies halfway between the last document to be rejected and the first to pass.
-    level = Fraction(2 * (n_graded - n_good) - 1, 2 * (n_graded - 1)) if reject_share is None else Fraction(reject_share)
+    halfway = Fraction(2 * (n_graded - n_good) - 1, 2 * (n_graded - 1))
+    level = halfway if reject_share is None else Fraction(reject_share)
     strengths = graded.select(_strength(F.col("features"), weights).alias("strength"))
     cut = summarize(strengths, [], "strength", {"cut": level.limit_denominator(10**8)}).first()["cut"]
     return QualityModel(weights, cut)

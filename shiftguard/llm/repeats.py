@@ -110,7 +110,7 @@ def _search(fragments: DataFrame, n_shards: int, length: int, memory_bytes: int)
 def _repeated_spans(fragments: DataFrame, length: int, shard_bytes: int, memory_bytes: int) -> DataFrame:
     """Spans (chunk, start, end) that cover exactly the repeated windows among ``fragments``."""
     loads = materialize(fragments.groupBy("home").agg(F.sum(F.length("text")).alias("load")))
-    crowded = loads.where(F.col("load") > 2 * shard_bytes).select("home", F.ceil(F.col("load") / shard_bytes).alias("n"))
+    crowded = loads.select("home", F.ceil(F.col("load") / shard_bytes).alias("n")).where(F.col("n") > 2)
     salted = lookup(fragments, crowded, ["home"], "left").withColumns(
         {"split": F.col("n").isNotNull(), "home": F.xxhash64("home", F.pmod(F.xxhash64("chunk", "start"), "n"))}
     )
