@@ -58,9 +58,14 @@ class EvaluationSettings:
 
 @dataclass(frozen=True)
 class SearchSettings:
-    """The hyperparameter grids, and the least data that isotonic calibration needs."""
+    """The hyperparameter grids, and the least data that isotonic calibration needs.
+
+    A tree ensemble learns from at most ``max_fit_rows`` rows, drawn by class, because it takes thousands of
+    passes and its size grows with its rows. Its preprocessing and its evaluation still use every row.
+    """
 
     cv_folds: int = 3
+    max_fit_rows: int = 100_000
     logistic_c: tuple[float, ...] = (0.25, 1.0, 4.0)
     forest_trees: tuple[int, ...] = (80, 120)
     forest_depths: tuple[int, ...] = (6, 12)
