@@ -92,8 +92,8 @@ def _scan_block(texts: pa.Array, formats: CredentialFormats | None) -> pa.Array:
     covered = [bytearray() for _ in findings]
     for kind, (pattern, shortest) in PATTERNS.items():
         for number, match in _matches(texts, pattern):
-            if len(secret := match.groups()[-1]) >= shortest:
-                findings[number].append((kind, *match.span(), secret, None))
+            if len(secret := match[match.lastindex]) >= shortest:
+                findings[number].append((kind, *match.span(match.lastindex), secret, None))
                 covered[number] = covered[number] or bytearray(len(match.string))
                 covered[number][match.start() : match.end()] = b"\1" * len(match[0])
     for number, match in _matches(texts, formats.pattern) if formats else ():
@@ -108,8 +108,8 @@ def find_secrets(text: Column | str, formats: CredentialFormats | None = None) -
     """All findings in a whole text, by ``start`` and then in the order of :data:`PATTERNS`; none for null.
 
     Matches of one kind are leftmost and don't overlap, but kinds may overlap each other. ``start`` and ``end``
-    count code points and span the whole match, end excluded. With ``formats``, tokens that touch no such match are
-    added as kind ``learned``, with their ``log_odds``.
+    count code points and span the secret without its keyword, end excluded. With ``formats``, tokens that touch no
+    such match are added as kind ``learned``, with their ``log_odds``.
     """
     return blockwise(partial(_scan_block, formats=formats), _FINDINGS, readable(text))
 

@@ -24,12 +24,13 @@ def test_fixed_patterns(spark):
     cases = {
         None: [],
         "": [],
-        "🙂 PassWD' : \"12345678\"": [("assign", 2, 21)],
+        "🙂 PassWD' : \"12345678\"": [("assign", 13, 21)],
         "token=1234567 AKIA" + "X" * 11 + " " + "a" * 31: [],
         "toKen=12345678 token\t=12345678": [],
         # The first match is too short and is dropped, but it has used up the second keyword.
         "token=secret: 12345678": [],
-        "apikey=" + "0" * 32: [("assign", 0, 39), ("hex", 7, 39)],
+        "apikey=" + "0" * 32: [("assign", 7, 39), ("hex", 7, 39)],
+        "secret=AKIA" + "X" * 12: [("assign", 7, 23), ("access", 7, 23)],
         "xAKIA" + "1" * 32: [("access", 1, 37), ("hex", 5, 37)],
         " " * 300_000 + "f" * 32: [("hex", 300_000, 300_032)],
     }
@@ -52,7 +53,7 @@ def test_a_learned_format_finds_keys_that_stand_alone(spark):
     bare = [f"é use {made_up_key(seed)}." for seed in range(1000, 1020)]
     clean = [prose(7, 12).replace(" ", ""), "4" * 30, "docs/chapter_one/section_two/index.html", "-" * 40]
     found = spans(spark, [*bare, *clean, f"token={made_up_key(2000)}"], formats)
-    assert found == [[("learned", 6, 35)]] * len(bare) + [[]] * len(clean) + [[("assign", 0, 35)]]
+    assert found == [[("learned", 6, 35)]] * len(bare) + [[]] * len(clean) + [[("assign", 6, 35)]]
 
 
 def test_an_empty_table_teaches_no_format(spark):
