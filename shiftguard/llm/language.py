@@ -38,7 +38,7 @@ _LONGEST_NGRAM, _LONGEST_AFFIX = 3, 4
 _LEXICON_WORDS, _LEXICON_MIN_COUNT = 20_000, 3
 _PASSAGE_CHARACTERS = 400
 _MEAN_PIECE_WORDS, _CHAIN_WORDS = 25, 50
-_EPOCHS, _STEP, _RIDGE = 40, 0.5, 0.1
+_EPOCHS, _STEP, _MOMENTUM, _RIDGE = 50, 0.15, 0.8, 1.0
 _LABELS = "struct<lang_pred: string, score: double, spans: array<struct<lang: string, start: long, end: long>>>"
 
 
@@ -101,9 +101,10 @@ class LanguageField:
         scores = _scores(self.weights, *_features(words.distinct, self.lexicon), len(words.distinct))
         beliefs, _ = marginals(factors_of(scores).take(words.indexes, axis=0), words.counts, self.transitions)
         docs, likeliest = owners_of(words.counts), beliefs.argmax(axis=1)
-        shares = np.stack([np.bincount(docs, column, len(texts)) for column in beliefs.T], axis=1)
+        sizes = words.ends - words.starts
+        shares = np.stack([np.bincount(docs, column * sizes, len(texts)) for column in beliefs.T], axis=1)
         languages = names.take(np.where(words.counts > 0, shares.argmax(axis=1), len(self.languages)))
-        score = np.minimum(shares.max(axis=1) / np.maximum(words.counts, 1), 1.0)
+        score = shares.max(axis=1) / np.maximum(shares.sum(axis=1), 1)
 
         firsts, lengths = equal_runs(docs, likeliest)
         continuations = np.flatnonzero(words.block.data >> 6 == 2)
@@ -126,7 +127,7 @@ def _splice(counts: np.ndarray, seed: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _fit(passages: pa.Array, labels: list[str], seed: int) -> LanguageField:
-    """Maximize the penalized conditional likelihood with AdaGrad."""
+    """Maximize the penalized conditional likelihood by AdaGrad with momentum and a step that fades out."""
     languages, words = sorted(set(labels)) or [UNDETERMINED], _words(passages)
     frequency = np.bincount(words.indexes, minlength=len(words.distinct))
     common = np.argsort(-frequency, kind="stable")[:_LEXICON_WORDS]
@@ -140,17 +141,18 @@ def _fit(passages: pa.Array, labels: list[str], seed: int) -> LanguageField:
     np.add.at(seen, (truth[later - 1], truth[later]), 1)
 
     weights, transitions = np.zeros((len(languages), (1 << _HASH_BITS) + len(lexicon)), np.float32), np.zeros_like(seen)
-    all_squares = np.ones_like(weights), np.ones_like(seen)
-    for _ in range(_EPOCHS):
+    states = [(values, np.zeros_like(values), np.ones_like(values)) for values in (weights, transitions)]
+    for step in np.linspace(_STEP, 0, _EPOCHS, endpoint=False):
         factors = factors_of(_scores(weights, numbers, features, len(frequency)))
         excess, expected = marginals(factors.take(indexes, axis=0), lengths, transitions)
         excess[np.arange(len(truth)), truth] -= 1
         by_word = (np.bincount(indexes, column, len(frequency)) for column in excess.T)
         slopes = np.stack([np.bincount(features, column[numbers], weights.shape[1]) for column in by_word])
-        for values, slope, squares in zip((weights, transitions), (slopes, expected - seen), all_squares):
+        for (values, speed, squares), slope in zip(states, (slopes, expected - seen)):
             gradient = slope + _RIDGE * values
             squares += gradient**2
-            values -= _STEP * gradient / np.sqrt(squares)
+            speed[:] = _MOMENTUM * speed + gradient / np.sqrt(squares)
+            values -= step * speed
     return LanguageField(languages, lexicon, weights, transitions)
 
 
@@ -171,7 +173,7 @@ def fit_language_field(
 def identify_languages(docs: DataFrame, field: LanguageField, *, text_col: str = "text") -> DataFrame:
     """``docs`` with the language of each whole text; columns with one of the three new names are replaced.
 
-    ``lang_pred`` is the language with the largest expected share of the words, and ``score`` is that share.
+    ``lang_pred`` is the language with the largest expected share of the words' bytes, and ``score`` is that share.
     ``spans`` lists the runs of words with one likeliest language, in code points with the end excluded. A null
     text, or one without a letter, is ``und`` with score 0 and no spans. Ties go to the first language by name.
     """

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from shiftguard.llm.arrays import ODD_MULTIPLIER, equal_runs, hash_slices, mix, offsets_of, owners_of, to_lists
 from shiftguard.llm.sampling import sample_per_label
 from shiftguard.llm.texts import DIGIT, MARK, SPACE, STOP, SYMBOL, UPPER, TextBlock, blockwise, readable
+from shiftguard.operators.ordering import running_totals
 from shiftguard.operators.quantiles import summarize
 from shiftguard.runtime import materialize
 
@@ -129,6 +130,15 @@ def _preference_differences(graded: DataFrame, max_examples: int, seed: int) ->
     return good - bad
 
 
+def _best_level(strengths: DataFrame, n_graded: int) -> Fraction:
+    """The lowest quantile level that misjudges fewest labels; it lies halfway between two documents."""
+    # Rejecting a good document adds a mistake, and rejecting a bad one saves one.
+    steps = strengths.groupBy("strength").agg(F.count("*").alias("n"), F.sum(2 * F.col("label") - 1).alias("mistakes"))
+    totals = running_totals(steps, [], ["strength"], ["n", "mistakes"])
+    _, n_rejected = totals.agg(F.min(F.struct("mistakes_through", "n_through"))).first()[0]
+    return min(Fraction(2 * n_rejected - 1, 2 * (n_graded - 1)), Fraction(1))
+
+
 def fit_quality_model(
     docs: DataFrame,
     labels: DataFrame,
@@ -143,8 +153,8 @@ def fit_quality_model(
     """Learn to prefer documents labelled 1 to those labelled 0; other labels and null ids are ignored.
 
     Pairs are drawn from at most ``max_examples`` labelled documents. The cut is an exact quantile of the strengths
-    of all labelled documents: ``reject_share``, by default the share labelled 0. Without both labels there is no
-    preference, and every text passes with ``PASS_SCORE``.
+    of all labelled documents: ``reject_share``, by default the share that agrees best with the labels. Without both
+    labels there is no preference, and every text passes with ``PASS_SCORE``.
     """
     known = labels.where(labels[label_col].isin(0, 1))
     known = known.select(known[id_col].alias("id"), known[label_col].cast("int").alias("label")).distinct()
@@ -154,10 +164,8 @@ def fit_quality_model(
     if not n_graded or n_good in (0, n_graded):
         return QualityModel((0.0,) * len(FEATURES), 0.0)
     weights = tuple(bradley_terry_weights(_preference_differences(graded, max_examples, seed)).tolist())
-    # By default the cut lies halfway between the last document to be rejected and the first to pass.
-    halfway = Fraction(2 * (n_graded - n_good) - 1, 2 * (n_graded - 1))
-    level = halfway if reject_share is None else Fraction(reject_share)
-    strengths = graded.select(_strength(F.col("features"), weights).alias("strength"))
+    strengths = graded.select("label", _strength(F.col("features"), weights).alias("strength"))
+    level = _best_level(strengths, n_graded) if reject_share is None else Fraction(reject_share)
     cut = summarize(strengths, [], "strength", {"cut": level.limit_denominator(10**8)}).first()["cut"]
     return QualityModel(weights, cut)
 

@@ -40,7 +40,8 @@ def test_code_switched_text_falls_into_spans(spark, field):
     text = f"🙂 {parts[0]}! {parts[1]}. {parts[2]}"
     row = identify_languages(as_documents(spark, [(1, text)]), field).first()
     assert [(span.lang, text[span.start : span.end]) for span in row.spans] == list(zip(["cc", "bb", "aa"], parts))
-    assert (row.lang_pred, row.score) == ("cc", pytest.approx(0.5, abs=0.02))
+    sizes = [len(part.replace(" ", "").encode()) for part in parts]
+    assert (row.lang_pred, row.score) == ("cc", pytest.approx(sizes[0] / sum(sizes), abs=0.02))
     assert (field.transitions.argmax(axis=1) == np.arange(3)).all()
 
 
