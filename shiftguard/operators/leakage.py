@@ -162,7 +162,7 @@ def _spearman(cells: DataFrame) -> DataFrame:
     centered_rank = F.col("n_through") - (n + F.col("n_total")) / 2
     spread = F.sqrt(F.sum(centered_rank * centered_rank * n) * (positives / rows) * (rows - positives))
     correlation = F.try_divide(F.sum(centered_rank * F.col("positives")), spread)
-    ranked = running_totals(counts, ["slot"], ["value"], ["n"])
+    ranked = running_totals(counts, ["slot"], "value", ["n"])
     return ranked.groupBy("slot").agg(F.abs(correlation).alias("abs_spearman"))
 
 

@@ -44,11 +44,12 @@ def hash_slices(frame: DataFrame, bits: Column) -> DataFrame:
 
 
 def value_slices(frame: DataFrame, value: str) -> DataFrame:
-    """Number about equally large ranges of a finite or null ``value``, by sketched bounds and without a shuffle."""
+    """Number about equally large ranges of a numeric ``value``, by sketched bounds and without a shuffle."""
     count = min(_SLICES_PER_TASK * shuffle_partitions(frame.sparkSession), _MAX_VALUE_SLICES)
     bounds = frame.approxQuantile(value, [step / count for step in range(1, count)], 0.5 / count)
     splits = sorted({-math.inf, 0.0, math.inf, *bounds})
-    return Bucketizer(splits=splits, inputCol=value, outputCol=SLICE).transform(frame).withMetadata(SLICE, {})
+    sliced = Bucketizer(splits=splits, inputCol=value, outputCol=SLICE, handleInvalid="keep").transform(frame)
+    return sliced.withColumn(SLICE, F.col(SLICE).cast("int"))
 
 
 def with_carries(sliced: DataFrame, carry: DataFrame) -> DataFrame:
@@ -107,12 +108,17 @@ def accumulate_slices(sliced: DataFrame, by: Sequence[str], order: Order, counts
     return without_carries(add_up(with_carries(sliced, carries(sliced, by, counts)), by, order, counts))
 
 
-def running_totals(frame: DataFrame, by: Sequence[str], order: Order, counts: Sequence[str]) -> DataFrame:
+def running_totals(
+    frame: DataFrame, by: Sequence[str], value: str, counts: Sequence[str], descending: bool = False
+) -> DataFrame:
     """Add ``<count>_through``, the group's sum up to and including the row, and ``<count>_total``.
 
-    ``order`` must be unique within a group: aggregate ties first, which also shrinks hot values.
+    The numeric ``value`` gives the order and must be unique within a group: aggregate ties first, which also
+    shrinks hot values. The slices' bounds are found beforehand, so the rows are shuffled once.
     """
-    return accumulate_slices(range_slices(frame, [*by, *order]), by, order, counts).drop(SLICE)
+    sliced, order = value_slices(materialize(frame), value), F.desc(value) if descending else F.asc(value)
+    sliced = sliced.withColumn(SLICE, -F.col(SLICE)) if descending else sliced
+    return accumulate_slices(sliced, by, [order], counts).drop(SLICE)
 
 
 def small_group_running_totals(frame: DataFrame, by: Sequence[str], order: Order, counts: Sequence[str]) -> DataFrame:

@@ -43,7 +43,7 @@ def summarize_counts(counts: DataFrame, by: Sequence[str], levels: Mapping[str,
     Level q is interpolated linearly at position (n - 1) q of the sorted values.
     """
     return (
-        running_totals(counts, by, ["value"], ["n"])
+        running_totals(counts, by, "value", ["n"])
         .groupBy(*by)
         .agg(
             F.max("n_total").alias("n"),

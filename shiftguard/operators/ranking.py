@@ -17,7 +17,7 @@ _CLASSES = ("positives", "negatives")
 
 def ranked_scores(outcomes: DataFrame, by: Sequence[str]) -> DataFrame:
     """One outcome per group and distinct score, with running totals from the highest score down."""
-    return running_totals(merge_outcomes(outcomes, [*by, "score"]), by, [F.desc("score")], _CLASSES)
+    return running_totals(merge_outcomes(outcomes, [*by, "score"]), by, "score", _CLASSES, descending=True)
 
 
 def _precision() -> Column:

@@ -184,7 +184,8 @@ def test_trees_stop_growing_beyond_the_bound_on_their_rows(training):
 
 
 def test_each_variant_permutes_exactly_one_input(val, many_tasks):
-    variants = permutation.shuffled_variants(val, repeats=2, seed=42).toPandas()
+    repeats = permutation.shuffled_variants(val, repeats=2, seed=42)
+    variants = pd.concat(own.toPandas().assign(repeat=repeat) for repeat, own in enumerate(repeats))
     original = variants[variants["slot"] == -1]
     assert len(variants) == 600 * (2 * 17 + 1)
 
