@@ -134,7 +134,7 @@ def _best_level(strengths: DataFrame, n_graded: int) -> Fraction:
     """The lowest quantile level that misjudges fewest labels; it lies halfway between two documents."""
     # Rejecting a good document adds a mistake, and rejecting a bad one saves one.
     steps = strengths.groupBy("strength").agg(F.count("*").alias("n"), F.sum(2 * F.col("label") - 1).alias("mistakes"))
-    totals = running_totals(steps, [], ["strength"], ["n", "mistakes"])
+    totals = running_totals(steps, [], "strength", ["n", "mistakes"])
     _, n_rejected = totals.agg(F.min(F.struct("mistakes_through", "n_through"))).first()[0]
     return min(Fraction(2 * n_rejected - 1, 2 * (n_graded - 1)), Fraction(1))
 
