@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from shiftguard.runtime import materialize, shuffle_partitions
 
 BROADCAST_BYTES = 32 * 1024 * 1024
-_MIN_HOT_SHARE = 0.001
+_MAX_HOT_KEYS = 1000
 _SALT = "_salt"
 
 
@@ -25,18 +26,26 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if fits_broadcast(table) else table
 
 
+def _hot_keys(keys: DataFrame) -> dict[int, int]:
+    """The values of ``key`` that would fill more than half a task, with the number of tasks that each deserves."""
+    tasks = shuffle_partitions(keys.sparkSession)
+    total, frequent = keys.agg(F.count("*"), F.expr(f"approx_top_k(key, {min(2 * tasks, _MAX_HOT_KEYS)})")).first()
+    spreads = {key: min(math.ceil(2 * tasks * count / total), tasks, count) for key, count in frequent}
+    return {key: spread for key, spread in spreads.items() if spread > 1}
+
+
 def salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows`` to a ``table`` with few rows per key, spreading the hot keys of ``rows``.
 
-    A one-pass sketch names at most a thousand keys, among them all that would overfill a task. Their
-    rows stay spread by the partition that they come from, which also separates exact copies and is the
-    same in a retried task. Only their partners in ``table`` are repeated. ``how`` is inner, left,
-    left_semi or left_anti.
+    A one-pass sketch names at most a thousand keys that would overfill a task. Their rows stay spread
+    by the partition that they come from, which also separates exact copies and is the same in a retried
+    task. Only their partners in ``table`` are repeated, in proportion to the key's share of the rows.
+    ``how`` is inner, left, left_semi or left_anti.
     """
-    salts = shuffle_partitions(rows.sparkSession)
     key = F.xxhash64(*on)
-    hot_keys = rows.select(key.alias("key")).freqItems(["key"], max(0.5 / salts, _MIN_HOT_SHARE)).first()[0]
-    spread = F.when(key.isin(hot_keys), salts).otherwise(1)
+    hot = _hot_keys(rows.select(key.alias("key")))
+    by_spread = (F.when(key.isin([own for own in hot if hot[own] == spread]), spread) for spread in set(hot.values()))
+    spread = F.coalesce(*by_spread, F.lit(1))
     left = rows.withColumn(_SALT, F.spark_partition_id() % spread)
     right = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), spread - 1)))
     return left.join(right, [*on, _SALT], how).drop(_SALT)

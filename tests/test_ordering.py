@@ -22,8 +22,10 @@ def skewed(spark):
 
 
 def test_a_hot_group_is_spread_over_the_slices(skewed):
-    sizes = ordering.range_slices(skewed, ["key", "serial"]).groupBy(ordering.SLICE).count()
-    assert sizes.agg(F.max("count")).first()[0] < 250
+    by_value = ordering.value_slices(skewed, "serial")
+    for sliced in (ordering.range_slices(skewed, ["key", "serial"]), by_value):
+        assert sliced.groupBy(ordering.SLICE).count().agg(F.max("count")).first()[0] < 250
+    assert "Exchange" not in by_value._jdf.queryExecution().executedPlan().toString()
 
 
 @pytest.mark.parametrize("by", [["key"], []])
@@ -31,7 +33,7 @@ def test_running_totals(skewed, by):
     group = Window.partitionBy(*by)
     through, whole = F.sum("amount").over(group.orderBy(F.desc("serial"))), F.sum("amount").over(group)
     expected = skewed.withColumns({"amount_total": whole, "amount_through": through})
-    assert_same_rows(ordering.running_totals(skewed, by, [F.desc("serial")], ["amount"]), expected)
+    assert_same_rows(ordering.running_totals(skewed, by, "serial", ["amount"], descending=True), expected)
 
 
 def test_group_totals(skewed):
@@ -89,7 +91,12 @@ def test_salting_spreads_even_exact_copies_of_a_hot_key(spark, skewed):
     assert joined.select(F.spark_partition_id()).distinct().count() >= 4
 
 
+def test_only_the_partners_of_hot_keys_are_repeated(spark):
+    keys = spark.range(900).selectExpr("IF(id < 300, -1, id % 40) AS key")
+    assert joins._hot_keys(keys) == {-1: 6}
+
+
 def test_empty_input(spark, skewed):
     nothing = skewed.limit(0)
-    assert ordering.running_totals(nothing, ["key"], ["serial"], ["amount"]).count() == 0
+    assert ordering.running_totals(nothing, ["key"], "serial", ["amount"]).count() == 0
     assert joins.salted_join(nothing, skewed.select("key"), ["key"]).count() == 0
