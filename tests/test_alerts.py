@@ -6,7 +6,7 @@ import math
 import pytest
 
 from shiftguard.operators import alerts
-from shiftguard.operators.alert_history import replay
+from shiftguard.operators.alert_history import alert_rates, measure_summary, replay
 from shiftguard.plans.reports import export_reports
 from shiftguard.queries.alerts import monitoring_latest_status
 from shiftguard.runtime import local_table
@@ -49,6 +49,16 @@ def test_statuses_under_both_policies(reports, many_tasks):
     assert (rows[10].n_warning_features, rows[10].n_critical_features) == (1, 1)
 
 
+def test_rates_and_summaries_over_the_nine_complete_reports(reports):
+    # The declared value gives a reason six times, the score twice, and two other features once each.
+    independent = 1 - (3 / 9) * (7 / 9) * (8 / 9) ** 2
+    assert alert_rates(replay(reports), ["feed"]).first()[1:] == pytest.approx((9, 8 / 9, independent, 5 / 9, 7 / 9))
+    summary = {row[:2]: row[2:] for row in measure_summary(reports.dropDuplicates(["report_id"])).collect()}
+    assert summary[VALUE, "psi"] == pytest.approx((6, 0.5999 / 6, 0.1, 0.1, 0.1, 0.1, 5 / 9))
+    assert summary[RARITY, "missing_rate_change"] == pytest.approx((1, *[0.05] * 5, 1 / 9))
+    assert (VALUE, "standardized_mean_difference") not in summary
+
+
 def test_export_gives_roles_and_can_be_repeated(spark, reports, output):
     for _ in range(2):
         rows = sorted(export_reports(reports, output).collect())

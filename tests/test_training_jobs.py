@@ -1,5 +1,6 @@
 """The jobs that compare, explain, evaluate, audit and rebuild models, on grids small enough to be quick."""
 
+from dataclasses import replace
 from functools import partial
 
 import numpy as np
@@ -9,7 +10,7 @@ from shiftguard import schema
 from shiftguard.errors import FrozenOutputError, InvalidDataError, LeakageError
 from shiftguard.models.recipes import Boosting, EarlyStopping, Forest, Prior
 from shiftguard.models.scorer import Scorer
-from shiftguard.models.selection import WIDER_SEARCH, search_grid, wider_search
+from shiftguard.models.selection import WIDER_SEARCH, robustness_table, search_grid, wider_search
 from shiftguard.operators.leakage import fold_manifest
 from shiftguard.plans import explanation, rebuild
 from shiftguard.plans.audit import audit_training
@@ -17,6 +18,7 @@ from shiftguard.plans.evaluation import evaluate_holdout
 from shiftguard.plans.experiment import run_experiment
 from shiftguard.plans.training import compare_families
 from shiftguard.queries.experiments import experiment_run_listing
+from shiftguard.queries.run import Run
 from shiftguard.schema import ID, LABEL, SCORE
 from shiftguard.settings import DEFAULTS
 from tests import brute_force
@@ -51,6 +53,15 @@ def test_default_searches():
     assert {"prior", "C=0.25", "C=4", "trees=80,depth=12", "trees=120,depth=5,rate=0.05"} < set(grid)
 
 
+def test_every_setting_of_the_wider_search_beats_chance_even_with_few_trees(spark, tables):
+    sizes = {Forest: 10, Boosting: 2}
+    recipes = {name: replace(own, trees=sizes[type(own)]) for name, own in WIDER_SEARCH.items() if type(own) in sizes}
+    stopping = EarlyStopping(replace(EarlyStopping.boosting, trees=2))
+    train, val = Run(spark, tables).folds("train", "val")
+    rows = robustness_table(wider_search(train, val, DEFAULTS, recipes, stopping)).collect()
+    assert len(rows) == 14 and min(row.val_roc_auc for row in rows) >= 0.55
+
+
 def test_the_best_family_on_validation_is_saved(train, val, output):
     rows = compare_families(train, val, output, QUICK).toPandas().set_index("model_family")
     assert set(rows.index) == {"dummy", "logreg", "random_forest", "boosted_trees"}

@@ -1,15 +1,23 @@
-"""Evaluation tables for six predictions, worked out by hand. Scores sit on bin edges and on the threshold."""
+"""Small cases worked out by hand, with values on the edges of bins, bands and thresholds."""
 
 import datetime
+import math
 
 import pytest
 from pyspark.sql import functions as F
 from pytest import approx
 
 from shiftguard import schema
-from shiftguard.operators import confusion, error_analysis, ranking, reliability
+from shiftguard.explain import linear
+from shiftguard.functions.features import interactions, with_model_inputs
+from shiftguard.models.linear import LinearModel
+from shiftguard.models.preprocessing import CategoryTerm, NumericTerm, Preprocessor
+from shiftguard.models.scorer import Scorer
+from shiftguard.operators import confusion, drift, error_analysis, leakage, ranking, reliability, rule_score, splits
 from shiftguard.operators.profiles import latency_percentiles
+from shiftguard.operators.validation import vocabulary_violations
 from shiftguard.runtime import local_table, materialize
+from tests.builders import as_table, make_shipments
 
 # At the threshold 0.5: a and c are hits, b and d false alarms, e is missed and f rightly passed.
 PREDICTIONS = [
@@ -97,3 +105,74 @@ def test_latency_percentiles_interpolate_over_distinct_measured_calls(spark):
     rows = [(number, late_evening, "/predict", None, latency) for number, latency in calls]
     (row,) = latency_percentiles(local_table(spark, rows, schema.TABLE_SCHEMAS["score_requests"])).collect()
     assert row.request_date == datetime.date(2025, 9, 1) and row[2:] == approx((3, 30, 20, 56, 59.2))
+
+
+def test_periods_take_their_shares_rounded_down_and_define_the_folds(spark):
+    shipments = as_table(spark, make_shipments(9, seed=1)[::-1], "shipments")
+    assigned = splits.assign_periods(shipments).withColumn(schema.PERIOD, F.col("assigned_period"))
+    rows = sorted(splits.time_split(assigned).select(schema.ID, "row_index", schema.PERIOD, "fold").collect())
+    assert [row.row_index for row in rows] == list(range(9))
+    assert [row[2:] for row in rows] == [(0, "train")] * 4 + [(1, "train"), (2, "val")] + [(3, "test")] * 3
+
+
+def test_shared_ids_and_stray_categories_count_once_per_shipment(spark):
+    listed = [(fold, name) for fold in ("train", "val") for name in ("b", "b", "B", None)]
+    overlap = leakage.split_overlap(local_table(spark, listed, schema.TABLE_SCHEMAS["split_manifest"])).collect()
+    assert sorted(overlap) == [("train", "test", 0, []), ("train", "val", 2, ["B", "b"]), ("val", "test", 0, [])]
+    strays = make_shipments(4, seed=1).assign(transport_mode=["Air", "", None, "air"]).iloc[[0, 0, 1, 2, 3]]
+    found = vocabulary_violations(as_table(spark, strays, "shipments")).collect()
+    assert sorted(found) == [(schema.MODE, "", 1, 1), (schema.MODE, "Air", 2, 1)]
+
+
+def test_a_shipment_at_the_midpoint_of_every_soft_rule(spark):
+    values = {
+        **{schema.VALUE: math.expm1(10.2), schema.RATIO: 180.0, schema.DOCUMENTS: 3.0, schema.COMPLETENESS: 0.58},
+        **{schema.HISTORY: 8.0, schema.DISCREPANCIES: 2, schema.WEIGHT: 600.0, schema.DEVIATION: -2.0},
+        **{schema.HOUR: 22, schema.EXPEDITED: 1, schema.RARITY: 0.5, schema.MODE: "air", schema.COMMODITY: "chemicals"},
+    }
+    shipment = as_table(spark, make_shipments(1, seed=1).assign(**values), "shipments")
+    derived = with_model_inputs(shipment).select(schema.OFF_HOURS, *interactions().values()).first()
+    assert tuple(derived) == approx((1, 0.84, 0.5, 10.2, 0, 1, 1, 0))
+
+    additive = (0.625, 0.275, 0.45, 0.25 * math.tanh(1), -0.35 / (1 + math.exp(2.2)))
+    combined, terms = (1.05, 0.425, 0.35, 0.6, 0, 0.175, 0.4), rule_score.rule_score_terms(shipment)
+    found = terms.select(*rule_score.TERM_WEIGHTS, "rule_score").first()
+    assert tuple(found) == approx((*additive, *combined, sum(additive) + 3))
+    shares = {row.name: row[1:] for row in rule_score.rule_score_shares(terms).collect()}
+    assert shares["interaction"] == approx((3, 3 / (3 + sum(map(abs, additive)))))
+
+
+def test_explanations_of_a_model_with_three_terms(spark):
+    modes = (CategoryTerm(schema.MODE, "air", False), CategoryTerm(schema.MODE, "sea", True))
+    coefficients = {schema.WEIGHT: 4.0, "transport_mode_air": 3.0, "transport_mode_sea": -4.0}
+    model = LinearModel(Preprocessor((NumericTerm(schema.WEIGHT, 30, 10, 20),), modes), coefficients, 0.5)
+    table = linear.model_table(spark, Scorer(model, "small"))
+    listed = linear.coefficient_table(table).select("place", "display_name", "coefficient_original_unit")
+    assert sorted(listed.collect()) == [
+        (1, schema.WEIGHT, 0.2),
+        (2, "transport_mode = sea", None),
+        (3, "transport_mode = air", None),
+    ]
+    assert sorted(row[1:] for row in linear.grouped_importance(table).collect()) == [
+        (schema.WEIGHT, 1, 4, 4),
+        (schema.MODE, 2, 5, -1),
+    ]
+    rows = make_shipments(2, seed=1).assign(shipment_weight_kg=[math.inf, 0.0], transport_mode=["Air", None])
+    parts = linear.input_contributions(as_table(spark, rows, "shipments"), model, [schema.ID]).collect()
+    assert [row[2:] for row in sorted(parts) if row.feature in (schema.WEIGHT, schema.MODE)] == [
+        (4, True, False),
+        (0, False, True),
+        (-2, False, False),
+        (-4, True, False),
+    ]
+
+
+def test_scores_that_all_rose_by_a_quarter(spark):
+    def scored(*scores):
+        rows = [("hub", score, score >= 0.5) for score in scores]
+        return local_table(spark, rows, "feed string, review_score double, flagged boolean")
+
+    reference = drift.Reference.of(scored(0.0, 0.25, 0.5, 0.75), bins=2)
+    row = drift.score_drift(scored(0.25, 0.5, 0.75, 1.0), ["feed"], reference).first()
+    # The score 1 is beyond the reference, which leaves a third and two thirds in its two bins.
+    assert row[1:-1] == approx((math.log(2) / 6, 0.25, 0.5, 0.75, *[0.25] * 7)) and row.severity == "critical"
