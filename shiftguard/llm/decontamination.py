@@ -106,7 +106,9 @@ def _row_key(docs: DataFrame, id_col: str, text_col: str) -> Column:
 def _overlaps(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule, id_col: str, text_col: str) -> DataFrame:
     items = _seeds(benchmark, benchmark["item_id"], benchmark["text"], rule, None)
     hits = _seeds(docs, _row_key(docs, id_col, text_col), docs[text_col], rule, _bloom_filter(items))
-    met = salted_join(hits, items.select("seed", F.struct("key", "n_words", "context").alias("item")), ["seed"])
+    # Seeds are a hundred times larger than their texts, from which Spark would judge them fit for a broadcast.
+    wanted = items.select("seed", F.struct("key", "n_words", "context").alias("item")).hint("merge")
+    met = salted_join(hits, wanted, ["seed"])
     own, theirs = F.col("context"), F.col("item.context")
     agreeing = sum(
         F.when((own[step] == theirs[step]) & (own[step] != 0), F.lit(1 << step).cast("long")).otherwise(0)
