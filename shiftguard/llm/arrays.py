@@ -38,12 +38,12 @@ def ranges(starts: np.ndarray | int, lengths: np.ndarray) -> np.ndarray:
 
 def equal_runs(*keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Start and length of each maximal run over which no key changes."""
-    changes = np.zeros(len(keys[0]), bool)
-    changes[:1] = True
+    changes = np.zeros(len(keys[0]) + 1, bool)
+    changes[0] = changes[-1] = True
     for key in keys:
-        changes[1:] |= key[1:] != key[:-1]
-    starts = np.flatnonzero(changes)
-    return starts, np.diff(starts, append=len(changes))
+        changes[1:-1] |= key[1:] != key[:-1]
+    edges = changes.nonzero()[0]
+    return edges[:-1], edges[1:] - edges[:-1]
 
 
 def eight_byte_view(data: np.ndarray) -> np.ndarray:

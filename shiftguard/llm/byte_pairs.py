@@ -7,6 +7,7 @@ through the bitmap rank queue of :mod:`shiftguard.llm.merging`.
 from __future__ import annotations
 
 import base64
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,13 +16,14 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 
 from shiftguard.errors import InvalidDataError
-from shiftguard.llm.arrays import from_cells, to_lists
-from shiftguard.llm.merging import PieceMemo, RankQueue, merge_bytes
-from shiftguard.llm.pretokens import SPLIT_PATTERN, splitter
+from shiftguard.llm.arrays import from_cells, to_cells, to_lists, to_structs
+from shiftguard.llm.merging import Merger
+from shiftguard.llm.pretokens import SPLIT_PATTERN, PieceMemo, splitter
 from shiftguard.llm.texts import blockwise, readable
 from shiftguard.llm.vocabularies import read_vocabulary
 
 _PACKED_ID = np.dtype("<i4")
+_ID_TYPES = {False: "array<int>", True: "binary"}
 
 
 @dataclass(frozen=True)
@@ -41,34 +43,30 @@ class BytePairCodec:
         lines = (line.rpartition(b" ") for line in read_vocabulary(spark, path).splitlines() if line)
         return cls({base64.b64decode(token): int(rank) for token, _, rank in lines}, pattern)
 
-    def encode(self, text: Column | str, *, packed: bool = False) -> Column:
-        """The ids of a whole text, as an array or ``packed`` as little-endian 32-bit integers.
-
-        Null and empty texts have no ids. Strings of special tokens are ordinary text. A pre-token that is in the
-        vocabulary is that token, whether or not merges lead to it.
-        """
-        ranks, split = self.ranks, splitter(self.pattern)
-        queue = RankQueue(max(ranks.values()) + 1)
+    def merger(self) -> Merger:
+        """Any two tokens that spell a third merge into it."""
+        ranks = self.ranks
+        halves = ((token[:cut], token[cut:], rank) for token, rank in ranks.items() for cut in range(1, len(token)))
+        merges = [(ranks[a], ranks[b], rank, rank) for a, b, rank in halves if a in ranks and b in ranks]
+        return Merger([ranks[bytes([byte])] for byte in range(256)], merges)
 
-        def rank_of(piece: bytes, start: int, _middle: int, end: int) -> int | None:
-            return ranks.get(piece[start:end])
+    def _encoder(self, packed: bool) -> Callable[[pa.Array], pa.Array]:
+        merger, tokens = self.merger(), pa.array(self.ranks, pa.binary())
+        single_ids = to_cells(np.array(list(self.ranks.values()), _PACKED_ID), np.ones(len(tokens), np.int64))
 
-        def encode_piece(piece: str) -> bytes:
-            content = piece.encode()
-            tokens = [content] if content in ranks else merge_bytes(content, rank_of, queue)
-            return b"".join([ranks[token].to_bytes(4, "little") for token in tokens])
+        def encode_pieces(pieces: pa.Array) -> pa.Array:
+            ids, counts = merger.merge(*from_cells(pieces, np.uint8))
+            return pc.coalesce(single_ids.take(pc.index_in(pieces, tokens)), to_cells(ids.astype(_PACKED_ID), counts))
 
-        memo = PieceMemo(encode_piece)
+        memo = PieceMemo(splitter(self.pattern), encode_pieces)
 
         def encode_block(texts: pa.Array) -> pa.Array:
-            ids = [b"".join(map(memo.__getitem__, split(text))) for text in texts.to_pylist()]
-            cells = pa.array(ids, pa.binary())
+            cells = pc.binary_join(memo.results(texts), b"")
             return cells if packed else to_lists(*from_cells(cells, _PACKED_ID))
 
-        return blockwise(encode_block, "binary" if packed else "array<int>", readable(text))
+        return encode_block
 
-    def decode(self, ids: Column | str) -> Column:
-        """The bytes that an array of ids, or packed ids, stand for: empty for null, null if an id is unknown."""
+    def _decoder(self) -> Callable[[pa.Array], pa.Array]:
         by_id = {rank: token for token, rank in self.ranks.items()}
         unknown = max(by_id) + 1
         tokens = pa.array([by_id.get(rank) for rank in range(unknown + 1)], pa.binary())
@@ -81,4 +79,26 @@ class BytePairCodec:
             known = np.where((flat >= 0) & (flat < unknown), flat, unknown)
             return pc.binary_join(to_lists(tokens.take(known), lengths), b"")
 
-        return blockwise(decode_block, "binary", ids)
+        return decode_block
+
+    def encode(self, text: Column | str, *, packed: bool = False) -> Column:
+        """The ids of a whole text, as an array or ``packed`` as little-endian 32-bit integers.
+
+        Null and empty texts have no ids. Strings of special tokens are ordinary text. A pre-token that is in the
+        vocabulary is that token, whether or not merges lead to it.
+        """
+        return blockwise(self._encoder(packed), _ID_TYPES[packed], readable(text))
+
+    def decode(self, ids: Column | str) -> Column:
+        """The bytes that an array of ids, or packed ids, stand for: empty for null, null if an id is unknown."""
+        return blockwise(self._decoder(), "binary", ids)
+
+    def round_trip(self, text: Column | str, *, packed: bool = False) -> Column:
+        """A struct of a text's ``ids`` and the bytes ``decoded`` from them, with one Python worker instead of two."""
+        encode, decode = self._encoder(packed), self._decoder()
+
+        def both_ways(texts: pa.Array) -> pa.Array:
+            ids = encode(texts)
+            return to_structs(ids=ids, decoded=decode(ids))
+
+        return blockwise(both_ways, f"struct<ids: {_ID_TYPES[packed]}, decoded: binary>", readable(text))

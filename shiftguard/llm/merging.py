@@ -1,98 +1,110 @@
-"""Byte-pair merging of one pre-token in near-linear time, however long it is."""
+"""Byte-pair merging through a hierarchical-bitmap rank queue.
+
+The parts of all pre-tokens form one linked list. Each merge rank has a bucket with the positions of its pairs, and
+the lowest filled bucket is merged in one step. So the work is near-linear in the bytes, whether they are many
+short pre-tokens or a single very long one.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from heapq import heappop, heappush
-from typing import Any
+from collections.abc import Sequence
+
+import numpy as np
+
+from shiftguard.llm.arrays import equal_runs, owners_of
 
-_MEMO_ENTRIES = 500_000
-_MEMO_KEY_LENGTH = 64
+NO_RANK = np.iinfo(np.int32).max
+
+_BOUNDARY, _ABSORBED = -1, -2
 
 
 class RankQueue:
-    """Positions by merge rank: the lowest rank first, and the leftmost position within a rank.
+    """Buckets of positions by merge rank.
 
-    Each rank has a bucket. A bit in a 256-bit leaf says that a bucket is filled and a bit in the root that a
-    leaf isn't zero, so two find-first-set steps give the next rank.
+    A bit in a 256-bit leaf says that a bucket is filled, and a bit in the root that a leaf isn't zero. So two
+    find-first-set steps give the next rank.
     """
 
     def __init__(self, n_ranks: int) -> None:
         self.root = 0
         self.leaves = [0] * (n_ranks // 256 + 1)
-        self.buckets: dict[int, list[int]] = {}
-
-    def push(self, rank: int, position: int) -> None:
-        """Add a position to the bucket of ``rank``."""
-        if rank in self.buckets:
-            heappush(self.buckets[rank], position)
-        else:
-            self.buckets[rank] = [position]
-            self.leaves[rank >> 8] |= 1 << (rank & 255)
-            self.root |= 1 << (rank >> 8)
-
-    def pop(self) -> tuple[int, int]:
-        """Remove and return the first rank and position."""
+        self.buckets: dict[int, list[np.ndarray]] = {}
+
+    def push(self, ranks: np.ndarray, positions: np.ndarray) -> None:
+        """Add each position to the bucket of its rank, unless that is :data:`NO_RANK`."""
+        order = np.argsort(ranks)
+        ranks, positions = ranks[order], positions[order]
+        starts, lengths = equal_runs(ranks)
+        for rank, start, length in zip(ranks[starts].tolist(), starts.tolist(), lengths.tolist()):
+            if rank in self.buckets:
+                self.buckets[rank].append(positions[start : start + length])
+            elif rank != NO_RANK:
+                self.buckets[rank] = [positions[start : start + length]]
+                self.leaves[rank >> 8] |= 1 << (rank & 255)
+                self.root |= 1 << (rank >> 8)
+
+    def pop(self) -> tuple[int, np.ndarray]:
+        """Remove the bucket of the lowest rank, and return that rank and its positions."""
         root_bit = self.root & -self.root
         index = root_bit.bit_length() - 1
-        leaf = self.leaves[index]
-        leaf_bit = leaf & -leaf
+        leaf_bit = self.leaves[index] & -self.leaves[index]
+        self.leaves[index] ^= leaf_bit
+        if not self.leaves[index]:
+            self.root ^= root_bit
         rank = (index << 8) + leaf_bit.bit_length() - 1
-        bucket = self.buckets[rank]
-        position = heappop(bucket)
-        if not bucket:
-            del self.buckets[rank]
-            self.leaves[index] = leaf ^ leaf_bit
-            if leaf == leaf_bit:
-                self.root ^= root_bit
-        return rank, position
-
-
-def merge_bytes(piece: bytes, rank_of: Callable[[bytes, int, int, int], int | None], queue: RankQueue) -> list[bytes]:
-    """The tokens left when neighbours are merged, lowest rank first, until no pair has a rank.
-
-    ``rank_of(piece, start, middle, end)`` ranks the two parts that meet at ``middle``. Parts form a linked list
-    over their start positions. A queued pair that has changed since is skipped when its turn comes. ``queue``
-    must be empty, and is left empty.
-    """
-    size = len(piece)
-    following, preceding = list(range(1, size + 2)), list(range(-1, size))
-    current = [rank_of(piece, start, start + 1, start + 2) for start in range(size - 1)] + [None]
-    for start, rank in enumerate(current):
-        if rank is not None:
-            queue.push(rank, start)
-    while queue.root:
-        rank, start = queue.pop()
-        if current[start] != rank:
-            continue
-        absorbed = following[start]
-        end = following[start] = following[absorbed]
-        preceding[end] = start
-        current[start] = current[absorbed] = None
-        for left, middle in ((preceding[start], start), (start, end)):
-            if left >= 0 and middle < size:
-                rank = current[left] = rank_of(piece, left, middle, following[middle])
-                if rank is not None:
-                    queue.push(rank, left)
-    tokens, start = [], 0
-    while start < size:
-        tokens.append(piece[start : following[start]])
-        start = following[start]
-    return tokens
-
-
-class PieceMemo(dict):
-    """Results by pre-token, computed on first use. It stores a bounded number of short ones beside the ``fixed``."""
-
-    def __init__(self, compute: Callable[[str], Any], fixed: dict[str, Any] | None = None) -> None:
-        super().__init__(fixed or {})
-        self.compute, self.fixed = compute, fixed or {}
-
-    def __missing__(self, piece: str) -> Any:
-        result = self.compute(piece)
-        if len(self) >= len(self.fixed) + _MEMO_ENTRIES:
-            self.clear()
-            self.update(self.fixed)
-        if len(piece) <= _MEMO_KEY_LENGTH:
-            self[piece] = result
-        return result
+        return rank, np.concatenate(self.buckets.pop(rank))
+
+
+class Merger:
+    """Applies ``merges`` (left id, right id, rank, merged id) to bytes whose tokens have the given ``byte_ids``."""
+
+    def __init__(self, byte_ids: Sequence[int], merges: Sequence[tuple[int, int, int, int]]) -> None:
+        lefts, rights, ranks, merged = np.array(sorted(merges), np.int64).reshape(-1, 4).T
+        self._byte_ids = np.array(byte_ids, np.int64)
+        self._pairs = np.append(lefts << 32 | rights, np.iinfo(np.int64).max)
+        self._ranks = np.append(ranks, NO_RANK).astype(np.int32)
+        self._merged = np.zeros(ranks.max(initial=0) + 1, np.int64)
+        self._merged[ranks] = merged
+
+    def _rank_of(self, lefts: np.ndarray | int, rights: np.ndarray | int) -> np.ndarray:
+        pairs = lefts << 32 | rights
+        places = self._pairs.searchsorted(pairs)
+        return np.where(self._pairs[places] == pairs, self._ranks[places], NO_RANK)
+
+    def merge(self, data: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of the pre-tokens that lie end to end in ``data``, and how many each has.
+
+        The result is that of always merging a pre-token's lowest-ranked pair, and the leftmost among equals.
+        """
+        tokens = np.full(len(data) + len(lengths) + 1, _BOUNDARY)
+        tokens[np.arange(len(data)) + owners_of(lengths) + 1] = self._byte_ids[data]
+        preceding, following = np.arange(-1, len(tokens) - 1), np.arange(1, len(tokens) + 1)
+        current, queue = self._rank_of(tokens, np.roll(tokens, -1)), RankQueue(len(self._merged))
+        queue.push(current, preceding + 1)
+        while queue.root:
+            rank, queued = queue.pop()
+            # A pair that has changed since it was queued is stale.
+            starts = queued = np.sort(queued[current[queued] == rank])
+            if not len(starts):
+                continue
+            if (overlapping := following[starts[:-1]] == starts[1:]).any():
+                places = np.arange(len(starts))
+                starts = starts[(places - np.maximum.accumulate(places * np.append(True, ~overlapping))) % 2 == 0]
+
+            merged, lefts, ends = self._merged[rank], preceding[starts], following[following[starts]]
+            left_tokens, after_merge = tokens[lefts], np.flatnonzero(ends[:-1] == starts[1:]) + 1
+            lefts[after_merge], left_tokens[after_merge] = starts[after_merge - 1], merged
+            new = np.array((self._rank_of(left_tokens, merged), self._rank_of(merged, tokens[ends])))
+            if new.min() < rank:
+                # A merge has made a pair that must go first, so the rest of the bucket waits.
+                count = int(np.argmax(new.min(axis=0) < rank)) + 1
+                starts, lefts, ends, new = starts[:count], lefts[:count], ends[:count], new[:, :count]
+                queue.push(current[queued], queued)
+
+            absorbed = following[starts]
+            tokens[starts], tokens[absorbed], current[absorbed] = merged, _ABSORBED, NO_RANK
+            following[starts], preceding[ends] = ends, starts
+            current[starts], current[lefts] = new[1], new[0]
+            queue.push(new.ravel(), np.concatenate((lefts, starts)))
+        left = tokens[tokens != _ABSORBED]
+        return left[left != _BOUNDARY], np.diff(np.flatnonzero(left == _BOUNDARY)) - 1

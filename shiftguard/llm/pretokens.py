@@ -5,8 +5,12 @@ from __future__ import annotations
 import re
 from collections.abc import Callable
 
+import numpy as np
+import pyarrow as pa
 import regex
 
+from shiftguard.llm.arrays import to_lists
+
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # Letters and numbers added after Unicode 16. The regex package knows them; the tokenizer libraries don't yet.
@@ -23,6 +27,8 @@ _NEWER_LETTERS = (
 _NEWER_NUMBERS = r"\U00011de0-\U00011de9\U0001246f\U00012475-\U0001247f\U00012550-\U00012686\U00016ff4-\U00016ff6"
 _NEWER = re.compile(rf"[՘-\U0010ffff](?<=[{_NEWER_LETTERS}{_NEWER_NUMBERS}])")
 
+_MEMO_ENTRIES, _MEMO_CHARACTERS = 500_000, 8 << 20
+
 
 def splitter(pattern: str = SPLIT_PATTERN) -> Callable[[str], list[str]]:
     """A function that lists the matches of ``pattern`` in a text, by the character classes of Unicode 16."""
@@ -35,3 +41,29 @@ def splitter(pattern: str = SPLIT_PATTERN) -> Callable[[str], list[str]]:
         return [text[match.start() : match.end()] for match in compiled.finditer(masked)]
 
     return split
+
+
+class PieceMemo(dict):
+    """Numbers the distinct pre-tokens that a task meets, and has ``compute`` give the results of the new ones.
+
+    It starts afresh when it has grown to a fixed size.
+    """
+
+    def __init__(self, split: Callable[[str], list[str]], compute: Callable[[pa.Array], pa.Array]) -> None:
+        super().__init__()
+        self._split, self._compute = split, compute
+        self._new, self._results, self._characters = [], [], 0
+
+    def __missing__(self, piece: str) -> int:
+        self._new.append(piece)
+        return self.setdefault(piece, len(self))
+
+    def results(self, texts: pa.Array) -> pa.Array:
+        """For each text, the list of the results of its pre-tokens."""
+        numbers = [np.fromiter(map(self.__getitem__, self._split(text)), np.int32) for text in texts.to_pylist()]
+        known = pa.concat_arrays([*self._results, self._compute(pa.array(self._new, pa.binary()))])
+        self._new, self._results, self._characters = [], [known], self._characters + sum(map(len, self._new))
+        if len(self) > _MEMO_ENTRIES or self._characters > _MEMO_CHARACTERS:
+            self.clear()
+            self._results, self._characters = [], 0
+        return to_lists(known.take(np.concatenate(numbers)), np.array([len(own) for own in numbers]))

@@ -118,12 +118,12 @@ def exact_copy_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, sf_dir: str, *, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of the bytes that they decode to."""
     codec = BytePairCodec.load(spark, vocabulary_path(ENCODING_VOCABULARY, tokenizer_dir))
-    encoded = read_corpus_table(spark, sf_dir).select("doc_id", codec.encode("text", packed=True).alias("ids"))
+    encoded = read_corpus_table(spark, sf_dir).select("doc_id", codec.round_trip("text", packed=True).alias("trip"))
     return encoded.select(
         "doc_id",
-        (F.length("ids") / 4).cast("long").alias("n_tokens"),
-        F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(codec.decode("ids"), 256).alias("decoded_sha256"),
+        (F.length("trip.ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("trip.ids", 256).alias("ids_sha256"),
+        F.sha2("trip.decoded", 256).alias("decoded_sha256"),
     )
 
 

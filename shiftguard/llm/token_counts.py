@@ -9,16 +9,19 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Callable, Iterable, Sequence
-from contextlib import suppress
+from collections.abc import Mapping, Sequence
+from itertools import chain
 from typing import Any
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 
 from shiftguard.errors import InvalidDataError
-from shiftguard.llm.merging import PieceMemo, RankQueue, merge_bytes
-from shiftguard.llm.pretokens import splitter
+from shiftguard.llm.arrays import from_cells, offsets_of
+from shiftguard.llm.merging import Merger
+from shiftguard.llm.pretokens import PieceMemo, splitter
 from shiftguard.llm.texts import blockwise, readable
 from shiftguard.llm.vocabularies import read_vocabulary
 
@@ -43,30 +46,17 @@ def _is_plain_byte_level(tokenizer: dict[str, Any]) -> bool:
     return model.get("type") == "BPE" and splitter.get("type") == "ByteLevel" and not any(options)
 
 
-def _merge_counter(merges: Sequence[tuple[bytes, bytes]]) -> Callable[[str], int]:
-    """A function that merges a pre-token and counts the tokens that are left."""
-    ranks, queue = {pair: rank for rank, pair in enumerate(merges)}, RankQueue(len(merges))
-
-    def rank_of(piece: bytes, start: int, middle: int, end: int) -> int | None:
-        return ranks.get((piece[start:middle], piece[middle:end]))
-
-    return lambda piece: len(merge_bytes(piece.encode(), rank_of, queue))
-
-
 class TokenCounter:
     """Counts tokens by an ordered list of merges. ``whole_tokens`` are the strings proven to be one token."""
 
     def __init__(
-        self, vocabulary: Iterable[bytes], merges: Sequence[tuple[bytes, bytes]], specials: Sequence[str] = ()
+        self, ids: Mapping[bytes, int], merges: Sequence[tuple[bytes, bytes]], specials: Sequence[str] = ()
     ) -> None:
-        self._count_by_merging = _merge_counter(merges)
+        ranked = [(ids[left], ids[right], rank, ids[left + right]) for rank, (left, right) in enumerate(merges)]
+        self._merger = Merger([ids[bytes([byte])] for byte in range(256)], ranked)
         self._specials = sorted(specials, key=len, reverse=True)
-        self.whole_tokens: set[str] = set()
-        for token in vocabulary:
-            # A token that holds part of a character can't be a pre-token.
-            with suppress(UnicodeDecodeError):
-                if self._count_by_merging(token.decode()) == 1:
-                    self.whole_tokens.add(token.decode())
+        vocabulary = pa.array(ids, pa.binary())
+        self.whole_tokens = vocabulary.filter(self._merger.merge(*from_cells(vocabulary, np.uint8))[1] == 1)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> TokenCounter:
@@ -76,7 +66,7 @@ class TokenCounter:
             raise InvalidDataError(f"{path} isn't a plain byte-level BPE tokenizer")
         pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in tokenizer["model"]["merges"])
         return cls(
-            map(_spelled_bytes, tokenizer["model"]["vocab"]),
+            {_spelled_bytes(token): number for token, number in tokenizer["model"]["vocab"].items()},
             [(_spelled_bytes(left), _spelled_bytes(right)) for left, right in pairs],
             [added["content"] for added in tokenizer["added_tokens"]],
         )
@@ -86,12 +76,23 @@ class TokenCounter:
 
         No token is added at either end. The string of a special token counts as that one token.
         """
-        split = splitter()
-        specials = re.compile("|".join(map(re.escape, self._specials)) or "(?!)")
-        counts = PieceMemo(self._count_by_merging, dict.fromkeys(self.whole_tokens, 1))
+        merger, split = self._merger, splitter()
+        specials = re.compile(f"({'|'.join(map(re.escape, self._specials)) or '(?!)'})")
+        whole = pa.concat_arrays([self.whole_tokens, pa.array(self._specials, pa.binary())])
 
-        def count_text(content: str) -> int:
+        def split_around_specials(content: str) -> list[str]:
             parts = specials.split(content)
-            return len(parts) - 1 + sum(sum(map(counts.__getitem__, split(part))) for part in parts)
+            return list(chain(parts[1::2], *map(split, parts[::2])))
+
+        def count_pieces(pieces: pa.Array) -> pa.Array:
+            counts, rest = np.ones(len(pieces), np.int64), ~pc.is_in(pieces, whole).to_numpy(zero_copy_only=False)
+            counts[rest] = merger.merge(*from_cells(pieces.filter(rest), np.uint8))[1]
+            return pa.array(counts)
+
+        memo = PieceMemo(split_around_specials, count_pieces)
+
+        def count_block(texts: pa.Array) -> pa.Array:
+            counts = memo.results(texts)
+            return pa.array(np.diff(offsets_of(counts.values.to_numpy())[counts.offsets.to_numpy()]))
 
-        return blockwise(lambda texts: pa.array(map(count_text, texts.to_pylist()), pa.int64()), "long", readable(text))
+        return blockwise(count_block, "long", readable(text))
