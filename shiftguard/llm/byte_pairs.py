@@ -85,7 +85,8 @@ class BytePairCodec:
         """The ids of a whole text, as an array or ``packed`` as little-endian 32-bit integers.
 
         Null and empty texts have no ids. Strings of special tokens are ordinary text. A pre-token that is in the
-        vocabulary is that token, whether or not merges lead to it.
+        vocabulary is that token, whether or not merges lead to it, and of equal pairs the leftmost merges first.
+        Texts and pre-tokens may have any length, and other rows and columns play no part.
         """
         return blockwise(self._encoder(packed), _ID_TYPES[packed], readable(text))
 

@@ -45,7 +45,8 @@ def fold_events(events: DataFrame, segment_turns: int = 256) -> DataFrame:
 
     An event that was delivered twice counts once, and one of an unknown or null kind not at all. At equal ``seq``,
     deltas come last and then kind and text decide; a null ``seq`` comes first. The last role given holds. Null
-    texts and roles are empty, and null is a value like any other in the columns that name a message.
+    texts and roles are empty, and null is a value like any other in the columns that name a message. Texts are kept
+    whole, and an empty log has no messages.
     """
     log = (
         events.where(F.col("kind").isin(*KINDS))

@@ -160,7 +160,8 @@ def mark_contaminated(
 ) -> DataFrame:
     """``docs`` with ``n_items``, its number of :func:`benchmark_overlaps`, and ``contaminated`` if there is one.
 
-    Each row is judged by its own text, also if its id is null or repeated. Columns of those names are replaced.
+    Each row is judged by its own whole text, also if its id is null or repeated. A repeated item counts once, and
+    either table may be empty. Columns with the two new names are replaced.
     """
     added = ("contaminated", "n_items")
     others = [F.col("row")[name].alias(name) for name in docs.columns if name.lower() not in added]

@@ -57,6 +57,7 @@ def mark_exact_copies(
     Texts are equal if their bytes are, and null equals the empty text. ``keep_id`` is the largest id among equal
     texts, null only if none has an id. A row is ``kept`` if it has that id, so repeats of the keeper are all
     marked, and each counts in ``group_size``. Input columns with one of the three new names are replaced.
+    Texts of any length are compared to their end, and an empty table gives an empty result.
     """
     wanted = [name for name in columns or docs.columns if name.lower() not in _ADDED]
     row = F.struct("*")

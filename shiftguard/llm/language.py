@@ -29,7 +29,7 @@ from shiftguard.llm.arrays import (
 )
 from shiftguard.llm.chain import factors_of, marginals
 from shiftguard.llm.sampling import random_passage, sample_per_label
-from shiftguard.llm.texts import MARK, TextBlock, blockwise, code_points, readable, with_fields
+from shiftguard.llm.texts import BLOCK_BYTES, MARK, TextBlock, blockwise, code_points, readable, with_fields
 
 UNDETERMINED = "und"
 
@@ -175,6 +175,9 @@ def identify_languages(docs: DataFrame, field: LanguageField, *, text_col: str =
 
     ``lang_pred`` is the language with the largest expected share of the words' bytes, and ``score`` is that share.
     ``spans`` lists the runs of words with one likeliest language, in code points with the end excluded. A null
-    text, or one without a letter, is ``und`` with score 0 and no spans. Ties go to the first language by name.
+    text, or one without a letter, is ``und`` with score 0 and no spans. Ties go to the first language by name. Every
+    row is labelled on its own, however long its text, so repeated rows agree and an empty table stays empty.
     """
-    return with_fields(docs, blockwise(field.label, _LABELS, readable(docs[text_col])))
+    # A block needs memory for each word and language, so more languages make it smaller.
+    block_bytes = min(BLOCK_BYTES, 4 * BLOCK_BYTES // len(field.languages))
+    return with_fields(docs, blockwise(field.label, _LABELS, readable(docs[text_col]), block_bytes))

@@ -163,8 +163,10 @@ def near_copy_components(
     Words are separated by ASCII white space, and A-Z are lower-cased. A text with fewer than ``shingle_words``
     words is one shingle. Two texts link if the Jaccard similarity of their shingle sets is at least ``threshold``,
     compared in whole numbers. A null text or one without words links with nothing. Rows that share an id share
-    a component; a row without an id links with nothing and has no component. ``block_rows`` and ``chunk_bytes``
-    bound the memory of a task and don't affect the result.
+    a component; a row without an id links with nothing and has no component. Texts of any length count whole,
+    other columns are ignored, and an empty table gives an empty result.
+
+    ``block_rows`` and ``chunk_bytes`` bound the memory of a task and don't affect the result.
     """
     if not 0 < threshold <= 1 or shingle_words < 1:
         raise ValueError("The threshold must be above 0 and at most 1, and a shingle needs a word")

@@ -173,7 +173,8 @@ def fit_quality_model(
 def score_quality(docs: DataFrame, model: QualityModel, *, text_col: str = "text") -> DataFrame:
     """``docs`` with a ``score``, and ``predicted`` 1 if it passes, else 0; both replace columns of those names.
 
-    A null text is scored as the empty text. Texts that tie with the cut pass.
+    A null text is scored as the empty text. Texts that tie with the cut pass. Every row is scored on its own whole
+    text, so repeated rows agree and an empty table stays empty.
     """
     scored = docs.withColumn("score", model.score(docs[text_col]))
     return scored.withColumn("predicted", (F.col("score") >= PASS_SCORE).cast("int"))

@@ -163,7 +163,8 @@ def remove_repeats(
     A byte goes if it lies in a string of ``min_bytes`` UTF-8 bytes that a document with a smaller id also holds.
     Strings are judged on the input, may overlap, and never cross documents. A cut may fall inside a character, so
     ``kept`` is binary. A null text is empty. Rows that share an id don't affect each other, and a row without an
-    id neither loses nor removes anything.
+    id neither loses nor removes anything. Texts of any length are searched whole, other columns are ignored, and an
+    empty table gives an empty result.
 
     The other parameters don't affect the result. They are the text that a task handles at once, the usual size
     of a shard, and the size from which one of the sorter's queues or arrays goes to disk.

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shiftguard.runtime import bounded_rows, local_table
 
-MAX_LABELS = 128
+MAX_LABELS = 256
 _DRAWS = 1 << 62
 
 

@@ -109,7 +109,8 @@ def find_secrets(text: Column | str, formats: CredentialFormats | None = None) -
 
     Matches of one kind are leftmost and don't overlap, but kinds may overlap each other. ``start`` and ``end``
     count code points and span the secret without its keyword, end excluded. With ``formats``, tokens that touch no
-    such match are added as kind ``learned``, with their ``log_odds``.
+    such match are added as kind ``learned``, with their ``log_odds``. Texts may have any length, and other rows and
+    columns play no part.
     """
     return blockwise(partial(_scan_block, formats=formats), _FINDINGS, readable(text))
 

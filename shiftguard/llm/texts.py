@@ -88,12 +88,14 @@ def _slices(values: pa.Array, limit: int) -> Iterator[slice]:
         start = end
 
 
-def blockwise(kernel: Callable[[pa.Array], pa.Array], return_type: str, values: Column) -> Column:
+def blockwise(
+    kernel: Callable[[pa.Array], pa.Array], return_type: str, values: Column, block_bytes: int = BLOCK_BYTES
+) -> Column:
     """Apply ``kernel`` to blocks of ``values`` of bounded size; it gives one result per value."""
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            for part in _slices(batch, BLOCK_BYTES):
+            for part in _slices(batch, block_bytes):
                 yield kernel(batch[part])
 
     # The kernels are deterministic. The mark only stops the optimizer from running one again for a filter.

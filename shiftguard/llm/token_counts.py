@@ -74,7 +74,8 @@ class TokenCounter:
     def count(self, text: Column | str) -> Column:
         """The number of tokens in a whole text: 0 if it is null or empty.
 
-        No token is added at either end. The string of a special token counts as that one token.
+        No token is added at either end. The string of a special token counts as that one token. Texts may have any
+        length, and other rows and columns play no part.
         """
         merger, split = self._merger, splitter()
         specials = re.compile(f"({'|'.join(map(re.escape, self._specials)) or '(?!)'})")
