@@ -1,4 +1,4 @@
-"""Bounded, repeatable samples for fitting small models on the driver."""
+"""Bounded, repeatable samples for fitting small models in one process."""
 
 from __future__ import annotations
 
