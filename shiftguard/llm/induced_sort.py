@@ -7,8 +7,8 @@ suffixes, because each suffix that leaves the queue pushes the one before it. A
 for the rising ones. The valleys are ordered by recursion, on a text at most half as long.
 
 A queued tuple packs a position and the length of the prefix that its suffix shares with the one swept before it.
-Those lengths are measured for the valleys of the original text and induced for all other suffixes. Queues spill to
-disk, long arrays are mapped files, and every step works on blocks of bounded size.
+Those lengths are induced along with the order, and each level of the recursion hands its own to the level above.
+Queues spill to disk, long arrays are mapped files, and every step works on blocks of bounded size.
 """
 
 from __future__ import annotations
@@ -39,20 +39,34 @@ def _range_minima(values: np.ndarray, firsts: np.ndarray, lasts: np.ndarray) ->
     return np.minimum(table.take(rows + firsts), table.take(rows + lasts + 1 - (1 << powers)))
 
 
-def _induce_common(common: np.ndarray, pushing: np.ndarray, bands: np.ndarray, since_push: np.ndarray) -> np.ndarray:
-    """What each ``pushing`` suffix of a block shares with the last one that pushed to the same band.
+class _CommonPrefixes:
+    """Induces common prefixes of up to ``limit`` symbols during one sweep.
 
-    That is the least ``common`` value between the two. ``since_push`` carries it from block to block, per band.
+    Two suffixes that are pushed to a bucket one after the other share their first symbol, and then as much as
+    their pushers do: the least common prefix among the tuples that were swept in between.
     """
-    starts, lengths = equal_runs(bands)
-    firsts = np.append(0, pushing + 1)[:-1]
-    firsts[starts] = 0
-    shared = _range_minima(common, firsts, pushing)
-    shared[starts] = np.minimum(shared[starts], since_push[bands[starts]])
-    from_here = np.append(np.minimum.accumulate(common[::-1])[::-1], np.uint8(MAX_COMMON))
-    np.minimum(since_push, from_here[0], out=since_push)
-    since_push[bands[starts]] = from_here[pushing[starts + lengths - 1] + 1]
-    return shared
+
+    def __init__(self, n_codes: int, limit: int, workspace: Workspace) -> None:
+        self._limit, self._clock = limit, 0
+        self._last_push = workspace.zeros(n_codes, np.int64)
+        # For each length from 1 on, the last time that a tuple had a shorter common prefix.
+        self._last_shorter = np.zeros(limit, np.int64)
+
+    def induce(self, common: np.ndarray, pushing: np.ndarray, codes: np.ndarray) -> np.ndarray:
+        """The values for the suffixes that a block's ``pushing`` tuples send to ``codes``, by which they are sorted."""
+        starts, lengths = equal_runs(codes)
+        firsts = np.append(0, pushing + 1)[:-1]
+        firsts[starts] = 0
+        shared = _range_minima(common, firsts, pushing)
+        before_block = np.searchsorted(self._last_shorter, self._last_push[codes[starts]], "right")
+        shared[starts] = np.minimum(shared[starts], before_block)
+
+        self._last_push[codes[starts]] = self._clock + pushing[starts + lengths - 1] + 1
+        least_from_here = np.minimum.accumulate(common[::-1])[::-1]
+        shorter = np.searchsorted(least_from_here, np.arange(self._limit, dtype="u1"), "right")
+        self._last_shorter = np.where(shorter > 0, self._clock + shorter, self._last_shorter)
+        self._clock += len(common)
+        return np.minimum(shared, self._limit - 1) + 1
 
 
 class _Level:
@@ -94,13 +108,13 @@ class _Level:
             active = active.compress(shared[active] > done)
         return shared
 
-    def _order_band(self, arrived: np.ndarray, band: int, descending: bool) -> np.ndarray:
-        """The positions that arrived in a band, and all that they push within it, in the order of the sweep.
+    def _order_band(self, arrived: np.ndarray, band: int, descending: bool) -> tuple[np.ndarray, np.ndarray]:
+        """The tuples that arrived in a band, and all that they push within it, as one block of :meth:`_pop_band`.
 
         A pushed suffix ranks by its code and then like the suffix that pushed it; doubling resolves long chains.
         """
         low, high = self.bounds[band : band + 2]
-        generations, pushers, passed = [arrived], [np.arange(len(arrived))], 0
+        generations, pushers, passed = [arrived >> _SHIFT], [np.arange(len(arrived))], 0
         while len(latest := generations[-1]):
             before = self.codes[latest - 1]
             inside = np.flatnonzero((before >= low) & (before < high) & (before & 1 == descending) & (latest > 0))
@@ -118,18 +132,24 @@ class _Level:
             starts, lengths = equal_runs(own[order], next_keys[order])
             keys[len(arrived) + order] = buckets[pushed][order] + len(arrived) + np.repeat(starts, lengths)
             pusher[pushed], n_distinct = pusher[pusher[pushed]], len(starts)
-        return positions[np.argsort(keys)]
+        order = np.argsort(keys)
+        unmeasured = (order >= len(arrived)) | (np.diff(codes[order], prepend=-1) != 0)
+        return np.append(arrived, positions[pushed] << _SHIFT)[order], np.flatnonzero(unmeasured)
+
+    def _pop_band(self, queue: BucketQueue, band: int, descending: bool) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """A band's blocks in the order of the sweep, each with the tuples whose common prefix didn't come along.
 
-    def _pop_band(self, queue: BucketQueue, band: int, descending: bool) -> Iterator[np.ndarray]:
+        Those are the first of each bucket, and those that never passed through the queue.
+        """
         if self.bounds[band + 1] - self.bounds[band] == 1:
-            yield from queue.drain(band)
+            yield from ((tuples, np.arange(int(number == 0))) for number, tuples in enumerate(queue.drain(band)))
         elif arrived := list(queue.drain(band)):
-            yield self._order_band(np.concatenate(arrived) >> _SHIFT, band, descending) << _SHIFT
+            yield self._order_band(np.concatenate(arrived), band, descending)
 
     def _sweep(self, seeds: Iterable[np.ndarray], descending: bool, limit: int) -> Iterator[np.ndarray]:
         """The tuples of ``seeds`` and of all suffixes that they induce, in order."""
-        bands = range(len(self.bounds) - 1)
-        since_push, last = np.zeros(len(bands), np.uint8), np.array([self.size])
+        bands, last = range(len(self.bounds) - 1), self.size
+        prefixes = _CommonPrefixes(self.bounds[-1], limit, self.workspace) if limit else None
         with closing(BucketQueue(self.workspace)) as queue:
             for tuples in seeds:
                 targets = self.band_of.take(self.codes[tuples >> _SHIFT])
@@ -137,7 +157,7 @@ class _Level:
                 queue.push(targets[order], tuples[order])
             for band in reversed(bands) if descending else bands:
                 low, high = self.bounds[band : band + 2]
-                for number, tuples in enumerate(self._pop_band(queue, band, descending)):
+                for tuples, unmeasured in self._pop_band(queue, band, descending):
                     earlier = (tuples >> _SHIFT) - 1
                     before = self.codes[earlier]
                     pushes = (before & 1 == descending) & (earlier >= 0)
@@ -145,15 +165,14 @@ class _Level:
                         pushes &= (before < low) | (before >= high)
                     pushing = np.flatnonzero(pushes)
                     targets = self.band_of.take(before[pushing])
-                    order = np.argsort(targets, kind="stable")
+                    order = np.argsort(before[pushing] if prefixes else targets, kind="stable")
                     pushing, targets = pushing[order], targets[order]
                     induced = earlier[pushing] << _SHIFT
-                    if limit:
-                        if number == 0:
-                            tuples[:1] = (tuples[:1] & ~MAX_COMMON) | self.common(last, earlier[:1] + 1, limit)
-                        shared = _induce_common(tuples.astype(np.uint8), pushing, targets, since_push)
-                        induced |= np.minimum(shared, limit - 1) + 1
-                        last = earlier[-1:] + 1
+                    if prefixes:
+                        neighbours = np.where(unmeasured > 0, earlier[unmeasured - 1] + 1, last)
+                        positions, last = earlier[unmeasured] + 1, earlier[-1] + 1
+                        tuples[unmeasured] = positions << _SHIFT | self.common(neighbours, positions, limit)
+                        induced |= prefixes.induce(tuples.astype(np.uint8), pushing, before[pushing])
                     queue.push(targets, induced)
                     yield tuples
 
@@ -167,20 +186,21 @@ class _Level:
         return self._sweep(self.workspace.blocks(falls[::-1]), True, limit)
 
     def _valleys_by_stretch(self, valleys: np.ndarray) -> np.ndarray:
-        """The numbers of all valleys but the last, in ascending order of the text up to the next valley."""
+        """Tuples of the numbers of all valleys but the last, in ascending order of the text up to the next valley."""
         numbers = self.workspace.zeros(self.size // 2 + 1, np.min_scalar_type(-self.size))
         for part in self.workspace.slices(len(valleys)):
             numbers[valleys[part] >> 1] = np.arange(part.start, part.stop)
         swept = (tuples >> _SHIFT for tuples in self._induce(part << _SHIFT for part in self.workspace.blocks(valleys)))
         found = (part.compress(self.codes[part] & 1 > self.codes[part - 1] & 1) for part in swept)
-        return self.workspace.collect((numbers[part >> 1] for part in found), np.int64)[::-1]
+        tuples = (numbers[part >> 1].astype(np.int64) << _SHIFT for part in found)
+        return self.workspace.collect(tuples, np.int64)[::-1]
 
-    def _sort_valleys(self, valleys: np.ndarray) -> np.ndarray:
-        """The numbers of all valleys but the last, in ascending order of their suffixes."""
+    def _sort_valleys(self, valleys: np.ndarray, limit: int) -> np.ndarray:
+        """Those tuples in ascending order of their suffixes, with the stretches that each shares with the next."""
         workspace, order = self.workspace, self._valleys_by_stretch(valleys)
         names, name = workspace.zeros(len(order) + _PADDING, np.min_scalar_type(len(order))), 0
         for part in workspace.slices(len(order) - 1):
-            numbers = order[part.start : part.stop + 1]
+            numbers = order[part.start : part.stop + 1] >> _SHIFT
             starts = valleys[numbers]
             lengths = valleys[numbers + 1] - starts + 1
             shared = self.common(starts[:-1], starts[1:], np.where(lengths[:-1] == lengths[1:], lengths[1:], 0))
@@ -189,25 +209,28 @@ class _Level:
         if name + 1 >= len(order):
             return order
         step = min(workspace.block, max(len(order) // _BANDS_PER_LEVEL, 2048))
-        sampled = 2 * names[order[::step]].astype(np.int64) + 2
+        sampled = 2 * names[order[::step] >> _SHIFT].astype(np.int64) + 2
         crowded = sampled[1:][sampled[1:] == sampled[:-1]]
         bounds = np.unique(np.concatenate(([0, 2 * name + 4], sampled, crowded + 1, crowded + 2)))
-        reduced = _Level(names, bounds, workspace).sorted_tuples()
-        return workspace.collect((tuples >> _SHIFT for tuples in reduced), np.int64)[::-1]
+        # A stretch moves on by two symbols at least, so half as many names reach the limit.
+        return workspace.collect(_Level(names, bounds, workspace).sorted_tuples((limit + 1) // 2), np.int64)[::-1]
 
-    def sorted_tuples(self, limit: int = 0) -> Iterator[np.ndarray]:
+    def sorted_tuples(self, limit: int) -> Iterator[np.ndarray]:
         """The tuples of all non-empty suffixes, largest first, with common prefixes up to ``limit``."""
         parts, codes = self.workspace.slices(self.size), self.codes
         found = (np.flatnonzero(codes[1:][part] & 1 > codes[part] & 1) + part.start + 1 for part in parts)
         valleys = self.workspace.collect(found, np.int64)
-        order = self._sort_valleys(valleys)
+        order = self._sort_valleys(valleys, limit)
 
         def seeds() -> Iterator[np.ndarray]:
-            positions = valleys[-1:]
-            yield positions << _SHIFT
-            for numbers in self.workspace.blocks(order):
-                positions = np.append(positions[-1], valleys[numbers])
-                yield positions[1:] << _SHIFT | self.common(positions[:-1], positions[1:], limit)
+            tuples = np.array([(len(valleys) - 1) << _SHIFT])
+            yield valleys[-1:] << _SHIFT
+            for block in self.workspace.blocks(order):
+                tuples = np.append(tuples[-1], block)
+                numbers, stretches = tuples >> _SHIFT, tuples[:-1] & MAX_COMMON
+                smaller, own = valleys[numbers[:-1]], valleys[numbers[1:]]
+                known = np.minimum(valleys[numbers[:-1] + stretches] - smaller, limit)
+                yield own << _SHIFT | (known + self.common(smaller + known, own + known, limit - known))
 
         return self._induce(seeds(), limit)
 
