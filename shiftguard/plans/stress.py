@@ -6,12 +6,14 @@ All batches of a test are compared in one pass, as groups of a single table.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from datetime import date
 from functools import reduce
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shiftguard.functions.dates import utc_midnight
 from shiftguard.functions.draws import Draws
 from shiftguard.models.scorer import Scorer
 from shiftguard.operators import alerts, scenarios
@@ -29,6 +31,9 @@ from shiftguard.schema import FEATURES, ID, SCORE
 from shiftguard.settings import DEFAULTS, Settings
 from shiftguard.sources.location import Location
 
+# A Monday long before any real traffic, so that made-up batches fall into a week of their own.
+SCENARIO_WEEK = date(2001, 1, 1)
+
 NULL_REPLICATIONS = 150
 NULL_FIRST_SEED = 92001
 
@@ -73,6 +78,15 @@ def _write_summary(output: Location, champion: Scorer, settings: Settings, resul
     (output / "summary.json").write_json(summary)
 
 
+def _as_live_rows(batches: DataFrame, seed: int) -> DataFrame:
+    """Scenario batches in the layout of live traffic, with a feed each and ids that no real outcome can match."""
+    second = F.floor(Draws(F.col(ID), seed).uniform("declaration time") * 7 * 86_400)
+    declared = F.timestamp_seconds(F.unix_seconds(utc_midnight(F.lit(SCENARIO_WEEK))) + second)
+    feed = F.concat(F.lit("scenario-"), "scenario")
+    times = dict.fromkeys(("event_time", "arrived_at"), declared)
+    return batches.withColumns({ID: F.concat_ws("-", feed, ID), "feed": feed, "batch_no": F.lit(1), **times})
+
+
 def sweep_scenarios(
     train: DataFrame,
     champion: Scorer,
@@ -83,12 +97,13 @@ def sweep_scenarios(
     """Monitor one altered copy of ``train`` per scenario, and return one row per scenario.
 
     Writes the ``reference``, the ``batches`` with their ``batch_metadata``, ``reports`` and ``summary.json``.
+    The batches can stand in for ``monitored_shipments`` in any other job.
     """
     scenarios.require_known(names)
     references = ReferenceStore(output / "reference")
     references.build(train, champion, settings)
     altered = scenarios.scenario_batches(train.select(ID, *FEATURES), names, Draws(F.col(ID), settings.seed))
-    batches = (output / "batches").write_table(altered, partition_by=["scenario"])
+    batches = (output / "batches").write_table(_as_live_rows(altered, settings.seed), partition_by=["scenario"])
     metadata = batches.groupBy("scenario").agg(
         F.lit(settings.seed).alias("seed"),
         F.count("*").alias("batch_size"),

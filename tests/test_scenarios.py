@@ -6,8 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from shiftguard import schema
+from shiftguard.functions.dates import utc_week_start
 from shiftguard.functions.draws import Draws
 from shiftguard.operators import rule_score, scenarios
+from shiftguard.plans.stress import SCENARIO_WEEK
 from shiftguard.queries import scenarios as queries
 from shiftguard.runtime import local_table
 from shiftguard.schema import COMMODITY, COMPLETENESS, DEVIATION, EXPEDITED, ID, MODE, RARITY, VALUE, WEIGHT
@@ -124,6 +126,10 @@ def test_the_sweep_tells_the_scenarios_apart(spark, tables, output):
     assert {rows[name].status for name in ("major", *scenarios.FAULTS)} == {"critical"}
     assert (output / "batch_metadata").read_table().select("fingerprint").distinct().count() == 6
     assert len((output / "summary.json").read_json()["results"]) == 6
+    batches = (output / "batches").read_table(schema.TABLE_SCHEMAS["monitored_shipments"])
+    weeks = F.collect_set(utc_week_start(F.col("event_time")))
+    distinct = batches.agg(F.count_distinct(ID), F.count_distinct("feed"), weeks).first()
+    assert distinct == (6 * rows["none"].batch_size, 6, [SCENARIO_WEEK])
 
 
 def test_fresh_batches_alert_only_on_real_shifts(spark, tables, output):
