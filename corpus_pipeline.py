@@ -49,9 +49,10 @@ def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     A null text has no tokens. Columns that have one of the new names are replaced.
     """
     codec = BytePairCodec.load(spark, vocabulary_path(ENCODING_VOCABULARY))
-    restored = codec.decode("token_ids") == F.coalesce("text", F.lit("")).cast("binary")
-    encoded = docs.withColumn("token_ids", codec.encode("text"))
-    return encoded.withColumns({"n_tokens": F.size("token_ids").cast("long"), "decodes_back": restored}).drop("text")
+    encoded, trip = docs.withColumn("token_ids", codec.round_trip("text")), F.col("token_ids")
+    restored = trip.decoded == F.coalesce("text", F.lit("")).cast("binary")
+    added = {"token_ids": trip.ids, "n_tokens": F.size(trip.ids).cast("long"), "decodes_back": restored}
+    return encoded.withColumns(added).drop("text")
 
 
 STAGES = [
