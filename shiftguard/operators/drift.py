@@ -39,9 +39,8 @@ class Reference:
     @classmethod
     def of(cls, rows: DataFrame, bins: int = DEFAULTS.monitoring.psi_bins) -> Reference:
         """Summarise the features, score and flag that ``rows`` has. It is read three times."""
-        present = set(rows.columns)
-        numeric = tuple(name for name in (*schema.NUMERIC_FEATURES, SCORE, FLAG) if name in present)
-        categorical = [name for name in schema.CATEGORICAL_FEATURES if name in present]
+        numeric = _numeric_columns(rows)
+        categorical = [name for name in schema.CATEGORICAL_FEATURES if name in rows.columns]
         cells = numeric_cells(rows, [], numeric)
 
         def summarize_numbers() -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -61,6 +60,10 @@ class Reference:
         return {key: value for row in rows for key, value in row.asDict().items()}
 
 
+def _numeric_columns(rows: DataFrame) -> tuple[str, ...]:
+    return tuple(name for name in (*schema.NUMERIC_FEATURES, SCORE, FLAG) if name in rows.columns)
+
+
 def _as_literal(per_slot: DataFrame) -> DataFrame:
     """A table with one row per slot as literal rows, which later plans use without running a job."""
     return local_table(per_slot.sparkSession, per_slot.collect(), per_slot.schema)
@@ -82,8 +85,21 @@ def drift_measures(rows: DataFrame, by: Sequence[str], reference: Reference) ->
 
     ``rows`` is read once for its numeric and once for its categorical columns.
     """
+    return _measures(rows, by, materialize(counted_cells(rows, by, reference.numeric)), reference)
+
+
+def drift_from(usual: DataFrame, rows: DataFrame, by: Sequence[str], bins: int) -> DataFrame:
+    """:func:`drift_measures` against a reference of ``usual``, which is built while ``rows`` are counted."""
+    cells, reference = concurrently(
+        rows.sparkSession,
+        lambda: materialize(counted_cells(rows, by, _numeric_columns(usual))),
+        lambda: Reference.of(materialize(usual), bins),
+    )
+    return _measures(rows, by, cells, reference)
+
+
+def _measures(rows: DataFrame, by: Sequence[str], cells: DataFrame, reference: Reference) -> DataFrame:
     categorical = [name for name in reference.categories if name in rows.columns]
-    cells = materialize(counted_cells(rows, by, reference.numeric))
     distances = ks_distance(cells, by, reference.value_counts).drop("n_current")
     measures = _binned_drift(cells, by, reference).join(distances, [*by, "slot"], "left")
     if categorical:

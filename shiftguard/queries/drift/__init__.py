@@ -77,7 +77,8 @@ def drift_review_score(spark: SparkSession, tables: str, **options: Option) -> D
 def drift_feature_severity(spark: SparkSession, tables: str, **options: Option) -> DataFrame:
     """Give all drift measures and a severity for each feature in every batch."""
     run = Run(spark, tables, **options)
-    measures = drift.drift_measures(run.live_batches(), BATCH_KEY, run.feature_reference())
+    bins = run.settings.monitoring.psi_bins
+    measures = drift.drift_from(run.training_features(), run.live_batches(), BATCH_KEY, bins)
     return drift.feature_severities(measures, BATCH_KEY, run.settings.alerts)
 
 

@@ -94,17 +94,19 @@ class Run:
 
     def live_batches(self) -> DataFrame:
         """``monitored_shipments`` with the features that it really has."""
-        return read_stored_columns(self.spark, self.tables, "monitored_shipments")
+        return spread_over_cores(read_stored_columns(self.spark, self.tables, "monitored_shipments"))
 
-    def feature_reference(self, features: Sequence[str] = FEATURES) -> Reference:
-        """A reference of those of ``features`` that the training rows have."""
+    def training_features(self, features: Sequence[str] = FEATURES) -> DataFrame:
+        """Those of ``features`` that the training rows have."""
         if self.splits:
-            train = self.fold("train", features)
-        else:
-            shipments = read_stored_columns(self.spark, self.tables, "shipments")
-            present = [name for name in features if name in shipments.columns]
-            train = materialize(period_fold(shipments, "train", present, self.settings.split).drop(ID))
-        return Reference.of(train, self.settings.monitoring.psi_bins)
+            return self.lazy_fold("train", features).drop(ID)
+        shipments = read_stored_columns(self.spark, self.tables, "shipments")
+        present = [name for name in features if name in shipments.columns]
+        return period_fold(shipments, "train", present, self.settings.split).drop(ID)
+
+    def feature_reference(self, features: Sequence[str]) -> Reference:
+        """A reference of :meth:`training_features`."""
+        return Reference.of(materialize(self.training_features(features)), self.settings.monitoring.psi_bins)
 
     def score_reference(self) -> Reference:
         """A reference of the champion's score and flag on the training rows."""
