@@ -15,6 +15,7 @@ from shiftguard.llm.repeats import remove_repeats
 from shiftguard.llm.secret_scan import LEARNED, PATTERNS, find_secrets, labelled_tokens, learn_formats
 from shiftguard.llm.token_counts import TokenCounter
 from shiftguard.llm.vocabularies import vocabulary_path
+from shiftguard.runtime import spread_over_cores
 from shiftguard.sources.tables import table_location
 
 COUNTING_VOCABULARY = "byte_bpe_50k.json"
@@ -102,7 +103,7 @@ def document_token_counts(spark: SparkSession, sf_dir: str, *, tokenizer_dir: st
     """Each document's size in bytes and tokens, and whether it overflows a context of 1,024 tokens."""
     counter = TokenCounter.load(spark, vocabulary_path(COUNTING_VOCABULARY, tokenizer_dir))
     n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
-    counted = read_corpus_table(spark, sf_dir).select(
+    counted = spread_over_cores(read_corpus_table(spark, sf_dir)).select(
         "doc_id", n_bytes.alias("n_bytes"), counter.count("text").alias("n_tokens")
     )
     return counted.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
@@ -118,7 +119,8 @@ def exact_copy_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, sf_dir: str, *, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of the bytes that they decode to."""
     codec = BytePairCodec.load(spark, vocabulary_path(ENCODING_VOCABULARY, tokenizer_dir))
-    encoded = read_corpus_table(spark, sf_dir).select("doc_id", codec.round_trip("text", packed=True).alias("trip"))
+    docs = spread_over_cores(read_corpus_table(spark, sf_dir))
+    encoded = docs.select("doc_id", codec.round_trip("text", packed=True).alias("trip"))
     return encoded.select(
         "doc_id",
         (F.length("trip.ids") / 4).cast("long").alias("n_tokens"),

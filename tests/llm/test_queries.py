@@ -52,3 +52,9 @@ def test_secret_counts_and_digests(spark, tables, database):
         base = [span for span in row.spans.split(",") if span and not span.startswith("learned")]
         assert len(base) == row.n_assign + row.n_access + row.n_hex
         assert row.base_sha256 == hashlib.sha256(",".join(base).encode()).hexdigest()
+
+
+def test_every_text_survives_the_token_round_trip(spark, tables, database):
+    decoded = queries.token_round_trip(spark, tables).select("doc_id", "decoded_sha256")
+    digests = database.sql("SELECT doc_id, sha256(coalesce(text, '')) AS decoded_sha256 FROM documents")
+    assert_same_rows(decoded, digests.to_arrow_table())
