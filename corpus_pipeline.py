@@ -19,7 +19,7 @@ from shiftguard.llm.near_copies import drop_near_copies
 from shiftguard.llm.quality import drop_low_quality, fit_quality_model
 from shiftguard.llm.queries import ENCODING_VOCABULARY, read_corpus_table
 from shiftguard.llm.vocabularies import vocabulary_path
-from shiftguard.runtime import build_session
+from shiftguard.runtime import build_session, spread_over_cores
 from shiftguard.sources.location import Location
 
 
@@ -67,7 +67,7 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, *, output: str | None = None) -> DataFrame:
     """Apply the stages to ``documents``, storing each result as Parquet under ``output`` or in shared scratch space."""
     folder = Location(spark, output) if output else Location.scratch(spark, "corpus")
-    docs = read_corpus_table(spark, sf_dir)
+    docs = spread_over_cores(read_corpus_table(spark, sf_dir))
     for name, stage in STAGES:
         docs = (folder / name).write_table(stage(spark, docs, sf_dir))
     return docs
