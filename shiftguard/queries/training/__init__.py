@@ -163,7 +163,8 @@ def training_protocol_checklist(spark: SparkSession, tables: str, **options: Opt
         return name, protocol.train_logistic_run(folds, run.folder / "runs" / name, run.settings)
 
     runs = {"saved": Location(spark, run.model)} if run.model else dict(map_concurrently(spark, train_on, splits))
-    return protocol.write_checklist(runs, run.fold("train"), run.raw_shipments(None).columns, run.folder, run.settings)
+    columns, test = run.raw_shipments(None).columns, run.lazy_fold("test", [ID]) if run.model else None
+    return protocol.write_checklist(runs, run.fold("train"), columns, run.folder, run.settings, test)
 
 
 def training_audit(spark: SparkSession, tables: str, **options: Option) -> DataFrame:

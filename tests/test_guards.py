@@ -17,7 +17,7 @@ from shiftguard.operators import ranking
 from shiftguard.operators.leakage import manifest_exposure
 from shiftguard.plans import audit
 from shiftguard.plans.evaluation import evaluate_holdout
-from shiftguard.plans.protocol import write_checklist
+from shiftguard.plans.protocol import protocol_checks, write_checklist
 from shiftguard.plans.releases import rehearse_releases, release_folder, verify_release
 from shiftguard.plans.shadow import shadow_run
 from shiftguard.plans.training import train_model
@@ -60,6 +60,8 @@ def test_a_model_is_not_evaluated_on_rows_of_its_own_split(spark, train, val, ou
     train_model(Prior(), val, output / "model")
     with pytest.raises(LeakageError, match="600 test shipments"):
         evaluate_holdout(Scorer.load(output / "model"), train, train, val, output / "holdout")
+    checks = protocol_checks(Scorer.load(output / "model"), [], test=val)
+    assert ("test_untouched", 600, 600) in [check[:3] for check in checks]
     (output / "model").current().write_tables(lineage=Lineage.of({"train": train}).rows)
     with pytest.raises(InvalidDataError, match="changed"):
         evaluate_holdout(Scorer.load(output / "model"), train, train, val, output / "holdout")
