@@ -85,11 +85,14 @@ def _slices(values: pa.Array, limit: int) -> Iterator[slice]:
     while start < len(values):
         end = max(start + 1, int(np.searchsorted(offsets, offsets[start] + limit, "right")) - 1)
         yield slice(start, end)
+        # Workers are reused, and both allocators would hold on to a slice's temporary arrays for good.
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
         start = end
 
 
 def blockwise(
-    kernel: Callable[[pa.Array], pa.Array], return_type: str, values: Column, block_bytes: int = BLOCK_BYTES
+    kernel: Callable[[pa.Array], pa.Array], return_type: str, values: Column, block_bytes: int = BLOCK_BYTES // 2
 ) -> Column:
     """Apply ``kernel`` to blocks of ``values`` of bounded size; it gives one result per value."""
 
