@@ -9,11 +9,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shiftguard import schema
+from shiftguard.functions.numeric import finite
 from shiftguard.operators import numeric_drift
 from shiftguard.operators.alerts import severity
 from shiftguard.operators.category_drift import Frequencies, category_counts, category_drift, category_frequencies
 from shiftguard.operators.kolmogorov import ks_distance
-from shiftguard.operators.quantiles import summarize, value_counts
+from shiftguard.operators.quantiles import summarize
 from shiftguard.operators.reshape import counted_cells, numeric_cells, slot_name
 from shiftguard.runtime import concurrently, local_table, materialize
 from shiftguard.schema import FEATURE_MEASURES, FLAG, SCORE
@@ -37,16 +38,19 @@ class Reference:
     categories: Frequencies
 
     @classmethod
-    def of(cls, rows: DataFrame, bins: int = DEFAULTS.monitoring.psi_bins) -> Reference:
-        """Summarise the features, score and flag that ``rows`` has. It is read three times."""
+    def of(cls, rows: DataFrame, bins: int = DEFAULTS.monitoring.psi_bins, cells: DataFrame | None = None) -> Reference:
+        """Summarise the features, score and flag that ``rows`` has.
+
+        It is read once for its categories, and once for its numbers unless their counted ``cells`` are given.
+        """
         numeric = _numeric_columns(rows)
         categorical = [name for name in schema.CATEGORICAL_FEATURES if name in rows.columns]
-        cells = numeric_cells(rows, [], numeric)
 
         def summarize_numbers() -> tuple[DataFrame, DataFrame, DataFrame]:
-            values = materialize(value_counts(cells, ["slot"]))
+            counted = materialize(counted_cells(rows, [], numeric)) if cells is None else cells
+            values = _finite_counts(counted)
             quantiles = _as_literal(numeric_drift.reference_quantiles(values, bins))
-            return values, quantiles, _as_literal(numeric_drift.binned_moments(cells, [], quantiles, bins))
+            return values, quantiles, _as_literal(numeric_drift.binned_moments(counted, [], quantiles, bins))
 
         numbers, categories = concurrently(
             rows.sparkSession, summarize_numbers, lambda: category_frequencies(rows, categorical)
@@ -64,6 +68,11 @@ def _numeric_columns(rows: DataFrame) -> tuple[str, ...]:
     return tuple(name for name in (*schema.NUMERIC_FEATURES, SCORE, FLAG) if name in rows.columns)
 
 
+def _finite_counts(cells: DataFrame) -> DataFrame:
+    """The value counts per slot among counted ``cells`` without groups."""
+    return cells.where(finite("value").isNotNull()).select("slot", "value", F.col("copies").alias("n"))
+
+
 def _as_literal(per_slot: DataFrame) -> DataFrame:
     """A table with one row per slot as literal rows, which later plans use without running a job."""
     return local_table(per_slot.sparkSession, per_slot.collect(), per_slot.schema)
@@ -85,25 +94,58 @@ def drift_measures(rows: DataFrame, by: Sequence[str], reference: Reference) ->
 
     ``rows`` is read once for its numeric and once for its categorical columns.
     """
-    return _measures(rows, by, materialize(counted_cells(rows, by, reference.numeric)), reference)
+    spark = rows.sparkSession
+
+    def of_numbers() -> list[DataFrame]:
+        cells = materialize(counted_cells(rows, by, reference.numeric))
+        return concurrently(
+            spark,
+            lambda: _distances(cells, by, reference.value_counts),
+            lambda: materialize(_binned_drift(cells, by, reference)),
+        )
+
+    numbers, of_categories = concurrently(spark, of_numbers, lambda: _category_measures(rows, by, reference))
+    return _combined(by, *numbers, of_categories)
 
 
 def drift_from(usual: DataFrame, rows: DataFrame, by: Sequence[str], bins: int) -> DataFrame:
-    """:func:`drift_measures` against a reference of ``usual``, which is built while ``rows`` are counted."""
-    cells, reference = concurrently(
-        rows.sparkSession,
-        lambda: materialize(counted_cells(rows, by, _numeric_columns(usual))),
-        lambda: Reference.of(materialize(usual), bins),
-    )
-    return _measures(rows, by, cells, reference)
+    """:func:`drift_measures` against a reference of ``usual``.
+
+    Both sides are counted at once. Exact distances need nothing more, so they don't wait for the reference's bins.
+    """
+    spark, numeric = rows.sparkSession, _numeric_columns(usual)
+
+    def count_usual() -> tuple[DataFrame, DataFrame]:
+        kept = materialize(usual)
+        return kept, materialize(counted_cells(kept, [], numeric))
+
+    cells, (kept, usual_cells) = concurrently(spark, lambda: materialize(counted_cells(rows, by, numeric)), count_usual)
+
+    def against_summaries() -> list[DataFrame | None]:
+        reference = Reference.of(kept, bins, usual_cells)
+        return concurrently(
+            spark,
+            lambda: materialize(_binned_drift(cells, by, reference)),
+            lambda: _category_measures(rows, by, reference),
+        )
+
+    distances, rest = concurrently(spark, lambda: _distances(cells, by, _finite_counts(usual_cells)), against_summaries)
+    return _combined(by, distances, *rest)
+
+
+def _distances(cells: DataFrame, by: Sequence[str], reference_counts: DataFrame) -> DataFrame:
+    return materialize(ks_distance(cells, by, reference_counts).select(*by, "slot", "ks_statistic"))
+
+
+def _category_measures(rows: DataFrame, by: Sequence[str], reference: Reference) -> DataFrame | None:
+    names = [name for name in reference.categories if name in rows.columns]
+    return materialize(category_drift(category_counts(rows, by, names), by, reference.categories)) if names else None
 
 
-def _measures(rows: DataFrame, by: Sequence[str], cells: DataFrame, reference: Reference) -> DataFrame:
-    categorical = [name for name in reference.categories if name in rows.columns]
-    distances = ks_distance(cells, by, reference.value_counts).drop("n_current")
-    measures = _binned_drift(cells, by, reference).join(distances, [*by, "slot"], "left")
-    if categorical:
-        of_categories = category_drift(category_counts(rows, by, categorical), by, reference.categories)
+def _combined(by: Sequence[str], distances: DataFrame, binned: DataFrame, of_categories: DataFrame | None) -> DataFrame:
+    """The three kinds of measures in one table; each has one row per group and feature."""
+    measures = binned.join(distances.hint("merge"), [*by, "slot"], "left")
+    if of_categories is not None:
         measures = measures.unionByName(of_categories, allowMissingColumns=True)
     unmeasured = [name for name in FEATURE_MEASURES if name not in measures.columns]
     return measures.withColumns(dict.fromkeys(unmeasured, F.lit(None).cast("double")))

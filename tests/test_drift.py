@@ -101,6 +101,14 @@ def test_drift_reads_live_rows_twice_and_needs_neither_python_nor_a_single_task(
     assert not any(word in plans for word in ("Python", "Arrow", "SinglePartition"))
 
 
+def test_a_reference_built_alongside_gives_the_same_measures(usual, batches, many_tasks):
+    measures = drift.drift_from(usual, batches, ["batch"], DEFAULTS.monitoring.psi_bins)
+    rows = {(row.batch, row.feature): row for row in measures.collect()}
+    assert [rows.pop((batch, MODE)).unseen_category_rate for batch in BATCHES] == [0, 2 / 3, 1, 0, 0]
+    assert {key: row.ks_statistic for key, row in rows.items()} == expected(brute_force.ks)
+    assert {key: row.psi for key, row in rows.items()} == expected(brute_force.psi)
+
+
 def test_estimated_distance(batches, usual):
     rows = kolmogorov.ks_estimate(batches, ["batch"], usual, NUMBERS).collect()
     assert {(row.batch, row.feature): row.ks_estimate for row in rows} == expected(brute_force.ks, abs=0.01)
