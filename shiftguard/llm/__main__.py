@@ -18,6 +18,9 @@ COMMANDS = (
     queries.document_secrets,
     queries.document_token_counts,
     queries.token_round_trip,
+    queries.source_divergence,
+    queries.compressed_vectors,
+    queries.document_fingerprints,
 )
 
 

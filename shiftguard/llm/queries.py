@@ -7,13 +7,16 @@ from pyspark.sql import functions as F
 
 from shiftguard.llm.byte_pairs import BytePairCodec
 from shiftguard.llm.decontamination import mark_contaminated
+from shiftguard.llm.divergence import audit_sources
 from shiftguard.llm.exact_copies import mark_exact_copies
+from shiftguard.llm.fingerprints import with_fingerprints
 from shiftguard.llm.language import fit_language_field, identify_languages
 from shiftguard.llm.near_copies import near_copy_components
 from shiftguard.llm.quality import fit_quality_model, score_quality
 from shiftguard.llm.repeats import remove_repeats
 from shiftguard.llm.secret_scan import LEARNED, PATTERNS, find_secrets, labelled_tokens, learn_formats
 from shiftguard.llm.token_counts import TokenCounter
+from shiftguard.llm.vector_codes import VectorForest, with_group_errors
 from shiftguard.llm.vocabularies import vocabulary_path
 from shiftguard.runtime import spread_over_cores
 from shiftguard.sources.tables import table_location
@@ -52,6 +55,41 @@ WITH RECURSIVE worded AS (
 SELECT doc_id, n_shingles, min(target) AS component_id FROM sizes JOIN reached USING (doc_id) GROUP BY ALL
 """
 
+SOURCE_DIVERGENCE_SQL = r"""
+WITH docs AS (
+    SELECT row_number() OVER () AS doc, coalesce(lang, '') AS lang, coalesce(source, '') AS source,
+           translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS text
+    FROM documents
+), tokens AS MATERIALIZED (
+    SELECT doc, lang, source, unnest(regexp_extract_all(text, '[^\x00-\x40\x5B-\x60\x7B-\x7F]+')) AS term FROM docs
+), kept AS (
+    SELECT lang, term, count(*) AS n_lang FROM tokens GROUP BY ALL HAVING count(DISTINCT doc) >= 3
+), sources AS (
+    SELECT DISTINCT lang, source FROM docs
+), uses AS (
+    SELECT lang, source, term, count(*) AS n FROM tokens GROUP BY ALL
+), shares AS MATERIALIZED (
+    SELECT lang, source, term, n,
+           1 + 1000000000::HUGEINT * (coalesce(n, 0) + 1) // sum(coalesce(n, 0) + 1) OVER own AS p,
+           1 + 1000000000::HUGEINT * (n_lang + 1) // sum(n_lang + 1) OVER own AS q
+    FROM sources JOIN kept USING (lang) LEFT JOIN uses USING (lang, source, term)
+    WINDOW own AS (PARTITION BY lang, source)
+), sums AS (
+    SELECT lang, a.source, b.source AS item, sum((a.p - b.p) * (a.p - b.p) // b.p) AS value
+    FROM shares a JOIN shares b USING (lang, term) GROUP BY ALL
+), pairs AS (
+    SELECT lang, a.source, b.source AS item FROM sources a JOIN sources b USING (lang) WHERE a.source <> b.source
+), items AS (
+    SELECT lang, source, 'pair' AS part, item, coalesce(value, 0) AS value
+    FROM pairs LEFT JOIN sums USING (lang, source, item)
+    UNION ALL
+    SELECT lang, source, 'term', term, (p - q) * (p - q) // q FROM shares WHERE n > 0 AND p > q
+)
+SELECT lang, source, part, item, value::BIGINT AS value,
+       (row_number() OVER (PARTITION BY lang, source, part ORDER BY value DESC, item))::INTEGER AS rank
+FROM items QUALIFY part = 'pair' OR rank <= 200
+"""
+
 
 def read_corpus_table(spark: SparkSession, root: str, name: str = "documents") -> DataFrame:
     """The table ``<name>.parquet`` under ``root``."""
@@ -151,3 +189,26 @@ def document_secrets(spark: SparkSession, sf_dir: str) -> DataFrame:
         listed(F.col("found")).alias("spans"),
         F.size(of_kinds(LEARNED)).cast("long").alias("n_learned"),
     )
+
+
+def source_divergence(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How far each source's use of words is from the other sources of its language, and its 200 most overused terms."""
+    return audit_sources(read_corpus_table(spark, sf_dir))
+
+
+def compressed_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each embedding as a code of eight parts, with what that loses for the vector and for all vectors of its label."""
+    forest = VectorForest.build(read_corpus_table(spark, sf_dir, "embeddings"), keep=["label"])
+    codebooks = forest.fit()
+    return with_group_errors(forest.encode(codebooks), "label", "label_error").select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(codebooks.digest).alias("codebooks_sha256"),
+    )
+
+
+def document_fingerprints(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's fingerprint of 128 bytes, from which its similarity to any other can be estimated."""
+    return with_fingerprints(read_corpus_table(spark, sf_dir)).select("doc_id", "fingerprint")

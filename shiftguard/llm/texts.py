@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shiftguard.llm.arrays import from_cells, offsets_of
+from shiftguard.llm.arrays import from_cells, offsets_of, ranges
 
 BLOCK_BYTES = 4 << 20
 
@@ -20,6 +20,14 @@ BLOCK_BYTES = 4 << 20
 LETTER, UPPER, MARK, DIGIT, SPACE, STOP, SYMBOL = range(7)
 _STOPS = ".,;:?'-’。、，"
 
+# Each byte with only A-Z turned into a-z.
+ASCII_LOWER_CASE = np.frombuffer(bytes(range(256)).lower(), np.uint8)
+
+# Code points, end excluded, of scripts written without spaces: Thai to Myanmar, Khmer, kana and Han ideographs.
+_UNSPACED = np.ravel(
+    [(0x0E00, 0x10A0), (0x1780, 0x1800), (0x3040, 0x3100), (0x3400, 0xA000), (0xF900, 0xFB00), (0x20000, 0x40000)]
+)
+
 
 def _kind(character: str) -> int:
     category = unicodedata.category(character)
@@ -59,14 +67,24 @@ class TextBlock(NamedTuple):
         kinds[wide] = np.repeat(known[which], 2 + (points >= 0x800) + (points >= 0x10000))
         return kinds
 
-    def runs(self, marked: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Starts and ends of the maximal runs of marked bytes within texts, and the number of runs per text."""
+    def runs(self, marked: np.ndarray, *breaks: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Starts and ends of the maximal runs of marked bytes within texts, and the number of runs per text.
+
+        A run also ends ahead of every position in ``breaks``.
+        """
         before, after = np.append(False, marked), np.append(marked, False)
         cuts = before != after
-        cuts[self.offsets] = True
+        cuts[np.concatenate((self.offsets, *breaks))] = True
         starts = np.flatnonzero(cuts & after)
         return starts, np.flatnonzero(cuts & before), self.count_per_text(starts)
 
+    def words(self, marked: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """:meth:`runs` of valid UTF-8, in which each character of a script without spaces is a run of its own."""
+        starts = np.flatnonzero(self.data >= 0xE0)
+        lengths = 3 + (self.data[starts] >= 0xF0)
+        unspaced = np.searchsorted(_UNSPACED, code_points(self.data[ranges(starts, lengths)]), "right") % 2 == 1
+        return self.runs(marked, starts[unspaced], (starts + lengths)[unspaced])
+
     def count_per_text(self, positions: np.ndarray) -> np.ndarray:
         """How many of the ascending byte ``positions`` lie in each text."""
         return np.diff(np.searchsorted(positions, self.offsets))
@@ -77,7 +95,7 @@ def readable(text: Column | str) -> Column:
     return F.coalesce(F.make_valid_utf8(text), F.lit(""))
 
 
-def _slices(values: pa.Array, limit: int) -> Iterator[slice]:
+def block_slices(values: pa.Array, limit: int) -> Iterator[slice]:
     """Consecutive slices of about ``limit`` bytes or list elements; a longer value is a slice of its own."""
     lengths = pc.list_value_length(values) if pa.types.is_list(values.type) else pc.binary_length(values)
     offsets = offsets_of(lengths.fill_null(0).to_numpy())
@@ -98,7 +116,7 @@ def blockwise(
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            for part in _slices(batch, block_bytes):
+            for part in block_slices(batch, block_bytes):
                 yield kernel(batch[part])
 
     # The kernels are deterministic. The mark only stops the optimizer from running one again for a filter.
@@ -118,7 +136,7 @@ def map_chunks(
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in _slices(batch["text"], chunk_bytes):
+            for part in block_slices(batch["text"], chunk_bytes):
                 rows = batch[part]
                 yield from kernel(rows["number"][0].as_py(), rows["doc_id"], TextBlock.of(rows["text"]))
 

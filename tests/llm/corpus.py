@@ -29,3 +29,10 @@ def as_documents(spark, rows, schema=DOCUMENTS):
 def sorted_rows(rows):
     """Rows as tuples, in an order that allows for nulls."""
     return sorted(map(tuple, rows), key=repr)
+
+
+def jaccard(one, other, width=5):
+    """The similarity of two texts' sets of word shingles; a shorter text is one shingle."""
+    words = [text.encode().lower().split() for text in (one, other)]
+    left, right = ({tuple(own[i : i + width]) for i in range(max(len(own) - width + 1, 1))} for own in words)
+    return len(left & right) / len(left | right)
