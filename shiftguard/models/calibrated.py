@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
 from typing import Any, ClassVar
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -37,13 +36,21 @@ class IsotonicCalibrator:
     levels: Sequence[float]
 
     def __call__(self, logit: Column) -> Column:
-        logits, levels = np.array(self.logits), np.array(self.levels)
+        logits, levels = (F.from_json(F.lit(json.dumps(own)), "array<double>") for own in (self.logits, self.levels))
+        steps = F.lit([1 << bit for bit in reversed(range(len(self.logits).bit_length()))])
 
-        @F.pandas_udf("double")
-        def interpolate(values: pd.Series) -> pd.Series:
-            return pd.Series(np.interp(values, logits, levels))
+        def level_at(value: Column) -> Column:
+            def bisect(knot: Column, step: Column) -> Column:
+                return F.when(F.get(logits, knot + step) <= value, knot + step).otherwise(knot)
 
-        return interpolate(logit)
+            def interpolate(knot: Column) -> Column:
+                slope = F.try_divide(F.get(levels, knot + 1) - levels[knot], F.get(logits, knot + 1) - logits[knot])
+                return levels[knot] + F.zeroifnull(slope * F.greatest(value - logits[knot], F.lit(0.0)))
+
+            return F.aggregate(steps, F.lit(0), bisect, interpolate)
+
+        # As the only element of an array, the logit is computed once however often the search reads it.
+        return F.transform(F.array(logit), level_at)[0]
 
 
 _CALIBRATORS = {"sigmoid": SigmoidCalibrator, "isotonic": IsotonicCalibrator}

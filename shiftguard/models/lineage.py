@@ -13,7 +13,8 @@ from shiftguard.operators.fingerprint import table_fingerprint
 from shiftguard.operators.leakage import fold_manifest
 from shiftguard.schema import FOLDS, ID
 
-CROSS_VALIDATION, PREPROCESSING, FIT, THRESHOLD = STAGES = ("cross_validation", "preprocessing", "fit", "threshold")
+STAGES = ("cross_validation", "preprocessing", "fit", "early_stopping", "threshold")
+CROSS_VALIDATION, PREPROCESSING, FIT, EARLY_STOPPING, THRESHOLD = STAGES
 LINEAGE_SCHEMA = f"role string, {ID} string"
 
 
@@ -30,6 +31,11 @@ class Lineage:
         rows = fold_manifest(shipments_by_role).toDF("role", ID)
         return cls(rows, table_fingerprint(rows))
 
+    def extended(self, shipments_by_role: Mapping[str, DataFrame]) -> Lineage:
+        """This record with the ids of a further fit."""
+        rows = self.verified().union(fold_manifest(shipments_by_role)).distinct()
+        return Lineage(rows, table_fingerprint(rows))
+
     def verified(self) -> DataFrame:
         """The rows, unless they have changed since they were recorded."""
         if table_fingerprint(self.rows) != self.fingerprint:

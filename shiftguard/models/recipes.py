@@ -1,15 +1,16 @@
-"""The model families with their hyperparameters, each fitted by MLlib on a shared training set."""
+"""The model families with their hyperparameters, each fitted on a shared training set."""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from fractions import Fraction
+from itertools import chain, product
 from typing import ClassVar
 
 import numpy as np
-from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
@@ -17,19 +18,23 @@ from pyspark.sql import functions as F
 
 from shiftguard.errors import InvalidDataError
 from shiftguard.functions.features import with_model_inputs
+from shiftguard.models.boosted import BoostedModel
+from shiftguard.models.boosting import Growth, TreeSettings, grow_together
+from shiftguard.models.histograms import Examples
+from shiftguard.models.lineage import EARLY_STOPPING, FIT, PREPROCESSING
 from shiftguard.models.linear import ConstantModel, LinearModel
 from shiftguard.models.preprocessing import Preprocessor
 from shiftguard.models.release import Model
-from shiftguard.models.trees import TreeModel
+from shiftguard.models.split_grid import SplitGrid, fit_split_grid
+from shiftguard.models.trees import ForestModel
 from shiftguard.operators.splits import hold_out, sample_exactly
-from shiftguard.runtime import local_table, map_concurrently, materialize
+from shiftguard.runtime import concurrently, local_table, map_concurrently, materialize
 from shiftguard.schema import ID, LABEL, NUMERIC_INPUTS
 from shiftguard.settings import DEFAULTS
 
 _MIN_ROWS_PER_TASK = 15_000
 _MAX_ROWS_PER_TASK = 1_000_000
 _PENALTY_VALUE = 1e-4
-_ROUNDS_GROWTH = 4
 
 
 def _task_count(rows: int) -> int:
@@ -38,7 +43,7 @@ def _task_count(rows: int) -> int:
 
 
 def _matrix(rows: DataFrame, preprocessor: Preprocessor) -> DataFrame:
-    return with_model_inputs(rows).select(preprocessor.values.alias("terms"), F.col(LABEL).alias("label"))
+    return with_model_inputs(rows).select(preprocessor.values, LABEL, F.xxhash64(ID)).toDF("terms", "label", "draw")
 
 
 def _arranged_matrix(rows: DataFrame, size: int, preprocessor: Preprocessor) -> DataFrame:
@@ -63,12 +68,17 @@ class TrainingSet:
     positives: int
 
     @classmethod
-    def of(cls, train: DataFrame, numeric: Sequence[str] = NUMERIC_INPUTS) -> TrainingSet:
-        """Prepare ``train``, which should be stored or materialized because it is read several times."""
+    def of(
+        cls, train: DataFrame, numeric: Sequence[str] = NUMERIC_INPUTS, preprocessor: Preprocessor | None = None
+    ) -> TrainingSet:
+        """Prepare ``train``, which should be stored or materialized because it is read several times.
+
+        A ``preprocessor`` is taken as it is, for a model that goes on learning.
+        """
         negatives, positives = train.agg(*(F.count_if(F.col(LABEL) == label) for label in (0, 1))).first()
         if not negatives or not positives:
             raise InvalidDataError("Training needs shipments of both classes")
-        preprocessor = Preprocessor.fit(train, numeric)
+        preprocessor = preprocessor or Preprocessor.fit(train, numeric)
         matrix = _arranged_matrix(train, negatives + positives, preprocessor)
         return cls(train, preprocessor, matrix, negatives, positives)
 
@@ -98,15 +108,23 @@ class TrainingSet:
     def weighted(self, negative_weight: float = 1.0, positive_weight: float = 1.0) -> DataFrame:
         """The matrix with a ``weight`` per class."""
         weight = F.when(F.col("label") == 1, positive_weight).otherwise(negative_weight)
-        return self.matrix.withColumn("weight", weight)
+        return self.matrix.select("terms", "label", weight.alias("weight"))
 
     def balanced(self) -> DataFrame:
         """The matrix with weights that give each class half of the total."""
         return self.weighted(self.size / (2 * self.negatives), self.size / (2 * self.positives))
 
-    def with_positives_weighted_up(self) -> DataFrame:
-        """The matrix with weights that give the positives the negatives' total."""
-        return self.weighted(positive_weight=self.negatives / self.positives)
+    @property
+    def positive_weight(self) -> float:
+        """The weight that gives the positives the negatives' total."""
+        return self.negatives / self.positives
+
+    def examples(self, grid: SplitGrid | None = None, watched: DataFrame | None = None) -> Examples:
+        """All rows for boosting, cut by ``grid`` or at their own quantiles, and further shipments to watch."""
+        rows = self.matrix.withColumn("watched", F.lit(False))
+        if watched is not None:
+            rows = rows.union(_matrix(watched, self.preprocessor).withColumn("watched", F.lit(True)))
+        return Examples(rows, self.size, grid or fit_split_grid(self.preprocessor, self.matrix), self.positive_weight)
 
 
 @dataclass(frozen=True)
@@ -180,7 +198,7 @@ class Forest:
         """The tuned hyperparameters as text."""
         return f"trees={self.trees},depth={self.depth}"
 
-    def fit(self, training: TrainingSet, seed: int) -> TreeModel:
+    def fit(self, training: TrainingSet, seed: int) -> ForestModel:
         """Fit on at most ``max_fit_rows`` rows of ``training``."""
         training = training.at_most(self.max_fit_rows, seed)
         learner = RandomForestClassifier(
@@ -193,54 +211,38 @@ class Forest:
             seed=seed,
         )
         rows = training.balanced() if self.balanced else training.weighted()
-        return TreeModel(training.preprocessor, learner.fit(_as_vectors(rows, training.width)))
+        return ForestModel(training.preprocessor, learner.fit(_as_vectors(rows, training.width)))
 
 
 @dataclass(frozen=True)
-class Boosting:
-    """Gradient-boosted trees with logistic loss, in which the positives weigh as much as the negatives.
-
-    ``leaf_weight`` is the least curvature of the loss in a leaf: a quarter of its rows' weight.
-    """
+class Boosting(TreeSettings):
+    """Gradient-boosted trees on all training rows, in which the positives weigh as much as the negatives."""
 
     family: ClassVar[str] = "boosted_trees"
 
-    trees: int = 100
-    rate: float = 0.1
-    depth: int = 4
-    leaf_weight: float = 3.0
-    row_share: float = 0.9
-    term_share: float = 0.9
-    max_fit_rows: int = DEFAULTS.search.max_fit_rows
-
     @property
     def setting(self) -> str:
         """The tuned hyperparameters as text."""
         return f"trees={self.trees},depth={self.depth},rate={self.rate:g}"
 
-    def fit(self, training: TrainingSet, seed: int) -> TreeModel:
-        """Fit on at most ``max_fit_rows`` rows of ``training``."""
-        training = training.at_most(self.max_fit_rows, seed)
-        learner = GBTClassifier(
-            weightCol="weight",
-            maxIter=self.trees,
-            stepSize=self.rate,
-            maxDepth=self.depth,
-            minWeightFractionPerNode=min(4 * self.leaf_weight / (2 * training.negatives), 0.49),
-            subsamplingRate=self.row_share,
-            featureSubsetStrategy=str(float(self.term_share)),
-            seed=seed,
-        )
-        rows = training.with_positives_weighted_up()
-        return TreeModel(training.preprocessor, learner.fit(_as_vectors(rows, training.width)))
+    def fit(self, training: TrainingSet, seed: int) -> BoostedModel:
+        """Fit on ``training``."""
+        return fit_recipes({self.family: self}, training, seed)[self.family]
+
+    def grow(self, model: BoostedModel, train: DataFrame, seed: int) -> BoostedModel:
+        """Add trees to ``model`` until it has ``trees``. They learn from ``train``, which may be other rows."""
+        examples = TrainingSet.of(train, preprocessor=model.preprocessor).examples(model.grid)
+        growth = Growth(examples, self, seed, model.trees)
+        grow_together([growth])
+        return replace(model, trees=growth.trees)
 
 
 Recipe = Prior | Logistic | Forest | Boosting
 
 
 def bounded(recipe: Recipe, max_fit_rows: int) -> Recipe:
-    """``recipe`` with this bound on its rows if it is a tree ensemble."""
-    return replace(recipe, max_fit_rows=max_fit_rows) if isinstance(recipe, Forest | Boosting) else recipe
+    """``recipe`` with this bound on its rows if it is a forest."""
+    return replace(recipe, max_fit_rows=max_fit_rows) if isinstance(recipe, Forest) else recipe
 
 
 def rows_fitted(recipe: Recipe, training: TrainingSet, seed: int) -> TrainingSet:
@@ -248,69 +250,94 @@ def rows_fitted(recipe: Recipe, training: TrainingSet, seed: int) -> TrainingSet
     return training.at_most(getattr(recipe, "max_fit_rows", training.size), seed)
 
 
-def fit_recipes(recipes: Mapping[str, Recipe], training: TrainingSet, seed: int) -> dict[str, Model]:
-    """Fit named recipes side by side. Ensembles that differ only in size are cut from a single fit."""
+def stages_of(recipe: Recipe, training: TrainingSet, seed: int) -> dict[str, DataFrame]:
+    """The shipments that each stage of fitting ``recipe`` uses."""
+    return {PREPROCESSING: training.rows, FIT: rows_fitted(recipe, training, seed).rows}
+
+
+def _largest_of_its_kind(recipe: Recipe, recipes: Iterable[Recipe]) -> Recipe:
+    if not isinstance(recipe, Forest | Boosting):
+        return recipe
+    kin = (other for other in recipes if other.family == recipe.family)
+    return max((other for other in kin if replace(other, trees=recipe.trees) == recipe), key=lambda own: own.trees)
+
+
+def fit_on_each(
+    recipes: Mapping[str, Recipe], trainings: Sequence[TrainingSet], seed: int, alongside: Sequence[Growth] = ()
+) -> list[dict[str, Model]]:
+    """Fit every named recipe on every training set, side by side.
+
+    Ensembles that differ only in size are cut from a single fit. All boosted trees, on whichever set, share their
+    passes over the rows, and so do those ``alongside``.
+    """
+    spark = trainings[0].matrix.sparkSession
+    largest = {name: _largest_of_its_kind(recipe, recipes.values()) for name, recipe in recipes.items()}
+    needed = list(product(dict.fromkeys(largest.values()), range(len(trainings))))
+    boosted, others = ([fit for fit in needed if isinstance(fit[0], Boosting) == kind] for kind in (True, False))
+
+    def boost() -> list[BoostedModel]:
+        examples = map_concurrently(spark, TrainingSet.examples, trainings if boosted else ())
+        growths = [Growth(examples[number], recipe, seed) for recipe, number in boosted]
+        grow_together([*growths, *alongside])
+        preprocessors = (trainings[number].preprocessor for _, number in boosted)
+        return [BoostedModel(own, growth.examples.grid, growth.trees) for own, growth in zip(preprocessors, growths)]
+
+    def fit_others() -> list[Model]:
+        return map_concurrently(spark, lambda fit: fit[0].fit(trainings[fit[1]], seed), others)
+
+    fitted = dict(zip([*boosted, *others], chain(*concurrently(spark, boost, fit_others))))
 
-    def largest(recipe: Recipe) -> Recipe:
-        if not isinstance(recipe, Forest | Boosting):
-            return recipe
-        kin = (other for other in recipes.values() if other.family == recipe.family)
-        return max((other for other in kin if replace(other, trees=recipe.trees) == recipe), key=lambda r: r.trees)
+    def model_of(name: str, number: int) -> Model:
+        model = fitted[largest[name], number]
+        return model if largest[name] == recipes[name] else model.first_trees(recipes[name].trees)
 
-    needed = list(dict.fromkeys(map(largest, recipes.values())))
-    fits = map_concurrently(training.matrix.sparkSession, lambda recipe: recipe.fit(training, seed), needed)
-    fitted = dict(zip(needed, fits))
-    return {
-        name: fitted[recipe] if recipe in fitted else fitted[largest(recipe)].first_trees(recipe.trees)
-        for name, recipe in recipes.items()
-    }
+    return [{name: model_of(name, number) for name in recipes} for number in range(len(trainings))]
 
 
-def best_round(losses: Sequence[float], patience: int) -> int:
-    """The round, from 1, with the lowest loss before ``patience`` rounds in a row bring no lower one."""
-    best = 0
-    for index, loss in enumerate(losses):
-        if loss < losses[best]:
-            best = index
-        elif index - best >= patience:
-            break
-    return best + 1
+def fit_recipes(
+    recipes: Mapping[str, Recipe], training: TrainingSet, seed: int, alongside: Sequence[Growth] = ()
+) -> dict[str, Model]:
+    """:func:`fit_on_each` for a single training set."""
+    return fit_on_each(recipes, [training], seed, alongside)[0]
 
 
 @dataclass(frozen=True)
-class StoppedFit:
-    """Boosted trees cut at their best round, and how the training rows were divided to find it."""
+class WatchedFit:
+    """Boosted trees that learn from one part of the training rows while the other part is ``watched``."""
+
+    training: TrainingSet
+    watched: DataFrame
+    growth: Growth
+
+    @property
+    def model(self) -> BoostedModel:
+        """The trees up to the best round."""
+        best = self.growth.trees[: self.growth.best_round]
+        return BoostedModel(self.training.preprocessor, self.growth.examples.grid, best)
 
-    model: TreeModel
-    n_fit: int
-    n_stop: int
-    best_round: int
-    rounds_fitted: int
+    @property
+    def stages(self) -> dict[str, DataFrame]:
+        """The shipments that each stage used."""
+        return {PREPROCESSING: self.training.rows, FIT: self.training.rows, EARLY_STOPPING: self.watched}
 
 
 @dataclass(frozen=True)
 class EarlyStopping:
-    """Boosting that watches the log loss on a slice of the training rows, so validation stays unseen."""
+    """Boosting that watches the unweighted log loss on a slice of the training rows, so validation stays unseen."""
 
     boosting: Boosting = Boosting(trees=400, rate=0.05, depth=4, row_share=0.8, term_share=0.8)
     watched_percent: int = 15
     patience: int = 30
 
-    def fit(self, train: DataFrame, seed: int) -> StoppedFit:
-        """Fit on ``train``.
-
-        MLlib's own stopping has no patience, and it can't add trees to a model. So a fit of a few times
-        the patience is tried first, and a longer one only while the loss is still improving at its end.
-        """
+    def prepare(self, train: DataFrame, seed: int) -> WatchedFit:
+        """Divide ``train``. The fit's growth can then share its passes with other models."""
         parts = materialize(hold_out(train, {"watch": Fraction(self.watched_percent, 100)}, "fit", seed))
-        training = TrainingSet.of(parts.where(F.col("fold") == "fit"))
-        watched = parts.where(F.col("fold") == "watch")
-        unweighted = _matrix(watched, training.preprocessor).withColumn("weight", F.lit(1.0))
-        rounds = self.patience
-        while True:
-            rounds = min(_ROUNDS_GROWTH * rounds, self.boosting.trees)
-            model = replace(self.boosting, trees=rounds).fit(training, seed)
-            losses = model.ensemble.evaluateEachIteration(_as_vectors(unweighted, training.width))
-            best = best_round(losses, self.patience)
-            if rounds - best >= self.patience or rounds == self.boosting.trees:
-                return StoppedFit(model.first_trees(best), training.size, watched.count(), best, rounds)
+        training, watched = TrainingSet.of(parts.where(F.col("fold") == "fit")), parts.where(F.col("fold") == "watch")
+        growth = Growth(training.examples(watched=watched), self.boosting, seed, patience=self.patience)
+        return WatchedFit(training, watched, growth)
+
+    def fit(self, train: DataFrame, seed: int) -> WatchedFit:
+        """Fit on ``train``, for no more than ``patience`` rounds beyond the best."""
+        fit = self.prepare(train, seed)
+        grow_together([fit.growth])
+        return fit

@@ -5,8 +5,8 @@ No function here takes the test fold.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 from functools import reduce
 from itertools import product
 
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from shiftguard.functions.features import interactions, with_model_inputs
 from shiftguard.functions.text import translate
+from shiftguard.models.lineage import THRESHOLD
 from shiftguard.models.recipes import (
     Boosting,
     EarlyStopping,
@@ -24,9 +25,12 @@ from shiftguard.models.recipes import (
     Recipe,
     TrainingSet,
     bounded,
+    fit_on_each,
     fit_recipes,
+    stages_of,
 )
 from shiftguard.models.release import Model
+from shiftguard.models.trees import ForestModel
 from shiftguard.operators.confusion import as_outcomes, classification_metrics, select_threshold
 from shiftguard.operators.ranking import performance, ranked_scores, ranking_metrics
 from shiftguard.operators.reliability import calibration_error
@@ -36,6 +40,7 @@ from shiftguard.schema import NUMERIC_INPUTS
 from shiftguard.settings import DEFAULTS, SearchSettings, Settings
 
 CANDIDATE = "candidate"
+EARLY_STOPPED = "boosted_trees_early_stopping"
 
 # Sums over tasks differ in their last bits; rounding lets models with equal scores tie exactly.
 _TIE_DECIMALS = 12
@@ -63,14 +68,20 @@ WIDER_SEARCH: dict[str, Recipe] = {
 def score_candidates(models: Mapping[str, Model], rows: DataFrame) -> DataFrame:
     """The outcomes of every named model on the labelled ``rows``, with the name in ``candidate``.
 
-    Each model scores once and on its own, so that later plans don't carry large ensembles along.
+    The scores are computed once, so that later plans don't carry the models along. A forest is large enough to get
+    a job of its own; all other models share one.
     """
 
     def outcomes(name: str) -> DataFrame:
         scored = as_outcomes(models[name].score(rows))
-        return materialize(scored.select(F.lit(name).alias(CANDIDATE), "score", "positives", "negatives"))
+        return scored.select(F.lit(name).alias(CANDIDATE), "score", "positives", "negatives")
 
-    return reduce(DataFrame.union, map_concurrently(rows.sparkSession, outcomes, models))
+    def in_one_job(names: Sequence[str]) -> DataFrame:
+        return materialize(reduce(DataFrame.union, map(outcomes, names)))
+
+    forests = [name for name, model in models.items() if isinstance(model, ForestModel)]
+    jobs = filter(None, [[name for name in models if name not in forests], *([name] for name in forests)])
+    return reduce(DataFrame.union, map_concurrently(rows.sparkSession, in_one_job, jobs))
 
 
 def validation_results(models: Mapping[str, Model], val: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -135,12 +146,12 @@ def search_grid(search: SearchSettings = DEFAULTS.search) -> dict[str, Recipe]:
 def cross_validate(folds: Sequence[HeldFold], settings: Settings = DEFAULTS, only: str | None = None) -> DataFrame:
     """Per setting of the grid, or of ``only`` one family: mean and spread of the held folds' average precision."""
     grid = {text: recipe for text, recipe in search_grid(settings.search).items() if only in (None, recipe.family)}
+    fitted = fit_on_each(grid, [fold.others for fold in folds], settings.seed)
 
-    def held_outcomes(fold: HeldFold) -> DataFrame:
-        models = fit_recipes(grid, fold.others, settings.seed)
-        return score_candidates(models, fold.rows).withColumn("cv_fold", F.lit(fold.number))
+    def held_outcomes(place: int) -> DataFrame:
+        return score_candidates(fitted[place], folds[place].rows).withColumn("cv_fold", F.lit(folds[place].number))
 
-    outcomes = reduce(DataFrame.union, map_concurrently(folds[0].rows.sparkSession, held_outcomes, folds))
+    outcomes = reduce(DataFrame.union, map_concurrently(folds[0].rows.sparkSession, held_outcomes, range(len(folds))))
     family = translate(F.col(CANDIDATE), {text: recipe.family for text, recipe in grid.items()})
     best_first = Window.partitionBy("model_family").orderBy(F.desc("cv_mean"), "setting")
     return materialize(
@@ -163,18 +174,25 @@ def best_recipes(searched: DataFrame, settings: Settings = DEFAULTS) -> dict[str
 
 @dataclass(frozen=True)
 class Comparison:
-    """Fitted candidates, the ``rows`` that judged them, their :func:`validation_results` and the best one's name."""
+    """Fitted candidates, their :func:`validation_results`, the best one's name and the shipments its stages used."""
 
     models: Mapping[str, Model]
-    rows: DataFrame
     results: DataFrame
     winner: str
+    winner_stages: Mapping[str, DataFrame]
 
     @classmethod
-    def of(cls, models: Mapping[str, Model], val: DataFrame, settings: Settings = DEFAULTS) -> Comparison:
-        """Judge ``models`` on ``val``."""
+    def of(
+        cls,
+        models: Mapping[str, Model],
+        fitting_stages: Callable[[str], Mapping[str, DataFrame]],
+        val: DataFrame,
+        settings: Settings = DEFAULTS,
+    ) -> Comparison:
+        """Judge ``models`` on ``val``. ``fitting_stages`` tells which shipments the model of a name was built from."""
         results = validation_results(models, val, settings)
-        return cls(models, val, results, best_candidate(results, list(models)))
+        winner = best_candidate(results, list(models))
+        return cls(models, results, winner, {**fitting_stages(winner), THRESHOLD: val})
 
 
 def wider_search(
@@ -186,13 +204,15 @@ def wider_search(
 ) -> Comparison:
     """Whether larger tree ensembles than the grid holds would beat the logistic model."""
     recipes = {name: bounded(recipe, settings.search.max_fit_rows) for name, recipe in recipes.items()}
-    stopping = replace(stopping, boosting=bounded(stopping.boosting, settings.search.max_fit_rows))
-    stopped, models = concurrently(
-        train.sparkSession,
-        lambda: stopping.fit(train, settings.seed),
-        lambda: fit_recipes(recipes, TrainingSet.of(train), settings.seed),
+    stopped, training = concurrently(
+        train.sparkSession, lambda: stopping.prepare(train, settings.seed), lambda: TrainingSet.of(train)
     )
-    return Comparison.of({**models, "boosted_trees_early_stopping": stopped.model}, val, settings)
+    models = fit_recipes(recipes, training, settings.seed, alongside=[stopped.growth])
+
+    def stages(name: str) -> Mapping[str, DataFrame]:
+        return stopped.stages if name == EARLY_STOPPED else stages_of(recipes[name], training, settings.seed)
+
+    return Comparison.of({**models, EARLY_STOPPED: stopped.model}, stages, val, settings)
 
 
 def robustness_table(search: Comparison) -> DataFrame:

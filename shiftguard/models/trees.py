@@ -1,4 +1,4 @@
-"""MLlib tree ensembles together with their preprocessing."""
+"""MLlib's random forests together with their preprocessing, and the table of nodes that describes any ensemble."""
 
 from __future__ import annotations
 
@@ -7,9 +7,10 @@ from dataclasses import asdict, dataclass, replace
 from typing import Any, ClassVar
 
 from pyspark import SparkContext, __version__
-from pyspark.ml.classification import GBTClassificationModel, RandomForestClassificationModel
+from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from shiftguard.errors import ShiftguardError
 from shiftguard.functions.features import with_model_inputs
@@ -19,30 +20,33 @@ from shiftguard.sources.location import Location
 
 ENSEMBLE_FOLDER = "ensemble"
 
+# A tree's root is node 0. A split sends a row left if its term is at most the threshold. Only a leaf has a value, and
+# the values that a row reaches add up to its score on the model's ``scale``.
+NODE_SCHEMA = (
+    "tree int, node int, left int, right int, term int, threshold double, gain double, weight double, value double"
+)
+
 _SPARK_WITH_KNOWN_CONSTRUCTORS = "4.1."
 
 
 @dataclass(frozen=True)
-class TreeModel:
-    """A random forest or gradient-boosted trees."""
+class ForestModel:
+    """A random forest, whose score is the mean of its trees' shares of positives."""
 
     kind: ClassVar[str] = "trees"
+    scale: ClassVar[str] = "score"
 
     preprocessor: Preprocessor
-    ensemble: RandomForestClassificationModel | GBTClassificationModel
-
-    @property
-    def is_boosted(self) -> bool:
-        """Whether the trees add up to log-odds, instead of voting."""
-        return isinstance(self.ensemble, GBTClassificationModel)
+    ensemble: RandomForestClassificationModel
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add ``review_score``."""
-        scored = self.ensemble.transform(with_model_inputs(rows).withColumn("features", self.preprocessor.vector()))
-        return scored.select(*rows.columns, vector_to_array(scored["probability"])[1].alias(SCORE))
+        inputs = with_model_inputs(rows).select(F.struct(*rows.columns), self.preprocessor.vector())
+        scored = self.ensemble.transform(inputs.toDF("row", "features"))
+        return scored.select("row.*", vector_to_array(scored["probability"])[1].alias(SCORE))
 
-    def first_trees(self, count: int) -> TreeModel:
-        """The model that training would have given had it ended after ``count`` trees.
+    def first_trees(self, count: int) -> ForestModel:
+        """The forest of the first ``count`` trees.
 
         PySpark has no such method, so the JVM model is rebuilt from a shorter array of its trees. That
         constructor isn't public, so only the Spark version that it is known to work in is accepted.
@@ -50,27 +54,44 @@ class TreeModel:
         if count >= self.ensemble.getNumTrees:
             return self
         if not __version__.startswith(_SPARK_WITH_KNOWN_CONSTRUCTORS):
-            raise ShiftguardError(f"Ensembles can be cut in Spark {_SPARK_WITH_KNOWN_CONSTRUCTORS}x, not {__version__}")
+            raise ShiftguardError(f"Forests can be cut in Spark {_SPARK_WITH_KNOWN_CONSTRUCTORS}x, not {__version__}")
         whole = self.ensemble._java_obj
-        parts = [whole.trees()[:count], whole.treeWeights()[:count]] if self.is_boosted else [whole.trees()[:count]]
         rebuild = getattr(SparkContext._jvm, whole.getClass().getName())
-        shorter = rebuild(whole.uid(), *parts, whole.numFeatures(), whole.numClasses())
-        if not self.is_boosted:
-            shorter.set(shorter.numTrees(), count)
-        return replace(self, ensemble=type(self.ensemble)._from_java(shorter))
+        shorter = rebuild(whole.uid(), whole.trees()[:count], whole.numFeatures(), whole.numClasses())
+        shorter.set(shorter.numTrees(), count)
+        return replace(self, ensemble=RandomForestClassificationModel._from_java(shorter))
+
+    def nodes(self, saved: Location) -> DataFrame:
+        """One row per node of the forest that is saved in ``saved``. Its gain is the fall in weighted Gini impurity."""
+        stored = (saved.current() / ENSEMBLE_FOLDER / "data").read_table().select("treeID", "nodeData.*")
+        is_split, positives = F.col("leftChild") >= 0, F.col("impurityStats")[1]
+        weight = F.col("impurityStats")[0] + positives
+        of_split = {
+            "left": F.col("leftChild"),
+            "right": F.col("rightChild"),
+            "term": F.col("split.featureIndex"),
+            "threshold": F.get("split.leftCategoriesOrThreshold", 0),
+            "gain": F.col("gain") * weight,
+        }
+        return stored.select(
+            F.col("treeID").alias("tree"),
+            F.col("id").alias("node"),
+            *(F.when(is_split, figure).alias(name) for name, figure in of_split.items()),
+            weight.alias("weight"),
+            F.when(~is_split, positives / weight / self.ensemble.getNumTrees).alias("value"),
+        )
 
     def document(self) -> dict[str, Any]:
         """What :meth:`restore` needs beside the saved trees, and what tells this fit from any other."""
         fit = {"fit_id": self.ensemble.uid, "trees": self.ensemble.getNumTrees}
-        return {"preprocessor": asdict(self.preprocessor), "is_boosted": self.is_boosted, **fit}
+        return {"preprocessor": asdict(self.preprocessor), **fit}
 
     def save_trees(self, folder: Location) -> None:
         """Write the trees in MLlib's own format."""
         self.ensemble.save((folder / ENSEMBLE_FOLDER).path)
 
     @classmethod
-    def restore(cls, document: Mapping[str, Any], folder: Location) -> TreeModel:
+    def restore(cls, document: Mapping[str, Any], folder: Location) -> ForestModel:
         """The inverse of :meth:`document` and :meth:`save_trees`."""
-        reader = GBTClassificationModel if document["is_boosted"] else RandomForestClassificationModel
-        ensemble = reader.load((folder / ENSEMBLE_FOLDER).require("saved trees").path)
+        ensemble = RandomForestClassificationModel.load((folder / ENSEMBLE_FOLDER).require("saved trees").path)
         return cls(Preprocessor.from_document(document["preprocessor"]), ensemble)

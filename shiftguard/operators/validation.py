@@ -38,19 +38,22 @@ def valid_shipments(shipments: DataFrame, columns: Sequence[str] = SHIPMENT_COLU
     return shipments.where(keeps_every_rule(tuple(shipments.columns))).select(*kept).distinct()
 
 
+def rule_faults(columns: Sequence[str] = SHIPMENT_COLUMNS) -> list[Column]:
+    """Which of ``columns`` are required but missing in a row, and which hold a value that breaks their rule."""
+    required = [name for name in columns if not RULES[name].optional]
+    return [
+        names_where({name: is_missing(RULES[name]) for name in required}).alias("missing_columns"),
+        names_where({name: is_violation(RULES[name]) for name in columns}).alias("bad_columns"),
+    ]
+
+
 def quarantined_shipments(shipments: DataFrame) -> DataFrame:
-    """The other rows, once each and unchanged, with the columns at fault and their number of copies."""
-    required = [rule for rule in RULES.values() if not rule.optional]
+    """The rows that aren't valid, once each and unchanged, with the columns at fault and their number of copies."""
     return (
         shipments.where(~keeps_every_rule().eqNullSafe(True))
         .groupBy(*SHIPMENT_COLUMNS)
         .agg(F.count("*").alias("n_copies"))
-        .select(
-            *SHIPMENT_COLUMNS,
-            names_where({rule.name: is_missing(rule) for rule in required}).alias("missing_columns"),
-            names_where({name: is_violation(rule) for name, rule in RULES.items()}).alias("bad_columns"),
-            "n_copies",
-        )
+        .select(*SHIPMENT_COLUMNS, *rule_faults(), "n_copies")
     )
 
 

@@ -2,18 +2,29 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from dataclasses import asdict
+from collections.abc import Sequence
+from dataclasses import asdict, replace
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shiftguard.errors import InvalidDataError
 from shiftguard.models import selection
+from shiftguard.models.boosted import BoostedModel
 from shiftguard.models.calibration import calibration_table, calibration_variants
-from shiftguard.models.lineage import CROSS_VALIDATION, FIT, PREPROCESSING, THRESHOLD, Lineage
+from shiftguard.models.lineage import CROSS_VALIDATION, FIT, PREPROCESSING, Lineage
 from shiftguard.models.preprocessing import Preprocessor
-from shiftguard.models.recipes import EarlyStopping, Logistic, Recipe, TrainingSet, fit_recipes, rows_fitted
+from shiftguard.models.recipes import (
+    Boosting,
+    EarlyStopping,
+    Logistic,
+    Recipe,
+    TrainingSet,
+    fit_recipes,
+    rows_fitted,
+    stages_of,
+)
 from shiftguard.models.scorer import Scorer, compare_scores
 from shiftguard.operators.confusion import as_outcomes
 from shiftguard.operators.fingerprint import table_fingerprint
@@ -58,6 +69,23 @@ def train_model(recipe: Recipe, train: DataFrame, output: Location, seed: int =
     return scorer
 
 
+def grow_model(saved: Scorer, more_trees: int, train: DataFrame, output: Location, seed: int = DEFAULTS.seed) -> Scorer:
+    """Add trees that learn from ``train`` to saved boosted trees, and save the longer model in ``output``.
+
+    It keeps the settings, preprocessing and threshold of the saved model, and its lineage covers both fits.
+    """
+    output.require_unfrozen()
+    if not isinstance(saved.model, BoostedModel) or "hyperparameters" not in saved.metadata or not saved.lineage:
+        raise InvalidDataError(f"{saved.model_version} isn't a model of boosted trees with a training record")
+    recipe = Boosting(**{**saved.metadata["hyperparameters"], "trees": len(saved.model.trees) + more_trees})
+    seed = saved.metadata.get("seed", seed)
+    metadata = {"hyperparameters": asdict(recipe), "seed": seed, "grown_from": saved.identity}
+    lineage = saved.lineage.extended({"train": train, FIT: train})
+    grown = replace(saved, model=recipe.grow(saved.model, train, seed), metadata=metadata, lineage=lineage)
+    grown.save(output)
+    return grown
+
+
 def check_roundtrip(recipe: Recipe, train: DataFrame, val: DataFrame, output: Location) -> DataFrame:
     """One row that says whether a model, saved and reloaded, repeats every score on ``val``."""
     fitted = train_model(recipe, train, output)
@@ -77,19 +105,24 @@ def train_with_early_stopping(
     """Save boosted trees cut at their best round, and return one row on how they do on ``val``."""
     output.require_unfrozen()
     fit = stopping.fit(train, seed)
+    n_stop = fit.watched.count()
     metadata = {
-        "hyperparameters": asdict(stopping),
+        "hyperparameters": asdict(stopping.boosting),
+        "watched_percent": stopping.watched_percent,
+        "patience": stopping.patience,
         "seed": seed,
-        "n_fit_rows": min(fit.n_fit, stopping.boosting.max_fit_rows),
-        "best_round": fit.best_round,
-        "rounds_fitted": fit.rounds_fitted,
+        "n_fit_rows": fit.training.size,
+        "best_round": fit.growth.best_round,
+        "rounds_fitted": len(fit.growth.trees),
+        "watched_losses": [loss / n_stop for loss in fit.growth.losses],
     }
-    Scorer(fit.model, stopping.boosting.family, metadata=metadata, lineage=Lineage.of({"train": train})).save(output)
+    lineage = Lineage.of({"train": train, **fit.stages})
+    Scorer(fit.model, stopping.boosting.family, metadata=metadata, lineage=lineage).save(output)
     return ranking_metrics(as_outcomes(fit.model.score(val)), []).select(
-        F.lit(fit.n_fit).cast("bigint").alias("n_fit"),
-        F.lit(fit.n_stop).cast("bigint").alias("n_stop"),
+        F.lit(fit.training.size).cast("bigint").alias("n_fit"),
+        F.lit(n_stop).cast("bigint").alias("n_stop"),
         F.zeroifnull("n").alias("n_val"),
-        F.lit(fit.best_round).alias("best_round"),
+        F.lit(fit.growth.best_round).alias("best_round"),
         F.col("pr_auc").alias("val_pr_auc"),
         F.col("roc_auc").alias("val_roc_auc"),
     )
@@ -103,13 +136,10 @@ def prepare_training(train: DataFrame, settings: Settings) -> tuple[TrainingSet,
     return training, folds
 
 
-def search_lineage(
-    given: Mapping[str, DataFrame], folds: Sequence[selection.HeldFold], training: TrainingSet, tuned_on: DataFrame
-) -> Lineage:
-    """The folds that a search was ``given``, and the rows that were really handed to each of its stages."""
+def cross_validated(folds: Sequence[selection.HeldFold]) -> dict[str, DataFrame]:
+    """The stage of cross-validation, with the shipments that were really handed to it."""
     crossed = reduce(DataFrame.union, (part.select(ID) for fold in folds for part in (fold.rows, fold.others.rows)))
-    used = {CROSS_VALIDATION: materialize(crossed.distinct()), PREPROCESSING: training.rows, FIT: training.rows}
-    return Lineage.of({**given, **used, THRESHOLD: tuned_on})
+    return {CROSS_VALIDATION: materialize(crossed.distinct())}
 
 
 def compare_families(
@@ -128,9 +158,9 @@ def compare_families(
     output.require_unfrozen()
     training, folds = prepare_training(train, settings)
     searched = selection.cross_validate(folds, settings, only)
-    recipes = selection.best_recipes(searched, settings)
-    models = fit_recipes(recipes, training, settings.seed)
-    compared = selection.Comparison.of(models, val, settings)
+    recipes, seed = selection.best_recipes(searched, settings), settings.seed
+    models = fit_recipes(recipes, training, seed)
+    compared = selection.Comparison.of(models, lambda name: stages_of(recipes[name], training, seed), val, settings)
 
     selected = F.col("model_family") == compared.winner
     results = compared.results.withColumnRenamed(selection.CANDIDATE, "model_family")
@@ -149,7 +179,7 @@ def compare_families(
     stored = output.write_tables(search=searched, comparison=table)["comparison"]
     winner = stored.where("selected").first()
     given = {"train": train, "val": val} | ({} if test_ids is None else {"test": test_ids})
-    lineage = search_lineage(given, folds, training, compared.rows)
+    lineage = Lineage.of({**given, **cross_validated(folds), **compared.winner_stages})
     metadata = {**winner.asDict(), "hyperparameters": asdict(recipes[compared.winner])}
     scorer = Scorer(models[compared.winner], compared.winner, winner.threshold, metadata=metadata, lineage=lineage)
     scorer.save(output / "winner")

@@ -64,6 +64,12 @@ def tree_permutation_importance(spark: SparkSession, tables: str, **options: Opt
     return explanation.tree_permutation_importance(*run.folds("train", "val"), run.folder, run.settings)
 
 
+def tree_gain_importance(spark: SparkSession, tables: str, **options: Option) -> DataFrame:
+    """Show which inputs the random forest and the boosted trees were built on, by the gain of their splits."""
+    run = Run(spark, tables, **options)
+    return explanation.tree_gain_importance(run.fold("train"), run.folder, run.settings)
+
+
 def tree_shapley_attributions(spark: SparkSession, tables: str, **options: Option) -> DataFrame:
     """Store both tree models' Shapley values for every validation row, and rank the inputs by their size."""
     run = Run(spark, tables, **options)

@@ -15,8 +15,9 @@ from shiftguard.operators.validation import valid_shipments
 from shiftguard.plans import protocol, releases, training
 from shiftguard.plans.audit import audit_training
 from shiftguard.plans.evaluation import check_lineage, evaluate_holdout
-from shiftguard.plans.experiment import run_experiment
+from shiftguard.plans.experiment import run_experiment, time_candidates
 from shiftguard.plans.rebuild import FAILED, Rebuild
+from shiftguard.plans.retraining import retrain_on_outcomes
 from shiftguard.queries.run import Option, Run, fails_when
 from shiftguard.runtime import map_concurrently, materialize
 from shiftguard.schema import FEATURES, FOLDS, ID, LABEL, SCORE
@@ -49,17 +50,22 @@ def random_forest_scores(spark: SparkSession, tables: str, *, trees: int = 100,
 
 
 def boosted_trees_scores(spark: SparkSession, tables: str, *, trees: int = 100, **options: Option) -> DataFrame:
-    """Train and save gradient-boosted trees with positives weighted up, and score the validation fold."""
+    """Train and save gradient-boosted trees with positives weighted up, and score the validation fold.
+
+    Given a saved ``model`` of boosted trees, add that many ``trees`` to it instead of starting anew.
+    """
     run = Run(spark, tables, **options)
-    return _fit_and_score(run, Boosting(trees))
+    if not run.model:
+        return _fit_and_score(run, Boosting(trees))
+    grown = training.grow_model(run.champion, trees, run.fold("train"), run.folder, run.settings.seed)
+    return grown.score(run.lazy_fold("val")).select(ID, LABEL, SCORE)
 
 
 def boosted_early_stopping(spark: SparkSession, tables: str, **options: Option) -> DataFrame:
     """Train boosted trees that stop on a slice of the training fold, leaving validation untouched."""
     run = Run(spark, tables, **options)
     train, val = run.folds("train", "val")
-    stopping = EarlyStopping(bounded(EarlyStopping.boosting, run.settings.search.max_fit_rows))
-    return training.train_with_early_stopping(stopping, train, val, run.folder, run.settings.seed)
+    return training.train_with_early_stopping(EarlyStopping(), train, val, run.folder, run.settings.seed)
 
 
 def model_roundtrip_check(spark: SparkSession, tables: str, **options: Option) -> DataFrame:
@@ -104,6 +110,24 @@ def experiment_training_run(spark: SparkSession, tables: str, **options: Option)
     return run_experiment(*run.folds("train", "val"), run.folder, run.settings)
 
 
+def candidate_scoring_latency(spark: SparkSession, tables: str, **options: Option) -> DataFrame:
+    """Measure how long each candidate model takes to score one validation shipment, and record its percentiles."""
+    run = Run(spark, tables, **options)
+    return time_candidates(*run.folds("train", "val"), run.folder, run.settings)
+
+
+def retraining_on_outcomes(
+    spark: SparkSession, tables: str, *, last_fitting_batch: int = 6, **options: Option
+) -> DataFrame:
+    """Retrain the logistic model on reviewed live shipments, and judge it against the champion on later weeks.
+
+    The result recommends one of the two. The champion stays as it is either way.
+    """
+    run = Run(spark, tables, **options)
+    live, outcomes = run.table("monitored_shipments"), run.table("review_outcomes")
+    return retrain_on_outcomes(live, outcomes, run.champion, last_fitting_batch, run.folder, run.settings)
+
+
 def holdout_evaluation(spark: SparkSession, tables: str, **options: Option) -> DataFrame:
     """Evaluate the champion once on the test fold, with error analysis and a train-versus-test drift check."""
     run = Run(spark, tables, **options)

@@ -60,8 +60,8 @@ class EvaluationSettings:
 class SearchSettings:
     """The hyperparameter grids, and the least data that isotonic calibration needs.
 
-    A tree ensemble learns from at most ``max_fit_rows`` rows, drawn by class, because it takes thousands of
-    passes and its size grows with its rows. Its preprocessing and its evaluation still use every row.
+    A forest learns from at most ``max_fit_rows`` rows, drawn by class, because its size grows with its rows. Its
+    preprocessing and its evaluation still use every row, and so do all other models.
     """
 
     cv_folds: int = 3
@@ -134,12 +134,16 @@ class AlertPolicy:
 
 @dataclass(frozen=True)
 class MonitoringSettings:
-    """How the reference is built and how the alert policy is stress-tested."""
+    """How the reference is built and how the alert policy is stress-tested.
+
+    A stream spreads the counts of each weekly window over ``state_shards`` keys, which its first start fixes.
+    """
 
     psi_bins: int = 10
     fold_psi_limit: float = 0.15
     reference_sample_size: int = 5000
     trial_batch_size: int = 1200
+    state_shards: int = 4
 
 
 @dataclass(frozen=True)

@@ -6,8 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from shiftguard import schema
-from shiftguard.errors import InvalidDataError, LeakageError, RefusedModelError
-from shiftguard.models.lineage import CROSS_VALIDATION, PREPROCESSING, THRESHOLD, Lineage
+from shiftguard.errors import InvalidDataError, LeakageError, MissingInputError, RefusedModelError
+from shiftguard.models.lineage import CROSS_VALIDATION, FIT, PREPROCESSING, THRESHOLD, Lineage
 from shiftguard.models.linear import LinearModel
 from shiftguard.models.preprocessing import NumericTerm, Preprocessor
 from shiftguard.models.recipes import Forest, Prior, TrainingSet
@@ -83,7 +83,9 @@ def test_every_item_of_the_checklist_can_fail(spark, train, output):
     used = {"train": "ab", "val": "cd", "test": "ef", CROSS_VALIDATION: "abc", PREPROCESSING: "abce", THRESHOLD: "af"}
     model = LinearModel(Preprocessor((NumericTerm("office_id", 0, 0, 1),), ()), {"office_id": 1.0}, 0.0)
     lineage = Lineage.of({role: ids(spark, names) for role, names in used.items()})
-    Scorer(model, "careless", lineage=lineage).save(output / "run")
+    with pytest.raises(MissingInputError, match="fitted on"):
+        protocol_checks(Scorer(model, "unrecorded", lineage=lineage), [])
+    Scorer(model, "careless", lineage=lineage.extended({FIT: ids(spark, "ab")})).save(output / "run")
     rows = write_checklist({"own": output / "run"}, train, [schema.ID, "sender_id"], output).collect()
     assert {row.verdict for row in rows} == {"failed"}
     assert {row.item: (row.n_checked, row.n_violations) for row in rows} == {

@@ -7,30 +7,26 @@ from itertools import combinations
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.ml.classification import GBTClassificationModel
 from pyspark.sql import functions as F
 
 from shiftguard import schema
 from shiftguard.errors import InvalidDataError, LeakageError, MissingInputError
 from shiftguard.explain import linear, permutation, shapley
+from shiftguard.models.boosting import best_round
+from shiftguard.models.calibrated import IsotonicCalibrator
+from shiftguard.models.latency import timed_scores
 from shiftguard.models.preprocessing import NumericTerm, Preprocessor
-from shiftguard.models.recipes import (
-    Boosting,
-    EarlyStopping,
-    Forest,
-    Logistic,
-    Prior,
-    TrainingSet,
-    best_round,
-    fit_recipes,
-)
+from shiftguard.models.recipes import Boosting, EarlyStopping, Forest, Logistic, Prior, TrainingSet, fit_recipes
 from shiftguard.models.scorer import Scorer, compare_scores
 from shiftguard.plans import training as training_jobs
+from shiftguard.plans.protocol import protocol_checks
 from shiftguard.queries import training as queries
+from shiftguard.runtime import local_table
 from shiftguard.schema import ID, LABEL, SCORE
 from shiftguard.sources.tables import read_table
 from tests import brute_force
 from tests.builders import as_table, make_shipments
+from tests.compare import assert_same_rows
 
 RECIPES = {
     "prior": Prior(),
@@ -165,14 +161,25 @@ def test_early_stopping_watches_a_slice_of_train(train, val, output):
     stopping = EarlyStopping(Boosting(trees=8, depth=2), patience=3)
     row = training_jobs.train_with_early_stopping(stopping, train, val, output).first()
     assert (row.n_fit, row.n_stop, row.n_val) == (1275, 225, 600)
-    assert Scorer.load(output).model.ensemble.getNumTrees == row.best_round <= 8
+    assert len(Scorer.load(output).model.trees) == row.best_round <= 8
     assert row.val_roc_auc > 0.7
+    checks = protocol_checks(Scorer.load(output), [], test=train.union(val))
+    assert ("test_untouched", 2100, 1500) in [check[:3] for check in checks]
+
+
+@pytest.mark.parametrize("name", ["prior", "logistic", "forest", "boosting"])
+def test_timed_scores_are_the_models_own(models, val, name):
+    timed = timed_scores(models[name], val)
+    assert_same_rows(timed.select(SCORE), models[name].score(val).select(SCORE), tolerance=1e-15)
+    assert min(row.nanoseconds for row in timed.collect()) > 0
 
 
-def test_training_ends_once_patience_runs_out(train, monkeypatch):
-    monkeypatch.setattr(GBTClassificationModel, "evaluateEachIteration", lambda model, _: [3, 1, 2, 2, 2, 2, 2, 2])
-    fit = EarlyStopping(Boosting(trees=400, depth=1), patience=2).fit(train, seed=42)
-    assert (fit.best_round, fit.rounds_fitted) == (2, 8)
+@pytest.mark.parametrize("n_knots", [1, 2, 7, 8])
+def test_isotonic_calibrators_interpolate_between_their_knots(spark, n_knots):
+    knots, levels = np.sort(np.random.default_rng(n_knots).random((2, n_knots))).tolist()
+    values = [-5.0, *knots, *np.linspace(0, 1, 20), 5.0]
+    table = local_table(spark, zip(values), "x double").select(IsotonicCalibrator(knots, levels)(F.col("x")))
+    np.testing.assert_allclose([row[0] for row in table.collect()], np.interp(values, knots, levels))
 
 
 def test_trees_stop_growing_beyond_the_bound_on_their_rows(training):

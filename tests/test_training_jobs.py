@@ -15,7 +15,8 @@ from shiftguard.operators.leakage import fold_manifest
 from shiftguard.plans import explanation, rebuild
 from shiftguard.plans.audit import audit_training
 from shiftguard.plans.evaluation import evaluate_holdout
-from shiftguard.plans.experiment import run_experiment
+from shiftguard.plans.experiment import run_experiment, run_log
+from shiftguard.plans.protocol import protocol_checks
 from shiftguard.plans.training import compare_families
 from shiftguard.queries.experiments import experiment_run_listing
 from shiftguard.queries.run import Run
@@ -95,6 +96,8 @@ def test_a_stopped_rebuild_resumes_without_doubling_anything(train, val, live, o
     runs = run_experiment(train, val, output / "models", QUICK, experiment_id=0).toPandas().set_index("model_family")
     assert len(runs) == experiment_run_listing(output.spark, "", recorded=(output / "models").path).count() == 8
     assert runs["roundtrip_ok"].all()
+    timed = run_log(output / "models").read().where("latency_p50_ms BETWEEN 1e-6 AND metrics.latency_p99_ms")
+    assert timed.count() == 8
     assert list(runs["threshold"][runs["is_champion"]]) == [champion.threshold]
     assert runs.loc["logreg"][:-1].equals(runs.loc["logreg_uncalibrated_weighted"][:-1])
     experiment = output / "models" / "experiments" / "0"
@@ -164,6 +167,17 @@ def test_trees_rely_on_the_inputs_that_carry_the_signal(train, val, output):
         assert set(own.nlargest(2, "importance_mean")["feature"]) == {schema.COMPLETENESS, schema.DISCREPANCIES}
 
 
+def test_trees_are_built_on_the_inputs_that_carry_the_signal(train, output):
+    table = explanation.tree_gain_importance(train, output, recipes=SMALL_TREES).toPandas()
+    assert len(table) == 34 and set(table["n_train"]) == {1500}
+    for family, own in table.groupby("model_family"):
+        assert set(own["feature"][own["place"] <= 2]) == {schema.COMPLETENESS, schema.DISCREPANCIES}
+        assert own["gain_share"].sum() == pytest.approx(1, abs=1e-12)
+        checks = protocol_checks(Scorer.load(output / "comparison_models" / family), [], test=train)
+        assert ("test_untouched", 1500, 1500) in [check[:3] for check in checks]
+    assert (output / "comparison_models" / "gain_importance").read_table().first().role == "comparison_model"
+
+
 def test_the_audit_reports_a_new_winner_and_freezes_its_results(champion, train, val, held_out, output):
     folds = {"train": train, "val": val, "test": held_out}
     manifest = fold_manifest(folds | {"test": held_out.union(train.limit(1))})
@@ -177,6 +191,8 @@ def test_the_audit_reports_a_new_winner_and_freezes_its_results(champion, train,
     assert abs(row.interaction_gain) < 0.05 < row.max_abs_spearman
     scored = Scorer.load(output / "new_winner").score(held_out).toPandas()
     assert row.winner_test_pr_auc == pytest.approx(brute_force.average_precision(scored[LABEL], scored[SCORE]))
+    checks = {check[0]: check[1:3] for check in protocol_checks(Scorer.load(output / "new_winner"), [])}
+    assert (checks["threshold_from_val"], checks["test_untouched"]) == ((600, 0), (500, 0))
     failed = (output / "checklist").read_table().where("verdict = 'failed'").collect()
     assert sorted(check.item for check in failed) == [
         "The logistic model also wins a wider search",
