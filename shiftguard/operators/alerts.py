@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from shiftguard.functions.numeric import finite, nan_to_null
 from shiftguard.functions.text import translate
-from shiftguard.operators.ordering import first_rows, with_previous
+from shiftguard.operators.ordering import with_previous
 from shiftguard.operators.reshape import record
 from shiftguard.schema import SCORE
 from shiftguard.settings import DEFAULTS, AlertPolicy, Limit
@@ -150,15 +150,18 @@ def findings(reports: DataFrame, policy: AlertPolicy = DEFAULTS.alerts) -> DataF
     )
 
 
-def _conclude(found: DataFrame, earlier_names: Column) -> DataFrame:
+def with_persistence(found: DataFrame, earlier_names: Column) -> DataFrame:
+    """Add the ``persistent_features`` that also warned in the report before, and the final ``status``."""
     persistent = F.coalesce(F.array_intersect("warning_feature_names", earlier_names), F.array())
     quiet = F.col("standalone_status") == NO_DRIFT
     status = F.when(quiet & (F.size(persistent) > 0), WARNING).otherwise(F.col("standalone_status"))
+    return found.withColumns({"persistent_features": persistent, "status": status})
+
+
+def _conclude(found: DataFrame, earlier_names: Column) -> DataFrame:
     score_reason = F.array_contains(F.col("reasons.name"), SCORE)
-    isolated = (status == NO_DRIFT) & (F.col("n_warning_features") == 1) & ~score_reason
-    return found.withColumns(
-        {"persistent_features": persistent, "status": status, "isolated_weak_warning": isolated}
-    )
+    isolated = (F.col("status") == NO_DRIFT) & (F.col("n_warning_features") == 1) & ~score_reason
+    return with_persistence(found, earlier_names).withColumn("isolated_weak_warning", isolated)
 
 
 def judge_alone(found: DataFrame) -> DataFrame:
@@ -175,16 +178,6 @@ def judge_in_sequence(found: DataFrame, order: Sequence[str]) -> DataFrame:
     return _conclude(linked, F.col("previous.warning_feature_names"))
 
 
-def judge_since(found: DataFrame, order: Sequence[str], start: Column) -> DataFrame:
-    """:func:`judge_in_sequence` for the reports whose first ``order`` column is at or after ``start``.
-
-    Of everything earlier, only each feed's last report is shuffled.
-    """
-    recent = F.col(order[0]) >= start
-    predecessors = first_rows(found.where(~recent), ["feed"], list(map(F.desc, order)), 1).drop("place")
-    return judge_in_sequence(found.where(recent).union(predecessors), order).where(recent)
-
-
 def reasons_with_roles() -> Column:
     """A judged report's ``reasons``, each with its ``meaning`` and the ``role`` that it played for the status."""
 

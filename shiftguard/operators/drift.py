@@ -173,24 +173,25 @@ def _score_measures() -> list[Column]:
     ]
 
 
-def drift_reports(rows: DataFrame, by: Sequence[str], reference: Reference) -> DataFrame:
-    """One row per group with ``batch_size``, ``feature_metrics`` and ``score_drift``.
+def as_reports(measures: DataFrame, by: Sequence[str]) -> DataFrame:
+    """One row per group of :func:`drift_measures` with ``batch_size``, ``feature_metrics`` and ``score_drift``.
 
     This is the form in which reports are stored and in which the alert policy reads them.
     """
     feature = F.col("feature")
     feature_entry = F.when(~feature.isin(SCORE, FLAG), F.struct(feature, *FEATURE_MEASURES))
-    return (
-        drift_measures(rows, by, reference)
-        .groupBy(*by)
-        .agg(
-            F.max("n_rows").alias("batch_size"),
-            F.sort_array(F.collect_list(feature_entry)).alias("feature_metrics"),
-            F.struct(*_score_measures()).alias("score_drift"),
-        )
+    return measures.groupBy(*by).agg(
+        F.max("n_rows").alias("batch_size"),
+        F.sort_array(F.collect_list(feature_entry)).alias("feature_metrics"),
+        F.struct(*_score_measures()).alias("score_drift"),
     )
 
 
+def drift_reports(rows: DataFrame, by: Sequence[str], reference: Reference) -> DataFrame:
+    """The :func:`drift_measures` of ``rows``, :func:`as_reports`."""
+    return as_reports(drift_measures(rows, by, reference), by)
+
+
 def score_drift(
     scored: DataFrame, by: Sequence[str], reference: Reference, policy: AlertPolicy = DEFAULTS.alerts
 ) -> DataFrame:

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shiftguard.operators.confusion import POSITIVE_RATES
+from shiftguard.operators.confusion import POSITIVE_RATES, as_outcomes
 from shiftguard.operators.joins import salted_join
 from shiftguard.operators.ranking import performance, ranked_scores
 from shiftguard.schema import ID, LABEL, SCORE
@@ -27,19 +27,12 @@ def current_labels(review_outcomes: DataFrame) -> DataFrame:
     return labels.select(ID, "newest.outcome_id", "newest.reviewed_at", f"newest.{LABEL}")
 
 
-def label_copies(copies: DataFrame, labels: DataFrame, how: str = "inner") -> DataFrame:
-    """Turn the ``count`` of equal rows of a shipment into ``positives`` or ``negatives``, by its label."""
-    positives = F.col("count") * F.col(LABEL)
-    labelled = salted_join(copies, labels.select(ID, LABEL), [ID], how)
-    return labelled.withColumns({"positives": positives, "negatives": F.col("count") - positives})
-
-
 def labelled_performance(
     scored: DataFrame, labels: DataFrame, by: Sequence[str], threshold: float, min_batch_size: int
 ) -> DataFrame:
     """Per batch, the performance on its rows that have a label; null for a batch that is too small."""
     sizes = scored.groupBy(*by).agg(F.count("*").alias("batch_size"))
-    outcomes = label_copies(scored.select(*by, ID, F.col(SCORE).alias("score"), F.lit(1).alias("count")), labels)
+    outcomes = as_outcomes(salted_join(scored.select(*by, ID, SCORE), labels.select(ID, LABEL), [ID]))
     measured = performance(ranked_scores(outcomes, by), by, threshold).withColumn(
         "review_workload_per_1000", 1000 * F.col("review_rate")
     )

@@ -19,12 +19,6 @@ ACCEPTED = "accepted"
 MAX_BODY_BYTES = 1_048_576
 MAX_RECORDS = 100
 
-_RECORD_TYPE = ", ".join(f"{name} {'double' if RULES[name].bounds else 'string'}" for name in RECORD_FIELDS)
-CHECKED_SCHEMA = (
-    "request_id bigint, endpoint string, verdict string, n_records int, bad_fields array<string>, "
-    f"records array<struct<{_RECORD_TYPE}>>, body string"
-)
-
 
 def _objects(body: Column) -> Column:
     """The records of a parsed body as maps of text, or null if it hasn't the endpoint's shape."""

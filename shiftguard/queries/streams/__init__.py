@@ -56,8 +56,8 @@ def stream_category_drift(
 ) -> DataFrame:
     """Keep each feed's weekly category drift and unseen-value rates up to date."""
     run = Run(spark, tables, **options)
-    known = _fixed_reference(run, lambda: run.feature_reference(CATEGORICAL_FEATURES)).categories
-    return CategoryDrift(run.folder, known).run(run.stream("monitored_shipments"), interval=interval)
+    known = _fixed_reference(run, lambda: run.feature_reference(CATEGORICAL_FEATURES))
+    return CategoryDrift(run.folder, known, run.settings).run(run.stream("monitored_shipments"), interval=interval)
 
 
 def stream_window_status(
@@ -74,7 +74,7 @@ def stream_window_status(
     ``reference`` is the output folder of ``reference_profile_build``; by default the stream keeps its own.
     """
     run = Run(spark, tables, **options)
-    job = WindowStatus(run.folder, run.champion, _saved_reference(run, reference, version), run.settings.alerts)
+    job = WindowStatus(run.folder, run.champion, _saved_reference(run, reference, version), run.settings)
     return job.run(run.stream("monitored_shipments"), interval=interval)
 
 

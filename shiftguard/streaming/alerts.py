@@ -2,29 +2,30 @@
 
 from __future__ import annotations
 
+from dataclasses import asdict
+from typing import Any
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shiftguard.operators import alerts
-from shiftguard.operators.alert_history import MEASURE_COLUMNS, REPORT_ORDER
+from shiftguard.operators.alert_history import REPORT_ORDER
 from shiftguard.settings import DEFAULTS, AlertPolicy
 from shiftguard.sources.commit_log import KeyedTable
 from shiftguard.sources.location import Location
 from shiftguard.streaming.job import StreamJob
+from shiftguard.streaming.sequence import linked_to_previous
 
 
 class AlertPersistence(StreamJob):
     """Escalates a weak warning when the same feature warns in consecutive reports of a feed.
 
-    A late report may fall between any two earlier ones, so remembering a feed's last report isn't
-    enough. The findings of all reports are stored, and the rows of ``status`` that a micro-batch
-    could change are judged again.
+    Spark's state holds each report's warnings by feed and time. A micro-batch gives the statuses of its own reports,
+    and corrects that of any report which a late one now directly precedes.
     """
 
-    lookup_key = ("feed", "report_id")
-
     def __init__(self, output: Location, policy: AlertPolicy = DEFAULTS.alerts) -> None:
-        super().__init__(output, f"report_id bigint, feed string, reported_at timestamp, {alerts.FINDINGS_SCHEMA}")
+        super().__init__(output)
         self.policy = policy
         self.statuses = KeyedTable(
             output / "status",
@@ -33,20 +34,22 @@ class AlertPersistence(StreamJob):
             ["report_id"],
         )
 
+    def premises(self) -> dict[str, Any]:
+        """The remembered warnings are those of one policy."""
+        return {"policy": asdict(self.policy)}
+
     def prepare(self, reports: DataFrame) -> DataFrame:
-        """The findings of each report."""
-        return alerts.findings(reports, self.policy).drop(*MEASURE_COLUMNS)
-
-    def condense(self, batch: DataFrame) -> DataFrame:
-        """Drop reports that were delivered before, however long ago."""
-        return self.first_deliveries(batch, "report_id")
-
-    def update(self, arrived: DataFrame, epoch: int) -> None:
-        """Judge the feeds that gained reports, from the time of the earliest of those on."""
-        earliest = arrived.agg(F.min(F.unix_micros("reported_at"))).first()[0]
-        found = self.affected(self.history(), arrived, ["feed"])
-        judged = alerts.judge_since(found, REPORT_ORDER, F.timestamp_micros(F.lit(earliest)))
-        self.statuses.upsert(judged.withColumn("previous_report_id", F.col("previous.report_id")), epoch)
+        """The status of every report that is new or has a new predecessor."""
+        found = alerts.findings(reports, self.policy)
+        warnings = found.select("feed", *REPORT_ORDER, "standalone_status", "warning_feature_names")
+        linked = linked_to_previous(warnings, "feed", REPORT_ORDER)
+        judged = alerts.with_persistence(linked, F.col("previous.warning_feature_names"))
+        previous_id = F.col("previous.report_id").alias("previous_report_id")
+        return judged.select("report_id", "feed", previous_id, "status", "persistent_features")
+
+    def update(self, changes: DataFrame, epoch: int) -> None:
+        """Add the new statuses and replace the corrected ones."""
+        self.statuses.upsert(changes, epoch)
 
     def result(self) -> DataFrame:
         """The current status of each report."""

@@ -6,30 +6,30 @@ watermark is set: whether a row counts depends on its stored times, never on whe
 
 from __future__ import annotations
 
-from functools import reduce
+from dataclasses import replace
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from shiftguard.functions.dates import utc_midnight, utc_week_start
 from shiftguard.models.scorer import Scorer
 from shiftguard.operators import alerts
-from shiftguard.operators.category_drift import Frequencies, category_counts, category_drift
-from shiftguard.operators.drift import Reference, binned_drift, drift_reports, measure_of
+from shiftguard.operators.drift import Reference, as_reports, binned_drift, measure_of
 from shiftguard.plans.reference import ReferenceStore
-from shiftguard.runtime import concurrently, local_table, materialize
+from shiftguard.runtime import concurrently, local_table
 from shiftguard.schema import FLAG, SCORE, TABLE_SCHEMAS
-from shiftguard.settings import DEFAULTS, AlertPolicy
+from shiftguard.settings import DEFAULTS, AlertPolicy, Settings
 from shiftguard.sources.commit_log import CommitLog, KeyedTable
 from shiftguard.sources.location import Location
 from shiftguard.streaming.job import StreamJob
+from shiftguard.streaming.tallies import RunningDrift
 
 WINDOW = ("feed", "week_start")
 GRACE_DAYS = 2
 
 _WINDOW_SCHEMA = "feed string, week_start date"
+_FEATURE_SCHEMA = f"{_WINDOW_SCHEMA}, feature string, n_rows bigint"
 
 
 def _with_week(rows: DataFrame) -> DataFrame:
@@ -40,31 +40,25 @@ def _dated(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("week_start").isNotNull())
 
 
-def _first_week(rows: DataFrame) -> Column:
-    return F.lit(rows.agg(F.min("week_start")).first()[0])
-
-
 class NumericDrift(StreamJob):
     """PSI, mean shift and missingness per window and numeric feature.
 
     Spark's state holds a fixed number of sums per window and feature, and emits those that changed.
     """
 
-    output_mode = "update"
-
     def __init__(self, output: Location, reference: Reference) -> None:
-        measures = "psi double, standardized_mean_difference double, missing_rate_change double"
-        super().__init__(output, f"{_WINDOW_SCHEMA}, feature string, n_rows bigint, {measures}")
+        super().__init__(output)
         self.reference = reference
-        self.measures = KeyedTable(output / "measures", self.arrivals.schema, [*WINDOW, "feature"])
+        measures = "psi double, standardized_mean_difference double, missing_rate_change double"
+        self.measures = KeyedTable(output / "measures", f"{_FEATURE_SCHEMA}, {measures}", [*WINDOW, "feature"])
 
     def prepare(self, shipments: DataFrame) -> DataFrame:
         """The batch aggregation, unchanged, as a streaming one."""
         return binned_drift(_dated(_with_week(shipments)), WINDOW, self.reference)
 
-    def update(self, arrived: DataFrame, epoch: int) -> None:
+    def update(self, changes: DataFrame, epoch: int) -> None:
         """Replace the measures that changed."""
-        self.measures.upsert(arrived, epoch)
+        self.measures.upsert(changes, epoch)
 
     def result(self) -> DataFrame:
         """The newest measures of each window and feature."""
@@ -79,21 +73,20 @@ class ScoreDrift(StreamJob):
     the measuring stream catches up once it is there.
     """
 
-    output_mode = "update"
-
     def __init__(
         self, output: Location, champion: Scorer, references: ReferenceStore, policy: AlertPolicy = DEFAULTS.alerts
     ) -> None:
         self.champion, self.policy, self.fingerprint = champion, policy, references.fingerprint()
-        super().__init__(
-            output if self.fingerprint else output / "without_reference",
-            f"{_WINDOW_SCHEMA}, n_rows bigint, model_version string, reference_rows bigint, insufficient_data boolean, "
-            "score_psi double, mean_shift double, current_review_rate double, predicted_review_rate_change double",
-        )
+        super().__init__(output if self.fingerprint else output / "without_reference")
         no_rows = local_table(output.spark, [], f"{SCORE} double, {FLAG} boolean")
         self.reference = references.load(champion) if self.fingerprint else Reference.of(no_rows)
         self.reference_rows = self.reference.figures(SCORE).get("n_rows", 0)
-        self.windows = KeyedTable(self.output / "windows", self.arrivals.schema, WINDOW)
+        self.windows = KeyedTable(
+            self.output / "windows",
+            f"{_WINDOW_SCHEMA}, n_rows bigint, model_version string, reference_rows bigint, insufficient_data boolean, "
+            "score_psi double, mean_shift double, current_review_rate double, predicted_review_rate_change double",
+            WINDOW,
+        )
 
     def premises(self) -> dict[str, Any]:
         """The sums are those of one champion's scores in one reference's bins."""
@@ -122,9 +115,9 @@ class ScoreDrift(StreamJob):
             *(F.when(~insufficient, figure).alias(name) for name, figure in figures.items()),
         )
 
-    def update(self, arrived: DataFrame, epoch: int) -> None:
+    def update(self, changes: DataFrame, epoch: int) -> None:
         """Replace the windows that gained rows."""
-        self.windows.upsert(arrived, epoch)
+        self.windows.upsert(changes, epoch)
 
     def result(self) -> DataFrame:
         """The newest figures of each window."""
@@ -134,32 +127,26 @@ class ScoreDrift(StreamJob):
 class CategoryDrift(StreamJob):
     """Distribution change and unseen values per window and categorical feature.
 
-    Each micro-batch is stored as category counts, and the windows that it touches are measured again.
+    Spark's state holds each window's count of every category, and emits those of the windows that gained rows.
     """
 
-    lookup_key = ("week_start", "feed")
-
-    def __init__(self, output: Location, reference: Frequencies) -> None:
-        super().__init__(output, f"{_WINDOW_SCHEMA}, feature string, category string, n bigint")
-        self.reference = reference
+    def __init__(self, output: Location, reference: Reference, settings: Settings = DEFAULTS) -> None:
+        super().__init__(output)
+        self.drift = RunningDrift(WINDOW, replace(reference, numeric=()), settings.monitoring.state_shards)
         measures = "jensen_shannon_divergence double, total_variation_distance double, unseen_category_rate double"
-        self.measures = KeyedTable(
-            output / "measures", f"{_WINDOW_SCHEMA}, feature string, n_rows bigint, {measures}", [*WINDOW, "feature"]
-        )
+        self.measures = KeyedTable(output / "measures", f"{_FEATURE_SCHEMA}, {measures}", [*WINDOW, "feature"])
 
-    def prepare(self, shipments: DataFrame) -> DataFrame:
-        """Give each dated row its week."""
-        return _dated(_with_week(shipments))
+    def premises(self) -> dict[str, Any]:
+        """The counts are those of certain features."""
+        return {"features": list(self.drift.reference.categories), **self.drift.layout}
 
-    def condense(self, batch: DataFrame) -> DataFrame:
-        """Count the categories per window."""
-        return category_counts(batch, WINDOW, list(self.reference))
+    def prepare(self, shipments: DataFrame) -> DataFrame:
+        """The running counts of each window."""
+        return self.drift.summaries(_dated(_with_week(shipments)))
 
-    def update(self, arrived: DataFrame, epoch: int) -> None:
+    def update(self, changes: DataFrame, epoch: int) -> None:
         """Measure the windows that gained rows."""
-        history = self.affected(self.history(), arrived, WINDOW)
-        counts = history.groupBy(*WINDOW, "feature", "category").agg(F.sum("n").alias("n"))
-        self.measures.upsert(category_drift(counts, WINDOW, self.reference), epoch)
+        self.measures.upsert(self.drift.category_measures(changes), epoch)
 
     def result(self) -> DataFrame:
         """The newest measures of each window and feature."""
@@ -169,21 +156,19 @@ class CategoryDrift(StreamJob):
 class WindowStatus(StreamJob):
     """An alert status per window, by the same exact measures and policy as batch monitoring.
 
-    Exact distances need all of a window's values, so the scored rows are stored and a window is
-    measured again whenever it gains rows on time. Rows that arrive two days or more after their window's
-    end, and rows without an event time, go to ``set_aside``.
+    Spark's state holds each window's sums, and its counts by category and by rank in the reference; no scored row is
+    stored. Rows that arrive two days or more after their window's end, and rows without an event time, go to
+    ``set_aside``.
     """
 
-    lookup_key = ("week_start", "feed")
-
     def __init__(
-        self, output: Location, champion: Scorer, references: ReferenceStore, policy: AlertPolicy = DEFAULTS.alerts
+        self, output: Location, champion: Scorer, references: ReferenceStore, settings: Settings = DEFAULTS
     ) -> None:
-        timed = f"{TABLE_SCHEMAS['monitored_shipments']}, week_start date, timing string"
-        super().__init__(output, f"{timed}, {SCORE} double, {FLAG} boolean")
-        self.champion, self.policy = champion, policy
-        self.reference, self.fingerprint = references.load(champion), references.fingerprint()
+        super().__init__(output)
+        self.champion, self.policy, self.fingerprint = champion, settings.alerts, references.fingerprint()
+        self.drift = RunningDrift(WINDOW, references.load(champion), settings.monitoring.state_shards)
         sized = f"{_WINDOW_SCHEMA}, n_rows bigint, n_late bigint"
+        timed = f"{TABLE_SCHEMAS['monitored_shipments']}, week_start date, timing string"
         self.set_aside = CommitLog(output / "set_aside", timed)
         self.findings = KeyedTable(output / "findings", f"{sized}, {alerts.FINDINGS_SCHEMA}", WINDOW)
         self.statuses = KeyedTable(
@@ -191,46 +176,38 @@ class WindowStatus(StreamJob):
         )
 
     def premises(self) -> dict[str, Any]:
-        """The stored scores are one champion's, and the findings hold for one reference."""
-        return {"champion": self.champion.identity, "reference": self.fingerprint}
+        """The counts are those of one champion's scores and one reference's ranks."""
+        return {"champion": self.champion.identity, "reference": self.fingerprint, **self.drift.layout}
 
     def prepare(self, shipments: DataFrame) -> DataFrame:
-        """Score each row and say in ``timing`` whether it is on time, late or undated."""
-        deadline = utc_midnight(F.date_add("week_start", 7 + GRACE_DAYS))
-        timing = F.when(F.col("arrived_at") < deadline, "on_time").when(deadline.isNotNull(), "late")
-        return self.champion.score(_with_week(shipments).withColumn("timing", timing.otherwise("undated")))
-
-    def _new_findings(self, dated: DataFrame) -> DataFrame:
-        """The sizes and findings of the windows in ``dated``. One that only gained late rows keeps its findings."""
-        on_time = F.col("timing") == "on_time"
-        gains = dated.groupBy(*WINDOW).agg(F.count_if(on_time).alias("n_rows"), F.count_if(~on_time).alias("n_late"))
-        gains = materialize(gains)
-        no_report = local_table(self.output.spark, [], TABLE_SCHEMAS["drift_reports"])
-        versions = [
-            alerts.findings(gains.unionByName(no_report, allowMissingColumns=True), self.policy),
-            self.affected(self.findings.read(), gains, WINDOW),
-        ]
-        if not (changed := gains.where(F.col("n_rows") > 0)).isEmpty():
-            rows = self.affected(self.history().where(on_time), changed, WINDOW)
-            reports = drift_reports(rows, WINDOW, self.reference).withColumns({"n_rows": F.lit(0), "n_late": F.lit(0)})
-            versions.append(alerts.findings(reports, self.policy))
-        found = F.struct(*StructType.fromDDL(alerts.FINDINGS_SCHEMA).names).alias("found")
-        parts = (own.select(*gains.columns, found, F.lit(age).alias("age")) for age, own in enumerate(versions[::-1]))
-        sizes = (F.sum(name).alias(name) for name in ("n_rows", "n_late"))
-        merged = reduce(DataFrame.union, parts).groupBy(*WINDOW).agg(*sizes, F.min_by("found", "age").alias("found"))
-        return merged.select(*gains.columns, "found.*")
-
-    def update(self, arrived: DataFrame, epoch: int) -> None:
-        """Measure the windows that gained rows on time, and judge them and their successors again."""
-        dated = _dated(arrived)
-        first_week, _, _ = concurrently(
+        """The running summaries of each window, and the rows whose ``timing`` is late or undated."""
+        rows = _with_week(shipments)
+        on_time = (F.col("arrived_at") < utc_midnight(F.date_add("week_start", 7 + GRACE_DAYS))).eqNullSafe(True)
+        unusable = rows.where(~on_time).withColumn("timing", F.nvl2("week_start", F.lit("late"), F.lit("undated")))
+        summaries = self.drift.summaries(self.champion.score(_dated(rows)), on_time)
+        return summaries.unionByName(unusable, allowMissingColumns=True)
+
+    def _judge(self, summaries: DataFrame, epoch: int) -> None:
+        reports = as_reports(self.drift.measures(summaries), [*WINDOW, "n_skipped"])
+        found = alerts.findings(reports, self.policy)
+        self.findings.upsert(found.withColumnsRenamed({"batch_size": "n_rows", "n_skipped": "n_late"}), epoch)
+
+        # A feed has one row per calendar week here, so a plain window is safe.
+        weeks = Window.partitionBy("feed").orderBy("week_start")
+        feeds = summaries.groupBy("feed").agg(F.collect_set("week_start").alias("changed"))
+        found, changed = self.findings.read().join(feeds, "feed"), F.array_contains("changed", F.col("week_start"))
+        linked = found.withColumns(
+            {"earlier": F.lag("warning_feature_names").over(weeks), "affected": changed | F.lag(changed).over(weeks)}
+        )
+        self.statuses.upsert(alerts.with_persistence(linked.where("affected"), F.col("earlier")), epoch)
+
+    def update(self, changes: DataFrame, epoch: int) -> None:
+        """Judge the windows that gained rows, and their successors, and set the unusable rows aside."""
+        concurrently(
             self.output.spark,
-            lambda: _first_week(dated),
-            lambda: self.set_aside.append(arrived.where(F.col("timing") != "on_time"), epoch),
-            lambda: self.findings.upsert(self._new_findings(dated), epoch),
+            lambda: self._judge(changes.where("timing IS NULL"), epoch),
+            lambda: self.set_aside.append(changes.where("timing IS NOT NULL"), epoch),
         )
-        found = self.affected(self.findings.read(), dated, ["feed"])
-        self.statuses.upsert(alerts.judge_since(found, ["week_start"], first_week), epoch)
 
     def result(self) -> DataFrame:
         """The current status of each window."""

@@ -3,22 +3,14 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shiftguard.errors import InvalidDataError
-from shiftguard.operators.joins import lookup
-from shiftguard.runtime import materialize
-from shiftguard.sources.commit_log import CommitLog, read_commits
-from shiftguard.sources.location import COMMIT, Location
-
-EPOCH = "epoch"
-
-_MERGED_AT_ONCE = 4
+from shiftguard.sources.commit_log import CommitLog
+from shiftguard.sources.location import Location
 
 
 def has_started(output: Location) -> bool:
@@ -26,48 +18,32 @@ def has_started(output: Location) -> bool:
     return (output / "checkpoint").exists()
 
 
-def _merge_span(epoch: int) -> int:
-    """How many micro-batches, up to this one, are merged after it: the largest fitting power of the fan-in."""
-    span = 1
-    while (epoch + 1) % (span * _MERGED_AT_ONCE) == 0:
-        span *= _MERGED_AT_ONCE
-    return span
-
-
 class StreamJob(ABC):
-    """Stores each micro-batch in ``arrivals`` and then updates the job's own tables from the stored rows.
+    """Stores what each micro-batch changed in ``changes``, and then applies that to the job's own tables.
 
-    The commits of every table are numbered like the micro-batches. After a stop, Spark replays the
-    unfinished micro-batch under the same number, so each table either already has it or gets it now.
-
-    A job that looks back names a ``lookup_key``. Its arrivals are merged into ever longer runs, sorted by that
-    key. A micro-batch then opens a number of folders that grows with the logarithm of the stream's age, and
-    skips the parts of them that lie outside its own range of keys.
+    All that a job must remember of its input is in Spark's state, so no earlier micro-batch is ever read again. The
+    commits of every table are numbered like the micro-batches. After a stop, Spark replays the unfinished micro-batch
+    under the same number, so each table either already has it or gets it now.
     """
 
-    output_mode = "append"
-    lookup_key: Sequence[str] = ()
-
-    def __init__(self, output: Location, arrival_schema: str) -> None:
+    def __init__(self, output: Location) -> None:
         self.output = output
-        self.arrivals = CommitLog(output / "arrivals", arrival_schema)
-        self._runs = CommitLog(output / "merged_arrivals", f"{arrival_schema}, {EPOCH} bigint")
 
     def premises(self) -> dict[str, Any]:
-        """What the stored state depends on. The job refuses to resume if any of it has changed."""
+        """What the state depends on. The job refuses to resume if any of it has changed."""
         return {}
 
     @abstractmethod
     def prepare(self, *streams: DataFrame) -> DataFrame:
-        """The streaming part of the job."""
+        """The streaming part of the job, which gives the rows that are new or have changed."""
 
     def condense(self, batch: DataFrame) -> DataFrame:
         """What is stored of a micro-batch."""
         return batch
 
     @abstractmethod
-    def update(self, arrived: DataFrame, epoch: int) -> None:
-        """Bring the job's tables up to date with the stored rows of micro-batch ``epoch``."""
+    def update(self, changes: DataFrame, epoch: int) -> None:
+        """Bring the job's tables up to date with the stored changes of micro-batch ``epoch``."""
 
     @abstractmethod
     def result(self) -> DataFrame:
@@ -79,7 +55,7 @@ class StreamJob(ABC):
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         return (
             self.prepare(*streams)
-            .writeStream.outputMode(self.output_mode)
+            .writeStream.outputMode("update")
             .option("checkpointLocation", (self.output / "checkpoint").path)
             .foreachBatch(self._absorb)
             .trigger(**trigger)
@@ -91,42 +67,6 @@ class StreamJob(ABC):
         self.start(*streams, interval=interval).awaitTermination()
         return self.result()
 
-    def first_deliveries(self, batch: DataFrame, key: str) -> DataFrame:
-        """The rows of a micro-batch whose ``key`` never arrived before, once each.
-
-        Spark's streaming ``dropDuplicates`` would send every copy of a key to one task, and keep all
-        keys in its state for ever. Here copies collapse before the shuffle, and the stored arrivals
-        are read only within the range of the micro-batch's keys.
-        """
-        distinct = batch.dropDuplicates([key])
-        if not self.arrivals.commits():
-            return distinct
-        distinct = materialize(distinct)
-        key_range = distinct.agg(F.min(key), F.max(key)).first()
-        return distinct.join(self.history().where(F.col(key).between(*key_range)), key, "left_anti")
-
-    def history(self, since: int = 0) -> DataFrame:
-        """All that arrived, with its ``epoch``. ``since`` may name the first micro-batch of a merged run."""
-        batches, runs = self.arrivals.location.commits(), self._runs.location.commits()
-        epoch, single, merged = max(batches, default=-1), [], []
-        while epoch >= since:
-            if epoch in runs:
-                merged.append(runs[epoch])
-            elif epoch in batches:
-                single.append(batches[epoch])
-            epoch -= _merge_span(epoch) if epoch in runs else 1
-        recent = read_commits(self.arrivals.location, single, self.arrivals.schema).withColumnRenamed(COMMIT, EPOCH)
-        return recent.union(read_commits(self._runs.location, merged, self._runs.schema).drop(COMMIT))
-
-    def affected(self, stored: DataFrame, arrived: DataFrame, key: Sequence[str]) -> DataFrame:
-        """The ``stored`` rows whose ``key`` occurs in this micro-batch: all of them, in the first."""
-        if len(self.arrivals.commits()) == 1:
-            return stored
-        keys = materialize(arrived.select(*key).distinct())
-        for name, bounds in zip(key, keys.agg(*(F.array(F.min(name), F.max(name)) for name in key)).first()):
-            stored = stored.where(F.col(name).between(*bounds))
-        return lookup(stored, keys, key, "left_semi").select(*stored.columns)
-
     def _require_same_premises(self) -> None:
         pinned, premises = self.output / "premises", self.premises()
         if not pinned.commits():
@@ -136,11 +76,9 @@ class StreamJob(ABC):
             raise InvalidDataError(f"The stream in {self.output.path} was started with {original}, not {premises}")
 
     def _absorb(self, batch: DataFrame, epoch: int) -> None:
-        if epoch in self.arrivals.commits():
-            # A replayed micro-batch must still be computed, or Spark's own state wouldn't advance.
+        condensed = self.condense(batch)
+        changes = CommitLog(self.output / "changes", condensed.schema.simpleString())
+        if epoch in changes.commits():
+            # A replayed micro-batch must still be computed, or Spark's state wouldn't advance.
             batch.write.format("noop").mode("append").save()
-        self.update(self.arrivals.append(self.condense(batch), epoch), epoch)
-        if self.lookup_key and (span := _merge_span(epoch)) > 1:
-            run = self.history(since=epoch + 1 - span)
-            run = run.repartitionByRange(*self.lookup_key, F.xxhash64(*run.columns))
-            self._runs.append(run.sortWithinPartitions(*self.lookup_key), epoch)
+        self.update(changes.append(condensed, epoch), epoch)

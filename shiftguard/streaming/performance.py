@@ -4,77 +4,83 @@ from __future__ import annotations
 
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shiftguard.functions.numeric import sum_if
 from shiftguard.models.scorer import Scorer
 from shiftguard.operators.confusion import COUNTS, confusion_counts
-from shiftguard.operators.labels import LABEL_SCHEMA, current_labels, has_valid_label, label_copies
-from shiftguard.runtime import materialize
+from shiftguard.operators.labels import has_valid_label
+from shiftguard.operators.reshape import record, stack
 from shiftguard.schema import FLAG, ID, LABEL
 from shiftguard.sources.commit_log import KeyedTable
 from shiftguard.sources.location import Location
-from shiftguard.streaming.job import EPOCH, StreamJob
+from shiftguard.streaming.combining import combine_copies
+from shiftguard.streaming.job import StreamJob
 
 _TOTALS = ("n_rows", "n_waiting", *COUNTS)
+_VERDICT_ORDER = ("reviewed_at", "outcome_id")
 
 
-def _feed_counts(events: DataFrame) -> DataFrame:
-    """Per feed, the counts that a set of shipment and outcome events amounts to."""
-    copies = events.where(F.col("feed").isNotNull()).groupBy(ID, "feed", FLAG).agg(F.sum("count").alias("count"))
-    return (
-        label_copies(copies, current_labels(events), "left")
-        .groupBy("feed")
-        .agg(
-            F.sum("count").alias("n_rows"),
-            sum_if(F.col(LABEL).isNull(), F.col("count")).alias("n_waiting"),
-            *confusion_counts(F.col(FLAG)),
-        )
-    )
+def _as_of(epoch: Column, sign: int) -> Column:
+    """A shipment's rows and its label as they were known after a micro-batch."""
+    rows, verdicts = (F.filter(name, lambda event: event["epoch"] <= epoch) for name in ("rows", "verdicts"))
+    return record(sign=sign, label=F.array_max(verdicts)[LABEL], rows=rows)
 
 
 class LabelledPerformance(StreamJob):
     """Keeps each feed's confusion counts current in ``totals``.
 
-    An outcome may come before its shipment, or revise a verdict at any later time, which a
-    watermarked stream-stream join can't take back. Both streams are stored as events instead. For
-    the shipments in a micro-batch, what they counted before is subtracted and what they count now
-    is added; no other shipment is shuffled.
+    An outcome may come before its shipment, or revise a verdict at any later time, which a watermarked stream-stream
+    join can't take back. Instead, Spark's state holds each shipment's counted rows and verdicts, at most one per feed,
+    flag and chunk of a task. For the shipments in a micro-batch, what they counted before is subtracted and what they
+    count now is added; no other shipment is read.
     """
 
-    lookup_key = (ID,)
-
     def __init__(self, output: Location, champion: Scorer) -> None:
-        super().__init__(output, f"{LABEL_SCHEMA}, feed string, {FLAG} boolean, count bigint")
+        super().__init__(output)
         self.champion = champion
         counts = ", ".join(f"{name} bigint" for name in _TOTALS)
         self.totals = KeyedTable(output / "totals", f"feed string, {counts}", ["feed"])
 
     def premises(self) -> dict[str, Any]:
-        """The stored flags are one champion's."""
+        """The remembered flags are one champion's."""
         return {"champion": self.champion.identity}
 
     def prepare(self, shipments: DataFrame, review_outcomes: DataFrame) -> DataFrame:
-        """One stream of events: flagged or unflagged shipments, and valid outcomes."""
+        """All that is known of each shipment that gains a row or a valid outcome."""
         flags = self.champion.score(shipments).select(ID, "feed", FLAG)
-        return flags.unionByName(review_outcomes.where(has_valid_label()), allowMissingColumns=True)
+        events = flags.unionByName(review_outcomes.where(has_valid_label()), allowMissingColumns=True)
+        is_verdict = F.col(LABEL).isNotNull()
+        return (
+            combine_copies(events, [ID, "feed", FLAG], _VERDICT_ORDER)
+            .groupBy(ID)
+            .agg(
+                F.collect_list(F.when(~is_verdict, F.struct("feed", FLAG, "copies", "epoch"))).alias("rows"),
+                F.collect_list(F.when(is_verdict, F.struct(*_VERDICT_ORDER, LABEL, "epoch"))).alias("verdicts"),
+                F.max("epoch").alias("last_epoch"),
+            )
+        )
 
     def condense(self, batch: DataFrame) -> DataFrame:
-        """Count equal events."""
-        return batch.groupBy(*batch.columns).count()
-
-    def update(self, arrived: DataFrame, epoch: int) -> None:
-        """Correct the totals for the shipments that this micro-batch mentions."""
-        if not self.totals.exists():
-            self.totals.upsert(_feed_counts(arrived), epoch)
-            return
-        events = materialize(self.affected(self.history(), arrived, [ID]))
-        before = _feed_counts(events.where(F.col(EPOCH) < epoch))
-        retracted = before.select("feed", *(-F.col(name) for name in _TOTALS))
-        parts = self.totals.read().union(retracted).union(_feed_counts(events))
-        totals = parts.groupBy("feed").agg(*(F.sum(name).alias(name) for name in _TOTALS))
-        self.totals.upsert_changed(totals, epoch)
+        """By how much each feed's counts change."""
+        versions = stack(batch, [], [_as_of(F.col("last_epoch") - 1, -1), _as_of(F.col("last_epoch"), 1)])
+        count, label = F.col("sign") * F.col("copies"), F.col("label")
+        return (
+            versions.select("sign", label, F.inline("rows"))
+            .withColumns({"positives": count * label, "negatives": count * (1 - label)})
+            .groupBy("feed")
+            .agg(
+                F.sum(count).alias("n_rows"),
+                sum_if(label.isNull(), count).alias("n_waiting"),
+                *confusion_counts(F.col(FLAG)),
+            )
+        )
+
+    def update(self, changes: DataFrame, epoch: int) -> None:
+        """Add the changes to the totals of their feeds."""
+        parts = self.totals.read().join(changes, "feed", "left_semi").unionByName(changes)
+        self.totals.upsert(parts.groupBy("feed").agg(*(F.sum(name).alias(name) for name in _TOTALS)), epoch)
 
     def result(self) -> DataFrame:
         """The current counts of each feed."""

@@ -6,22 +6,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shiftguard.models.scorer import Scorer
-from shiftguard.operators.requests import ACCEPTED, CHECKED_SCHEMA, EXPLAIN, check_requests, refused_requests
+from shiftguard.operators.requests import ACCEPTED, EXPLAIN, check_requests, refused_requests
 from shiftguard.plans.serving import RECORD_SCORE_SCHEMA, score_records
-from shiftguard.runtime import concurrently, spread_over_cores
+from shiftguard.runtime import concurrently
 from shiftguard.schema import LABEL, SCORE
 from shiftguard.sources.commit_log import CommitLog
 from shiftguard.sources.location import Location
+from shiftguard.streaming.combining import combine_copies
 from shiftguard.streaming.job import StreamJob
 
 
 class RequestScoring(StreamJob):
-    """Appends each accepted record to ``scores`` and each refused request to ``quarantine``, once."""
+    """Appends each accepted record to ``scores`` and each refused request to ``quarantine``, once.
 
-    lookup_key = ("request_id",)
+    Spark's state holds nothing but the ids seen so far. It has no watermark, since a copy may come at any later time.
+    """
 
     def __init__(self, output: Location, champion: Scorer) -> None:
-        super().__init__(output, CHECKED_SCHEMA)
+        super().__init__(output)
         self.champion = champion
         self.scores = CommitLog(output / "scores", RECORD_SCORE_SCHEMA)
         self.quarantine = CommitLog(
@@ -30,19 +32,20 @@ class RequestScoring(StreamJob):
         )
 
     def prepare(self, requests: DataFrame) -> DataFrame:
-        """The requests that aren't for an explanation."""
-        return requests.where(F.col("endpoint") != EXPLAIN)
+        """The first delivery of each request that isn't for an explanation."""
+        wanted = requests.where(F.col("endpoint") != EXPLAIN).select("request_id", "endpoint", "body")
+        return combine_copies(wanted, ["request_id"]).dropDuplicates(["request_id"])
 
     def condense(self, batch: DataFrame) -> DataFrame:
-        """Judge the requests, and drop those that were delivered before, however long ago."""
-        return self.first_deliveries(check_requests(spread_over_cores(batch)), "request_id")
+        """Judge the requests."""
+        return check_requests(batch)
 
-    def update(self, arrived: DataFrame, epoch: int) -> None:
+    def update(self, changes: DataFrame, epoch: int) -> None:
         """Score the accepted requests and set the others aside."""
         concurrently(
             self.output.spark,
-            lambda: self.scores.append(score_records(arrived, self.champion), epoch),
-            lambda: self.quarantine.append(refused_requests(arrived), epoch),
+            lambda: self.scores.append(score_records(changes, self.champion), epoch),
+            lambda: self.quarantine.append(refused_requests(changes), epoch),
         )
 
     def result(self) -> DataFrame:

@@ -2,9 +2,11 @@
 
 import datetime
 from dataclasses import replace
+from pathlib import Path
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -14,18 +16,22 @@ from shiftguard import schema
 from shiftguard.errors import InvalidDataError
 from shiftguard.operators.alert_history import replay
 from shiftguard.operators.category_drift import category_counts, category_drift
-from shiftguard.operators.drift import Reference, binned_drift, score_drift
+from shiftguard.operators.drift import Reference, binned_drift, drift_measures, score_drift
 from shiftguard.plans.reference import ReferenceStore
 from shiftguard.plans.serving import score_requests
 from shiftguard.queries.streams import stream_numeric_drift
 from shiftguard.settings import DEFAULTS
-from shiftguard.sources.commit_log import CommitLog
+from shiftguard.sources.commit_log import CommitLog, KeyedTable
+from shiftguard.sources.location import Location
 from shiftguard.sources.tables import read_table, stream_table
 from shiftguard.streaming.alerts import AlertPersistence
+from shiftguard.streaming.combining import combine_copies
 from shiftguard.streaming.drift import WINDOW, CategoryDrift, NumericDrift, ScoreDrift, WindowStatus
 from shiftguard.streaming.job import StreamJob
+from shiftguard.streaming.ladder import ladders_of
 from shiftguard.streaming.performance import LabelledPerformance
 from shiftguard.streaming.scoring import RequestScoring
+from shiftguard.streaming.tallies import RunningDrift, Tally, tally_rows
 from tests.builders import as_arrow, make_batch, make_shipments
 from tests.compare import assert_same_rows
 
@@ -33,7 +39,10 @@ LIVE = "monitored_shipments"
 
 
 def in_two_deliveries(job, folder, **deliveries):
-    """Run ``job`` on each table's first delivery, stop it during the second, and resume it."""
+    """Run ``job`` on each table's first delivery, stop it during the second, and resume it.
+
+    By then the first delivery and its stored changes are unreadable, so only Spark's state can tell of them.
+    """
     spark = job.output.spark
 
     def stop(*_):
@@ -47,11 +56,17 @@ def in_two_deliveries(job, folder, **deliveries):
             (folder / f"{name}.parquet").mkdir(exist_ok=True)
             pq.write_table(parts[number], folder / f"{name}.parquet" / f"delivery-{number}.parquet")
         if number:
+            earlier = [*folder.glob("*/delivery-0.parquet"), *Path(job.output.path).glob("changes/*/*.parquet")]
+            contents = [path.read_bytes() for path in earlier]
+            for path in earlier:
+                path.write_bytes(b"unreadable")
             with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException, match="on purpose"):
                 patch.setattr(job, "update", stop)
                 run()
         result = run()
-    assert job.arrivals.commits() == [0, 1]
+    for path, content in zip(earlier, contents):
+        path.write_bytes(content)
+    assert list((job.output / "changes").commits()) == [0, 1]
     return result
 
 
@@ -93,7 +108,7 @@ def test_numeric_drift(tiny_tables, reference, weekly, output, tmp_path):
 
 def test_category_drift(tiny_tables, reference, weekly, output, tmp_path):
     deliveries = shuffled_halves(tiny_tables, LIVE)
-    result = in_two_deliveries(CategoryDrift(output, reference.categories), tmp_path, monitored_shipments=deliveries)
+    result = in_two_deliveries(CategoryDrift(output, reference), tmp_path, monitored_shipments=deliveries)
     counts = category_counts(weekly, WINDOW, schema.CATEGORICAL_FEATURES)
     assert_same_rows(result, category_drift(counts, WINDOW, reference.categories).select(*result.columns))
 
@@ -122,10 +137,8 @@ def test_window_status_with_late_rows_and_a_week_that_arrives_out_of_order(champ
 
     late = as_arrow(make_batch(usual[:1], "hub", 1, arrived_at=deadline), LIVE)
     pq.write_table(late, tmp_path / f"{LIVE}.parquet" / "late.parquet")
-    with pytest.MonkeyPatch.context() as patch:
-        patch.delattr("shiftguard.streaming.drift.drift_reports")
-        unmeasured = job.run(stream_table(output.spark, str(tmp_path), LIVE))
-    assert min(unmeasured.collect()) == ("hub", week, 1500, 501, "no_material_drift", [schema.RARITY])
+    with_one_more = job.run(stream_table(output.spark, str(tmp_path), LIVE))
+    assert min(with_one_more.collect()) == ("hub", week, 1500, 501, "no_material_drift", [schema.RARITY])
 
 
 def test_late_reports_correct_their_successors(spark, tiny_tables, output, tmp_path):
@@ -191,18 +204,76 @@ def test_a_resumed_stream_ignores_changes_to_the_training_table(spark, train, ou
     assert_same_rows(result, unbroken.select(*result.columns))
 
 
-class Archive(StreamJob):
-    lookup_key = ("id",)
-    prepare = result = None
+class EveryMeasure(StreamJob):
+    def __init__(self, output, drift):
+        super().__init__(output)
+        figures = ", ".join(f"{name} double" for name in schema.FEATURE_MEASURES)
+        self.drift = drift
+        self.table = KeyedTable(output / "measures", f"feed string, feature string, {figures}", ["feed", "feature"])
+
+    def prepare(self, shipments):
+        return self.drift.summaries(shipments)
+
+    def update(self, changes, epoch):
+        self.table.upsert(self.drift.measures(changes), epoch)
+
+    def result(self):
+        return self.table.read()
 
-    def update(self, arrived, epoch):
-        pass
+
+@pytest.mark.parametrize("max_rungs", [20, 100_000])
+def test_merged_tallies_give_every_batch_measure_exactly(spark, tiny_tables, train, output, tmp_path, max_rungs):
+    odd = {schema.EXPEDITED: F.lit(0), schema.HISTORY: F.lit(None).cast("double")}
+    reference = Reference.of(train.withColumns(odd).replace("rail", None, schema.MODE))
+    job = EveryMeasure(output, RunningDrift(["feed"], reference, n_shards=3, max_rungs=max_rungs))
+    result = in_two_deliveries(job, tmp_path, monitored_shipments=shuffled_halves(tiny_tables, LIVE))
+    expected = drift_measures(read_table(spark, tiny_tables, LIVE), ["feed"], reference).select(*result.columns)
+    assert_same_rows(result, expected)
 
 
-def test_thirty_deliveries_are_found_in_a_few_files(spark, output):
-    job = Archive(output, "id long")
-    for epoch in (*range(16), *range(15, 30)):
-        job._absorb(spark.range(epoch, epoch + 1, numPartitions=1), epoch)
-    assert sorted(job.history().collect()) == [(epoch, epoch) for epoch in range(30)]
-    # One run of sixteen deliveries, three runs of four, and two single ones.
-    assert len(job.history().inputFiles()) == 6
+def test_a_windows_state_stops_growing_with_its_rows(reference):
+    ladder = ladders_of(reference)[0]
+    deliveries = np.random.default_rng(0).uniform(0, 25_000, (10, 1, 50_000))
+    merged = Tally.merged([next(tally_rows(values, 0, [ladder], n_shards=1)) for values in deliveries])
+    assert merged.cells["n"].sum() == 500_000 and len(merged.cells) <= 2 * 1500 + 1
+
+
+def test_reports_are_linked_across_ties_hours_and_years(spark, tiny_tables, output, tmp_path):
+    reports, rng = pq.read_table(f"{tiny_tables}/drift_reports.parquet"), np.random.default_rng(1)
+    reports = reports.take(rng.integers(0, len(reports), 150))
+    minutes = rng.choice([0, 1, 59, 60, 61, 32 * 1440, -1, 10**6, -(10**8)], 150) + rng.choice([0, 0, 90, 5000], 150)
+    changed = (rng.permutation(150) + 2**60, rng.choice(["a", ""], 150), minutes * 60_000_000)
+    for place, (field, values) in enumerate(zip(reports.schema, changed)):
+        reports = reports.set_column(place, field, pa.array(values).cast(field.type))
+    result = in_two_deliveries(AlertPersistence(output), tmp_path, drift_reports=(reports[:40], reports[20:]))
+    judged = replay(spark.createDataFrame(reports)).withColumn("previous_report_id", F.col("previous.report_id"))
+    assert_same_rows(result, judged.select(*result.columns))
+
+
+def test_copies_are_combined_before_the_shuffle(spark):
+    rows = spark.range(60_000, numPartitions=2).selectExpr("nullif(id % 3, 0) AS key", "-id AS version")
+    combined = combine_copies(rows, ["key"], ["version"]).where("key IS NULL").collect()
+    assert combined == [(None, 0, 10_000, 0), (None, -30_000, 10_000, 0)]
+
+
+def test_the_thirtieth_delivery_reads_no_more_than_the_first_ones(spark, tiny_tables, champion, tmp_path, monkeypatch):
+    requests, rng = pq.read_table(f"{tiny_tables}/score_requests.parquet").slice(0, 20), np.random.default_rng(2)
+    (folder := tmp_path / "score_requests.parquet").mkdir()
+    for number in range(30):
+        scattered = requests.set_column(0, "request_id", pa.array(rng.integers(0, 2**62, len(requests))))
+        pq.write_table(scattered, folder / f"delivery-{number}.parquet")
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "1")
+    # Hadoop's statistics don't count vectored reads.
+    session.conf.set("parquet.hadoop.vectored.io.enabled", "false")
+    job = RequestScoring(Location(session, str(tmp_path / "output")), champion)
+    statistics, update, totals = spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics, job.update, []
+
+    def measured_update(changes, epoch):
+        update(changes, epoch)
+        totals.append(sum(own.getBytesRead() for own in statistics()))
+
+    monkeypatch.setattr(job, "update", measured_update)
+    job.run(stream_table(session, str(tmp_path), "score_requests", files_per_trigger=1))
+    per_trigger = np.diff(totals)
+    assert len(totals) == 30 and 0 < np.median(per_trigger[-7:]) < 1.1 * np.median(per_trigger[:7])
