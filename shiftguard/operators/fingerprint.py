@@ -10,18 +10,27 @@ from pyspark.sql import functions as F
 from shiftguard.functions.numeric import nan_to_null
 
 
-def fingerprint(frame: DataFrame, names: Sequence[str]) -> Column:
-    """Aggregate: a digest of the named columns' types and of all their rows, repeats included.
+def content_sum(frame: DataFrame, names: Sequence[str]) -> Column:
+    """Aggregate: the sum of the rows' hashes over the named columns. Those of a table's parts add up.
 
-    Row hashes are summed, since exclusive-or would cancel a row added twice. Spark's hash skips
-    nulls, so each value is preceded by a mark that says whether it is missing.
+    Exclusive-or would cancel a row added twice. Spark's hash skips nulls, so each value is preceded by a mark that
+    says whether it is missing.
     """
     types = dict(frame.dtypes)
     values = [nan_to_null(F.col(name)) if types[name] == "double" else F.col(name) for name in names]
-    row_hash = F.xxhash64(*(part for value in values for part in (value.isNull(), value)))
+    return F.sum(F.xxhash64(*(part for value in values for part in (value.isNull(), value))).cast("decimal(28,0)"))
+
+
+def digest(frame: DataFrame, names: Sequence[str], n_rows: Column, content: Column) -> Column:
+    """The :func:`fingerprint` of ``n_rows`` rows with this :func:`content_sum`."""
+    types = dict(frame.dtypes)
     layout = F.lit(",".join(f"{name} {types[name]}" for name in names))
-    content = [F.count("*"), F.sum(row_hash.cast("decimal(28,0)"))]
-    return F.sha2(F.concat_ws("|", layout, *(part.cast("string") for part in content)), 256)
+    return F.sha2(F.concat_ws("|", layout, n_rows.cast("string"), content.cast("string")), 256)
+
+
+def fingerprint(frame: DataFrame, names: Sequence[str]) -> Column:
+    """Aggregate: a digest of the named columns' types and of all their rows, repeats included."""
+    return digest(frame, names, F.count("*"), content_sum(frame, names))
 
 
 def table_fingerprint(frame: DataFrame) -> str:

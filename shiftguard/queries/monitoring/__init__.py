@@ -10,7 +10,9 @@ from shiftguard.plans import monitoring
 from shiftguard.plans.labels import LabelStore
 from shiftguard.plans.reference import PROFILE_VERSION, ReferenceStore
 from shiftguard.queries.run import Option, Run, fails_when
+from shiftguard.runtime import concurrently
 from shiftguard.schema import FEATURES
+from shiftguard.sources.batches import BatchSource, BatchStore, TrackedFiles
 from shiftguard.sources.location import Location
 
 
@@ -29,7 +31,7 @@ def reference_profile_build(
 def monitoring_batch_store(spark: SparkSession, tables: str, **options: Option) -> DataFrame:
     """Store the live batches so that each can be loaded or replaced alone, with size and fingerprint."""
     run = Run(spark, tables, **options)
-    store = monitoring.BatchStore(run.folder)
+    store = BatchStore(run.folder)
     store.store(run.table("monitored_shipments"))
     return store.metadata()
 
@@ -41,6 +43,7 @@ def monitoring_run(
     *,
     feed: str | None = None,
     from_batch: int = 0,
+    store: str | None = None,
     reference: str | None = None,
     version: str = PROFILE_VERSION,
     publish: bool = False,
@@ -48,16 +51,26 @@ def monitoring_run(
 ) -> DataFrame:
     """Compare every batch, or those of one ``feed``, with the training reference and give it a status.
 
+    Batches come from ``store``, the output folder of ``monitoring_batch_store``, or else from the live table. A later
+    run with the same ``output`` reads only the batches or files that have changed, and corrects the statuses that
+    depended on them. With ``from_batch``, earlier batches aren't measured and keep their stored reports.
+
     ``reference`` is the output folder of ``reference_profile_build``. Without it, the first run builds
     a reference inside its own output folder. ``publish`` also writes the reports as JSON, CSV and text.
-    With ``from_batch``, earlier batches aren't read and keep their stored reports.
     """
     run = Run(spark, tables, **options)
     references = ReferenceStore(Location(spark, reference) if reference else run.folder / "reference", version)
-    if not reference and not references.exists():
-        references.build(run.lazy_fold("train", FEATURES), run.champion, run.settings)
-    batches = run.live_batches().where(F.col("batch_no") >= from_batch) if from_batch else run.live_batches()
-    statuses = monitoring.run_monitoring(batches, run.champion, references, run.folder, run.settings, feed)
+
+    def find_batches() -> BatchSource:
+        return BatchStore(Location(spark, store)) if store else TrackedFiles.scan(tables, run.folder / "files")
+
+    def provide_reference() -> None:
+        if not reference and not references.exists():
+            references.build(run.lazy_fold("train", FEATURES), run.champion, run.settings)
+
+    batches, _ = concurrently(spark, find_batches, provide_reference)
+    recent = F.col("batch_no") >= from_batch if from_batch else True
+    statuses = monitoring.run_monitoring(batches, run.champion, references, run.folder, run.settings, feed, recent)
     if publish:
         monitoring.publish_monitoring(references, run.folder, run.settings)
     return statuses

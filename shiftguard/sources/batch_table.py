@@ -49,6 +49,14 @@ class BatchTable:
         current = materialize(versions.groupBy(*BATCH_KEY).agg(F.max(COMMIT).alias(COMMIT)))
         return lookup(versions, current, current.columns, "left_semi").select(*versions.columns).drop(COMMIT)
 
+    def read_versions(self, versions: DataFrame) -> DataFrame:
+        """The rows of materialized (feed, batch_no, commit) ``versions``, from just the folders that hold them."""
+        commits, name = self.location.commits(), _partition_name(F.col("feed"), F.col("batch_no"))
+        places = versions.select(COMMIT, name).distinct().collect()
+        folders = (commits[number] / f"{_PARTITION}={own}" for number, own in places)
+        rows = read_commits(self.location, folders, self.schema).drop(_PARTITION)
+        return lookup(rows, versions, versions.columns, "left_semi").select(*rows.columns).drop(COMMIT)
+
     def read_batch(self, feed: str, batch_no: int) -> DataFrame:
         """The current rows of one batch, found without listing the other folders."""
         name = self.location.spark.range(1).select(_partition_name(F.lit(feed), F.lit(batch_no))).first()[0]

@@ -1,9 +1,11 @@
 """The reference store, the batch store, the monitoring jobs and the label store."""
 
 import datetime
+import os
 from dataclasses import replace
 
 import pandas as pd
+import pyarrow.parquet as pq
 import pytest
 
 from shiftguard import schema
@@ -11,16 +13,17 @@ from shiftguard.errors import LeakageError, MissingInputError
 from shiftguard.plans.labels import LabelStore
 from shiftguard.plans.monitoring import (
     REPORT_SCHEMA,
-    BatchStore,
     publish_monitoring,
     run_labelled_monitoring,
+    run_log,
     run_monitoring,
 )
 from shiftguard.plans.reference import ReferenceStore
 from shiftguard.runtime import local_table
 from shiftguard.sources.batch_table import FEED_GROUPS
+from shiftguard.sources.batches import LIVE, BatchStore, ScannedRows, TrackedFiles
 from shiftguard.sources.commit_log import CommitLog
-from tests.builders import as_table, make_batch, make_shipments
+from tests.builders import as_arrow, as_table, make_batch, make_shipments
 
 USUAL = make_shipments(1500, seed=1)
 # Rarity is missing a little more often: one weak warning.
@@ -75,6 +78,68 @@ def test_a_later_run_measures_only_new_batches_and_corrects_persistence(spark, c
     assert statuses(publish_monitoring(references, output)) == statuses(again)
 
 
+def make_unreadable(path):
+    """Zero a Parquet file's rows but keep its footer, size and time, so that only reading a row can tell."""
+    before, content = path.stat(), path.read_bytes()
+    path.write_bytes(content[-8 - int.from_bytes(content[-8:-4], "little") :].rjust(len(content), b"\0"))
+    os.utime(path, ns=(before.st_atime_ns, before.st_mtime_ns))
+
+
+def logged(output, run_no):
+    rows = run_log(output).read().where(f"run_no = {run_no}").collect()
+    return {row.batch_no: (row.measured, row.status, row.corrected) for row in rows}
+
+
+def test_only_changed_files_are_read_again(champion, references, output, tmp_path):
+    (folder := tmp_path / f"{LIVE}.parquet").mkdir()
+    first, second = folder / "week 1 [50%].parquet", folder / "week 2.parquet"
+    pq.write_table(as_arrow(make_batch(USUAL, "hub", 1), LIVE), first)
+    pq.write_table(as_arrow(make_batch(GAPPY, "hub", 2), LIVE), second)
+
+    def run():
+        run_monitoring(TrackedFiles.scan(str(tmp_path), output / "files"), champion, references, output)
+
+    run()
+    make_unreadable(second)
+    pq.write_table(as_arrow(make_batch(GAPPY, "hub", 1), LIVE), first)
+    run()
+    make_unreadable(first)
+    run()
+    assert [logged(output, run_no) for run_no in (1, 2, 3)] == [
+        {1: (True, "no_material_drift", False), 2: (True, "no_material_drift", False)},
+        {1: (True, "no_material_drift", False), 2: (False, "warning", True)},
+        {1: (False, "no_material_drift", False), 2: (False, "warning", False)},
+    ]
+
+
+def test_a_batch_is_the_same_however_it_is_cut_into_files(spark, output, tmp_path):
+    (folder := tmp_path / f"{LIVE}.parquet").mkdir()
+    rows = as_arrow(make_batch(USUAL[:90], ["hub", "lane", "hub"] * 30, 1), LIVE)
+    pq.write_table(rows[:40], folder / "a.parquet")
+    for rest in (rows[40:], rows[:0]):
+        pq.write_table(rest, folder / "b.parquet")
+        tracked = TrackedFiles.scan(str(tmp_path), output / "files")
+        scanned = ScannedRows(spark.read.parquet(str(folder)))
+        assert sorted(tracked.catalog().collect()) == sorted(scanned.catalog().collect())
+
+
+def test_a_stopped_run_is_completed_and_a_new_champion_measures_again(spark, champion, references, output):
+    store = BatchStore(output / "store")
+    store.store(live(spark, make_batch(USUAL, "hub", 1)))
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(NameError):
+        patch.delattr("shiftguard.plans.monitoring._judge")
+        run_monitoring(store, champion, references, output)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.delattr(BatchStore, "read")
+        run_monitoring(store, champion, references, output)
+    assert run_log(output).commits() == [1] and logged(output, 1) == {1: (True, "no_material_drift", False)}
+
+    stricter, rebuilt = replace(champion, threshold=0.9), ReferenceStore(output / "rebuilt")
+    rebuilt.build(as_table(spark, USUAL.assign(transport_mode="sea"), "shipments"), stricter)
+    run_monitoring(store, stricter, rebuilt, output)
+    assert logged(output, 2) == {1: (True, "critical", True)}
+
+
 def test_a_batch_that_could_not_be_compared_shows_and_is_tried_again(spark, champion, references, output):
     batches = live(spark, make_batch(USUAL, "hub", 1))
     for scorer, store, status in [
