@@ -35,6 +35,16 @@ def drift_ks(spark: SparkSession, tables: str, **options: Option) -> DataFrame:
     return measured.select(*BATCH_KEY, slot_name(NUMERIC_FEATURES), *figures)
 
 
+def drift_ks_exact(
+    spark: SparkSession, tables: str, *, max_lattice_points: int = kolmogorov.MAX_LATTICE_POINTS, **options: Option
+) -> DataFrame:
+    """Give the Kolmogorov-Smirnov distances exact p-values, which small batches need.
+
+    A batch whose size times the reference's exceeds ``max_lattice_points`` keeps its large-sample p-value.
+    """
+    return kolmogorov.with_exact_pvalues(drift_ks(spark, tables, **options), max_lattice_points)
+
+
 def drift_mean_missing(spark: SparkSession, tables: str, **options: Option) -> DataFrame:
     """Measure the standardised mean shift and the change in missingness of every numeric feature."""
     run = Run(spark, tables, **options)
