@@ -2,11 +2,13 @@
 
 A *spaced seed* hashes the words under the ones of a mask and ignores those under its zeros. Seeds of documents and
 of benchmark items are joined, and the words around each hit are compared to verify the overlap. A Bloom filter of
-bounded size keeps seeds that no item has out of the join; it never holds back a real hit.
+bounded size keeps seeds that no item has out of the join; it never holds back a real hit. A seed that many items share,
+such as the stem of their questions, is extended by rare words around it, so that a document meets only likely items.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from functools import partial
 from itertools import combinations
@@ -25,6 +27,7 @@ from shiftguard.runtime import materialize
 _FILTER_BITS_PER_SEED = 1024
 _MAX_FILTER_BITS = 1 << 28
 _PROBE_SHIFTS = (0, 32)
+_COMMON_SEED_USES = 16
 _SEEDS = "array<struct<seed: long, place: long, n_words: long, context: array<int>>>"
 
 
@@ -32,13 +35,16 @@ _SEEDS = "array<struct<seed: long, place: long, n_words: long, context: array<in
 class OverlapRule:
     """Texts overlap if, laid side by side, they agree in ``min_matches`` of ``window`` consecutive words.
 
-    The ``masks`` must hit every such window, which is checked. An item with fewer than ``min_matches`` words
-    must occur whole, and one shorter than the shortest mask is too common to count.
+    The ``masks`` must hit every such window, which is checked. An item shorter than the window must agree in the same
+    share of its words, and in ``min_evidence`` of them, or in all if it has no more. One of fewer than ``min_embedded``
+    words is an everyday phrase, and overlaps only a document that consists of just those words.
     """
 
     window: int = 16
     min_matches: int = 13
     masks: tuple[str, ...] = ("11101011", "11001000111")
+    min_evidence: int = 8
+    min_embedded: int = 4
 
     def __post_init__(self) -> None:
         if not 0 < self.min_matches <= self.window < 32:
@@ -53,20 +59,44 @@ class OverlapRule:
         """How many words before a seed a window around it can start."""
         return self.window - min(map(len, self.masks))
 
+    def matches_needed(self, n_words: int) -> int:
+        """In how many words a window must agree with an item of this length."""
+        share = -(-n_words * self.min_matches // self.window)
+        return min(max(share, self.min_evidence), n_words, self.min_matches)
 
-def _seed_block(texts: pa.Array, rule: OverlapRule, bloom: np.ndarray | None) -> pa.Array:
-    """Each text's seeds that pass the filter, with short hashes of the words around them; 0 lies outside the text."""
+    def masks_for(self, n_words: int) -> tuple[str, ...]:
+        """Masks that hit every overlap with an item of this length.
+
+        A short item is cut into two more pieces than it may have replaced words, so that two pieces stay intact.
+        """
+        if n_words >= self.window:
+            return self.masks
+        n_replaced = n_words - self.matches_needed(n_words)
+        if not (piece := n_replaced and n_words // (n_replaced + 2)):
+            return ("1" * (n_words // (n_replaced + 1)),)
+        return tuple("1" * piece + "0" * piece * gap + "1" * piece for gap in range(n_replaced + 1))
+
+
+def _seed_block(texts: pa.Array, rule: OverlapRule, lengths: Collection[int], bloom: np.ndarray | None) -> pa.Array:
+    """Each text's seeds, with short hashes of the words around them; 0 lies outside the text.
+
+    A document gets those that pass the filter, under the masks for items of all ``lengths``. An item, which comes
+    without a filter, gets the masks for its own length.
+    """
     block = TextBlock.of(pc.utf8_lower(texts))
-    starts, ends, counts = block.runs(block.kinds() <= DIGIT)
+    starts, ends, counts = block.words(block.kinds() <= DIGIT)
     words, docs, place = hash_slices(block.data, starts, ends), owners_of(counts), ranges(0, counts)
     padded, words_left = np.append(words, np.zeros(rule.window, np.uint64)), counts[docs] - place
     hits, seeds = [], []
-    for number, mask in enumerate(rule.masks):
-        hashes = np.full(len(words), number, np.uint64)
+    for mask in sorted({mask for length in lengths for mask in rule.masks_for(length)}):
+        hashes = np.full(len(words), int(mask, 2), np.uint64)
         for step in (step for step, bit in enumerate(mask) if bit == "1"):
             hashes *= ODD_MULTIPLIER
             hashes += padded[step : step + len(words)]
         hashes, passing = hashes.view(np.int64), np.flatnonzero(words_left >= len(mask))
+        if bloom is None:
+            served = [length for length in lengths if mask in rule.masks_for(length)]
+            passing = passing[np.isin(counts.clip(max=rule.window)[docs[passing]], served)]
         for shift in _PROBE_SHIFTS if bloom is not None else ():
             bits = hashes[passing] >> shift & (64 * len(bloom) - 1)
             passing = passing[bloom[bits >> 6] >> (bits & 63) & 1 == 1]
@@ -83,8 +113,8 @@ def _seed_block(texts: pa.Array, rule: OverlapRule, bloom: np.ndarray | None) ->
     return to_lists(found, np.bincount(docs[hits], minlength=len(texts)))
 
 
-def _seeds(frame: DataFrame, key: Column, text: Column, rule: OverlapRule, bloom: np.ndarray | None) -> DataFrame:
-    seeds = blockwise(partial(_seed_block, rule=rule, bloom=bloom), _SEEDS, readable(text))
+def _seeds(frame: DataFrame, key: Column, text: Column, kernel: Callable[[pa.Array], pa.Array]) -> DataFrame:
+    seeds = blockwise(kernel, _SEEDS, readable(text))
     return materialize(frame.select(key.alias("key"), seeds.alias("seeds")).select("key", F.inline("seeds")))
 
 
@@ -103,12 +133,63 @@ def _row_key(docs: DataFrame, id_col: str, text_col: str) -> Column:
     return F.struct(docs[id_col].alias("id"), F.xxhash64(docs[text_col]).alias("digest"))
 
 
-def _overlaps(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule, id_col: str, text_col: str) -> DataFrame:
-    items = _seeds(benchmark, benchmark["item_id"], benchmark["text"], rule, None)
-    hits = _seeds(docs, _row_key(docs, id_col, text_col), docs[text_col], rule, _bloom_filter(items))
+def _needed(n_words: Column, rule: OverlapRule) -> Column:
+    by_length = F.lit(list(map(rule.matches_needed, range(rule.window + 1))))
+    return by_length[F.least(n_words, F.lit(rule.window)).cast("int")]
+
+
+def _extend_items(items: DataFrame, rule: OverlapRule) -> DataFrame:
+    """Each seed once for each of the rarest words of each window around it, as a hash of both.
+
+    There is one more such word than may differ, so a window that overlaps has at least one of them.
+    """
+    spot = ["seed", "step", "word"]
+    around = items.distinct().select("*", F.posexplode("context").alias("step", "word"))
+    uses = around.groupBy(*spot).agg(F.count_if(F.col("word") != 0).alias("uses")).hint("merge")
+    by_rarity = F.sort_array(F.collect_list(F.struct("uses", "step")))["step"].alias("steps")
+    n_rarest = rule.window + 1 - _needed(F.col("n_words"), rule)
+
+    def rarest_from(first: int) -> Column:
+        return F.slice(F.filter("steps", lambda step: step.between(first, first + rule.window - 1)), 1, n_rarest)
+
+    step, word = F.col("step"), F.col("context")[F.col("step")]
+    return (
+        salted_join(around, uses, spot)
+        .groupBy(*items.columns)
+        .agg(by_rarity)
+        .withColumn("step", F.explode(F.array_distinct(F.concat(*map(rarest_from, range(rule.lead + 1))))))
+        .where(word != 0)
+        .withColumn("seed", F.xxhash64("seed", step, word))
+        .select(*items.columns)
+    )
+
+
+def _extend_common_seeds(items: DataFrame, hits: DataFrame, rule: OverlapRule) -> tuple[DataFrame, DataFrame]:
+    """Replace the seeds that many items share by longer ones, on both sides. No overlap is lost."""
+    counts = items.groupBy("seed").agg((F.count("*") > _COMMON_SEED_USES).alias("is_common"))
+    if (common := materialize(counts.where("is_common"))).isEmpty():
+        return items, hits
+    rare, shared = (lookup(items, common, ["seed"], how) for how in ("left_anti", "left_semi"))
+    with_any_word = F.transform("context", lambda word, step: F.xxhash64("seed", step, word))
+    seeds = F.explode(F.when(F.col("is_common"), with_any_word).otherwise(F.array("seed")))
+    hits = lookup(hits, common, ["seed"], "left").withColumn("seed", seeds)
+    return rare.unionByName(_extend_items(shared, rule)), hits
+
+
+def seed_hits(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule, id_col: str, text_col: str) -> DataFrame:
+    """The places where a document and an ``item`` have the same seed, each with the words around it."""
+    of_items = partial(_seed_block, rule=rule, lengths=range(1, rule.window + 1), bloom=None)
+    items = _seeds(benchmark, benchmark["item_id"], benchmark["text"], of_items)
+    lengths = {rule.window, *items.agg(F.collect_set(F.least("n_words", F.lit(rule.window)))).first()[0]}
+    of_docs = partial(_seed_block, rule=rule, lengths=lengths, bloom=_bloom_filter(items))
+    hits = _seeds(docs, _row_key(docs, id_col, text_col), docs[text_col], of_docs)
+    items, hits = _extend_common_seeds(items, hits, rule)
     # Seeds are a hundred times larger than their texts, from which Spark would judge them fit for a broadcast.
     wanted = items.select("seed", F.struct("key", "n_words", "context").alias("item")).hint("merge")
-    met = salted_join(hits, wanted, ["seed"])
+    return salted_join(hits, wanted, ["seed"])
+
+
+def _overlaps(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule, id_col: str, text_col: str) -> DataFrame:
     own, theirs = F.col("context"), F.col("item.context")
     agreeing = sum(
         F.when((own[step] == theirs[step]) & (own[step] != 0), F.lit(1 << step).cast("long")).otherwise(0)
@@ -116,11 +197,15 @@ def _overlaps(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule, id_col:
     )
     windows = [((1 << rule.window) - 1) << shift for shift in range(rule.lead + 1)]
     matches = F.array_max(F.array(*(F.bit_count(F.col("agreeing").bitwiseAND(window)) for window in windows)))
+    item_words = F.col("item.n_words")
+    # The explosion of one value keeps the filter from computing it again for every window.
     return (
-        met.withColumn("agreeing", agreeing)
-        .groupBy("key", F.col("item.key").alias("item_id"), F.col("item.n_words").alias("item_words"))
+        seed_hits(docs, benchmark, rule, id_col, text_col)
+        .where((item_words >= rule.min_embedded) | (item_words == F.col("n_words")))
+        .withColumn("agreeing", F.explode(F.array(agreeing)))
+        .where(matches >= _needed(item_words, rule))
+        .groupBy("key", F.col("item.key").alias("item_id"))
         .agg(F.max(F.struct(matches.alias("matches"), (-F.col("place")).alias("earliness"))).alias("best"))
-        .where(F.col("best.matches") >= F.least("item_words", F.lit(rule.min_matches)))
         .select("key", "item_id", "best.matches", (-F.col("best.earliness")).alias("word"))
     )
 
@@ -136,13 +221,19 @@ def benchmark_overlaps(
     """Each ``doc_id`` with each ``item_id`` of ``benchmark`` (item_id, text) that it overlaps.
 
     ``matches`` is the most words that agree in one window, and ``word`` the place in the document, from 0, of the
-    first seed with that many. Words are runs of letters and digits, so case, punctuation and spacing don't matter.
-    Null and empty texts, on either side, overlap nothing.
+    first seed with that many. Words are runs of letters and digits, so case, punctuation and spacing don't matter. In
+    scripts without spaces, each character is a word. Texts without words, null included, overlap nothing on either
+    side; :func:`unmatchable_items` lists such items.
     """
     overlaps = _overlaps(docs, benchmark, rule, id_col, text_col)
     return overlaps.select(F.col("key.id").alias("doc_id"), "item_id", "matches", "word")
 
 
+def unmatchable_items(benchmark: DataFrame) -> DataFrame:
+    """The rows of ``benchmark`` that no document can overlap, because they have no word."""
+    return benchmark.where(~readable("text").rlike(r"[\p{L}\p{M}\p{N}]"))
+
+
 def _counted(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule, id_col: str, text_col: str) -> DataFrame:
     """Each whole ``row`` of ``docs`` with ``n_items``, the number of items that it overlaps."""
     counts = materialize(_overlaps(docs, benchmark, rule, id_col, text_col).groupBy("key").count())

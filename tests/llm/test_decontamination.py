@@ -2,10 +2,12 @@
 
 import random
 import re
+from itertools import combinations
 
 import pytest
 
-from shiftguard.llm.decontamination import OverlapRule, benchmark_overlaps, mark_contaminated
+from shiftguard.llm import decontamination
+from shiftguard.llm.decontamination import OverlapRule, benchmark_overlaps, mark_contaminated, unmatchable_items
 from shiftguard.runtime import local_table
 from tests.llm.corpus import as_documents, prose, replace_words, sorted_rows
 
@@ -19,20 +21,49 @@ def best_alignment(text, item):
     for shift in range(-len(theirs), len(own)):
         agree = [0 <= shift + place < len(own) and own[shift + place] == word for place, word in enumerate(theirs)]
         best = max([best, *(sum(agree[start : start + 16]) for start in range(len(agree)))])
-    return best if len(theirs) >= 8 and best >= min(13, len(theirs)) else None
+    needed = {9: 8, 10: 9, 11: 9, 12: 10, 13: 11, 14: 12}.get(len(theirs), min(13, len(theirs)))
+    return best if best >= needed and (len(theirs) >= 4 or own == theirs) else None
 
 
-def test_overlaps_equal_those_of_trying_every_alignment(spark):
-    draw, rows = random.Random(1), []
-    for doc_id in range(150):
-        item = ITEMS[doc_id % 4][1]
+@pytest.mark.parametrize("common_seed_uses", [16, 0], ids=["plain seeds", "extended seeds"])
+def test_overlaps_equal_those_of_trying_every_alignment(spark, monkeypatch, common_seed_uses):
+    monkeypatch.setattr(decontamination, "_COMMON_SEED_USES", common_seed_uses)
+    draw, rows, items = random.Random(1), [], [*ITEMS[:4], *((size, prose(size, size)) for size in (7, 11, 14))]
+    for doc_id in range(280):
+        item = items[doc_id % 7][1]
         altered = replace_words(item, {place for place in range(40) if draw.random() < doc_id % 5 / 12})
-        rows.append((doc_id, f"{prose(100 + doc_id, doc_id % 3 * 7)} {altered} {prose(300 + doc_id, doc_id % 2 * 9)}"))
-    scored = ((doc_id, item_id, best_alignment(text, item)) for doc_id, text in rows for item_id, item in ITEMS)
+        rows.append((doc_id, f"{prose(100 + doc_id, doc_id % 3 * 7)} {altered} {prose(500 + doc_id, doc_id % 2 * 9)}"))
+    scored = ((doc_id, item_id, best_alignment(text, item)) for doc_id, text in rows for item_id, item in items)
     expected = [overlap for overlap in scored if overlap[2]]
-    found = benchmark_overlaps(as_documents(spark, rows), local_table(spark, ITEMS, BENCHMARK))
+    found = benchmark_overlaps(as_documents(spark, rows), local_table(spark, items + ITEMS[4:], BENCHMARK))
     assert sorted_rows(found.drop("word").collect()) == sorted_rows(expected)
-    assert {matches for *_, matches in expected} == {9, 13, 14, 15, 16}
+    assert {matches for *_, matches in expected} == {3, *range(7, 17)}
+
+
+@pytest.mark.parametrize("n_words", range(1, 16))
+def test_the_masks_of_a_short_item_survive_all_allowed_replacements(n_words):
+    rule = OverlapRule()
+    placed = [int(mask, 2) << shift for mask in rule.masks_for(n_words) for shift in range(n_words - len(mask) + 1)]
+    for replaced in combinations([1 << place for place in range(n_words)], n_words - rule.matches_needed(n_words)):
+        assert not all(mask & sum(replaced) for mask in placed)
+
+
+def test_short_and_unspaced_items_are_found_at_their_first_place(spark):
+    ideographs, question = "".join(map(chr, range(0x4E00, 0x4E37))), "Which made-up river is the longest?"
+    benchmark = local_table(spark, enumerate([ideographs, question, "Yes", "?!", None]), BENCHMARK)
+    texts = [f"前言：{ideographs}。", f"So: {question} {question}", "yes.", "yes, and more", ideographs[::2]]
+    found = benchmark_overlaps(as_documents(spark, list(enumerate(texts))), benchmark)
+    assert sorted(found.collect()) == [(0, 0, 16, 2), (1, 1, 7, 1), (2, 2, 1, 0)]
+    assert [row.item_id for row in unmatchable_items(benchmark).collect()] == [3, 4]
+
+
+def test_a_shared_question_stem_does_not_join_every_document_to_every_item(spark):
+    def questions(seeds):
+        return [(seed, f"which of the following is the best answer {prose(seed, 14)}") for seed in seeds]
+
+    docs = as_documents(spark, questions(range(500, 2500)))
+    benchmark = local_table(spark, questions(range(500)), BENCHMARK)
+    assert decontamination.seed_hits(docs, benchmark, OverlapRule(), "doc_id", "text").count() < 20_000
 
 
 def test_every_row_is_judged_by_its_own_whole_text(spark):
