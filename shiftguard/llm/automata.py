@@ -23,10 +23,33 @@ _UNSEEN_WEIGHT = 0.01
 
 @dataclass(eq=False)
 class _State:
+    """A state that only one example reaches keeps the rest of it as a ``tail``, so long examples cost few states."""
+
     visits: int = 0
     moves: Counter[str] = field(default_factory=Counter)
     letters: Counter[str] = field(default_factory=Counter)
     edges: dict[str, _State] = field(default_factory=dict)
+    tail: tuple[str, int] | None = None
+
+    def count_move(self, example: str, place: int) -> _State | None:
+        """Count how ``example`` goes on from ``place``, and return the next state if others reach that too."""
+        if place == len(example):
+            self.moves[_END] += 1
+            return None
+        move = _CLASS_OF[example[place]]
+        self.moves[move] += 1
+        self.letters[example[place]] += 1
+        if move in self.edges:
+            return self.edges[move]
+        self.edges[move] = _State(1, tail=(example, place + 1))
+        return None
+
+    def opened(self) -> _State:
+        """This state, with the first move of its tail counted."""
+        if self.tail:
+            self.count_move(*self.tail)
+            self.tail = None
+        return self
 
 
 @dataclass(frozen=True)
@@ -48,15 +71,10 @@ class Automaton:
 def _prefix_tree(examples: Iterable[str]) -> _State:
     root = _State()
     for example in examples:
-        state = root
-        for letter in example:
-            move = _CLASS_OF[letter]
-            state.visits += 1
-            state.moves[move] += 1
-            state.letters[letter] += 1
-            state = state.edges.get(move) or state.edges.setdefault(move, _State())
-        state.visits += 1
-        state.moves[_END] += 1
+        state, place = root, 0
+        while state:
+            state.opened().visits += 1
+            state, place = state.count_move(example, place), place + 1
     return root
 
 
@@ -68,7 +86,7 @@ def _compatible(kept: _State, candidate: _State, tolerance: float) -> bool:
         bound = tolerance * (one.visits**-0.5 + other.visits**-0.5)
         if bound >= 1:
             continue
-        moves = one.moves.keys() | other.moves.keys()
+        moves = one.opened().moves.keys() | other.opened().moves.keys()
         if any(abs(one.moves[move] / one.visits - other.moves[move] / other.visits) > bound for move in moves):
             return False
         pairs += [(one.edges[move], child) for move, child in other.edges.items() if move in one.edges]
@@ -78,7 +96,7 @@ def _compatible(kept: _State, candidate: _State, tolerance: float) -> bool:
 def _fold(kept: _State, merged: _State) -> None:
     pairs = [(kept, merged)]
     while pairs:
-        into, source = pairs.pop()
+        into, source = map(_State.opened, pairs.pop())
         into.visits += source.visits
         into.moves.update(source.moves)
         into.letters.update(source.letters)
@@ -109,7 +127,7 @@ def infer_automaton(examples: Iterable[str], significance: float = 0.05) -> Auto
     states = [_prefix_tree(examples)]
     while frontier := [(state, move) for state in states for move, child in state.edges.items() if child not in states]:
         parent, move = max(frontier, key=lambda edge: edge[0].moves[edge[1]])
-        candidate = parent.edges[move]
+        candidate = parent.edges[move].opened()
         match = next((state for state in states if _compatible(state, candidate, tolerance)), None)
         if match is None:
             states.append(candidate)

@@ -13,14 +13,16 @@ from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shiftguard.llm.arrays import hash_slices, ranges, to_cells
 from shiftguard.llm.automata import Automaton, infer_automaton
-from shiftguard.llm.sampling import random_passage, sample_per_label
-from shiftguard.llm.texts import blockwise, readable
+from shiftguard.llm.sampling import sample_per_label
+from shiftguard.llm.texts import BLOCK_BYTES, TextBlock, block_slices, blockwise, readable
 from shiftguard.runtime import materialize
 
 LEARNED = "learned"
@@ -33,10 +35,12 @@ PATTERNS = {
     "hex": (r"([0-9a-f]{32,})", 32),
 }
 
-_SHORTEST_CANDIDATE, _LONGEST_EXAMPLE = 12, 128
-_MIN_EXAMPLES = 5
-_PASSAGE_CHARACTERS = 300
+MAX_EXAMPLES = 2000
+
+_SHORTEST_MATCH = min(shortest for _, shortest in PATTERNS.values())
+_IN_TOKEN = np.array([bytes([byte]).isalnum() or byte in b"+/_.-" for byte in range(256)])
 _TYPICAL_SLACK = 0.25
+_EXAMPLES = "label string, token string, draw long"
 _FINDINGS = "array<struct<kind: string, start: long, end: long, secret: string, log_odds: double>>"
 _FINDING = pa.struct(
     {"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "secret": pa.string(), "log_odds": pa.float64()}
@@ -45,7 +49,7 @@ _FINDING = pa.struct(
 
 def _candidate_pattern(shortest: int) -> str:
     """Tokens of at least that many characters of the kind that credentials are made of, without outer full stops."""
-    return rf"[A-Za-z0-9+/_-][A-Za-z0-9+/_.-]{{{shortest - 2},}}[A-Za-z0-9+/_-]=*"
+    return rf"[A-Za-z0-9+/_-][A-Za-z0-9+/_.-]{{{max(shortest - 2, 0)},}}[A-Za-z0-9+/_-]=*"
 
 
 class _Format(NamedTuple):
@@ -65,8 +69,7 @@ class CredentialFormats:
     @property
     def pattern(self) -> str:
         """Matches every token that is long enough for some format, not counting padding."""
-        shortest = min((known.shortest for known in self.formats.values()), default=_LONGEST_EXAMPLE)
-        return _candidate_pattern(max(shortest - 2, _SHORTEST_CANDIDATE))
+        return _candidate_pattern(min(known.shortest for known in self.formats.values()))
 
     def log_odds(self, token: str) -> float | None:
         """How much likelier ``token`` is as a credential than as an ordinary token; None if it fits no format."""
@@ -96,7 +99,7 @@ def _scan_block(texts: pa.Array, formats: CredentialFormats | None) -> pa.Array:
                 findings[number].append((kind, *match.span(match.lastindex), secret, None))
                 covered[number] = covered[number] or bytearray(len(match.string))
                 covered[number][match.start() : match.end()] = b"\1" * len(match[0])
-    for number, match in _matches(texts, formats.pattern) if formats else ():
+    for number, match in _matches(texts, formats.pattern) if formats and formats.formats else ():
         if 1 not in covered[number][match.start() : match.end()]:
             odds = formats.log_odds(match[0])
             if odds is not None and odds >= formats.min_log_odds:
@@ -115,31 +118,55 @@ def find_secrets(text: Column | str, formats: CredentialFormats | None = None) -
     return blockwise(partial(_scan_block, formats=formats), _FINDINGS, readable(text))
 
 
-def labelled_tokens(docs: DataFrame, *, text_col: str = "text") -> DataFrame:
-    """Examples (label, token): what the patterns find, and ``ordinary`` tokens from texts where they find nothing."""
-    passage = random_passage(readable(docs[text_col]), _PASSAGE_CHARACTERS)
-    scanned = docs.select(find_secrets(docs[text_col]).alias("found"), passage.alias("passage"))
-    tokens = F.regexp_extract_all("passage", F.lit(_candidate_pattern(_SHORTEST_CANDIDATE)), 0)
-    ordinary = F.transform(tokens, lambda token: F.struct(F.lit(ORDINARY).alias("label"), token.alias("token")))
-    secrets = F.transform("found", lambda found: F.struct(found.kind.alias("label"), found.secret.alias("token")))
-    return materialize(scanned.select(F.inline(F.when(F.size("found") > 0, secrets).otherwise(ordinary))))
+def _ordinary_tokens(texts: pa.Array, limit: int) -> tuple[pa.Array, np.ndarray]:
+    """The ``limit`` distinct tokens with the lowest hashes among those as long as a credential, and those hashes."""
+    block = TextBlock.of(texts)
+    starts, ends, _ = block.runs(_IN_TOKEN[block.data])
+    starts, lengths = (own[ends - starts >= _SHORTEST_MATCH] for own in (starts, ends - starts))
+    tokens = pc.ascii_trim(to_cells(block.data[ranges(starts, lengths)], lengths).view(pa.string()), ".")
+    tokens = tokens.filter(pc.greater_equal(pc.binary_length(tokens), _SHORTEST_MATCH)).unique()
+    data, offsets = TextBlock.of(tokens)
+    hashes = hash_slices(data, offsets[:-1], offsets[1:]).view(np.int64)
+    lowest = np.argsort(hashes)[:limit]
+    return tokens.take(lowest), hashes[lowest]
+
+
+def labelled_tokens(docs: DataFrame, *, text_col: str = "text", max_examples: int = MAX_EXAMPLES) -> DataFrame:
+    """Examples (label, token): all that the patterns find, and ``ordinary`` tokens from texts where they find nothing.
+
+    The ordinary ones are a uniform draw of ``max_examples`` among the distinct tokens of those whole texts. Null and
+    empty texts give no example, and neither does an empty table.
+    """
+
+    def label_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for texts in (batch["text"][part] for batch in batches for part in block_slices(batch["text"], BLOCK_BYTES)):
+            found = _scan_block(texts, None)
+            kinds, secrets = (found.flatten().field(name) for name in ("kind", "secret"))
+            yield pa.record_batch({"label": kinds, "token": secrets, "draw": pa.nulls(len(kinds), pa.int64())})
+            tokens, draws = _ordinary_tokens(texts.filter(pc.equal(pc.list_value_length(found), 0)), max_examples)
+            yield pa.record_batch({"label": pa.repeat(ORDINARY, len(tokens)), "token": tokens, "draw": draws})
+
+    texts = docs.select(readable(docs[text_col]).alias("text"))
+    examples, is_ordinary = materialize(texts.mapInArrow(label_blocks, _EXAMPLES)), F.col("label") == ORDINARY
+    drawn = materialize(examples.where(is_ordinary).distinct().orderBy("draw", "token").limit(max_examples))
+    return examples.where(~is_ordinary).union(drawn).drop("draw")
 
 
 def learn_formats(
-    examples: DataFrame, *, max_examples: int = 2000, min_log_odds: float = 15.0, seed: int = 0
+    examples: DataFrame, *, max_examples: int = MAX_EXAMPLES, min_log_odds: float = 15.0, seed: int = 0
 ) -> CredentialFormats:
-    """Infer an automaton per ``label`` from at most ``max_examples`` distinct ASCII tokens of up to 128 characters.
+    """Infer an automaton per ``label`` from at most ``max_examples`` distinct ASCII tokens of any length.
 
-    The label ``ordinary`` marks tokens that are no credentials. A kind with fewer than five examples isn't learned.
+    The label ``ordinary`` marks tokens that are no credentials. Even a kind with one example is learned; its likelihood
+    decides what it finds. Null labels and null or empty tokens teach nothing, and without examples there is no format.
     """
-    usable = examples.select("label", "token").where(F.col("token").rlike(rf"\A\p{{ASCII}}{{1,{_LONGEST_EXAMPLE}}}\z"))
+    usable = examples.select("label", "token").where(F.col("token").rlike(r"\A\p{ASCII}+\z"))
     tokens: dict[str, list[str]] = {}
     for label, token, _ in sorted(sample_per_label(usable, max_examples, seed).collect()):
         tokens.setdefault(label, []).append(token)
     ordinary, formats = infer_automaton(tokens.pop(ORDINARY, [])), {}
     for kind, own in tokens.items():
-        if len(own) >= _MIN_EXAMPLES:
-            automaton = infer_automaton(own)
-            fits = sorted(automaton.log_likelihood(token) / len(token) for token in own)
-            formats[kind] = _Format(automaton, min(map(len, own)), fits[len(fits) // 100] - _TYPICAL_SLACK)
+        automaton, shortest = infer_automaton(own), min(len(token.rstrip("=")) for token in own)
+        fits = sorted(automaton.log_likelihood(token) / len(token) for token in own)
+        formats[kind] = _Format(automaton, shortest, fits[len(fits) // 100] - _TYPICAL_SLACK)
     return CredentialFormats(formats, ordinary, min_log_odds)

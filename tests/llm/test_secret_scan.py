@@ -8,6 +8,7 @@ import pytest
 
 from shiftguard.llm.automata import infer_automaton
 from shiftguard.llm.secret_scan import find_secrets, labelled_tokens, learn_formats
+from shiftguard.runtime import local_table
 from tests.llm.corpus import as_documents, prose
 
 
@@ -56,6 +57,28 @@ def test_a_learned_format_finds_keys_that_stand_alone(spark):
     assert found == [[("learned", 6, 35)]] * len(bare) + [[]] * len(clean) + [[("assign", 6, 35)]]
 
 
+def test_short_long_and_rare_formats_are_learned_side_by_side(spark):
+    draw, mixed, upper = random.Random(3), string.ascii_letters + string.digits, string.ascii_uppercase + string.digits
+    shapes = {"long": ("sig.", mixed, 156, 200), "huge": ("blob-", mixed, 595, 50), "short": ("K_", upper, 7, 60)}
+    shapes["rare"] = ("RK/", string.digits, 30, 2)
+
+    def keys(kind, count):
+        prefix, alphabet, size, _ = shapes[kind]
+        return [prefix + "".join(draw.choices(alphabet, k=size)) for _ in range(count)]
+
+    examples = [(kind, key) for kind, shape in shapes.items() for key in keys(kind, shape[3])]
+    examples += [(None, "unlabelled"), ("long", None), ("long", ""), ("dump", "0a" * 100_000)]
+    clean = [prose(seed, 400) for seed in range(20)]
+    ordinary = labelled_tokens(as_documents(spark, [(None, " " * 400 + text) for text in clean[:10]]))
+    formats = learn_formats(local_table(spark, examples, "label string, token string").union(ordinary))
+    bare = [key for kind in shapes for key in keys(kind, 50)]
+    found = spans(spark, [*(f"use {key}." for key in bare), *clean], formats)
+    hits = [own == [("learned", 4, 4 + len(key))] for key, own in zip(bare, found)]
+    recall = {kind: sum(hits[50 * place : 50 * place + 50]) for place, kind in enumerate(shapes)}
+    assert recall["long"] == recall["huge"] == 50 and recall["short"] >= 48 and recall["rare"] >= 40
+    assert not any(found[len(bare) :])
+
+
 def test_an_empty_table_teaches_no_format(spark):
     formats = learn_formats(labelled_tokens(as_documents(spark, [])))
     assert spans(spark, [made_up_key(1) * 9, "a" * 32], formats) == [[], [("hex", 0, 32)]]
