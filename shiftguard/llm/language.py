@@ -28,7 +28,7 @@ from shiftguard.llm.arrays import (
     to_structs,
 )
 from shiftguard.llm.chain import factors_of, marginals
-from shiftguard.llm.sampling import random_passage, sample_per_label
+from shiftguard.llm.sampling import sample_per_label
 from shiftguard.llm.texts import BLOCK_BYTES, MARK, TextBlock, blockwise, code_points, readable, with_fields
 
 UNDETERMINED = "und"
@@ -36,7 +36,8 @@ UNDETERMINED = "und"
 _HASH_BITS = 16
 _LONGEST_NGRAM, _LONGEST_AFFIX = 3, 4
 _LEXICON_WORDS, _LEXICON_MIN_COUNT = 20_000, 3
-_PASSAGE_CHARACTERS = 400
+# Up to 400 characters that end with a word, or with any character in a text without spaces.
+_PASSAGE = r"(?s).{1,400}(?!\S)|.{1,400}"
 _MEAN_PIECE_WORDS, _CHAIN_WORDS = 25, 50
 _EPOCHS, _STEP, _MOMENTUM, _RIDGE = 50, 0.15, 0.8, 1.0
 _LABELS = "struct<lang_pred: string, score: double, spans: array<struct<lang: string, start: long, end: long>>>"
@@ -161,10 +162,11 @@ def fit_language_field(
 ) -> LanguageField:
     """Learn from at most ``max_passages`` passages of 400 characters, drawn evenly over the languages.
 
-    Rows without a language or without a letter teach nothing. With no other row, every text comes out ``und``.
+    Whole texts are cut into passages, so every part of a text has the same chance. Rows without a language or without a
+    letter teach nothing. With no other row, every text comes out ``und``.
     """
-    passage = random_passage(readable(docs[text_col]), _PASSAGE_CHARACTERS)
-    examples = docs.select(docs[lang_col].cast("string").alias("label"), passage.alias("passage"))
+    passages = F.explode(F.regexp_extract_all(readable(docs[text_col]), F.lit(_PASSAGE), 0))
+    examples = docs.select(docs[lang_col].cast("string").alias("label"), passages.alias("passage"))
     sample = sample_per_label(examples.where(F.col("passage").rlike(r"\p{L}")), max_passages, seed).toArrow()
     sample = sample.sort_by([("label", "ascending"), ("place", "ascending")])
     return _fit(sample["passage"].combine_chunks(), sample["label"].to_pylist(), seed)

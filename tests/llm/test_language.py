@@ -1,5 +1,6 @@
 """The conditional random field that labels languages. The three languages are made up."""
 
+from dataclasses import replace
 from itertools import product
 
 import numpy as np
@@ -54,6 +55,15 @@ def test_whole_texts_count_and_letterless_ones_are_undetermined(spark, field):
         assert (row.score == 0) == (row.spans == []) == (row.lang_pred == "und") and row.result == "extra"
 
 
+def test_training_draws_on_whole_texts_and_ties_go_to_the_first_language(spark):
+    sections = [f"{prose(seed, 3).replace(' ', '')}q " * 100 for seed in range(12)]
+    rows = [(1, "".join(sections[:6]), "bb"), (2, "".join(sections[6:]), "aa")]
+    whole = fit_language_field(as_documents(spark, rows, LABELLED))
+    assert set(whole.lexicon.to_pylist()) == set("".join(sections).split())
+    undecided = replace(whole, weights=0 * whole.weights, transitions=0 * whole.transitions)
+    assert identify_languages(as_documents(spark, [(1, "word")]), undecided).first()[-3:-1] == ("aa", 0.5)
+
+
 def test_without_training_rows_every_text_is_undetermined(spark):
     blank = fit_language_field(as_documents(spark, [], LABELLED))
     row = identify_languages(as_documents(spark, [(1, "some words")]), blank).first()
