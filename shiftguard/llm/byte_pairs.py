@@ -95,7 +95,10 @@ class BytePairCodec:
         return blockwise(self._decoder(), "binary", ids)
 
     def round_trip(self, text: Column | str, *, packed: bool = False) -> Column:
-        """A struct of a text's ``ids`` and the bytes ``decoded`` from them, with one Python worker instead of two."""
+        """A struct of a text's ``ids`` and the bytes ``decoded`` from them, with one Python worker instead of two.
+
+        A null or empty text has no ids and decodes to no bytes; all else is as in :meth:`encode`.
+        """
         encode, decode = self._encoder(packed), self._decoder()
 
         def both_ways(texts: pa.Array) -> pa.Array:

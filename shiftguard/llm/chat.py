@@ -88,7 +88,7 @@ def render(messages: DataFrame, trained_role: str = "assistant") -> DataFrame:
 
 
 def read_turns(formatted: Column | str) -> Column:
-    """The turns (role, text) of rendered text."""
+    """The turns (role, text) of rendered text of any length: none if it is empty, null if it is null."""
 
     def turn(piece: Column) -> Column:
         parts = F.split(F.substr(piece, F.lit(len(ROLE_START) + 1)), re.escape(ROLE_END), 2)
@@ -98,7 +98,7 @@ def read_turns(formatted: Column | str) -> Column:
 
 
 def text_under_loss(formatted: Column | str, loss_spans: Column | str) -> Column:
-    """All that the loss mask covers, unescaped and with nothing in between."""
+    """All that the loss mask covers, unescaped and with nothing in between: empty without spans, null for null."""
 
     def covered(span: Column) -> Column:
         return unescape(F.substring(formatted, (span.start + 1).cast("int"), (span.end - span.start).cast("int")))

@@ -154,7 +154,8 @@ def fit_quality_model(
 
     Pairs are drawn from at most ``max_examples`` labelled documents. The cut is an exact quantile of the strengths
     of all labelled documents: ``reject_share``, by default the share that agrees best with the labels. Without both
-    labels there is no preference, and every text passes with ``PASS_SCORE``.
+    labels there is no preference, and every text passes with ``PASS_SCORE``. A repeated label counts once, and a
+    document that has both counts once on each side.
     """
     known = labels.where(labels[label_col].isin(0, 1))
     known = known.select(known[id_col].alias("id"), known[label_col].cast("int").alias("label")).distinct()
@@ -181,5 +182,8 @@ def score_quality(docs: DataFrame, model: QualityModel, *, text_col: str = "text
 
 
 def drop_low_quality(docs: DataFrame, model: QualityModel, *, text_col: str = "text") -> DataFrame:
-    """The unchanged rows of ``docs`` that pass."""
+    """The unchanged rows of ``docs`` that pass, each judged on its own whole text as in :func:`score_quality`.
+
+    A null or empty text is scored like any other. It shows no sign of junk, so it usually stays.
+    """
     return docs.where(model.score(docs[text_col]) >= PASS_SCORE)
