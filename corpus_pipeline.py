@@ -2,7 +2,8 @@
 
 Run it with ``spark-submit corpus_pipeline.py <tables> --output <folder>``. Every stage takes the session, the
 documents that its predecessor kept and the root folder of the tables. All but the last return their rows
-unchanged, whatever further columns they have, and an empty input gives an empty result.
+unchanged, whatever further columns they have, and an empty input gives an empty result. Texts of any length are read
+whole. Exact deduplication keeps one of some repeated rows; every other stage treats them all alike.
 """
 
 from __future__ import annotations
@@ -24,7 +25,10 @@ from shiftguard.sources.location import Location
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a ranker learned from ``labels`` rejects. Null is scored as empty; without both labels all stay."""
+    """Drop what a ranker learned from ``labels`` rejects; without both labels all stay.
+
+    Null is scored as empty. An empty text shows no sign of junk, so one may reach the output, with no tokens.
+    """
     return drop_low_quality(docs, fit_quality_model(docs, read_corpus_table(spark, sf_dir, "labels")))
 
 
