@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import UTC, datetime
@@ -120,8 +120,7 @@ class Location:
         target = self / _STAGED / version if present else self
         writer.save(target.path, mode="append", partitionBy=list(partition_by) or None)
         if target != self:
-            for names in ({_COMPLETE} & {*earlier}, {*earlier} - {_COMPLETE}):
-                self._hand_over(names, self / _SUPERSEDED / version)
+            self._hand_over(sorted(earlier, key=_COMPLETE.__ne__), self / _SUPERSEDED / version)
             target._hand_over([name for name in target.children() if name.startswith(prefixes)], self)
         file_system, mark = (self / _COMPLETE)._hadoop()
         file_system.createNewFile(mark)
@@ -130,8 +129,8 @@ class Location:
         file_system, path = self._hadoop()
         file_system.mkdirs(path)
 
-    def _hand_over(self, names: Iterable[str], folder: Location) -> None:
-        """Move files side by side, because an object store copies each one that is renamed."""
+    def _hand_over(self, names: Sequence[str], folder: Location) -> None:
+        """Move the first file, and then the others side by side: an object store copies each one that is renamed."""
 
         def move(name: str) -> None:
             file_system, path = (self / name)._hadoop()
@@ -139,7 +138,8 @@ class Location:
                 raise OSError(f"Couldn't move {name} from {self.path} to {folder.path}")
 
         folder._make_folder()
-        map_concurrently(self.spark, move, names)
+        for together in (names[:1], names[1:]):
+            map_concurrently(self.spark, move, together)
 
     def write_tables(self, **tables: DataFrame) -> dict[str, DataFrame]:
         """Store several tables in this folder, side by side, and return them by name."""
