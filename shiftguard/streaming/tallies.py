@@ -131,17 +131,18 @@ class RunningDrift:
         by, n_shards = list(self.by), self.n_shards
         plain_ladders = [tuple(ladder) for ladder in ladders_of(self.reference, self.max_rungs)]
         shared = stream.sparkSession.sparkContext.broadcast(plain_ladders)
-        numbers = (F.coalesce(F.col(name).cast("double"), F.lit(np.nan)) for name in self.reference.numeric)
-        values = F.array(*numbers, *(_category_code(name).cast("double") for name in self.reference.categories))
+        values = [*map(F.col, self.reference.numeric), *map(_category_code, self.reference.categories)]
+        slots = [f"slot{number}" for number in range(len(values))]
 
         def tally_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ladders = list(map(Ladder._make, shared.value))
             for chunk in chunks(batches):
-                matrix = chunk["values"].combine_chunks().flatten().to_numpy().reshape(len(chunk), -1)
+                matrix = np.array([chunk[name].to_numpy() for name in slots])
                 groups, is_counted, tallies = row_numbers_by(chunk, by, "list"), chunk["counted"].to_numpy(), []
                 for rows in groups["row_list"].to_numpy():
                     kept = rows[is_counted[rows]]
-                    tallies += map(Tally.to_bytes, tally_rows(matrix[kept].T, len(rows) - len(kept), ladders, n_shards))
+                    shards = tally_rows(matrix[:, kept], len(rows) - len(kept), ladders, n_shards)
+                    tallies += map(Tally.to_bytes, shards)
                 group, shard = np.divmod(np.arange(len(tallies)), n_shards)
                 columns = [*groups.select(by).take(group).columns, shard, *map(list, zip(*tallies))]
                 yield from pa.table(columns, [*by, "shard", *Tally._fields]).to_batches()
@@ -156,7 +157,8 @@ class RunningDrift:
 
         group_schema = StructType([stream.schema[name] for name in by]).toNullable().toDDL()
         return (
-            stream.select(*by, F.lit(counted).alias("counted"), values.alias("values"))
+            stream.select(*by, F.lit(counted), *(value.cast("double") for value in values))
+            .toDF(*by, "counted", *slots)
             .mapInArrow(tally_task, f"{group_schema}, shard long, {_STATE}")
             .groupBy(*by, "shard")
             .applyInPandasWithState(
