@@ -1,12 +1,21 @@
-"""Forward-backward inference for a linear-chain conditional random field, on many chains at once."""
+"""Forward-backward inference for a linear-chain conditional random field, on many chains at once.
+
+``factors`` list the items of chains of the given ``lengths`` end to end, and ``transitions[a, b]`` is the score of
+label b following label a. The message at an item includes the item's own factor. Backward messages are the forward
+messages of the reversed chains.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
 import numpy as np
 
 from shiftguard.llm.arrays import offsets_of, ranges
 
 _LEAST_FACTOR = 1e-10
+_SEGMENT_ITEMS = 1024
+_ROUNDING = 8 * np.finfo(np.float32).eps
 
 
 def factors_of(scores: np.ndarray) -> np.ndarray:
@@ -14,41 +23,89 @@ def factors_of(scores: np.ndarray) -> np.ndarray:
     return np.maximum(np.exp(scores - scores.max(axis=1, keepdims=True)), _LEAST_FACTOR).astype(np.float32)
 
 
-def _messages(factors: np.ndarray, lengths: np.ndarray, transitions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The forward and backward message at each item, both including the item's own factor.
+def _passing(transitions: np.ndarray) -> np.ndarray:
+    return np.exp(transitions - transitions.max()).astype(np.float32)
 
-    Items are laid out by their place in the chain, longest chain first, so each step serves all chains.
-    """
+
+def _sweep(factors: np.ndarray, lengths: np.ndarray, passing: np.ndarray) -> np.ndarray:
+    """Forward messages. Items are laid out by their place in the chain, longest first, so a step serves all chains."""
     widths = len(lengths) - np.cumsum(np.bincount(lengths))[:-1]
     steps, ranks = offsets_of(widths), np.argsort(np.argsort(-lengths))
     slots = steps[ranges(0, lengths)] + np.repeat(ranks, lengths)
     items = np.empty_like(slots)
     items[slots] = np.arange(len(slots))
-    forward = factors.take(items, axis=0)
-    backward = forward.copy()
-    passing = np.exp(transitions - transitions.max()).astype(np.float32)
-    returning, ones = passing.T.copy(), np.ones_like(passing)
-    moves = list(zip(steps.tolist(), steps[1:].tolist(), widths[1:].tolist()))
-    for earlier, later, width in moves:
-        message = forward[later : later + width]
-        message *= forward[earlier : earlier + width].dot(passing)
-        message /= message.dot(ones)
-    for earlier, later, width in reversed(moves):
-        message = backward[earlier : earlier + width]
-        message *= backward[later : later + width].dot(returning)
+    messages, ones = factors.take(items, axis=0), np.ones_like(passing)
+    for earlier, later, width in zip(steps.tolist(), steps[1:].tolist(), widths[1:].tolist()):
+        message = messages[later : later + width]
+        message *= messages[earlier : earlier + width].dot(passing)
         message /= message.dot(ones)
-    return forward.take(slots, axis=0), backward.take(slots, axis=0)
+    return messages.take(slots, axis=0)
 
 
-def marginals(factors: np.ndarray, lengths: np.ndarray, transitions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each item's label probabilities, and the expected number of each transition over all chains.
+def _forward(factors: np.ndarray, lengths: np.ndarray, passing: np.ndarray) -> np.ndarray:
+    """Forward messages in a number of steps that doesn't grow with the longest chain.
 
-    ``factors`` lists the items of chains of the given ``lengths`` end to end; ``transitions[a, b]`` is the score
-    of label b following label a.
+    Chains are cut into segments, which are swept side by side. A segment is swept again for as long as the message
+    that enters it changes by more than rounding. A chain soon forgets how it began, so that is mostly just once.
     """
-    forward, backward = _messages(factors, lengths, transitions)
-    passing, ones = np.exp(transitions - transitions.max()).astype(np.float32), np.ones(len(transitions), np.float32)
+    places = ranges(0, lengths)
+    starts = np.flatnonzero(places % _SEGMENT_ITEMS == 0)
+    sizes, continues = np.diff(starts, append=len(places)), np.append(places[starts] > 0, False)
+    messages, stale = _sweep(factors, sizes, passing), np.flatnonzero(continues)
+    while len(stale):
+        items, lasts = ranges(starts[stale], sizes[stale]), starts[stale] + sizes[stale] - 1
+        entered, left_before = factors[items], messages[lasts]
+        entered[offsets_of(sizes[stale])[:-1]] *= messages[starts[stale] - 1].dot(passing)
+        messages[items] = _sweep(entered, sizes[stale], passing)
+        following = stale[~np.isclose(messages[lasts], left_before, _ROUNDING, 0).all(axis=1)] + 1
+        stale = following[continues[following]]
+    return messages
+
+
+def _messages(factors: np.ndarray, lengths: np.ndarray, passing: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    backward = _forward(factors[::-1], lengths[::-1], passing.T)[::-1]
+    return _forward(factors, lengths, passing), np.ascontiguousarray(backward)
+
+
+def _joined(factors: np.ndarray, forward: np.ndarray, backward: np.ndarray) -> np.ndarray:
     joint = forward / factors * backward
+    return joint / joint.dot(np.ones(joint.shape[1], np.float32))[:, None]
+
+
+def beliefs(factors: np.ndarray, lengths: np.ndarray, transitions: np.ndarray) -> np.ndarray:
+    """Each item's label probabilities."""
+    return _joined(factors, *_messages(factors, lengths, _passing(transitions)))
+
+
+def marginals(factors: np.ndarray, lengths: np.ndarray, transitions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The :func:`beliefs`, and the expected number of each transition over all chains."""
+    passing, ones = _passing(transitions), np.ones(len(transitions), np.float32)
+    forward, backward = _messages(factors, lengths, passing)
     weights = 1 / (forward[:-1].dot(passing) * backward[1:]).dot(ones)
     weights[ranges(0, lengths)[1:] == 0] = 0
-    return joint / joint.dot(ones)[:, None], passing * (forward[:-1] * weights[:, None]).T.dot(backward[1:])
+    return _joined(factors, forward, backward), passing * (forward[:-1] * weights[:, None]).T.dot(backward[1:])
+
+
+def _continued(factors: np.ndarray, entering: np.ndarray, passing: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The forward messages of one piece of a chain, and what enters the piece after it."""
+    if not len(factors):
+        return factors, entering
+    messages = _forward(np.vstack((factors[0] * entering, factors[1:])), np.array([len(factors)]), passing)
+    return messages, messages[-1].dot(passing) / messages[-1].sum()
+
+
+def beliefs_by_piece(
+    factors_at: Callable[[int], np.ndarray], n_pieces: int, transitions: np.ndarray
+) -> Iterator[np.ndarray]:
+    """The :func:`beliefs` of one chain that is too long to hold, for each of its pieces in turn.
+
+    The pieces are first read from the last to the second, keeping only the backward message at each boundary.
+    """
+    passing, from_before = _passing(transitions), np.ones(len(transitions), np.float32)
+    from_behind = [from_before]
+    for number in range(n_pieces - 1, 0, -1):
+        from_behind.append(_continued(factors_at(number)[::-1], from_behind[-1], passing.T)[1])
+    for factors in map(factors_at, range(n_pieces)):
+        forward, from_before = _continued(factors, from_before, passing)
+        backward, _ = _continued(factors[::-1], from_behind.pop(), passing.T)
+        yield _joined(factors, forward, backward[::-1])

@@ -9,11 +9,13 @@ are spliced from passages of different documents.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,7 +29,7 @@ from shiftguard.llm.arrays import (
     to_lists,
     to_structs,
 )
-from shiftguard.llm.chain import factors_of, marginals
+from shiftguard.llm.chain import beliefs, beliefs_by_piece, factors_of, marginals
 from shiftguard.llm.sampling import sample_per_label
 from shiftguard.llm.texts import BLOCK_BYTES, MARK, TextBlock, blockwise, code_points, readable, with_fields
 
@@ -38,6 +40,7 @@ _LONGEST_NGRAM, _LONGEST_AFFIX = 3, 4
 _LEXICON_WORDS, _LEXICON_MIN_COUNT = 20_000, 3
 # Up to 400 characters that end with a word, or with any character in a text without spaces.
 _PASSAGE = r"(?s).{1,400}(?!\S)|.{1,400}"
+_BETWEEN_WORDS = r"[^\p{L}\p{M}]|\Z"
 _MEAN_PIECE_WORDS, _CHAIN_WORDS = 25, 50
 _EPOCHS, _STEP, _MOMENTUM, _RIDGE = 50, 0.15, 0.8, 1.0
 _LABELS = "struct<lang_pred: string, score: double, spans: array<struct<lang: string, start: long, end: long>>>"
@@ -87,6 +90,32 @@ def _scores(weights: np.ndarray, numbers: np.ndarray, features: np.ndarray, n_wo
     return np.stack([np.bincount(numbers, row[features], n_words) for row in weights], axis=1)
 
 
+class _Reading(NamedTuple):
+    """The expected ``bytes`` of each text per language, and rows of text, language, start and end for the ``spans``."""
+
+    bytes: np.ndarray
+    spans: np.ndarray
+
+    @classmethod
+    def of(cls, words: _Words, chances: np.ndarray, origin: int = 0) -> _Reading:
+        """Sum up the ``chances`` of each word's languages. Each text starts at the code point ``origin``."""
+        docs, likeliest, sizes = owners_of(words.counts), chances.argmax(axis=1), words.ends - words.starts
+        expected = np.stack([np.bincount(docs, column * sizes, len(words.counts)) for column in chances.T], axis=1)
+        firsts, lengths = equal_runs(docs, likeliest)
+        continuations = np.flatnonzero(words.block.data >> 6 == 2)
+        edges = np.stack((words.block.offsets[docs[firsts]], words.starts[firsts], words.ends[firsts + lengths - 1]))
+        points = edges - np.searchsorted(continuations, edges)
+        return cls(expected, np.vstack((docs[firsts], likeliest[firsts], points[1:] - points[0] + origin)))
+
+
+def _piece_edges(text: str, piece_chars: int) -> list[int]:
+    """Where to cut ``text`` into pieces of about ``piece_chars`` code points without cutting a word."""
+    edges = [0]
+    while len(edges) == 1 or edges[-1] < len(text):
+        edges.append(regex.search(_BETWEEN_WORDS, text, pos=edges[-1] + piece_chars).start())
+    return edges
+
+
 @dataclass(frozen=True)
 class LanguageField:
     """A fitted field: one row of feature ``weights`` per language, and a score for each transition."""
@@ -96,26 +125,48 @@ class LanguageField:
     weights: np.ndarray
     transitions: np.ndarray
 
-    def label(self, texts: pa.Array) -> pa.Array:
-        """For each text, the struct whose fields :func:`identify_languages` describes."""
-        words, names = _words(texts), pa.array([*self.languages, UNDETERMINED])
+    @property
+    def block_bytes(self) -> int:
+        """How much text is labelled at once. That needs memory per word and language, so more languages mean less."""
+        return min(BLOCK_BYTES, 4 * BLOCK_BYTES // len(self.languages))
+
+    def _factors(self, words: _Words) -> np.ndarray:
         scores = _scores(self.weights, *_features(words.distinct, self.lexicon), len(words.distinct))
-        beliefs, _ = marginals(factors_of(scores).take(words.indexes, axis=0), words.counts, self.transitions)
-        docs, likeliest = owners_of(words.counts), beliefs.argmax(axis=1)
-        sizes = words.ends - words.starts
-        shares = np.stack([np.bincount(docs, column * sizes, len(texts)) for column in beliefs.T], axis=1)
-        languages = names.take(np.where(words.counts > 0, shares.argmax(axis=1), len(self.languages)))
-        score = shares.max(axis=1) / np.maximum(shares.sum(axis=1), 1)
+        return factors_of(scores).take(words.indexes, axis=0)
 
-        firsts, lengths = equal_runs(docs, likeliest)
-        continuations = np.flatnonzero(words.block.data >> 6 == 2)
-        edges = np.stack((words.block.offsets[docs[firsts]], words.starts[firsts], words.ends[firsts + lengths - 1]))
-        origins, starts, ends = edges - np.searchsorted(continuations, edges)
-        spans = to_structs(lang=names.take(likeliest[firsts]), start=starts - origins, end=ends - origins)
+    def _read_together(self, texts: pa.Array) -> _Reading:
+        words = _words(texts)
+        return _Reading.of(words, beliefs(self._factors(words), words.counts, self.transitions))
+
+    def _read_in_pieces(self, text: str) -> _Reading:
+        """What :meth:`_read_together` gives for one text, with only a block's worth of its words held at a time."""
+        edges = _piece_edges(text, self.block_bytes // 4)
+
+        @lru_cache(maxsize=1)
+        def words_at(number: int) -> _Words:
+            return _words(pa.array([text[edges[number] : edges[number + 1]]]))
+
+        chances = beliefs_by_piece(lambda number: self._factors(words_at(number)), len(edges) - 1, self.transitions)
+        pieces = [_Reading.of(words_at(number), own, edges[number]) for number, own in enumerate(chances)]
+        spans = np.hstack([piece.spans for piece in pieces])
+        firsts, lengths = equal_runs(spans[1])
+        joined = np.vstack((spans[:3, firsts], spans[3, firsts + lengths - 1]))
+        return _Reading(sum(piece.bytes for piece in pieces), joined)
+
+    def label(self, texts: pa.Array) -> pa.Array:
+        """For each text, the struct whose fields :func:`identify_languages` describes.
+
+        Several texts should fit in :attr:`block_bytes` together; a single one may have any length.
+        """
+        reading = self._read_in_pieces(texts[0].as_py() or "") if len(texts) == 1 else self._read_together(texts)
+        names, (docs, languages, starts, ends) = pa.array([*self.languages, UNDETERMINED]), reading.spans
+        n_spans = np.bincount(docs, minlength=len(texts))
+        predicted = names.take(np.where(n_spans > 0, reading.bytes.argmax(axis=1), len(self.languages)))
+        score = reading.bytes.max(axis=1) / np.maximum(reading.bytes.sum(axis=1), 1)
         return to_structs(
-            lang_pred=languages,
-            score=pc.if_else(pc.equal(languages, UNDETERMINED), 0.0, score),
-            spans=to_lists(spans, np.bincount(docs[firsts], minlength=len(texts))),
+            lang_pred=predicted,
+            score=pc.if_else(pc.equal(predicted, UNDETERMINED), 0.0, score),
+            spans=to_lists(to_structs(lang=names.take(languages), start=starts, end=ends), n_spans),
         )
 
 
@@ -178,8 +229,7 @@ def identify_languages(docs: DataFrame, field: LanguageField, *, text_col: str =
     ``lang_pred`` is the language with the largest expected share of the words' bytes, and ``score`` is that share.
     ``spans`` lists the runs of words with one likeliest language, in code points with the end excluded. A null
     text, or one without a letter, is ``und`` with score 0 and no spans. Ties go to the first language by name. Every
-    row is labelled on its own, however long its text, so repeated rows agree and an empty table stays empty.
+    row is labelled on its own, so repeated rows agree and an empty table stays empty. A very long text is read in
+    pieces that hand their messages on, which gives the result of one unbroken chain.
     """
-    # A block needs memory for each word and language, so more languages make it smaller.
-    block_bytes = min(BLOCK_BYTES, 4 * BLOCK_BYTES // len(field.languages))
-    return with_fields(docs, blockwise(field.label, _LABELS, readable(docs[text_col]), block_bytes))
+    return with_fields(docs, blockwise(field.label, _LABELS, readable(docs[text_col]), field.block_bytes))

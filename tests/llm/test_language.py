@@ -1,11 +1,14 @@
 """The conditional random field that labels languages. The three languages are made up."""
 
+import tracemalloc
 from dataclasses import replace
 from itertools import product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from shiftguard.llm import chain, language
 from shiftguard.llm.chain import factors_of, marginals
 from shiftguard.llm.language import fit_language_field, identify_languages
 from shiftguard.llm.sampling import sample_per_label
@@ -35,6 +38,40 @@ def test_marginals_equal_those_of_summing_over_all_labellings():
         np.testing.assert_allclose(found, expected, rtol=1e-4)
 
 
+def step_by_step(factors, transitions):
+    forward, backward, passing = factors.astype(float), np.ones(factors.shape), np.exp(transitions)
+    for item in range(1, len(factors)):
+        forward[item] *= forward[item - 1] @ passing / forward[item - 1].sum()
+        backward[-1 - item] = passing @ (factors[-item] * backward[-item]) / backward[-item].sum()
+    return forward * backward / (forward * backward).sum(axis=1, keepdims=True)
+
+
+@pytest.mark.parametrize("stickiness", [0, 12])
+def test_segments_and_pieces_give_the_beliefs_of_the_unbroken_chain(monkeypatch, stickiness):
+    random = np.random.default_rng(stickiness)
+    factors = factors_of(random.normal(size=(300, 3)) / 4)
+    transitions = random.normal(size=(3, 3)) + stickiness * np.eye(3)
+    monkeypatch.setattr(chain, "_SEGMENT_ITEMS", 7)
+    apart = np.vstack([step_by_step(part, transitions) for part in np.split(factors, [140, 141])])
+    np.testing.assert_allclose(chain.beliefs(factors, np.array([140, 0, 1, 159]), transitions), apart, rtol=1e-3)
+    pieces = np.split(factors, [0, 1, 2, 90, 90, 300])
+    in_pieces = np.vstack(list(chain.beliefs_by_piece(pieces.__getitem__, len(pieces), transitions)))
+    np.testing.assert_allclose(in_pieces, step_by_step(factors, transitions), rtol=1e-3)
+
+
+def test_a_long_text_is_labelled_in_pieces_as_if_whole(field, monkeypatch):
+    parts = [prose(seed, 6000, syllables) for seed, syllables in enumerate(SYLLABLES.values())]
+    text, peaks, labels = f"🙂 {parts[0]}。{parts[2]} {'1 ' * 9000} {parts[1]} {'an' * 2100}", [], []
+    monkeypatch.setattr(language, "BLOCK_BYTES", 16_000)
+    for texts in ([text], [text, ""]):
+        tracemalloc.start()
+        labels.append(field.label(pa.array(texts))[0].as_py())
+        peaks.append(tracemalloc.get_traced_memory()[1])
+        tracemalloc.stop()
+    assert labels[0] == {**labels[1], "score": pytest.approx(labels[1]["score"])}
+    assert len(labels[0]["spans"]) >= 3 and peaks[0] < peaks[1] / 2
+
+
 def test_code_switched_text_falls_into_spans(spark, field):
     # Both Latin languages have the words "an" and "in", so only their neighbours can decide them.
     parts = [prose(50, 12, SYLLABLES["cc"]), "schung geü an in ungen üsch", "thereon heth an in rethhe ther"]
