@@ -5,12 +5,13 @@ The divergence of one source from another is Pearson's chi-square: the sum of ``
 
 Most sources lack most terms, and a source gives every term that it lacks the same *floor* share. So a sum starts as if
 the two sources had no term in common, which needs only a histogram of each one's shares. It is then corrected for the
-terms that both use, row by row as in a sparse matrix product.
+terms that both use, row by row as in a sparse matrix product. A task takes one *block* of a language's terms and one
+*band* of its sources, so neither a large vocabulary nor many sources make it large.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -28,14 +29,17 @@ from shiftguard.sources.location import Location
 SHARE_SCALE = 1_000_000_000
 
 _GROUP = ["lang", "source"]
+_TASK = ["lang", "block", "band"]
 
 
 def _chi_square(p: np.ndarray, q: np.ndarray) -> np.ndarray:
     return (p - q) ** 2 // q
 
 
-def pair_sums(terms: np.ndarray, sources: np.ndarray, shares: np.ndarray, floors: np.ndarray) -> Iterator[np.ndarray]:
-    """For each source in turn, its divergence from every source over some terms.
+def pair_sums(
+    terms: np.ndarray, sources: np.ndarray, shares: np.ndarray, floors: np.ndarray, band: Iterable[int] | None = None
+) -> Iterator[np.ndarray]:
+    """For each source in turn, or each one of a ``band``, its divergence from every source over some terms.
 
     ``terms``, numbered densely from 0, and ``sources`` locate the ``shares`` of the terms in use.
     """
@@ -45,7 +49,8 @@ def pair_sums(terms: np.ndarray, sources: np.ndarray, shares: np.ndarray, floors
     first_of_level, level_sizes = equal_runs(sources[by_source], shares[by_source])
     level_sources, levels = sources[by_source[first_of_level]], shares[by_source[first_of_level]]
 
-    for source, floor in enumerate(floors):
+    for source in range(len(floors)) if band is None else band:
+        floor = floors[source]
         own, own_levels = by_source[source_starts[source] : source_starts[source + 1]], level_sources == source
         in_neither = _chi_square(floor, floors)
         sums = (len(users) - len(own) - terms_used) * in_neither
@@ -60,13 +65,13 @@ def pair_sums(terms: np.ndarray, sources: np.ndarray, shares: np.ndarray, floors
 
 
 def _block_sums(shares: pa.Table, groups: pa.Table) -> pa.Table:
-    """What one block of a language's terms adds to each ordered pair of its sources."""
+    """What one block of a language's terms adds to the pairs that start with a source ``in_band``."""
     terms = shares["term"].combine_chunks().dictionary_encode().indices.to_numpy()
-    sources = pc.index_in(shares["source"], groups["source"]).to_numpy()
-    sums = np.stack(list(pair_sums(terms, sources, shares["p"].to_numpy(), groups["floor"].to_numpy())))
-    one, other = np.nonzero(~np.eye(len(groups), dtype=bool))
-    columns = [groups["lang"].take(one), groups["source"].take(one), groups["source"].take(other), sums[one, other]]
-    return pa.table(columns, [*_GROUP, "item", "value"])
+    sources, band = pc.index_in(shares["source"], groups["source"]).to_numpy(), np.flatnonzero(groups["in_band"])
+    sums = np.stack(list(pair_sums(terms, sources, shares["p"].to_numpy(), groups["floor"].to_numpy(), band)))
+    row, other = np.nonzero(band[:, None] != np.arange(len(groups)))
+    firsts = groups.select(_GROUP).take(band[row])
+    return pa.table([*firsts.columns, groups["source"].take(other), sums[row, other]], [*_GROUP, "item", "value"])
 
 
 def _share(count: str, total: str) -> Column:
@@ -75,11 +80,13 @@ def _share(count: str, total: str) -> Column:
 
 
 def _group_totals(docs: DataFrame, counts: DataFrame, block_rows: int) -> DataFrame:
-    """Per language and source: the denominators of its own and its language's shares, and the language's blocks."""
+    """Per language and source: the denominators of its own and its language's shares, and how the work is divided."""
     uses = counts.groupBy(*_GROUP).agg(F.sum("n").alias("n"), F.count("*").alias("n_rows"))
     sizes = counts.groupBy("lang").agg(F.count_distinct("term").alias("n_terms"))
     groups = docs.select(*_GROUP).distinct().join(uses.hint("merge"), _GROUP, "left")
     same_lang = Window.partitionBy("lang")
+    n_sources = F.count("*").over(same_lang)
+    n_bands = F.least(F.ceil(n_sources * n_sources / block_rows), n_sources)
     return (
         groups.join(sizes.hint("merge"), "lang", "left")
         .fillna(0)
@@ -88,17 +95,22 @@ def _group_totals(docs: DataFrame, counts: DataFrame, block_rows: int) -> DataFr
             (F.col("n") + F.col("n_terms")).alias("total"),
             (F.sum("n").over(same_lang) + F.col("n_terms")).alias("lang_total"),
             (F.floor(F.sum("n_rows").over(same_lang) / block_rows) + 1).alias("n_blocks"),
+            n_bands.alias("n_bands"),
+            (F.row_number().over(same_lang.orderBy("source")) % n_bands).alias("own_band"),
         )
     )
 
 
 def _source_pairs(shares: DataFrame, groups: DataFrame) -> DataFrame:
-    blocks = shares.select(*_GROUP, "term", "p", F.pmod(F.xxhash64("term"), F.col("n_blocks")).alias("block"))
-    every_block = F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)).alias("block")
-    floors = groups.select(*_GROUP, _share("0", "total").alias("floor"), every_block)
+    every_block, every_band = (F.explode(F.sequence(F.lit(0), F.col(count) - 1)) for count in ("n_blocks", "n_bands"))
+    block = F.pmod(F.xxhash64("term"), F.col("n_blocks"))
+    blocks = shares.select(*_GROUP, "term", "p", block.alias("block"), every_band.alias("band"))
+    floors = groups.withColumn("block", every_block).withColumn("band", every_band)
+    in_band = F.col("band") == F.col("own_band")
+    floors = floors.select(*_GROUP, _share("0", "total").alias("floor"), "block", "band", in_band.alias("in_band"))
     return (
-        blocks.groupBy("lang", "block")
-        .cogroup(floors.groupBy("lang", "block"))
+        blocks.groupBy(*_TASK)
+        .cogroup(floors.groupBy(*_TASK))
         .applyInArrow(_block_sums, "lang string, source string, item string, value long")
         .groupBy(*_GROUP, "item")
         .agg(F.sum("value").alias("value"))
@@ -127,7 +139,9 @@ def audit_sources(
 
     A null text, language or source is the empty string. Repeated rows count each time, texts of any length count whole,
     and other columns are ignored. A source without terms is compared too, with equal shares. If its language keeps no
-    term, the divergences are 0. An empty table gives no rows. Pairs are summed in blocks of ``block_rows`` counts.
+    term, the divergences are 0. An empty table gives no rows.
+
+    A task reads about ``block_rows`` counts and adds to about as many pairs; the result doesn't depend on that size.
     """
     columns = {"lang": lang_col, "source": source_col, "text": text_col}
     docs = docs.select(*(F.coalesce(docs[own].cast("string"), F.lit("")).alias(name) for name, own in columns.items()))

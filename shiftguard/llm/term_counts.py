@@ -7,6 +7,7 @@ then weigh the text's term counts and document frequencies, so a text with a mil
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shiftguard.llm.arrays import offsets_of, owners_of, ranges, to_cells
+from shiftguard.llm.arrays import equal_runs, offsets_of, owners_of, ranges, to_cells
 from shiftguard.llm.texts import ASCII_LOWER_CASE, BLOCK_BYTES, TextBlock, block_slices
 
 _IN_TERM = np.array([byte >= 0x80 or bytes([byte]).isalpha() for byte in range(256)])
@@ -42,8 +43,12 @@ def _sum_by(counts: pa.Table, key: Sequence[str]) -> pa.Table:
     return sums.rename_columns({"n_sum": "n", "n_documents_sum": "n_documents"})
 
 
-def _count_block(rows: pa.RecordBatch) -> pa.Table:
-    """The weighted counts of a block of collapsed texts."""
+def _count_block(rows: pa.RecordBatch) -> Iterator[pa.Table]:
+    """The weighted counts of a block of collapsed texts.
+
+    A text has a count for each of its terms in each of its sources. A long text that many sources share would have
+    more than fit in memory, so the counts come in tables of bounded size.
+    """
     block = TextBlock.of(rows["text"])
     in_term = _IN_TERM[block.data]
     starts, ends, tokens_per_text = block.runs(in_term)
@@ -57,14 +62,17 @@ def _count_block(rows: pa.RecordBatch) -> pa.Table:
     n_sources = len(sources.dictionary)
     groups = np.repeat(langs.indices.to_numpy(), sources_per_text) * np.int64(n_sources) + sources.indices.to_numpy()
 
-    repeats = sources_per_text[text]
-    copy = ranges(offsets_of(sources_per_text)[text], repeats)
-    cells, weights = groups[copy] * n_terms + np.repeat(term, repeats), copies.field("n").to_numpy()[copy]
-    sums = _sum_by(pa.table({"cell": cells, "n": np.repeat(uses, repeats) * weights, "n_documents": weights}), ["cell"])
-    group, term = np.divmod(sums["cell"].to_numpy(), n_terms)
-    lang, source = np.divmod(group, n_sources)
-    names = [langs.dictionary.take(lang), tokens.dictionary.take(term), sources.dictionary.take(source)]
-    return pa.table([*names, sums["n"], sums["n_documents"]], [*_KEY, "n", "n_documents"])
+    repeats, weights = sources_per_text[text], copies.field("n").to_numpy()
+    for first, length in zip(*equal_runs(offsets_of(repeats)[:-1] // _MAX_HELD_ROWS)):
+        own = slice(first, first + length)
+        copy = ranges(offsets_of(sources_per_text)[text[own]], repeats[own])
+        cells = groups[copy] * n_terms + np.repeat(term[own], repeats[own])
+        counts = {"cell": cells, "n": np.repeat(uses[own], repeats[own]) * weights[copy], "n_documents": weights[copy]}
+        sums = _sum_by(pa.table(counts), ["cell"])
+        group, counted = np.divmod(sums["cell"].to_numpy(), n_terms)
+        lang, source = np.divmod(group, n_sources)
+        names = [langs.dictionary.take(lang), tokens.dictionary.take(counted), sources.dictionary.take(source)]
+        yield pa.table([*names, sums["n"], sums["n_documents"]], [*_KEY, "n", "n_documents"])
 
 
 def _combined(blocks: Sequence[pa.Table]) -> list[pa.RecordBatch]:
@@ -76,12 +84,12 @@ def _combined(blocks: Sequence[pa.Table]) -> list[pa.RecordBatch]:
 
 def _count_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     held: list[pa.Table] = []
-    for batch in batches:
-        for part in block_slices(batch["text"], BLOCK_BYTES):
-            held.append(_count_block(batch[part]))
-            if sum(map(len, held)) >= _MAX_HELD_ROWS:
-                yield from _combined(held)
-                held = []
+    blocks = (batch[part] for batch in batches for part in block_slices(batch["text"], BLOCK_BYTES))
+    for counts in chain.from_iterable(map(_count_block, blocks)):
+        held.append(counts)
+        if sum(map(len, held)) >= _MAX_HELD_ROWS:
+            yield from _combined(held)
+            held = []
     if held:
         yield from _combined(held)
 

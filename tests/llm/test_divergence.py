@@ -6,9 +6,10 @@ from collections import Counter
 
 import duckdb
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from shiftguard.llm import divergence, queries
+from shiftguard.llm import divergence, queries, term_counts
 from shiftguard.llm.term_counts import collapse_copies
 from shiftguard.runtime import local_table
 from tests.compare import assert_same_rows
@@ -52,6 +53,33 @@ def test_the_audit_equals_the_dense_definition_on_odd_rows(spark, many_tasks, bl
     assert sorted_rows(found.collect()) == sorted_rows(dense_audit(rows, 3, 5))
 
 
+def test_the_pairs_of_many_sources_are_summed_in_bands_of_bounded_size(spark, monkeypatch):
+    rows, block_sums = [("en", f"site{seed}", prose(seed % 25, 12)) for seed in range(60)], divergence._block_sums
+
+    def bounded_sums(shares, groups):
+        sums = block_sums(shares, groups)
+        if len(sums) > 600:
+            raise MemoryError(f"{len(sums)} pairs in one task")
+        return sums
+
+    monkeypatch.setattr(divergence, "_block_sums", bounded_sums)
+    found = divergence.audit_sources(as_documents(spark, rows, COLUMNS), top_terms=2, block_rows=600)
+    assert sorted_rows(found.collect()) == sorted_rows(dense_audit(rows, 3, 2))
+
+
+def test_a_long_text_of_many_sources_is_counted_in_tables_of_bounded_size(monkeypatch):
+    texts, copies = [prose(1, 900), "", prose(2, 40)], [{"source": f"site{n}", "n": n} for n in range(1, 31)]
+    rows = pa.record_batch({"lang": ["en"] * 3, "text": texts, "copies": [copies, copies, copies[:2]]})
+    monkeypatch.setattr(term_counts, "_MAX_HELD_ROWS", 500)
+    tables, found, expected = list(term_counts._count_block(rows)), Counter(), Counter()
+    for row in pa.concat_tables(tables).to_pylist():
+        found[row["source"], row["term"].decode()] += row["n"]
+    for row in rows.to_pylist():
+        for copy in row["copies"]:
+            expected.update([(copy["source"], term) for term in row["text"].split()] * copy["n"])
+    assert found == expected and max(map(len, tables)) < 500 + len(copies)
+
+
 def test_an_empty_table_gives_no_rows(spark):
     found = divergence.audit_sources(as_documents(spark, [], COLUMNS))
     assert found.columns == ["lang", "source", "part", "item", "value", "rank"] and found.isEmpty()
