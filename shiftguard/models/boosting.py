@@ -10,7 +10,7 @@ Gains and leaf values are those of Chen and Guestrin, "XGBoost: A Scalable Tree
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from itertools import count
 
@@ -84,6 +84,7 @@ class Growth:
         self._all = start + Trees.blank(settings.trees - len(start), settings.depth)
         self._n_given = self._pass = len(start)
         self._n_stored = 0
+        self._stopped = False
 
     @property
     def _n_applied(self) -> int:
@@ -107,11 +108,17 @@ class Growth:
     @property
     def is_done(self) -> bool:
         """Whether no further pass is needed."""
+        if self._stopped:
+            return True
         if self.patience is None:
             return len(self.trees) == self.settings.trees
         n_judged = self._n_given + len(self.losses)
         return n_judged == self.settings.trees or n_judged - self.best_round >= self.patience
 
+    def stop(self) -> None:
+        """End the training with the trees that are complete."""
+        self._stopped = True
+
     def _draws(self, tree: int) -> tuple[np.uint64, np.ndarray]:
         """The odd number that draws a tree's rows, and the terms that it may split on."""
         generator, n_terms = np.random.default_rng([self.seed % 2**64, tree]), self.examples.grid.n_terms
@@ -155,8 +162,11 @@ class Growth:
             self._all.weights[tree] = curvatures[chosen].ravel()
 
 
-def grow_together(growths: Sequence[Growth]) -> None:
-    """Finish any number of models, on the same or on different rows, in the passes that the longest one needs."""
+def grow_together(growths: Sequence[Growth], after_pass: Callable[[], None] = lambda: None) -> None:
+    """Finish any number of models, on the same or on different rows, in the passes that the longest one needs.
+
+    ``after_pass`` may stop some of them, which then cost nothing more.
+    """
     growing = dict(enumerate(growth for growth in growths if not growth.is_done))
     if not growing:
         return
@@ -164,6 +174,7 @@ def grow_together(growths: Sequence[Growth]) -> None:
     for number in count(1):
         for model, answer in source.ask({model: growth.request() for model, growth in growing.items()}).items():
             growing[model].advance(answer)
+        after_pass()
         growing = {model: growth for model, growth in growing.items() if not growth.is_done}
         if not growing:
             return

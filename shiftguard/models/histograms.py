@@ -39,13 +39,20 @@ _SUMS_MERGED_AT_ONCE = 32
 class Examples:
     """``size`` rows with ``terms``, ``label``, 64 random bits in ``draw`` and ``watched``.
 
-    Watched rows only measure the loss. Of the others, a positive weighs ``positive_weight`` and a negative 1.
+    Watched rows only measure the loss. A negative weighs 1, and a positive ``positive_weight``, or
+    ``watched_positive_weight`` if it is watched.
     """
 
     rows: DataFrame
     size: int
     grid: SplitGrid
     positive_weight: float
+    watched_positive_weight: float = 1.0
+
+    @property
+    def weights(self) -> tuple[float, float]:
+        """What a positive weighs if it is fitted, and if it is watched."""
+        return self.positive_weight, self.watched_positive_weight
 
 
 class Request(NamedTuple):
@@ -90,7 +97,7 @@ class _Reader(NamedTuple):
     examples: int
     place: int
     grid: SplitGrid
-    positive_weight: float
+    positive_weights: tuple[float, float]
 
     def log_odds(self, block: _Block, request: Request) -> np.ndarray:
         return block.log_odds[self.place] + request.new_trees.log_odds(self.grid, block.cells)
@@ -101,17 +108,21 @@ class _Reader(NamedTuple):
     def sums(self, block: _Block, request: Request) -> np.ndarray:
         """A block's part of all histograms of an answer, followed by its part of the loss."""
         log_odds = self.log_odds(block, request)
+        weights = np.where(block.labels, self.positive_weights[block.watched], 1.0) / UNIT
         if block.watched:
-            loss = np.rint(np.logaddexp(0, np.where(block.labels, -log_odds, log_odds)) / UNIT).sum()
+            loss = np.rint(weights * np.logaddexp(0, np.where(block.labels, -log_odds, log_odds))).sum()
             return np.append(np.zeros(sum(self.histogram_sizes(request))), loss).astype(np.int64)
-        chances, weights = probabilities(log_odds), np.where(block.labels, self.positive_weight, 1.0) / UNIT
-        slopes = np.rint(weights * (chances - block.labels)), np.ceil(weights * chances * (1 - chances))
+        chances = probabilities(log_odds)
+        # As the two parts of a complex number, gradient and curvature reach their cell in one step.
+        slopes = np.rint(weights * (chances - block.labels)) + 1j * np.ceil(weights * chances * (1 - chances))
         parts = []
         for splits, multiplier in request.open_trees:
-            drawn = block.draws * multiplier <= request.row_share * 2.0**64
-            places = (block.cells + self.grid.route(splits[None], block.cells) * self.grid.n_cells).ravel()
-            size = (len(splits) + 1) * self.grid.n_cells
-            parts += [np.bincount(places, np.tile(own * drawn, len(block.cells)), size) for own in slopes]
+            drawn = slopes * (block.draws * multiplier <= request.row_share * 2.0**64)
+            node_starts = self.grid.route(splits[None], block.cells)[0] * self.grid.n_cells
+            histogram = np.zeros((len(splits) + 1) * self.grid.n_cells, complex)
+            for cells in block.cells:
+                np.add.at(histogram, node_starts + cells, drawn)
+            parts += [histogram.real, histogram.imag]
         return np.concatenate([*parts, [0]]).astype(np.int64)
 
     def answer(self, request: Request, sums: np.ndarray) -> Answer:
@@ -152,7 +163,7 @@ class HistogramSource:
     def __init__(self, examples_per_model: Sequence[Examples]) -> None:
         n_models = Counter(examples_per_model)
         self._readers = [
-            _Reader([*n_models].index(own), examples_per_model[:model].count(own), own.grid, own.positive_weight)
+            _Reader([*n_models].index(own), examples_per_model[:model].count(own), own.grid, own.weights)
             for model, own in enumerate(examples_per_model)
         ]
         # There are hundreds of passes, so small tables get few tasks, and tasks multiply only once all cores are busy.

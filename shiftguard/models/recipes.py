@@ -119,12 +119,18 @@ class TrainingSet:
         """The weight that gives the positives the negatives' total."""
         return self.negatives / self.positives
 
-    def examples(self, grid: SplitGrid | None = None, watched: DataFrame | None = None) -> Examples:
-        """All rows for boosting, cut by ``grid`` or at their own quantiles, and further shipments to watch."""
+    def examples(
+        self, grid: SplitGrid | None = None, watched: DataFrame | None = None, balanced: bool = False
+    ) -> Examples:
+        """All rows for boosting, cut by ``grid`` or at their own quantiles, and further shipments to watch.
+
+        The loss of those is unweighted, or has the class weights of training if it is to be ``balanced``.
+        """
         rows = self.matrix.withColumn("watched", F.lit(False))
         if watched is not None:
             rows = rows.union(_matrix(watched, self.preprocessor).withColumn("watched", F.lit(True)))
-        return Examples(rows, self.size, grid or fit_split_grid(self.preprocessor, self.matrix), self.positive_weight)
+        grid = grid or fit_split_grid(self.preprocessor, self.matrix)
+        return Examples(rows, self.size, grid, self.positive_weight, self.positive_weight if balanced else 1.0)
 
 
 @dataclass(frozen=True)
@@ -323,18 +329,23 @@ class WatchedFit:
 
 @dataclass(frozen=True)
 class EarlyStopping:
-    """Boosting that watches the unweighted log loss on a slice of the training rows, so validation stays unseen."""
+    """Boosting that watches the log loss on a slice of the training rows, so validation stays unseen.
+
+    The unweighted loss can keep falling while class-weighted trees overfit, because their scores sink towards the share
+    of positives. The ``balanced`` loss is the one that training lowers, and it rises as soon as they do.
+    """
 
     boosting: Boosting = Boosting(trees=400, rate=0.05, depth=4, row_share=0.8, term_share=0.8)
     watched_percent: int = 15
     patience: int = 30
+    balanced: bool = False
 
     def prepare(self, train: DataFrame, seed: int) -> WatchedFit:
         """Divide ``train``. The fit's growth can then share its passes with other models."""
         parts = materialize(hold_out(train, {"watch": Fraction(self.watched_percent, 100)}, "fit", seed))
         training, watched = TrainingSet.of(parts.where(F.col("fold") == "fit")), parts.where(F.col("fold") == "watch")
-        growth = Growth(training.examples(watched=watched), self.boosting, seed, patience=self.patience)
-        return WatchedFit(training, watched, growth)
+        examples = training.examples(watched=watched, balanced=self.balanced)
+        return WatchedFit(training, watched, Growth(examples, self.boosting, seed, patience=self.patience))
 
     def fit(self, train: DataFrame, seed: int) -> WatchedFit:
         """Fit on ``train``, for no more than ``patience`` rounds beyond the best."""
