@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from shiftguard.operators.labels import current_labels
 from shiftguard.operators.ranking import performance, ranked_scores
 from shiftguard.operators.validation import keeps_every_rule, rule_faults
 from shiftguard.plans.experiment import Experiment, load_candidate
+from shiftguard.plans.training import grow_model
 from shiftguard.runtime import concurrently, local_table, materialize
 from shiftguard.schema import FEATURES, ID, LABEL
 from shiftguard.settings import DEFAULTS, ChampionPolicy, Settings
@@ -78,12 +81,13 @@ def retrain_on_outcomes(
     last_fitting_batch: int,
     output: Location,
     settings: Settings = DEFAULTS,
+    train_candidate: Callable[[DataFrame, DataFrame, Location, Settings], Scorer] = _train_candidate,
 ) -> DataFrame:
     """Fit a candidate on the shipments first delivered up to a batch, and compare it with the champion on the others.
 
     Writes the labelled ``examples``, their ``manifest``, the labelled rows that break a rule as ``set_aside``, and the
-    returned ``comparison``, which is empty if either part lacks a class. The candidate is saved and recorded as a new
-    experiment in ``output``. Nothing is exported as a champion: a switch is only recommended.
+    returned ``comparison``, which is empty if either part lacks a class. The usual candidate, a logistic model, is
+    saved and recorded as a new experiment in ``output``. Nothing becomes the champion: a switch is only recommended.
     """
     output.require_unfrozen()
     reviewed = materialize(reviewed_rows(live, review_outcomes, last_fitting_batch))
@@ -100,9 +104,33 @@ def retrain_on_outcomes(
         figures = concurrently(
             output.spark,
             lambda: _figures(champion, val),
-            lambda: _figures(_train_candidate(train, val, output, settings), val),
+            lambda: _figures(train_candidate(train, val, output, settings), val),
         )
         counts, policy = [sizes[fold, 0] + sizes[fold, 1] for fold in _PARTS], settings.champion
         for role, own in zip((CHAMPION, CANDIDATE), figures):
             rows.append((role, *counts, *own, is_eligible(own, policy), role == recommended_role(*figures, policy)))
     return (output / "comparison").write_table(local_table(output.spark, rows, COMPARISON_SCHEMA))
+
+
+def grow_on_outcomes(
+    live: DataFrame,
+    review_outcomes: DataFrame,
+    saved: Scorer,
+    more_trees: int,
+    last_fitting_batch: int,
+    output: Location,
+    settings: Settings = DEFAULTS,
+) -> DataFrame:
+    """:func:`retrain_on_outcomes` in which the candidate is ``saved`` boosted trees with ``more_trees`` added.
+
+    Only the reviewed shipments are read for that, not the rows of the first fit. The longer model is saved as
+    ``grown``. A model that was built from some of the judging shipments is refused.
+    """
+
+    def grow(train: DataFrame, val: DataFrame, folder: Location, chosen: Settings) -> Scorer:
+        if saved.lineage and not saved.lineage.verified().join(val.select(ID).distinct(), ID, "left_semi").isEmpty():
+            raise InvalidDataError(f"{saved.model_version} has seen shipments from after batch {last_fitting_batch}")
+        grow_model(saved, more_trees, train, folder / "grown", chosen.seed)
+        return Scorer.load(folder / "grown")
+
+    return retrain_on_outcomes(live, review_outcomes, saved, last_fitting_batch, output, settings, grow)

@@ -13,6 +13,7 @@ from shiftguard.errors import InvalidDataError
 from shiftguard.models import selection
 from shiftguard.models.boosted import BoostedModel
 from shiftguard.models.calibration import calibration_table, calibration_variants
+from shiftguard.models.learning_curve import learning_curve
 from shiftguard.models.lineage import CROSS_VALIDATION, FIT, PREPROCESSING, Lineage
 from shiftguard.models.preprocessing import Preprocessor
 from shiftguard.models.recipes import (
@@ -86,6 +87,15 @@ def grow_model(saved: Scorer, more_trees: int, train: DataFrame, output: Locatio
     return grown
 
 
+def trace_learning(saved: Scorer, train: DataFrame, val: DataFrame, output: Location) -> DataFrame:
+    """Write and return the ``learning_curve`` of saved boosted trees on both folds, at the model's own threshold."""
+    output.require_unfrozen()
+    if not isinstance(saved.model, BoostedModel):
+        raise InvalidDataError(f"{saved.model_version} isn't a model of boosted trees")
+    rows = train.withColumn("fold", F.lit("train")).unionByName(val.withColumn("fold", F.lit("val")))
+    return (output / "learning_curve").write_table(learning_curve(saved.model, rows, "fold", saved.threshold))
+
+
 def check_roundtrip(recipe: Recipe, train: DataFrame, val: DataFrame, output: Location) -> DataFrame:
     """One row that says whether a model, saved and reloaded, repeats every score on ``val``."""
     fitted = train_model(recipe, train, output)
@@ -110,6 +120,7 @@ def train_with_early_stopping(
         "hyperparameters": asdict(stopping.boosting),
         "watched_percent": stopping.watched_percent,
         "patience": stopping.patience,
+        "balanced_loss": stopping.balanced,
         "seed": seed,
         "n_fit_rows": fit.training.size,
         "best_round": fit.growth.best_round,

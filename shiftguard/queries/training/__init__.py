@@ -8,16 +8,16 @@ from pyspark.sql import functions as F
 from shiftguard.errors import MissingInputError
 from shiftguard.models import selection
 from shiftguard.models.recipes import Boosting, EarlyStopping, Forest, Logistic, Recipe, bounded
-from shiftguard.models.scorer import saved_models
+from shiftguard.models.scorer import Scorer, saved_models
 from shiftguard.operators.confusion import usable_predictions
 from shiftguard.operators.labels import has_valid_label
 from shiftguard.operators.validation import valid_shipments
-from shiftguard.plans import protocol, releases, training
+from shiftguard.plans import protocol, releases, training, tuning
 from shiftguard.plans.audit import audit_training
 from shiftguard.plans.evaluation import check_lineage, evaluate_holdout
 from shiftguard.plans.experiment import run_experiment, time_candidates
 from shiftguard.plans.rebuild import FAILED, Rebuild
-from shiftguard.plans.retraining import retrain_on_outcomes
+from shiftguard.plans.retraining import grow_on_outcomes, retrain_on_outcomes
 from shiftguard.queries.run import Option, Run, fails_when
 from shiftguard.runtime import map_concurrently, materialize
 from shiftguard.schema import FEATURES, FOLDS, ID, LABEL, SCORE
@@ -30,6 +30,14 @@ def _fit_and_score(run: Run, recipe: Recipe) -> DataFrame:
     return scorer.score(run.lazy_fold("val")).select(ID, LABEL, SCORE)
 
 
+def _boosted_trees(run: Run, trees: int) -> Scorer:
+    """The run's saved model, or else new boosted trees that are saved as ``model``."""
+    if run.model:
+        return run.champion
+    run.folder.require_unfrozen()
+    return training.train_model(Boosting(trees), run.fold("train"), run.folder / "model", run.settings.seed)
+
+
 def _manifest_folds(run: Run) -> list[DataFrame]:
     """The valid shipments that ``split_manifest`` lists under each fold; one that it lists under two is in both."""
     valid, manifest = materialize(valid_shipments(run.table("shipments"))), run.table("split_manifest")
@@ -61,11 +69,58 @@ def boosted_trees_scores(spark: SparkSession, tables: str, *, trees: int = 100,
     return grown.score(run.lazy_fold("val")).select(ID, LABEL, SCORE)
 
 
-def boosted_early_stopping(spark: SparkSession, tables: str, **options: Option) -> DataFrame:
-    """Train boosted trees that stop on a slice of the training fold, leaving validation untouched."""
+def boosted_early_stopping(
+    spark: SparkSession, tables: str, *, balanced_loss: bool = False, **options: Option
+) -> DataFrame:
+    """Train boosted trees that stop on a slice of the training fold, leaving validation untouched.
+
+    With ``balanced_loss`` the slice's loss has the class weights of training, which notices overfitting much sooner.
+    """
+    run, stopping = Run(spark, tables, **options), EarlyStopping(balanced=balanced_loss)
+    return training.train_with_early_stopping(stopping, *run.folds("train", "val"), run.folder, run.settings.seed)
+
+
+def boosted_round_search(
+    spark: SparkSession, tables: str, *, max_trees: int = 400, patience: int = 30, **options: Option
+) -> DataFrame:
+    """Find depth, learning rate and number of rounds of boosted trees by cross-validation that stops by itself."""
+    run = Run(spark, tables, **options)
+    return tuning.tune_rounds(*run.folds("train", "val"), max_trees, patience, run.folder, run.settings)
+
+
+def boosted_learning_curve(spark: SparkSession, tables: str, *, trees: int = 100, **options: Option) -> DataFrame:
+    """Trace loss and review decisions on the training and validation folds tree by tree, to show overfitting.
+
+    Traces the saved ``model`` of boosted trees, or else a new one of that many ``trees``.
+    """
+    run = Run(spark, tables, **options)
+    return training.trace_learning(_boosted_trees(run, trees), run.lazy_fold("train"), run.lazy_fold("val"), run.folder)
+
+
+def boosted_growth_on_outcomes(
+    spark: SparkSession,
+    tables: str,
+    *,
+    trees: int = 100,
+    more_trees: int = 30,
+    last_fitting_batch: int = 6,
+    **options: Option,
+) -> DataFrame:
+    """Add trees that learn from reviewed live shipments to a boosted model, and judge the gain on later weeks.
+
+    The champion here is the saved ``model`` of boosted trees, or else a new one of that many ``trees``.
+    """
+    run = Run(spark, tables, **options)
+    live, outcomes, saved = run.table("monitored_shipments"), run.table("review_outcomes"), _boosted_trees(run, trees)
+    return grow_on_outcomes(live, outcomes, saved, more_trees, last_fitting_batch, run.folder, run.settings)
+
+
+def ml_pipeline_tuning(
+    spark: SparkSession, tables: str, *, family: str = Logistic.family, **options: Option
+) -> DataFrame:
+    """Tune one model family with Spark's own cross-validator, and save the best setting as a Spark ML pipeline."""
     run = Run(spark, tables, **options)
-    train, val = run.folds("train", "val")
-    return training.train_with_early_stopping(EarlyStopping(), train, val, run.folder, run.settings.seed)
+    return tuning.tune_pipeline(run.fold("train"), run.lazy_fold("val"), family, run.folder, run.settings)
 
 
 def model_roundtrip_check(spark: SparkSession, tables: str, **options: Option) -> DataFrame:

@@ -7,10 +7,14 @@ from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from shiftguard import schema
+from shiftguard.errors import InvalidDataError
 from shiftguard.models.latency import scoring_latencies
 from shiftguard.models.linear import ConstantModel
+from shiftguard.models.recipes import Boosting
+from shiftguard.models.scorer import Scorer
 from shiftguard.plans.experiment import load_candidate, run_log
-from shiftguard.plans.retraining import recommended_role, retrain_on_outcomes
+from shiftguard.plans.retraining import grow_on_outcomes, recommended_role, retrain_on_outcomes
+from shiftguard.plans.training import train_model
 from shiftguard.runtime import local_table
 from shiftguard.schema import ID, LABEL, SCORE
 from shiftguard.settings import DEFAULTS
@@ -53,6 +57,21 @@ def test_the_candidate_learns_from_early_deliveries_and_is_judged_on_later_ones(
     assert not (output / "champion").exists()
 
 
+def test_added_trees_learn_a_rule_that_only_live_shipments_follow(spark, train, output):
+    early, late = (rows.assign(requires_review=(rows[schema.MODE] == "air").astype(int)) for rows in (EARLY, LATE))
+    live = as_table(spark, pd.concat([make_batch(early, "hub", 6), make_batch(late, "hub", 7)]), "monitored_shipments")
+    outcomes = outcomes_of(spark, early, late)
+    saved = train_model(Boosting(trees=1, rate=1.0, depth=1, term_share=1), train, output / "first")
+    rows = {row.model_role: row for row in grow_on_outcomes(live, outcomes, saved, 2, 6, output).collect()}
+    assert rows["champion"].pr_auc < 0.4 and rows["candidate"].pr_auc == pytest.approx(1)
+    assert rows["candidate"].recommended and rows["candidate"][1:3] == (500, 300)
+
+    grown = Scorer.load(output / "grown")
+    assert len(grown.model.trees) == 3 and grown.model.first_trees(1).document() == saved.model.document()
+    with pytest.raises(InvalidDataError, match="has seen shipments"):
+        grow_on_outcomes(live.withColumn("batch_no", 13 - F.col("batch_no")), outcomes, grown, 1, 6, output / "again")
+
+
 def test_a_part_with_one_class_gives_no_comparison(spark, champion, output):
     live = as_table(spark, pd.concat([make_batch(EARLY, "hub", 1), make_batch(LATE, "hub", 7)]), "monitored_shipments")
     outcomes = outcomes_of(spark, EARLY, LATE.assign(requires_review=0))
