@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import threading
+import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any, TypeVar
@@ -67,6 +68,18 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def materialize_measured(frame: DataFrame) -> DataFrame:
+    """:func:`materialize` for what a loop joins again and again: a table in the shared folder, whose size is known.
+
+    A checkpoint inherits its plan's estimated size, which for a join is the product of both sides. In a loop the digits
+    of that number multiply with every pass, until planning takes longer than any job.
+    """
+    spark = frame.sparkSession
+    path = f"{shared_folder(spark)}/pass-{uuid.uuid4().hex}"
+    frame.write.parquet(path)
+    return spark.read.schema(frame.schema).parquet(path)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that the session spreads a shuffle over."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
