@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shiftguard.operators.joins import salted_join
-from shiftguard.runtime import materialize
+from shiftguard.runtime import materialize, materialize_measured
 
 
 def _is_star_forest(edges: DataFrame) -> bool:
@@ -35,7 +35,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     ends = links.columns
     edges = links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
-    edges = materialize(edges.where(F.col("node") != F.col("root")).distinct())
+    edges = materialize_measured(edges.where(F.col("node") != F.col("root")).distinct())
     while not _is_star_forest(edges):
-        edges = materialize(_contract(edges))
+        edges = materialize_measured(_contract(edges))
     return edges

@@ -15,7 +15,8 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from shiftguard.llm.arrays import (
     ODD_MULTIPLIER,
@@ -36,6 +37,7 @@ from shiftguard.llm.texts import TextBlock, count_parts, map_chunks
 
 ENTRY = np.dtype([("column", "<i8"), ("weight", "<i4")])
 
+_ENTRIES_PER_ROW = 256
 _ANSWER = np.dtype([("group", "<u4"), ("weight", "<u4"), ("holders", "<i8"), ("column", "<i8")])
 _LOWER_CASE = np.frombuffer(bytes(range(256)).lower(), np.uint8)
 _IN_WORD = np.array([not bytes([byte]).isspace() for byte in range(256)])
@@ -44,6 +46,11 @@ _ANSWERS = "chunk long, answers binary, roster binary"
 _ROWS = "doc_id long, size long, anchor long, entries binary, prefix array<struct<column: long, reach: long>>"
 
 
+def row_load() -> Column:
+    """How much of a block a matrix row takes up; a row with many entries counts as several."""
+    return F.greatest(F.length("entries") / (ENTRY.itemsize * _ENTRIES_PER_ROW), F.lit(1.0))
+
+
 def _shingles(block: TextBlock, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The distinct pairs of shingle hash and document number, sorted in that order."""
     starts, ends, counts = block.runs(_IN_WORD[block.data])

@@ -6,13 +6,15 @@ sizes leave room for a link between them. A task accumulates a tile's overlaps,
 enough links to connect what it found, so pairs never become rows.
 
 A family of copies that fills many blocks is first chained, each block with the next. Blocks of rows that this has
-connected are never multiplied with each other, which keeps the work for such a family linear.
+connected are never multiplied with each other, which keeps the work for such a family linear. Nor are those of
+rows from a common template, which get tiles of their own from :mod:`shiftguard.llm.crowds`.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from fractions import Fraction
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -21,13 +23,16 @@ from pyspark.sql import functions as F
 
 from shiftguard.llm.arrays import from_cells, owners_of
 from shiftguard.llm.components import connected_components
-from shiftguard.llm.incidence import ENTRY, incidence_rows
+from shiftguard.llm.crowds import crowd_tiles, find_crowd
+from shiftguard.llm.incidence import ENTRY, incidence_rows, row_load
 from shiftguard.llm.texts import BLOCK_BYTES, id_and_bytes
 from shiftguard.operators.joins import lookup, salted_join
 from shiftguard.runtime import materialize
 
-_ENTRIES_PER_ROW = 256
 _STRIP_COLUMNS = 2048
+# What is known of the links among a block's rows: nothing, that they connect its family, or that the crowd has them.
+_OPEN, _CONNECTED, _CROWD = range(3)
+_KIND = "block.family.kind"
 
 
 def _strips(rows: pa.StructArray, columns: np.ndarray) -> Iterator[np.ndarray]:
@@ -73,9 +78,8 @@ def _multiply(tiles: DataFrame, threshold: Fraction) -> DataFrame:
 
 
 def _place(rows: DataFrame, block_rows: int) -> DataFrame:
-    """Deal each ``family`` to as many ``slices`` as it needs; a row with many entries counts as several."""
-    load = F.greatest(F.length("entries") / (ENTRY.itemsize * _ENTRIES_PER_ROW), F.lit(1.0))
-    families = rows.groupBy("family").agg(F.ceil(F.sum(load) / block_rows).alias("slices"))
+    """Deal each ``family`` to as many ``slices`` as it needs."""
+    families = rows.groupBy("family").agg(F.ceil(F.sum(row_load()) / block_rows).alias("slices"))
     placed = salted_join(rows, families, ["family"]).withColumn("slice", F.pmod(F.xxhash64("doc_id"), "slices"))
     return materialize(placed.withColumn("block", F.struct("family", "slice")))
 
@@ -102,10 +106,16 @@ def _chain_links(large: DataFrame, threshold: Fraction) -> DataFrame:
 def _promising_pairs(placed: DataFrame) -> DataFrame:
     """Pairs of blocks that share a prefix column, have sizes within reach, and aren't known to be connected.
 
-    The blocks of a connected family are one *side*; any other block is a side of its own. In each column, the side
-    with most blocks is only ever the partner of others, so its own pairs aren't even enumerated.
+    The blocks of a connected family are one *side*, and so are those of the crowd; any other block is a side of its
+    own. In each column, the side with most blocks is only ever the partner of others, so its own pairs aren't even
+    enumerated.
     """
-    side = F.struct("block.family", F.when(~F.col("block.family.connected"), F.col("block.slice")).alias("slice"))
+    kind = F.col(_KIND)
+    side = F.struct(
+        kind.alias("kind"),
+        F.when(kind != _CROWD, F.col("block.family.key")).alias("key"),
+        F.when(kind == _OPEN, F.col("block.slice")).alias("slice"),
+    )
     posts = placed.select("block", "size", F.inline("prefix")).groupBy("column", "block")
     posts = materialize(posts.agg(F.min("size").alias("size"), F.max("reach").alias("reach")).withColumn("side", side))
     sides = posts.groupBy("column", "side").agg(F.count("*").alias("blocks"), F.min("size").alias("size"))
@@ -127,25 +137,41 @@ def _promising_pairs(placed: DataFrame) -> DataFrame:
 
 
 def _remaining_links(placed: DataFrame, threshold: Fraction) -> DataFrame:
-    """Links within and between all blocks, except among rows that are known to be connected."""
+    """Links within and between all blocks, except among the rows of a connected family or of the crowd."""
     blocks = _blocks(placed)
-    diagonal = blocks.where(~F.col("block.family.connected")).selectExpr("rows AS left", "rows AS right")
+    diagonal = blocks.where(F.col(_KIND) == _OPEN).selectExpr("rows AS left", "rows AS right")
     return _multiply(diagonal.unionByName(_fill(_promising_pairs(placed), blocks).select("left", "right")), threshold)
 
 
+def _regroup(rows: DataFrame, chained: DataFrame, block_rows: int) -> DataFrame:
+    """Place the rows again, with a family for each sizeable component of ``chained``."""
+    sizeable = chained.groupBy("root").count().where(4 * F.col("count") >= block_rows)
+    members = salted_join(chained, sizeable, ["root"], "left_semi").withColumnRenamed("node", "doc_id")
+    kind = F.when(F.col("root").isNotNull(), _CONNECTED).otherwise(_OPEN)
+    family = F.struct(kind.alias("kind"), F.coalesce("root", "anchor").alias("key"))
+    return _place(materialize(rows.join(members, "doc_id", "left").withColumn("family", family)), block_rows)
+
+
+def _set_apart(placed: DataFrame, crowd: DataFrame) -> DataFrame:
+    """Split the rows whose ids are in ``crowd`` off their blocks."""
+    marked = placed.join(crowd.withColumn("kind", F.lit(_CROWD)), "doc_id", "left")
+    return materialize(marked.withColumn("block", F.col("block").withField("family.kind", F.coalesce("kind", _KIND))))
+
+
 def _links(rows: DataFrame, threshold: Fraction, block_rows: int) -> DataFrame:
     """Links that connect exactly the rows that similar pairs connect."""
-    by_anchor = F.struct(F.lit(False).alias("connected"), F.col("anchor").alias("key"))
-    placed = _place(rows.withColumn("family", by_anchor), block_rows)
+    by_anchor = F.struct(F.lit(_OPEN).alias("kind"), F.col("anchor").alias("key"))
+    placed, found = _place(rows.withColumn("family", by_anchor), block_rows), []
     large = placed.where(F.col("slices") > 1)
-    if large.isEmpty():
-        return _remaining_links(placed, threshold)
-    chained = connected_components(_chain_links(large, threshold))
-    sizeable = chained.groupBy("root").count().where(4 * F.col("count") >= block_rows)
-    members = salted_join(chained, sizeable, ["root"], "left_semi").withColumnRenamed("node", "doc_id")
-    family = F.struct(F.col("root").isNotNull().alias("connected"), F.coalesce("root", "anchor").alias("key"))
-    regrouped = materialize(rows.join(members, "doc_id", "left").withColumn("family", family))
-    return _remaining_links(_place(regrouped, block_rows), threshold).unionByName(chained)
+    if not large.isEmpty():
+        chained = connected_components(_chain_links(large, threshold))
+        placed = _regroup(rows, chained, block_rows)
+        found.append(chained)
+    crowd = find_crowd(placed.where(F.col(_KIND) == _OPEN), block_rows)
+    if crowd is not None:
+        placed = _set_apart(placed, crowd)
+        found.append(_multiply(crowd_tiles(placed.where(F.col(_KIND) == _CROWD), threshold, block_rows), threshold))
+    return reduce(DataFrame.unionByName, found, _remaining_links(placed, threshold))
 
 
 def near_copy_components(

@@ -2,13 +2,18 @@
 
 import random
 import re
+from fractions import Fraction
 from itertools import combinations
 
 import pytest
 
+from shiftguard.llm import near_copies
 from shiftguard.llm.components import connected_components
+from shiftguard.llm.crowds import crowd_tiles
+from shiftguard.llm.incidence import incidence_rows
 from shiftguard.llm.near_copies import near_copy_components
-from shiftguard.runtime import local_table
+from shiftguard.llm.texts import id_and_bytes
+from shiftguard.runtime import local_table, materialize
 from tests.llm.corpus import as_documents, prose, replace_words, sorted_rows
 
 
@@ -18,13 +23,15 @@ def shingles(text, width):
 
 
 def compare_all_pairs(rows, width, percent):
-    sets = [(doc_id, shingles(text, width)) for doc_id, text in rows]
+    bits = {}
+    sets = [(key, sum(1 << bits.setdefault(own, len(bits)) for own in shingles(text, width))) for key, text in rows]
     groups = {doc_id: {doc_id} for doc_id, _ in rows}
     for (one, first), (other, second) in combinations(sets, 2):
-        if None not in (one, other) and first and 100 * len(first & second) >= percent * len(first | second):
+        similar = 100 * (first & second).bit_count() >= percent * (first | second).bit_count()
+        if None not in (one, other) and first and similar:
             joined = groups[one] | groups[other]
             groups |= dict.fromkeys(joined, joined)
-    return sorted_rows((doc_id, len(own), min(groups[doc_id])) for doc_id, own in sets)
+    return sorted_rows((doc_id, own.bit_count(), min(groups[doc_id])) for doc_id, own in sets)
 
 
 def test_odd_rows_and_the_exact_threshold(spark):
@@ -54,6 +61,44 @@ def test_large_families_and_chains_across_small_blocks(spark, width, percent):
     assert sorted_rows(found.collect()) == compare_all_pairs(rows, width, percent)
 
 
+def filled_forms(count, n_values, seed=1):
+    """Pages of one 200-word template with ten slots. Every tenth repeats its predecessor but for up to six slots."""
+    draw, words, texts = random.Random(seed), prose(1, 200).split(), []
+    for number in range(count):
+        for slot in draw.sample(range(10), draw.randrange(7) if number % 10 == 9 else 10):
+            words[10 + 20 * slot] = f"value{draw.randrange(n_values)}"
+        texts.append(" ".join(words))
+    return texts
+
+
+def test_pages_of_one_template_are_joined_exactly_in_few_tiles(spark, monkeypatch):
+    pages = filled_forms(1200, 30)
+    texts = [*pages, *[pages[0]] * 40, *(f"{page} {prose(n, n)}" for n, page in enumerate(pages[:60]))]
+    rows, multiply, products = list(enumerate(texts)), near_copies._multiply, []
+
+    def counting(tiles, threshold):
+        tiles = materialize(tiles)
+        products.append(tiles.selectExpr("sum(size(left) * size(right))").first()[0] or 0)
+        return multiply(tiles, threshold)
+
+    monkeypatch.setattr(near_copies, "_multiply", counting)
+    found = near_copy_components(as_documents(spark, rows), block_rows=6)
+    assert sorted_rows(found.collect()) == compare_all_pairs(rows, 5, 80)
+    assert sum(products) < len(rows) ** 2 / 10
+
+
+def test_every_similar_pair_of_a_crowd_meets_in_a_tile(spark):
+    pages = filled_forms(300, 6)
+    texts = [*pages, *[pages[0]] * 8, *(page.rsplit(" ", cut)[0] for cut, page in enumerate(pages[:45]))]
+    rows = id_and_bytes(as_documents(spark, list(enumerate(texts))), "doc_id", "text")
+    tiles = crowd_tiles(materialize(incidence_rows(rows, 5, Fraction(4, 5), 100_000)), Fraction(4, 5), block_rows=2)
+    sides = tiles.select("left.doc_id", "right.doc_id").collect()
+    met = {frozenset((one, other)) for left, right in sides for one in left for other in right}
+    pairs = combinations(enumerate(shingles(text, 5) for text in texts), 2)
+    similar = {frozenset((one, other)) for (one, a), (other, b) in pairs if 5 * len(a & b) >= 4 * len(a | b)}
+    assert len(similar) > 100 and similar <= met
+
+
 def test_components_of_a_long_path_and_a_star(spark):
     path = random.Random(1).sample(range(60), 60)
     links = [*zip(path, path[1:]), *((500, leaf) for leaf in range(100, 140)), (900, 900)]
