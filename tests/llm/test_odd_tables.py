@@ -101,7 +101,7 @@ def test_secrets(spark, odd):
     def scanned(text):
         assigned = re.finditer(r"""(?i:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)""", text)
         kinds = {
-            "assign": [match.span(1) for match in assigned if len(match[1]) >= 8],
+            "assign": [match.span() for match in assigned if len(match[1]) >= 8],
             "access": [match.span() for match in re.finditer("AKIA[A-Z0-9]{12,}", text)],
             "hex": [match.span() for match in re.finditer("[0-9a-f]{32,}", text)],
         }
@@ -110,3 +110,8 @@ def test_secrets(spark, odd):
         return *map(len, kinds.values()), sha256(listed.encode()), listed, 0
 
     assert_each_text_gives(queries.document_secrets(spark, odd), scanned)
+
+
+def test_an_assignment_is_reported_from_its_keyword(spark, tmp_path):
+    row = queries.document_secrets(spark, write_tables(spark, tmp_path, [(1, "🙂 Token = " + "0" * 32)])).first()
+    assert (row.spans, row.base_sha256) == ("assign:2:42,hex:10:42", sha256(b"assign:2:42,hex:10:42"))
