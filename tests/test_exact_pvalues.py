@@ -29,6 +29,17 @@ def test_equal_sizes_follow_the_reflection_formula_even_far_in_the_tail(size, le
     assert exact_tail(size, size, lead / size) == pytest.approx(float(expected), rel=1e-9, abs=0)
 
 
+def test_a_tiny_sample_needs_nothing_per_value_of_a_huge_one():
+    # Against so many values, the one-sample formulas hold.
+    assert exact_tail(10**12, 1, 0.75) == pytest.approx(2 * 0.25, rel=1e-9)
+    assert exact_tail(16, 10**12, 0.95) == pytest.approx(2 * 0.05**16, rel=1e-7, abs=0)
+
+
+@pytest.mark.parametrize(("n_one", "n_other"), [(3, 10), (4, 17)])
+def test_every_interleaving_of_lopsided_samples_is_counted(n_one, n_other):
+    test_every_interleaving_is_counted(n_one, n_other)
+
+
 def test_small_batches_get_exact_pvalues_and_the_others_keep_theirs(spark, tiny_tables):
     rows = drift_ks_exact(spark, tiny_tables, max_lattice_points=20_000).collect()
     measured = [row for row in rows if row.ks_statistic is not None]
