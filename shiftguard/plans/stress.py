@@ -26,7 +26,7 @@ from shiftguard.operators.reshape import record
 from shiftguard.operators.rule_score import rule_score_terms, sample_labels
 from shiftguard.operators.splits import resample
 from shiftguard.plans.reference import ReferenceStore
-from shiftguard.runtime import concurrently, local_table, map_concurrently, materialize
+from shiftguard.runtime import concurrently, local_table, map_concurrently, materialize, task_count
 from shiftguard.schema import FEATURES, ID, SCORE
 from shiftguard.settings import DEFAULTS, Settings
 from shiftguard.sources.location import Location
@@ -34,6 +34,9 @@ from shiftguard.sources.location import Location
 # A Monday long before any real traffic, so that made-up batches fall into a week of their own.
 SCENARIO_WEEK = date(2001, 1, 1)
 
+# A task that counts values holds all distinct ones of its rows, and a split of compressed files has millions of rows.
+_MAX_ROWS_COUNTED_PER_TASK = 250_000
+
 NULL_REPLICATIONS = 150
 NULL_FIRST_SEED = 92001
 
@@ -109,9 +112,11 @@ def sweep_scenarios(
         F.count("*").alias("batch_size"),
         fingerprint(batches, FEATURES).alias("fingerprint"),
     )
+    tasks = task_count(output.spark, batches.count(), _MAX_ROWS_COUNTED_PER_TASK)
+    spread = batches if batches.rdd.getNumPartitions() >= tasks else batches.repartition(tasks, ID)
     reports = output.write_tables(
         batch_metadata=metadata,
-        reports=_judge(champion.score(batches), ["scenario"], references.load(champion), settings),
+        reports=_judge(champion.score(spread), ["scenario"], references.load(champion), settings),
     )["reports"]
     shown = ("scenario", "batch_size", "status", "n_alert_reasons", "score_psi", "predicted_review_rate_change")
     _write_summary(output, champion, settings, reports.select(*shown, "reasons"))
