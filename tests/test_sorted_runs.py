@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from shiftguard.explain.permutation import permutation_importance
 from shiftguard.operators import quantiles, ranking
 from tests.compare import assert_same_rows
 
@@ -29,6 +30,14 @@ def test_ranking_metrics_are_the_same_with_any_bounds(spark, many_tasks, by):
         "IF(id % 4 = 2, 0, id % 3) AS positives",
         "bigint(id % 3 != 1) AS negatives",
     )
-    expected = ranking.ranking_metrics(outcomes, by).toArrow()
+    expected = ranking.ranking_metrics(outcomes.withColumn("all", F.lit(0)), [*by, "all"]).drop("all").toArrow()
     for bounds in ([], [-1.0, 0.2, 0.5, 0.50001, 7.0]):
         assert_same_rows(ranking.ranking_metrics(outcomes, by, bounds), expected)
+
+
+def test_variants_of_a_large_table_are_not_ranked_row_by_row(champion, val, monkeypatch):
+    models = {"champion": champion.model}
+    in_one_range = permutation_importance(models, val, 1, 42).toArrow()
+    monkeypatch.setattr(ranking, "MAX_TASK_ROWS", 100)
+    monkeypatch.setattr(ranking, "ranked_scores", lambda *_: pytest.fail("A row was shuffled for each score"))
+    assert_same_rows(permutation_importance(models, val, 1, 42), in_one_range)
