@@ -11,10 +11,10 @@ from shiftguard.errors import InvalidDataError
 from shiftguard.models import selection
 from shiftguard.models.recipes import Logistic, TrainingSet
 from shiftguard.models.scorer import Scorer
-from shiftguard.operators.confusion import as_outcomes
+from shiftguard.operators.confusion import confusion_counts, with_rates
 from shiftguard.operators.joins import salted_join
 from shiftguard.operators.labels import current_labels
-from shiftguard.operators.ranking import performance, ranked_scores
+from shiftguard.operators.ranking import ranking_metrics, score_bounds
 from shiftguard.operators.validation import keeps_every_rule, rule_faults
 from shiftguard.plans.experiment import Experiment, load_candidate
 from shiftguard.plans.training import grow_model
@@ -56,7 +56,9 @@ def recommended_role(champion: Row, candidate: Row, policy: ChampionPolicy) -> s
 
 
 def _figures(scorer: Scorer, val: DataFrame) -> Row:
-    measured = performance(ranked_scores(as_outcomes(scorer.score(val)), []), [], scorer.threshold)
+    outcomes = selection.score_candidates({scorer.model_version: scorer.model}, val)
+    rates = with_rates(outcomes.agg(*confusion_counts(F.col("score") >= scorer.threshold)))
+    measured = ranking_metrics(outcomes, [], score_bounds(outcomes, val.count())).crossJoin(rates)
     return measured.select(
         F.lit(scorer.threshold), "pr_auc", "precision_positive", "recall_positive", 1000 * F.col("review_rate")
     ).first()
@@ -90,12 +92,13 @@ def retrain_on_outcomes(
     saved and recorded as a new experiment in ``output``. Nothing becomes the champion: a switch is only recommended.
     """
     output.require_unfrozen()
-    reviewed = materialize(reviewed_rows(live, review_outcomes, last_fitting_batch))
-    usable = keeps_every_rule(FEATURES).eqNullSafe(True)
+    checked = keeps_every_rule(FEATURES).eqNullSafe(True)
+    reviewed = materialize(reviewed_rows(live, review_outcomes, last_fitting_batch).withColumn("_usable", checked))
+    usable, faulty = (reviewed.where(F.col("_usable") == kept).drop("_usable") for kept in (True, False))
     examples = output.write_tables(
-        examples=reviewed.where(usable),
-        manifest=reviewed.where(usable).select("fold", ID).distinct(),
-        set_aside=reviewed.where(~usable).select("*", *rule_faults(FEATURES)),
+        examples=usable,
+        manifest=usable.select("fold", ID).distinct(),
+        set_aside=faulty.select("*", *rule_faults(FEATURES)),
     )["examples"]
     sizes = {(fold, label): count for fold, label, count in examples.groupBy("fold", LABEL).count().collect()}
     rows = []
